@@ -1,0 +1,39 @@
+"""Adding up one fixed-size array per task, such as a gradient or a set of weights."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# No task, and not the caller either, receives more than this many arrays.
+FAN_IN = 8
+
+_PARTIAL_SCHEMA = "position int, array binary"
+
+
+def sum_over_tasks(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], dtype: type = np.float64
+) -> np.ndarray:
+    """Apply `compute` to each partition of `rows`, and add the results in a tree of fixed shape and order."""
+
+    def partial_sum(position: int, array: np.ndarray) -> pa.RecordBatch:
+        packed = array.astype(dtype, copy=False).tobytes()
+        return pa.record_batch({"position": pa.array([position], pa.int32()), "array": [packed]})
+
+    def add(partials: pa.Table) -> np.ndarray:
+        return sum(np.frombuffer(array.as_buffer(), dtype) for array in partials.sort_by("position")["array"])
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield partial_sum(TaskContext.get().partitionId(), compute(batches))
+
+    def merge(partials: pa.Table) -> pa.Table:
+        return pa.table(partial_sum(partials["position"][0].as_py() // FAN_IN, add(partials)))
+
+    sums, n_sums = rows.mapInArrow(run_task, _PARTIAL_SCHEMA), rows.rdd.getNumPartitions()
+    while n_sums > FAN_IN:
+        sums = sums.groupBy(F.floor(F.col("position") / FAN_IN)).applyInArrow(merge, _PARTIAL_SCHEMA)
+        n_sums = -(-n_sums // FAN_IN)
+    return add(sums.toArrow())

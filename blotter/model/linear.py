@@ -1,0 +1,61 @@
+"""The baseline without hidden layers: class-weighted logistic regression, fitted to convergence."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.functions.severity import LABEL1_WEIGHT
+from blotter.model.aggregation import sum_over_tasks
+from blotter.model.network import MAX_PARAMETERS, Network
+from blotter.model.newton import Expansion, logistic_expansion, minimize
+from blotter.model.vectors import SparseRows
+
+RIDGE = 0.0005
+
+_BLOCK_ROWS = 1024
+
+
+def fit_linear(features: DataFrame, width: int, ridge: float = RIDGE) -> Network | None:
+    """Minimize the mean weighted loss plus `ridge` times the squared weights; the bias is not penalized.
+
+    `features` is a stored table of `features` and `label`. Each Newton step is one pass over it, and fewer than
+    ten are usual. There is no minimum, and so no result, unless both labels occur.
+    """
+    size = width + 1
+    if size * size > MAX_PARAMETERS:
+        raise ValueError(f"the curvature matrix of {width} slots is too large to hold in every task")
+    n_rows, n_label1 = features.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if n_label1 in (0, n_rows):
+        return None
+    rows = features.select("features.indices", "features.values", "label")
+    penalty = np.append(np.full(width, 2 * ridge), 0.0)
+
+    def objective(point: np.ndarray) -> Expansion:
+        means = sum_over_tasks(rows, lambda batches: _packed_expansion(point, batches)) / n_rows
+        return Expansion(
+            means[0] + penalty @ point**2 / 2,
+            means[1 : size + 1] + penalty * point,
+            means[size + 1 :].reshape(size, size) + np.diag(penalty),
+        )
+
+    start = np.append(np.zeros(width), math.log(LABEL1_WEIGHT * n_label1 / (n_rows - n_label1)))
+    return Network((width, 1), minimize(objective, start))
+
+
+def _packed_expansion(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """One task's loss, gradient and curvature, end to end in one array."""
+    total = np.zeros(1 + len(point) + len(point) ** 2)
+    for batch in batches:
+        rows, labels = SparseRows(batch["indices"], batch["values"], len(point)), batch["label"].to_numpy()
+        weights = np.where(labels == 1, LABEL1_WEIGHT, 1.0)
+        for start in range(0, len(rows), _BLOCK_ROWS):
+            block = np.arange(start, min(start + _BLOCK_ROWS, len(rows)))
+            design = rows[block]
+            design[:, -1] = 1
+            terms = logistic_expansion(point, design, labels[block], weights[block])
+            total += np.concatenate([np.ravel(term) for term in terms])
+    return total

@@ -1,0 +1,144 @@
+"""Data-parallel training by periodic weight averaging.
+
+The training rows are shuffled once into stored waves. In a wave every task trains a copy of the network on its
+own share, and the copies are then averaged. An epoch runs all waves, so more data means more averaging steps and
+never a larger task. A task depends only on stored rows, the broadcast state and a seed, so a lost one is rerun.
+"""
+
+import itertools
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from blotter.model.aggregation import sum_over_tasks
+from blotter.model.descent import descend
+from blotter.model.network import MAX_PARAMETERS, Network
+from blotter.model.settings import TrainingSettings
+from blotter.model.vectors import SparseRows
+from blotter.operators.epochs import as_history
+from blotter.operators.metrics import exact_metrics
+from blotter.operators.scoring import vector_scores
+from blotter.operators.splitting import VALIDATION
+from blotter.workspace import new_folder
+
+# A small table is given to fewer tasks, so that each still takes this many steps between two averages.
+_MIN_STEPS_PER_TASK = 8
+
+
+@dataclass(frozen=True)
+class Waves:
+    """Stored training rows: `n_waves` tables, each with one file for each of `n_tasks` tasks."""
+
+    tables: Sequence[DataFrame]
+    n_rows: int
+    n_tasks: int
+
+
+@dataclass(frozen=True)
+class Training:
+    """The kept network, its epoch, and one history row per epoch and monitored split."""
+
+    network: Network
+    best_epoch: int
+    history: list[Row]
+
+
+def deal(rows: DataFrame, key: str, settings: TrainingSettings) -> Waves:
+    """Shuffle rows of `features`, `label` and a unique `key` into waves. Every row is used, exactly once."""
+    spark, n_rows = rows.sparkSession, rows.count()
+    if not n_rows:
+        return Waves([], 0, 0)
+    n_batches = n_rows / settings.batch_size
+    n_tasks = max(min(int(n_batches / _MIN_STEPS_PER_TASK), spark.sparkContext.defaultParallelism), 2)
+    n_waves = math.ceil(n_batches / (n_tasks * settings.sync_steps))
+    wave = F.pmod(F.xxhash64(key, F.lit(settings.seed)), F.lit(n_waves)).alias("wave")
+    dealt = rows.select(key, wave, "features.indices", "features.values", "label").repartition(n_tasks, key)
+    folder = new_folder(spark, "waves")
+    dealt.sortWithinPartitions("wave", key).drop(key).write.partitionBy("wave").parquet(folder)
+    stored = spark.read.schema(dealt.drop(key).schema).parquet(folder)
+    return Waves([stored.where(F.col("wave") == number).drop("wave") for number in range(n_waves)], n_rows, n_tasks)
+
+
+def run_epochs(start: Network, waves: Waves, settings: TrainingSettings) -> Iterator[Network]:
+    """Train on from `start`, yielding the network after each epoch."""
+    state = np.zeros((3, start.values.size), np.float32)
+    state[0] = start.values
+    steps, random = 0, np.random.default_rng(settings.seed)
+    for _ in range(settings.max_epochs):
+        for number in random.permutation(len(waves.tables)):
+            state = _train_wave(state, start.sizes, waves.tables[number], settings, steps)
+            steps += math.ceil(waves.n_rows / (len(waves.tables) * waves.n_tasks * settings.batch_size))
+        if not np.isfinite(state).all():
+            raise ArithmeticError("training diverged; lower the learning rate or check the features")
+        yield Network(start.sizes, state[0].astype(np.float64))
+
+
+def train(
+    start: Network, waves: Waves, settings: TrainingSettings, monitored: DataFrame | None = None
+) -> Training:
+    """Train until the validation ROC area stops rising, and keep the epoch with the lowest validation loss.
+
+    `monitored` holds the rows to measure after each epoch, with `features`, `label` and `split_name`. Without
+    validation rows, all epochs are run and the last one is kept.
+    """
+    epochs = enumerate(run_epochs(start, waves, settings), 1)
+    history: list[Row] = []
+    best, best_loss, best_area, last_gain = (start, 0), math.inf, -math.inf, 0
+    epoch, per_pass = 0, max(MAX_PARAMETERS // start.values.size, 1)
+    # No stop can fall before `patience` epochs after the last gain, so those epochs are measured in one pass.
+    while snapshots := dict(itertools.islice(epochs, min(last_gain + settings.patience - epoch, per_pass))):
+        measured = [] if monitored is None else measure(snapshots, monitored)
+        history += measured
+        validation = {row.epoch_no: row for row in measured if row.split_name == VALIDATION}
+        for epoch, network in snapshots.items():
+            result = validation.get(epoch)
+            if result is None:
+                best, last_gain = (network, epoch), epoch
+                continue
+            if result.loss < best_loss:
+                best, best_loss = (network, epoch), result.loss
+            if result.auc is not None and result.auc > best_area:
+                best_area, last_gain = result.auc, epoch
+    return Training(*best, history)
+
+
+def measure(snapshots: dict[int, Network], rows: DataFrame) -> list[Row]:
+    """History rows for networks by epoch: exact metrics over each split of `rows`, in order of epochs."""
+    scores = vector_scores(list(snapshots.values()), F.col("features")).alias("scores")
+    scored = rows.select("split_name", "label", scores).persist()
+    try:
+        by_epoch = F.map_from_arrays(F.lit(list(snapshots)), F.col("scores"))
+        stacked = scored.select("split_name", "label", F.explode(by_epoch).alias("epoch_no", "score"))
+        history = as_history(exact_metrics(stacked, ["epoch_no", "split_name"])).collect()
+        return sorted(history, key=lambda row: (row.epoch_no, row.split_name))
+    finally:
+        scored.unpersist()
+
+
+def _train_wave(
+    state: np.ndarray, sizes: tuple[int, ...], wave: DataFrame, settings: TrainingSettings, steps_before: int
+) -> np.ndarray:
+    """Let every task descend from `state`, and average the results, weighted by the tasks' row counts."""
+    shared = wave.sparkSession.sparkContext.broadcast(state)
+
+    def train_share(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        own, share = shared.value.copy(), list(batches)
+        n_rows = sum(map(len, share))
+        if n_rows:
+            indices, values, labels = pa.concat_batches(share).columns
+            rows = SparseRows(indices, values, sizes[0], np.float32)
+            random = np.random.default_rng([settings.seed, steps_before, TaskContext.get().partitionId()])
+            descend(own, sizes, rows, labels.to_numpy(), settings, steps_before, random)
+        return n_rows * np.append(own, np.float32(1))
+
+    try:
+        total = sum_over_tasks(wave, train_share, np.float32)
+    finally:
+        shared.destroy()
+    return (total[:-1] / total[-1]).reshape(state.shape) if np.any(total) else state
