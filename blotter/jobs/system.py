@@ -9,15 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.jobs import training
 from blotter.jobs.evaluation import evaluate
 from blotter.jobs.publishing import publish_requests
+from blotter.jobs.training import ModelHome
 from blotter.model.classifier import Classifier
 from blotter.model.settings import FULL_SIZE, TrainingSettings
 from blotter.operators.cleaning import clean
-from blotter.operators.deliveries import parse_records
 from blotter.operators.predictions import alerts
 from blotter.operators.splitting import HOLDOUT_SHARE, TEST, VALIDATION, stratified_split
 from blotter.sources.batch_table import BatchTable
-from blotter.sources.exports import ExportFolder
-from blotter.sources.registry import FULL_MODEL, PRODUCTION
+from blotter.sources.registry import FULL_MODEL, PRODUCTION, ModelVersion
 from blotter.sources.topics import FolderTopic, Topic
 from blotter.streaming.archive import archive_into, archive_table
 from blotter.streaming.runner import LIVE, Trigger
@@ -34,32 +33,36 @@ class SystemSettings:
     stage: str = PRODUCTION
 
 
+def train_and_evaluate(records: DataFrame, home: ModelHome, settings: SystemSettings) -> ModelVersion:
+    """Train on raw incident records, register the model without a stage, and log its held-out metrics."""
+    # CSV records have no key of their own. The made-up one is stable once the rows are stored.
+    key = "row_id"
+    stored = training.learning_rows(clean(records).withColumn(key, F.monotonically_increasing_id()), key)
+    shares = {TEST: settings.test_share, VALIDATION: training.STOPPING_SHARE}
+    rows = stratified_split(stored, key, shares, settings.training.seed)
+    data = training.prepare(rows, key, home.features, settings.training)
+    model = training.save(training.fit(data, settings.training), home, settings.model_name)
+    evaluate(model, rows.where(F.col("split_name") == TEST), home.runs)
+    return model
+
+
 def train_and_serve(
-    deliveries: ExportFolder,
+    records: DataFrame,
     messages: DataFrame,
     predictions: Topic,
     folder: str,
     settings: SystemSettings = SystemSettings(),
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
-    """Train on the deliveries, evaluate, promote, and start scoring a report stream with the loaded model.
+    """Train, evaluate and promote a model, then load it and start scoring a stream of report messages.
 
     `folder` takes the feature table, the registry, the run log, the checkpoint and the prediction archive.
     """
-    spark, key = messages.sparkSession, "row_id"
-    home = training.ModelHome(spark, folder)
-    # Delivered records have no key of their own. The made-up one is stable once the rows are stored.
-    records = clean(parse_records(deliveries.read(spark))).withColumn(key, F.monotonically_increasing_id())
-    shares = {TEST: settings.test_share, VALIDATION: training.STOPPING_SHARE}
-    rows = stratified_split(training.learning_rows(records, key), key, shares, settings.training.seed)
-
-    data = training.prepare(rows, key, home.features, settings.training)
-    candidate = training.save(training.fit(data, settings.training), home, settings.model_name)
-    evaluate(candidate, rows.where(F.col("split_name") == TEST), home.runs)
+    home = ModelHome(records.sparkSession, folder)
+    candidate = train_and_evaluate(records, home, settings)
     home.registry.set_stage(candidate.name, candidate.version_no, settings.stage)
-
     serving = home.registry.load(settings.model_name, settings.stage)
-    outputs = [publish_predictions(predictions), archive_into(archive_table(spark, folder, with_area=True))]
+    outputs = [publish_predictions(predictions), archive_into(archive_table(home.spark, folder, with_area=True))]
     return start_scoring(messages, serving.classifier, outputs, folder, trigger)
 
 

@@ -123,7 +123,7 @@ def report_payload() -> Column:
 def show_published_reports(messages: DataFrame) -> DataFrame:
     """The fields of published report messages as they were written, without any check."""
     fields = _ddl({**_MESSAGE_FIELDS, "victim_age": "bigint"})
-    return evaluate_once(messages, report=F.from_json(F.col("payload").cast("string"), fields)).select(
+    return evaluate_once(messages, report=json_object(utf8_text(F.col("payload")), fields)).select(
         "message_id",
         "report.crime_type",
         "report.coordinates.lat",

@@ -1,7 +1,7 @@
 """The tables behind the dashboard: profiles, trends, heatmaps and hotspots."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +39,13 @@ def daily_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_week_from_archive(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, last_day: date | None = None, n_days: int = 7
+    spark: SparkSession, data_dir: str, *, output: str | None = None, n_days: int = 7
 ) -> DataFrame:
     """Archive the predictions, and show the levels per offence type in the days up to the latest message."""
     archive = archive_table(spark, output or new_folder(spark, "archive"))
     archive_into(archive)(published_predictions(spark, data_dir), 0)
     messages = read_table(spark, data_dir, "prediction_messages")
-    last_day = last_day or messages.select(utc_date(F.max("enqueued_at"))).first()[0]
+    last_day = messages.select(utc_date(F.max("enqueued_at"))).first()[0]
     days = [last_day - timedelta(days=back) for back in range(n_days)] if last_day else []
     return trends.level_mix(archive.read_partitions(days))
 

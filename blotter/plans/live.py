@@ -9,6 +9,7 @@ from blotter.frames import spread
 from blotter.functions.times import HOUR
 from blotter.jobs.system import SystemSettings, alert_on_requests, request_alert_table, train_and_serve
 from blotter.model.settings import COMPACT
+from blotter.operators.deliveries import parse_records
 from blotter.operators.predictions import show_published_predictions
 from blotter.plans.inputs import serving_model
 from blotter.sources.batch_table import BatchTable
@@ -151,9 +152,9 @@ def exports_to_live_scores(
 ) -> DataFrame:
     """The whole system: CSV to features, training, evaluation, registry, stream scoring and archive."""
     output = output or new_folder(spark, "system")
-    deliveries = land_exports(read_table(spark, data_dir, "export_lines"), f"{output}/csv")
-    predictions = FolderTopic(f"{output}/predictions")
-    train_and_serve(deliveries, _reports(spark, data_dir), predictions, output, settings, DRAIN).awaitTermination()
+    files = land_exports(read_table(spark, data_dir, "export_lines"), f"{output}/csv")
+    records, predictions = parse_records(files.read(spark)), FolderTopic(f"{output}/predictions")
+    train_and_serve(records, _reports(spark, data_dir), predictions, output, settings, DRAIN).awaitTermination()
     archived = archive.archive_table(spark, output, with_area=True).read()
     return archived.select("message_id", "event_time", "crime_type", "area_name", "severity")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from blotter.frames import local_frame
 from blotter.functions.csv_values import CSV_DIALECT, parse_as
 from blotter.sources.files import Folder
 
@@ -55,6 +56,8 @@ class ExportFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines delivered so far."""
+        if self.landed and not Folder(spark, self.path).has_subfolder():
+            return local_frame(spark, [], "file_name string, line_text string")
         return self._lines(spark.read)
 
     def read_stream(self, spark: SparkSession, **options: str) -> DataFrame:
@@ -67,7 +70,9 @@ class ExportFolder:
             # Spark reads an empty partition value back as null.
             name = F.coalesce("file_name", F.lit(""))
         else:
-            lines, name = reader.text(self.path), F.col("_metadata.file_name")
+            lines = reader.text(self.path)
+            # The name comes escaped as in a URI path, where a plus sign stands for itself.
+            name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 

@@ -24,6 +24,10 @@ class Folder:
         """The names of the folder's entries."""
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._root)]
 
+    def has_subfolder(self) -> bool:
+        """Whether any of the folder's entries is a folder."""
+        return any(entry.isDirectory() for entry in self._file_system.listStatus(self._root))
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._file_system.open(self._child(name))

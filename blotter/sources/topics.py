@@ -37,7 +37,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet. `options` go to Spark's file source, for example `maxBytesPerTrigger`."""
+    """A topic kept as Parquet. `options` go to Spark's file reader or writer, for example `maxBytesPerTrigger`."""
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -65,7 +65,8 @@ class FolderTopic:
             return
         if "enqueued_at" not in messages.columns:
             messages = messages.withColumn("enqueued_at", F.current_timestamp())
-        messages.withColumn("payload", F.col("payload").cast("binary")).write.mode("overwrite").parquet(batch)
+        messages = messages.withColumn("payload", F.col("payload").cast("binary"))
+        messages.write.options(**self.options).mode("overwrite").parquet(batch)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -15,7 +15,7 @@ from blotter.operators.predictions import read_predictions
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.files import Folder
 from blotter.sources.tables import MESSAGE_SCHEMA
-from blotter.streaming.runner import DRAIN, LIVE, Trigger, start_stream
+from blotter.streaming.runner import DRAIN, LIVE, Trigger, await_all, start_stream
 
 _END_MARKER = "_ended.json"
 _CLOSING_BATCH = -1
@@ -58,8 +58,7 @@ def close_all_hours(messages: DataFrame, folder: str, tolerance_seconds: int = H
     """End the trend: handle what has arrived, then publish the hours that are still open in the checkpoint."""
     spark = messages.sparkSession
     if not Folder(spark, folder).exists(_END_MARKER):
-        for query in start_closing_hours(messages, folder, DRAIN, tolerance_seconds):
-            query.awaitTermination()
+        await_all(start_closing_hours(messages, folder, DRAIN, tolerance_seconds))
         Folder(spark, folder).create_json(_END_MARKER, {"tolerance_seconds": tolerance_seconds})
     if Folder(spark, _hours_checkpoint(folder)).exists("state"):
         still_open = spark.read.format("statestore").load(_hours_checkpoint(folder)).select("key.*", "value.*")

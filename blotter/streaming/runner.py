@@ -14,6 +14,7 @@ LIVE: Trigger = {"processingTime": "10 seconds"}
 # Handle what has arrived so far, then stop.
 DRAIN: Trigger = {"availableNow": True}
 
+_POLL_SECONDS = 5
 # Reports count however late they come, so most state never expires. RocksDB keeps it on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,6 +46,16 @@ def start_stream(
         return query.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not made, for as long as a starting query needs to copy them."""
