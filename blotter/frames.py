@@ -1,8 +1,10 @@
 """Small DataFrame helpers that know nothing about incidents."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is computed once per row.
@@ -30,6 +30,12 @@ def stack_rows(rows: Sequence[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def all_present(*columns: Column | str) -> Column:
+    """Whether none of the columns is null."""
+    values = [F.col(column) if isinstance(column, str) else column for column in columns]
+    return reduce(operator.and_, [value.isNotNull() for value in values])
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
     """A handful of Python rows as a local relation, which is read without starting a Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -48,7 +54,7 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

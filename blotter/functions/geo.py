@@ -16,6 +16,11 @@ def has_finite_point() -> Column:
     return is_finite(F.col("lat")) & is_finite(F.col("lon"))
 
 
+def finite_point() -> dict[str, Column]:
+    """`lat` and `lon` for learning, where one infinite value would spoil all weights: it counts as unknown, 0."""
+    return {axis: F.when(is_finite(F.col(axis)), F.col(axis)).otherwise(0.0) for axis in ("lat", "lon")}
+
+
 def has_real_point() -> Column:
     """Whether the point lies on the globe and is not (0, 0), which stands for an unknown place."""
     lat, lon = F.col("lat"), F.col("lon")

@@ -62,6 +62,13 @@ class Network:
             start += block.size
         return layers
 
+    def is_trainable(self) -> np.ndarray:
+        """For each of `values`, whether it is learned by descent rather than being a moving statistic."""
+        mask = Network(self.sizes, np.ones(self.values.size, bool))
+        for layer in mask.layers()[:-1]:
+            layer.moving_mean[:] = layer.moving_var[:] = False
+        return mask.values
+
     def predict(self, rows: np.ndarray | SparseRows) -> np.ndarray:
         """The probability of label 1 for each row of slot values."""
         weights = self.layers()[0].weights

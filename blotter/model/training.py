@@ -3,6 +3,9 @@
 The training rows are shuffled once into stored waves. In a wave every task trains a copy of the network on its
 own share, and the copies are then averaged. An epoch runs all waves, so more data means more averaging steps and
 never a larger task. A task depends only on stored rows, the broadcast state and a seed, so a lost one is rerun.
+
+The average of n copies moves only as far as one copy did. Block momentum (Chen and Huo, ICASSP 2016) makes up for
+that, so that an epoch achieves about as much as it would on a single machine.
 """
 
 import itertools
@@ -33,7 +36,7 @@ _MIN_STEPS_PER_TASK = 8
 
 @dataclass(frozen=True)
 class Waves:
-    """Stored training rows: `n_waves` tables, each with one file for each of `n_tasks` tasks."""
+    """Stored training rows: a table per wave, with one file for each of `n_tasks` tasks."""
 
     tables: Sequence[DataFrame]
     n_rows: int
@@ -53,7 +56,7 @@ def deal(rows: DataFrame, key: str, settings: TrainingSettings) -> Waves:
     """Shuffle rows of `features`, `label` and a unique `key` into waves. Every row is used, exactly once."""
     spark, n_rows = rows.sparkSession, rows.count()
     if not n_rows:
-        return Waves([], 0, 0)
+        return Waves(tables=[], n_rows=0, n_tasks=1)
     n_batches = n_rows / settings.batch_size
     n_tasks = max(min(int(n_batches / _MIN_STEPS_PER_TASK), spark.sparkContext.defaultParallelism), 2)
     n_waves = math.ceil(n_batches / (n_tasks * settings.sync_steps))
@@ -69,14 +72,17 @@ def run_epochs(start: Network, waves: Waves, settings: TrainingSettings) -> Iter
     """Train on from `start`, yielding the network after each epoch."""
     state = np.zeros((3, start.values.size), np.float32)
     state[0] = start.values
-    steps, random = 0, np.random.default_rng(settings.seed)
+    average, steps, random = state[0].copy(), 0, np.random.default_rng(settings.seed)
+    momentum = min(settings.sync_momentum, 1 - 1 / waves.n_tasks) * start.is_trainable()
     for _ in range(settings.max_epochs):
         for number in random.permutation(len(waves.tables)):
             state = _train_wave(state, start.sizes, waves.tables[number], settings, steps)
+            previous, average = average, state[0].copy()
+            state[0] += momentum * (average - previous)
             steps += math.ceil(waves.n_rows / (len(waves.tables) * waves.n_tasks * settings.batch_size))
         if not np.isfinite(state).all():
             raise ArithmeticError("training diverged; lower the learning rate or check the features")
-        yield Network(start.sizes, state[0].astype(np.float64))
+        yield Network(start.sizes, average.astype(np.float64))
 
 
 def train(

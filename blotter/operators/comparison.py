@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import stack_rows
+from blotter.frames import local_frame, stack_rows
 from blotter.functions.geo import has_real_point
 from blotter.functions.severity import predicted_label
 from blotter.functions.times import DAY, HOUR, clock_seconds, floor_time
@@ -16,6 +16,9 @@ from blotter.workspace import materialize
 
 SEGMENT_FIELDS = ("area_name", "crm_cd_desc", "vict_sex")
 
+_COMPARISON_SCHEMA = """
+    model_name string, version_no int, stage string, n_rows bigint, accuracy double, log_loss double, roc_auc double,
+    n_changed bigint"""
 _MICROS = 1_000_000
 
 
@@ -25,7 +28,7 @@ def compare_versions(incidents: DataFrame, versions: Sequence[ModelVersion]) ->
     All versions score the incidents in the same pass.
     """
     if not versions:
-        raise LookupError("there is no model version to compare")
+        return local_frame(incidents.sparkSession, [], _COMPARISON_SCHEMA)
     versions = sorted(versions, key=lambda version: version.version_no)
     serving = {version.name: index for index, version in enumerate(versions) if version.stage == PRODUCTION}
     names = [f"score_{index}" for index in range(len(versions))]

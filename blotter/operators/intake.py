@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import evaluate_once
+from blotter.frames import all_present, evaluate_once
 from blotter.functions.json_values import (
     as_number,
     as_object,
@@ -51,7 +51,7 @@ def validate(requests: DataFrame) -> DataFrame:
 
 def is_valid() -> Column:
     """Whether a validated request has no fault."""
-    return F.size("faults") == 0
+    return all_present(*REQUIRED_FIELDS)
 
 
 def intake_payload(*extra_columns: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import evaluate_once
+from blotter.frames import all_present, evaluate_once
 from blotter.functions.geo import has_real_point
 from blotter.functions.json_values import as_string, json_object, utf8_text
 from blotter.functions.severity import HIGH, confidence, p_part1, recommended_response, severity_level
@@ -34,7 +34,7 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
     rows = evaluate_once(messages, body=json_object(utf8_text(F.col("payload")), fields))
     rows = evaluate_once(rows, crime_type=as_string(body["crime_type"]), time=as_string(body["timestamp"]))
     rows = evaluate_once(rows, event_time=parse_epoch_text(F.col("time")))
-    complete = body["severity"].isNotNull() & F.col("crime_type").isNotNull() & F.col("event_time").isNotNull()
+    complete = all_present(body["severity"], "crime_type", "event_time")
     return rows.select(
         *messages.columns,
         "event_time",

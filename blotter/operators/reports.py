@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import evaluate_once
+from blotter.frames import all_present, evaluate_once
 from blotter.functions.geo import has_finite_point
 from blotter.functions.json_values import json_object, utf8_text
 from blotter.functions.times import DAY, clock_hour, floor_time, in_calendar, parse_iso_time, utc_clock
@@ -33,22 +33,16 @@ def decode_reports(messages: DataFrame, extra_fields: Mapping[str, str] | None =
     extra_fields = extra_fields or {}
     text, report = utf8_text(F.col("payload")), F.col("report")
     parsed = evaluate_once(messages, report=json_object(text, _ddl({**_MESSAGE_FIELDS, **extra_fields})))
-    # A string field takes any value as its JSON text, so digits count only if they were sent as a number.
-    sent_number = json_object(text, "timestamp double")["timestamp"]
-    timed = evaluate_once(
-        parsed,
-        iso_time=parse_iso_time(report["timestamp"]),
-        whole_seconds=F.when(report["timestamp"].rlike(r"^-?\d+\z"), sent_number),
-    )
     iso_time, whole_seconds, point = F.col("iso_time"), F.col("whole_seconds"), report["coordinates"]
+    timed = evaluate_once(parsed, iso_time=parse_iso_time(report["timestamp"]))
+    # A string field takes any value as its JSON text, so digits count only if they were sent as a number.
+    is_digits = iso_time.isNull() & report["timestamp"].rlike(r"^-?\d+\z")
+    timed = evaluate_once(timed, whole_seconds=F.when(is_digits, json_object(text, "timestamp double")["timestamp"]))
     seconds = F.coalesce(F.unix_seconds(iso_time), whole_seconds)
-    incomplete = seconds.isNull()
-    for name in _MESSAGE_FIELDS:
-        incomplete |= report[name].isNull()
     reason = (
         F.when(report.isNull(), NOT_OBJECT)
-        .when(incomplete, BAD_FIELD)
-        .when(point["lat"].isNull() | point["lon"].isNull(), NO_LOCATION)
+        .when(~all_present(seconds, *[report[name] for name in _MESSAGE_FIELDS]), BAD_FIELD)
+        .when(~all_present(point["lat"], point["lon"]), NO_LOCATION)
         .when(~in_calendar(seconds), BAD_TIME)
     )
     return timed.select(
