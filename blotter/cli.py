@@ -16,12 +16,12 @@ from blotter.jobs.feature_table import write_feature_table
 from blotter.jobs.system import SystemSettings, train_and_evaluate, train_and_serve
 from blotter.jobs.training import ModelHome
 from blotter.model.settings import FULL_SIZE, parse_widths
+from blotter.model.versions import FULL_MODEL, PRODUCTION, STAGES, ModelVersion
 from blotter.operators.cleaning import clean
 from blotter.operators.deliveries import parse_records
 from blotter.plans.catalog import JOBS
 from blotter.session import build_session
 from blotter.sources.exports import ExportFolder, read_extract
-from blotter.sources.registry import FULL_MODEL, PRODUCTION, STAGES, ModelVersion
 from blotter.sources.run_log import RunLog
 from blotter.sources.topics import open_topic
 from blotter.streaming import archive, closed_hours, deduplication, live_tables, scoring

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.frames import local_frame, run_together
+from blotter.model.versions import ModelVersion
 from blotter.operators.curves import curve_areas, operating_points, precision_recall_curve, roc_curve
 from blotter.operators.metrics import class_report, confusion_matrix, decision_metrics, metric_values
 from blotter.operators.scoring import severity
-from blotter.sources.registry import ModelVersion
 from blotter.sources.run_log import RunLog, new_run_id
 from blotter.workspace import materialize
 

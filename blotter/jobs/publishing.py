@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.intake import intake_payload, is_valid, validate
+from blotter.operators.intake import intake_payload, validate
 from blotter.operators.reports import decode_partner_reports, report_payload, scorable, unscorable
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.tables import SCHEMAS
@@ -24,11 +24,12 @@ def publish_requests(
     Under `carry_id` a message also holds its `request_id`, so that later stages can name the request.
     """
     payload = intake_payload("request_id") if carry_id else intake_payload()
-    judged = validate(requests.distinct()).select(*requests.columns, "faults", payload.alias("payload"))
-    judged = judged.withColumn("body", F.when(~is_valid(), F.col("body"))).persist()
+    is_valid = F.col("is_valid")
+    judged = validate(requests.distinct()).select(*requests.columns, is_valid, "faults", payload.alias("payload"))
+    judged = judged.withColumns({name: F.when(~is_valid, F.col(name)) for name in ("body", "faults")}).persist()
     try:
-        rejected_request_table(requests.sparkSession, folder).append(judged.where(~is_valid()), batch_id)
-        messages = judged.where(is_valid()).select(F.col("request_id").alias("message_id"), "payload")
+        rejected_request_table(requests.sparkSession, folder).append(judged.where(~is_valid), batch_id)
+        messages = judged.where(is_valid).select(F.col("request_id").alias("message_id"), "payload")
         topic.publish(messages, batch_id)
     finally:
         judged.unpersist()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import utc_date
+from blotter.model.versions import ModelVersion
 from blotter.operators.reports import REPORT_COLUMNS, report_fields
 from blotter.operators.scoring import severity
 from blotter.sources.keyed_table import KeyedTable
-from blotter.sources.registry import ModelVersion
 
 
 def scored_report_table(spark: SparkSession, folder: str) -> KeyedTable:

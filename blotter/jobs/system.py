@@ -12,11 +12,11 @@ from blotter.jobs.publishing import publish_requests
 from blotter.jobs.training import ModelHome
 from blotter.model.classifier import Classifier
 from blotter.model.settings import FULL_SIZE, TrainingSettings
+from blotter.model.versions import FULL_MODEL, PRODUCTION, ModelVersion
 from blotter.operators.cleaning import clean
 from blotter.operators.predictions import alerts
 from blotter.operators.splitting import HOLDOUT_SHARE, TEST, VALIDATION, stratified_split
 from blotter.sources.batch_table import BatchTable
-from blotter.sources.registry import FULL_MODEL, PRODUCTION, ModelVersion
 from blotter.sources.topics import FolderTopic, Topic
 from blotter.streaming.archive import archive_into, archive_table
 from blotter.streaming.runner import LIVE, Trigger

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.severity import LABEL1_WEIGHT
-from blotter.model.aggregation import sum_over_tasks
+from blotter.learning.aggregation import sum_over_tasks
 from blotter.model.network import MAX_PARAMETERS, Network
 from blotter.model.newton import Expansion, logistic_expansion, minimize
 from blotter.model.vectors import SparseRows

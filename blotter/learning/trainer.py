@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.model.aggregation import sum_over_tasks
+from blotter.learning.aggregation import sum_over_tasks
 from blotter.model.descent import descend
 from blotter.model.network import MAX_PARAMETERS, Network
 from blotter.model.settings import TrainingSettings

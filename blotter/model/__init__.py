@@ -1 +1 @@
-"""The severity classifier and how it is fitted across a cluster."""
+"""The severity classifier, and the arithmetic on it that runs inside tasks."""

@@ -9,9 +9,9 @@ from blotter.frames import local_frame, stack_rows
 from blotter.functions.geo import has_real_point
 from blotter.functions.severity import predicted_label
 from blotter.functions.times import DAY, HOUR, clock_seconds, floor_time
+from blotter.model.versions import PRODUCTION, ModelVersion
 from blotter.operators.metrics import exact_metrics
 from blotter.operators.scoring import severity
-from blotter.sources.registry import PRODUCTION, ModelVersion
 from blotter.workspace import materialize
 
 SEGMENT_FIELDS = ("area_name", "crm_cd_desc", "vict_sex")

@@ -6,7 +6,24 @@ from pyspark.sql import functions as F
 from blotter.frames import evaluate_once
 from blotter.functions.csv_values import count_fields, parse_as, parse_double, parse_int, split_fields
 from blotter.functions.times import parse_date_text
-from blotter.sources.exports import EXPORT_FIELDS, HEADER_START
+
+# The fields of a delivered record, in the order in which they stand on a line, with their types.
+EXPORT_FIELDS = {
+    "record_no": "string",
+    "date_rptd": "string",
+    "date_occ": "string",
+    "time_occ": "int",
+    "area_name": "string",
+    "part_1_2": "int",
+    "crm_cd_desc": "string",
+    "vict_age": "int",
+    "vict_sex": "string",
+    "premis_desc": "string",
+    "weapon_desc": "string",
+    "lat": "double",
+    "lon": "double",
+}
+HEADER_START = "Record No,"
 
 # One bit for each kind of value, so that the kinds met in a column can be gathered with a bitwise or.
 _INT, _DOUBLE, _TIMESTAMP, _TEXT = 1, 2, 4, 8

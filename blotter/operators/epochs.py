@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.model.settings import PATIENCE
 from blotter.operators.splitting import TRAIN
 
-PATIENCE = 10
 # Metrics are compared at this many decimals, so that the order of a distributed sum cannot break a tie.
 COMPARED_DECIMALS = 9
 

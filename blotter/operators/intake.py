@@ -27,10 +27,9 @@ OPTIONAL_FIELDS = ("victim_sex", "weapon_used")
 
 
 def validate(requests: DataFrame) -> DataFrame:
-    """Add the required fields of each `body`, and its `faults`: a `field_name` and `reason` for each failure.
+    """Add the required fields of each `body`, `is_valid`, and `faults`: each failure's `field_name` and `reason`.
 
-    A body without faults is valid. Intake checks types only; whether a time or place makes sense is left to the
-    scoring stream.
+    Intake checks types only; whether a time or place makes sense is left to the scoring stream.
     """
     posted = F.col("posted")
     fields = ", ".join(f"{name} variant" for name in (*REQUIRED_FIELDS, *OPTIONAL_FIELDS))
@@ -46,17 +45,12 @@ def validate(requests: DataFrame) -> DataFrame:
 
     field_faults = F.array_compact(F.array(*map(field_fault, REQUIRED_FIELDS)))
     faults = F.when(posted.isNull(), F.array(fault("body", F.lit(NOT_OBJECT)))).otherwise(field_faults)
-    return typed.withColumn("faults", faults)
-
-
-def is_valid() -> Column:
-    """Whether a validated request has no fault."""
-    return all_present(*REQUIRED_FIELDS)
+    return typed.withColumns({"is_valid": all_present(*REQUIRED_FIELDS), "faults": faults})
 
 
 def intake_payload(*extra_columns: str) -> Column:
     """The topic message of a valid request: its required fields, with the age as an integer. Otherwise null."""
-    return F.when(is_valid(), F.to_json(F.struct(*REQUIRED_FIELDS, *extra_columns)))
+    return F.when(F.col("is_valid"), F.to_json(F.struct(*REQUIRED_FIELDS, *extra_columns)))
 
 
 def rejection_reasons(requests: DataFrame) -> DataFrame:
@@ -66,7 +60,7 @@ def rejection_reasons(requests: DataFrame) -> DataFrame:
 
 def extended_reports(requests: DataFrame) -> DataFrame:
     """The valid bodies whose optional fields are text or left out, as reports with an `event_time`."""
-    posted, accepted = F.col("posted"), is_valid()
+    posted, accepted = F.col("posted"), F.col("is_valid")
     for name in OPTIONAL_FIELDS:
         accepted &= is_absent_or_null(posted[name]) | as_string(posted[name]).isNotNull()
     axes = {axis: F.variant_get("coordinates", f"$.{axis}", "variant") for axis in ("lat", "lon")}
@@ -89,15 +83,15 @@ def usage_by_sender(requests: DataFrame) -> DataFrame:
         utc_date(F.col("received_at")).alias("received_date"),
         "sender",
         F.unhex(F.sha2("body", 256)).alias("digest"),
-        is_valid().alias("valid"),
+        "is_valid",
         intake_payload().alias("payload"),
     )
     # The stream's own decoder judges each message, so this report cannot drift away from it.
-    judged = decode_reports(messages).withColumn("scorable", F.col("reason").isNull())
-    bodies = judged.groupBy("received_date", "sender", "digest", "valid", "scorable").agg(
+    judged = decode_reports(messages).withColumn("is_scorable", F.col("reason").isNull())
+    bodies = judged.groupBy("received_date", "sender", "digest", "is_valid", "is_scorable").agg(
         F.count_distinct("request_id").alias("copies")
     )
-    valid, scorable, has_body = F.col("valid"), F.col("scorable"), F.col("digest").isNotNull()
+    valid, scorable, has_body = F.col("is_valid"), F.col("is_scorable"), F.col("digest").isNotNull()
 
     def requests_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.model.settings import PATIENCE
 from blotter.operators import calibration, comparison, curves, epochs, metrics
 from blotter.operators.splitting import VALIDATION
 from blotter.plans.inputs import epoch_scores, holdout_scores
@@ -103,7 +104,7 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return epochs.as_history(per_split, _RUN)
 
 
-def early_stopping_epoch(spark: SparkSession, data_dir: str, *, patience: int = epochs.PATIENCE) -> DataFrame:
+def early_stopping_epoch(spark: SparkSession, data_dir: str, *, patience: int = PATIENCE) -> DataFrame:
     """Where each logged training would have stopped, had it watched its validation ROC area."""
     return epochs.stopping_points(metrics.binned_metrics(_validation(spark, data_dir), _EPOCH), patience)
 

@@ -1,11 +1,12 @@
 """Fitting, storing and applying the feature state."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.frames import spread
 from blotter.functions.fields import NUMBER_FIELDS
-from blotter.functions.severity import label_of
+from blotter.functions.severity import LABEL1_WEIGHT, label_of
 from blotter.jobs.feature_table import write_feature_table
 from blotter.operators.deliveries import parse_records
 from blotter.operators.features import fit_feature_state, hot_slot, summarize_slots, vector_entry
@@ -55,9 +56,7 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_slot_summary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the history's feature table, and list each slot's meaning, range and mean per label from it."""
-    output = output or new_folder(spark, "features")
-    incidents = spread(read_table(spark, data_dir, "incidents"))
-    store = write_feature_table(incidents, f"{output}/features", keys=("incident_id",))
+    store = _history_features(spark, data_dir, output)
     return summarize_slots(store.read_table().withColumn("label", label_of(F.col("part_1_2"))), store.load_state())
 
 
@@ -74,3 +73,19 @@ def encode_reports_with_saved_state(spark: SparkSession, data_dir: str, *, outpu
         F.col("area_name_slot").alias("area_slot"),
         F.lit(state.width).alias("width"),
     )
+
+
+def dense_training_rows(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """The history's stored feature table as dense arrays with label and class weight, for other trainers."""
+    vectors, label = _history_features(spark, data_dir, output).read_vectors(), label_of(F.col("part_1_2"))
+    return vectors.select(
+        "incident_id",
+        vector_to_array("features").alias("features"),
+        label.alias("label"),
+        F.when(label == 1, LABEL1_WEIGHT).otherwise(1.0).alias("weight"),
+    )
+
+
+def _history_features(spark: SparkSession, data_dir: str, output: str | None) -> FeatureStore:
+    incidents, output = spread(read_table(spark, data_dir, "incidents")), output or new_folder(spark, "features")
+    return write_feature_table(incidents, f"{output}/features", keys=("incident_id",))

@@ -50,6 +50,11 @@ _ENTRIES = f"""entries AS (
             WHEN 'crm_cd_desc' THEN crm_cd_desc WHEN 'area_name' THEN area_name ELSE vict_sex END)::DOUBLE
         FROM usable, slots)"""
 
+_SCALED = """scaled AS (
+        SELECT *, CASE WHEN min_value = max_value THEN 0.5 ELSE (x - min_value) / (max_value - min_value) END AS y
+        FROM entries
+            JOIN (SELECT slot, min(x) AS min_value, max(x) AS max_value FROM entries GROUP BY slot) USING (slot))"""
+
 BUILD_FEATURE_TABLE = query(
     USABLE_RECORDS,
     _fitted("usable_records"),
@@ -73,10 +78,7 @@ FEATURE_SLOT_SUMMARY = query(
     USABLE,
     _fitted("usable"),
     _ENTRIES,
-    """scaled AS (
-        SELECT *, CASE WHEN min_value = max_value THEN 0.5 ELSE (x - min_value) / (max_value - min_value) END AS y
-        FROM entries
-            JOIN (SELECT slot, min(x) AS min_value, max(x) AS max_value FROM entries GROUP BY slot) USING (slot))""",
+    _SCALED,
     """SELECT slot, field_name, category, min_value, max_value, avg(y) FILTER (label = 0) AS mean_label0,
         avg(y) FILTER (label = 1) AS mean_label1
     FROM scaled GROUP BY ALL""",
@@ -90,3 +92,12 @@ ENCODE_REPORTS_WITH_SAVED_STATE = query(
         {_slot("area_name")} AS area_slot, {_WIDTH}
     FROM scorable WHERE EXISTS (FROM usable)""",
 )
+
+DENSE_TRAINING_ROWS = query(
+    USABLE,
+    _fitted("usable"),
+    _ENTRIES,
+    _SCALED,
+    """SELECT incident_id, list(y ORDER BY slot) AS features, label, (1 + label)::DOUBLE AS weight
+    FROM scaled GROUP BY incident_id, label""",
+)

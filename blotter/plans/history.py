@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.fields import CATEGORY_FIELDS, field_value
+from blotter.model.settings import SEED
 from blotter.operators import cleaning, monitoring, splitting
 from blotter.plans.inputs import usable_incidents
 from blotter.sources.tables import read_table
@@ -31,7 +32,7 @@ def incident_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, *, test_share: float = splitting.HOLDOUT_SHARE, seed: int = splitting.SEED
+    spark: SparkSession, data_dir: str, *, test_share: float = splitting.HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Each usable incident's split, with exactly the test share of either label held out."""
     labels = materialize(usable_incidents(spark, data_dir).select("incident_id", "label"))

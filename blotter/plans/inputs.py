@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.frames import spread
+from blotter.model.versions import FULL_MODEL, PRODUCTION, ModelVersion
 from blotter.operators.cleaning import clean
 from blotter.operators.metrics import valid_scores
 from blotter.operators.predictions import read_predictions
 from blotter.operators.reports import decode_reports
-from blotter.sources.registry import FULL_MODEL, PRODUCTION, ModelVersion, load_serving
+from blotter.sources.registry import load_serving
 from blotter.sources.tables import read_table
 
 

@@ -130,7 +130,10 @@ def live_heatmap(
 def closed_hourly_trend(
     spark: SparkSession, data_dir: str, *, output: str | None = None, tolerance_seconds: int = HOUR
 ) -> DataFrame:
-    """Publish each hour's figures per offence type once and for good, setting untimely predictions aside."""
+    """Publish each hour's figures per offence type once and for good, setting untimely predictions aside.
+
+    The recorded topic enters as one batch, so no message can overtake another however its files are ordered.
+    """
     output = output or new_folder(spark, "hours")
     closed_hours.close_all_hours(_predictions(spark, data_dir), output, tolerance_seconds)
     return closed_hours.closed_hour_table(spark, output).read()

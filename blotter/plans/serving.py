@@ -10,13 +10,14 @@ from blotter.functions.severity import p_part1, predicted_label
 from blotter.functions.times import utc_date
 from blotter.jobs.evaluation import evaluate
 from blotter.jobs.rescoring import score_into, scored_report_table
+from blotter.model.versions import FULL_MODEL, NUMERIC_MODEL, PRODUCTION, STAGING
 from blotter.operators.comparison import compare_versions
 from blotter.operators.metrics import decision_metrics
 from blotter.operators.predictions import with_advice
 from blotter.operators.reports import decode_partner_reports, scorable
 from blotter.operators.scoring import answer_requests, score_reports, severity
 from blotter.plans.inputs import decoded_reports, serving_model, usable_incidents
-from blotter.sources.registry import FULL_MODEL, NUMERIC_MODEL, PRODUCTION, STAGING, load_all
+from blotter.sources.registry import load_all
 from blotter.sources.run_log import RunLog
 from blotter.sources.tables import read_table, replace_table
 from blotter.workspace import new_folder
@@ -89,7 +90,8 @@ def answer_scoring_requests(
     """Write one JSON reply per endpoint request, and show the replies: a class per row, or one error."""
     network = serving_model(spark, data_dir, model_name, stage).classifier.network
     answered = answer_requests(spread(read_table(spark, data_dir, "scoring_requests")), network)
-    replies = replace_table(answered.select("request_id", "reply"), f"{output or new_folder(spark, 'endpoint')}/replies")
+    output = output or new_folder(spark, "endpoint")
+    replies = replace_table(answered.select("request_id", "reply"), f"{output}/replies")
     reply = F.from_json("reply", "crime_severity array<int>, error string")
     return replies.select("request_id", reply.alias("reply")).select(
         "request_id", F.col("reply.error").isNotNull().alias("failed"), "reply.crime_severity", "reply.error"

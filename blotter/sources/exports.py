@@ -8,26 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from blotter.frames import local_frame
 from blotter.functions.csv_values import CSV_DIALECT, parse_as
+from blotter.operators.deliveries import EXPORT_FIELDS
 from blotter.sources.files import Folder
 
-# The fields of a delivered record, in the order in which they stand on a line, with their types.
-EXPORT_FIELDS = {
-    "record_no": "string",
-    "date_rptd": "string",
-    "date_occ": "string",
-    "time_occ": "int",
-    "area_name": "string",
-    "part_1_2": "int",
-    "crm_cd_desc": "string",
-    "vict_age": "int",
-    "vict_sex": "string",
-    "premis_desc": "string",
-    "weapon_desc": "string",
-    "lat": "double",
-    "lon": "double",
-}
-HEADER_START = "Record No,"
-
 # The records system's own titles for the columns that the model needs.
 COLUMN_TITLES = {
     "date_rptd": "Date Rptd",

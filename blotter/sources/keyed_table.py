@@ -36,9 +36,14 @@ class KeyedTable:
         return self._scan(self.current_folders().values())
 
     def current_folders(self) -> dict[str, str]:
-        """The folder of each partition value, relative to the table. Other folders are history."""
+        """The folder of each partition value, relative to the table."""
         return self._folders(self._latest_version())
 
+    def superseded_folders(self, keep_versions: int = 1) -> set[str]:
+        """The folders that none of the latest versions uses. The table deletes nothing; a retention job may."""
+        folders = [set(self._folders(version).values()) for version in range(self._latest_version(), 0, -1)]
+        return set().union(*folders).difference(*folders[: max(keep_versions, 1)])
+
     def upsert(self, changes: DataFrame) -> None:
         """Insert `changes`, which have one row per key, in place of the stored rows with the same keys."""
         version = self._latest_version()

@@ -12,27 +12,13 @@ from pyspark.sql import functions as F
 from blotter.frames import local_frame
 from blotter.model.classifier import Classifier, Slot
 from blotter.model.network import MAX_PARAMETERS, Layer, Network
+from blotter.model.versions import FULL_MODEL, PRODUCTION, STAGES, UNSTAGED, ModelVersion
 from blotter.sources.files import Folder
 from blotter.sources.tables import MODEL_VERSION_SCHEMA
 
-FULL_MODEL = "severity_full"
-NUMERIC_MODEL = "severity_numeric"
-
-UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
-
 _STAGE_CHANGE_SCHEMA = "change_no bigint, model_name string, version_no int, stage string, changed_at timestamp"
 
 
-@dataclass(frozen=True)
-class ModelVersion:
-    """A loaded model and its place in the registry."""
-
-    name: str
-    version_no: int
-    stage: str
-    classifier: Classifier
-
-
 def load_serving(versions: DataFrame, name: str = FULL_MODEL, stage: str = PRODUCTION) -> ModelVersion:
     """Load the version that serves a name and stage: the one with the highest number."""
     candidates = versions.where((F.col("model_name") == name) & (F.col("stage") == stage))
@@ -53,7 +39,7 @@ def load_all(versions: DataFrame) -> list[ModelVersion]:
 
 @dataclass(frozen=True)
 class Registry:
-    """A stored registry. It only ever grows: versions are immutable and a change of stage is a new log row."""
+    """A stored registry for one writer at a time. Versions are immutable, and a change of stage is a log row."""
 
     spark: SparkSession
     path: str

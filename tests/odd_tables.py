@@ -96,7 +96,7 @@ def export_lines() -> list[dict]:
     first += [record_line("again", vict_age="40"), record_line("C100", vict_age="41")]
     later = [record_line("again", vict_age=age) for age in ("50", "51", "")] + [record_line("R1", area_name="South")]
     return [
-        *delivery("week 1: 50%=half/a+b.csv", first, first_id=1000),
+        *delivery("week 1: 50%=half/a+b%20[c].csv", first, first_id=1000),
         *delivery("007", later, first_id=1, day=7),
         *delivery("", [record_line("E1")], first_id=2000, day=7),
         *delivery("only header.csv", [], first_id=3000),

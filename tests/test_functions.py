@@ -37,7 +37,7 @@ def test_all_three_date_layouts_round_trip(spark, moments):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.datetimes(datetime(1971, 1, 1), datetime(9998, 1, 1)), st.integers(-840, 840)), min_size=20))
+@given(st.lists(st.tuples(st.datetimes(EPOCH, datetime(9998, 1, 1)), st.integers(-840, 840)), min_size=20))
 def test_iso_times_keep_their_instant(spark, samples):
     moments = [time.replace(tzinfo=timezone(timedelta(minutes=offset))) for time, offset in samples]
     expected = [(time - EPOCH.replace(tzinfo=timezone.utc)) // timedelta(microseconds=1) for time in moments]

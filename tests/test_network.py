@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from blotter.model.aggregation import FAN_IN, sum_over_tasks
+from blotter.learning.aggregation import FAN_IN, sum_over_tasks
 from blotter.model.classifier import Classifier, Slot
 from blotter.model.descent import backpropagate, descend
 from blotter.model.network import MAX_PARAMETERS, Network

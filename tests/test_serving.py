@@ -18,7 +18,8 @@ from tests.samples import score_by_hand
 
 
 def classifier(seed: int) -> Classifier:
-    return Classifier([Slot("lat", None, 0.0, 90.0), Slot("vict_sex", "F", 0.0, 1.0)], Network.untrained((2, 3, 1), seed))
+    inputs = [Slot("lat", None, 0.0, 90.0), Slot("vict_sex", "F", 0.0, 1.0)]
+    return Classifier(inputs, Network.untrained((2, 3, 1), seed))
 
 
 def test_versions_are_numbered_per_name_and_stay_loadable(spark, tmp_path):

@@ -88,6 +88,7 @@ def test_an_upsert_rewrites_only_what_it_touches_and_disturbs_no_reader(spark, t
     assert rows(stored.read()) == [(1, "a", MONDAY), (2, "z", TUESDAY), (3, "c", TUESDAY), (4, "z", TUESDAY)]
     assert stored.current_folders()[str(MONDAY)] == earlier_folders[str(MONDAY)]
     assert rows(earlier_reader.select("value")) == [("a",), ("b",), ("c",)]
+    assert stored.superseded_folders(keep_versions=4) == {earlier_folders[str(TUESDAY)]}
 
 
 def test_a_stopped_upsert_leaves_the_earlier_table_and_can_be_run_again(spark, tmp_path, monkeypatch):

@@ -102,7 +102,8 @@ def test_shuffled_batches_restarts_and_a_crash_change_nothing(spark, odd_data, t
 
 def test_a_running_stream_publishes_messages_that_consumers_can_read(spark, odd_data, tmp_path):
     topic, classifier = FolderTopic(f"{tmp_path}/topic"), serving_model(spark, odd_data).classifier
-    query = start_publishing(topic.read_stream(spark), classifier, str(tmp_path), {"processingTime": "100 milliseconds"})
+    trigger = {"processingTime": "100 milliseconds"}
+    query = start_publishing(topic.read_stream(spark), classifier, str(tmp_path), trigger)
     try:
         sent = [message(1, report(timestamp="2025-01-01T00:00:00.25Z")), message(2, b"\xff\x00")]
         topic.publish(table(spark, "report_messages", sent))
@@ -178,4 +179,5 @@ def test_a_kafka_topic_is_read_from_the_latest_offset_by_default(spark):
     assert topic == KafkaTopic("reports", options)
     topic.read_stream(session)
     session.readStream.format.assert_called_once_with("kafka")
-    session.readStream.format().options.assert_called_once_with(subscribe="reports", startingOffsets="latest", **options)
+    expected = {"subscribe": "reports", "startingOffsets": "latest", **options}
+    session.readStream.format().options.assert_called_once_with(**expected)
