@@ -26,7 +26,7 @@ from blotter.sources.run_log import RunLog
 from blotter.sources.topics import open_topic
 from blotter.streaming import archive, closed_hours, deduplication, live_tables, scoring
 from blotter.streaming.deliveries import start_ingesting
-from blotter.streaming.runner import DRAIN, LIVE, await_all
+from blotter.streaming.runner import DRAIN, LIVE, Trigger, await_all
 
 # The streams that need nothing but a topic and a folder.
 FOLLOWERS = {
@@ -91,13 +91,15 @@ def _evaluate(spark: SparkSession, arguments: Arguments) -> None:
 def _serve(spark: SparkSession, arguments: Arguments) -> None:
     """Score a report topic with a registered model, and publish the predictions."""
     outputs = [scoring.publish_predictions(open_topic(arguments.sink, dict(arguments.sink_option)))]
-    messages, classifier = _messages(spark, arguments), _model(spark, arguments).classifier
+    messages = _messages(spark, arguments)
+    classifier = _model(spark, arguments).classifier
     scoring.start_scoring(messages, classifier, outputs, arguments.folder, arguments.trigger).awaitTermination()
 
 
 def _trend(spark: SparkSession, arguments: Arguments) -> None:
     """Score a report topic, and keep the hourly trend per area up to date."""
-    messages, classifier = _messages(spark, arguments), _model(spark, arguments).classifier
+    messages = _messages(spark, arguments)
+    classifier = _model(spark, arguments).classifier
     live_tables.start_area_trend(messages, classifier, arguments.folder, arguments.trigger).awaitTermination()
 
 
@@ -115,8 +117,10 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
 
 def _system(spark: SparkSession, arguments: Arguments) -> None:
     """Run everything: features, training, evaluation, registry, stream scoring and archive."""
-    records, messages = _records(spark, arguments), _messages(spark, arguments)
-    sink, settings = open_topic(arguments.sink, dict(arguments.sink_option)), _settings(arguments)
+    records = _records(spark, arguments)
+    messages = _messages(spark, arguments)
+    sink = open_topic(arguments.sink, dict(arguments.sink_option))
+    settings = _settings(arguments)
     train_and_serve(records, messages, sink, arguments.folder, settings, arguments.trigger).awaitTermination()
 
 
@@ -237,10 +241,14 @@ def _sink_options(parser: Parser) -> None:
 
 
 def _stream_options(parser: Parser) -> None:
+    def seconds(text: str) -> Trigger:
+        return {"processingTime": f"{int(text)} seconds"}
+
     parser.add_argument("--folder", required=True, help="the folder of this stream's checkpoint and tables")
-    parser.add_argument(
-        "--drain", dest="trigger", action="store_const", const=DRAIN, default=LIVE, help="stop when nothing is left"
-    )
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--every", dest="trigger", type=seconds, metavar="SECONDS", help="batch interval (default 10)")
+    pace.add_argument("--drain", dest="trigger", action="store_const", const=DRAIN, help="stop when nothing is left")
+    parser.set_defaults(trigger=LIVE)
 
 
 def _add_pairs(parser: Parser, flag: str, meaning: str) -> None:

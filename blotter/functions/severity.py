@@ -35,9 +35,9 @@ def p_part1(score: Column) -> Column:
     return 1 - score
 
 
-def severity_level(score: Column) -> Column:
+def severity_level(score: Column, cuts: tuple[float, float] = LEVEL_CUTS) -> Column:
     """LOW, MEDIUM or HIGH: the number of cuts that the probability of a graver offence reaches."""
-    medium, high = (p_part1(score) >= cut for cut in LEVEL_CUTS)
+    medium, high = (p_part1(score) >= cut for cut in cuts)
     return medium.cast("int") + high.cast("int")
 
 

@@ -43,7 +43,8 @@ class CaseTable:
         """Upsert delivered lines. A delivery beats the history, and a later delivery or line an earlier one."""
         records = materialize(parse_records(lines.withColumnRenamed("line_id", "source_id")))
         delivered = _candidates(records.withColumn("in_history", F.lit(False)))
-        stored = self._cases().read().join(records, "record_no", "semi").select(*delivered.columns)
+        numbers = records.select("record_no").distinct()
+        stored = self._cases().read().join(numbers, "record_no", "semi").select(*delivered.columns)
         changes = self._winners(stored.unionByName(delivered))
         run_together(self.spark, [lambda: self._set_aside("delivery", records), lambda: self._cases().upsert(changes)])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.frames import local_frame, run_together
 from blotter.model.versions import ModelVersion
 from blotter.operators.curves import curve_areas, operating_points, precision_recall_curve, roc_curve
-from blotter.operators.metrics import class_report, confusion_matrix, decision_metrics, metric_values
+from blotter.operators.metrics import class_report, confusion_matrix, decision_metrics
 from blotter.operators.scoring import severity
 from blotter.sources.run_log import RunLog, new_run_id
 from blotter.workspace import materialize
@@ -20,7 +20,9 @@ _LOGGED_METRICS = ("n_rows", "accuracy", "precision", "recall", "roc_auc", "aver
 
 def evaluate(model: ModelVersion, incidents: DataFrame, runs: RunLog, run_id: str | None = None) -> DataFrame:
     """Score cleaned incidents once, log metrics, report, matrix and curves, and return a one-row summary."""
-    spark, run_id, by = incidents.sparkSession, run_id or new_run_id("evaluation"), ["run_id"]
+    spark = incidents.sparkSession
+    run_id = run_id or new_run_id("evaluation")
+    by = ["run_id"]
     scores = materialize(incidents.select("label", severity(model.classifier).alias("score")))
     points = materialize(operating_points(scores.withColumn("run_id", F.lit(run_id)), by))
     areas, decisions = run_together(spark, [curve_areas(points, []).first, decision_metrics(scores, []).first])
@@ -29,7 +31,7 @@ def evaluate(model: ModelVersion, incidents: DataFrame, runs: RunLog, run_id: st
     runs.log_run(
         run_id,
         {"model_name": model.name, "version_no": model.version_no, "stage": model.stage},
-        metrics=metric_values(summary, [], _LOGGED_METRICS),
+        {name: figures[name] for name in _LOGGED_METRICS},
         class_report=class_report(summary, []),
         confusion_matrix=confusion_matrix(summary, []),
         roc_curve=roc_curve(points, by),

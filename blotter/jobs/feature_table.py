@@ -13,7 +13,8 @@ def write_feature_table(records: DataFrame, output: str, keys: tuple[str, ...] =
     """Fit on the usable records, and replace the table of `keys`, `features` and `part_1_2` and its state."""
     # Fitting and encoding are two passes, and parsing costs more than storing its result.
     rows = materialize(clean(records).select(*keys, *FIELDS, "part_1_2"))
-    state, store = fit_feature_state(rows), FeatureStore(records.sparkSession, output)
+    state = fit_feature_state(rows)
+    store = FeatureStore(records.sparkSession, output)
     store.write_table(state.encode(rows).select(*keys, "features", "part_1_2"))
     store.save_state(state)
     return store

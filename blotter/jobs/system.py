@@ -78,7 +78,8 @@ def alert_on_requests(
     requests: DataFrame, classifier: Classifier, folder: str, trigger: Trigger = LIVE, batch_id: int = 0
 ) -> StreamingQuery:
     """Publish a batch of intake requests, then score the topic, archive all predictions and raise alerts."""
-    spark, topic = requests.sparkSession, FolderTopic(f"{folder}/reports")
+    spark = requests.sparkSession
+    topic = FolderTopic(f"{folder}/reports")
     publish_requests(requests, topic, folder, batch_id, carry_id=True)
 
     def raise_alerts(scored: DataFrame, stream_batch_id: int) -> None:

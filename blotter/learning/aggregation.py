@@ -32,7 +32,8 @@ def sum_over_tasks(
     def merge(partials: pa.Table) -> pa.Table:
         return pa.table(partial_sum(partials["position"][0].as_py() // FAN_IN, add(partials)))
 
-    sums, n_sums = rows.mapInArrow(run_task, _PARTIAL_SCHEMA), rows.rdd.getNumPartitions()
+    sums = rows.mapInArrow(run_task, _PARTIAL_SCHEMA)
+    n_sums = rows.rdd.getNumPartitions()
     while n_sums > FAN_IN:
         sums = sums.groupBy(F.floor(F.col("position") / FAN_IN)).applyInArrow(merge, _PARTIAL_SCHEMA)
         n_sums = -(-n_sums // FAN_IN)

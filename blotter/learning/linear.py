@@ -50,7 +50,8 @@ def _packed_expansion(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> n
     """One task's loss, gradient and curvature, end to end in one array."""
     total = np.zeros(1 + len(point) + len(point) ** 2)
     for batch in batches:
-        rows, labels = SparseRows(batch["indices"], batch["values"], len(point)), batch["label"].to_numpy()
+        rows = SparseRows(batch["indices"], batch["values"], len(point))
+        labels = batch["label"].to_numpy()
         weights = np.where(labels == 1, LABEL1_WEIGHT, 1.0)
         for start in range(0, len(rows), _BLOCK_ROWS):
             block = np.arange(start, min(start + _BLOCK_ROWS, len(rows)))

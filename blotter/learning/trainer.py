@@ -11,7 +11,7 @@ that, so that an epoch achieves about as much as it would on a single machine.
 import itertools
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -43,18 +43,36 @@ class Waves:
     n_tasks: int
 
 
-@dataclass(frozen=True)
+@dataclass
 class Training:
-    """The kept network, its epoch, and one history row per epoch and monitored split."""
+    """A training's progress: the kept network, its epoch, and a history row per epoch and monitored split."""
 
     network: Network
-    best_epoch: int
-    history: list[Row]
+    best_epoch: int = 0
+    history: list[Row] = field(default_factory=list)
+    lowest_loss: float = math.inf
+    highest_area: float = -math.inf
+    epochs_without_gain: int = 0
+
+    def record(self, epoch: int, network: Network, results: Sequence[Row]) -> None:
+        """Take in the next epoch. Its network is kept if its validation loss is the lowest, or if it has none."""
+        self.history += results
+        validation = next((row for row in results if row.split_name == VALIDATION), None)
+        if validation is None:
+            self.network, self.best_epoch = network, epoch
+            return
+        if validation.loss < self.lowest_loss:
+            self.network, self.best_epoch, self.lowest_loss = network, epoch, validation.loss
+        if validation.auc is not None and validation.auc > self.highest_area:
+            self.highest_area, self.epochs_without_gain = validation.auc, 0
+        else:
+            self.epochs_without_gain += 1
 
 
 def deal(rows: DataFrame, key: str, settings: TrainingSettings) -> Waves:
     """Shuffle rows of `features`, `label` and a unique `key` into waves. Every row is used, exactly once."""
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
+    n_rows = rows.count()
     if not n_rows:
         return Waves(tables=[], n_rows=0, n_tasks=1)
     n_batches = n_rows / settings.batch_size
@@ -72,12 +90,15 @@ def run_epochs(start: Network, waves: Waves, settings: TrainingSettings) -> Iter
     """Train on from `start`, yielding the network after each epoch."""
     state = np.zeros((3, start.values.size), np.float32)
     state[0] = start.values
-    average, steps, random = state[0].copy(), 0, np.random.default_rng(settings.seed)
+    average = state[0].copy()
+    steps = 0
+    random = np.random.default_rng(settings.seed)
     momentum = min(settings.sync_momentum, 1 - 1 / waves.n_tasks) * start.is_trainable()
     for _ in range(settings.max_epochs):
         for number in random.permutation(len(waves.tables)):
             state = _train_wave(state, start.sizes, waves.tables[number], settings, steps)
-            previous, average = average, state[0].copy()
+            previous = average
+            average = state[0].copy()
             state[0] += momentum * (average - previous)
             steps += math.ceil(waves.n_rows / (len(waves.tables) * waves.n_tasks * settings.batch_size))
         if not np.isfinite(state).all():
@@ -85,33 +106,21 @@ def run_epochs(start: Network, waves: Waves, settings: TrainingSettings) -> Iter
         yield Network(start.sizes, average.astype(np.float64))
 
 
-def train(
-    start: Network, waves: Waves, settings: TrainingSettings, monitored: DataFrame | None = None
-) -> Training:
+def train(start: Network, waves: Waves, settings: TrainingSettings, monitored: DataFrame | None = None) -> Training:
     """Train until the validation ROC area stops rising, and keep the epoch with the lowest validation loss.
 
     `monitored` holds the rows to measure after each epoch, with `features`, `label` and `split_name`. Without
     validation rows, all epochs are run and the last one is kept.
     """
     epochs = enumerate(run_epochs(start, waves, settings), 1)
-    history: list[Row] = []
-    best, best_loss, best_area, last_gain = (start, 0), math.inf, -math.inf, 0
-    epoch, per_pass = 0, max(MAX_PARAMETERS // start.values.size, 1)
-    # No stop can fall before `patience` epochs after the last gain, so those epochs are measured in one pass.
-    while snapshots := dict(itertools.islice(epochs, min(last_gain + settings.patience - epoch, per_pass))):
-        measured = [] if monitored is None else measure(snapshots, monitored)
-        history += measured
-        validation = {row.epoch_no: row for row in measured if row.split_name == VALIDATION}
+    training = Training(start)
+    per_pass = MAX_PARAMETERS // start.values.size
+    # No stop can come before the patience has run out, so all epochs until then are measured in one pass.
+    while snapshots := dict(itertools.islice(epochs, min(settings.patience - training.epochs_without_gain, per_pass))):
+        results = [] if monitored is None else measure(snapshots, monitored)
         for epoch, network in snapshots.items():
-            result = validation.get(epoch)
-            if result is None:
-                best, last_gain = (network, epoch), epoch
-                continue
-            if result.loss < best_loss:
-                best, best_loss = (network, epoch), result.loss
-            if result.auc is not None and result.auc > best_area:
-                best_area, last_gain = result.auc, epoch
-    return Training(*best, history)
+            training.record(epoch, network, [row for row in results if row.epoch_no == epoch])
+    return training
 
 
 def measure(snapshots: dict[int, Network], rows: DataFrame) -> list[Row]:
@@ -134,13 +143,15 @@ def _train_wave(
     shared = wave.sparkSession.sparkContext.broadcast(state)
 
     def train_share(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own, share = shared.value.copy(), list(batches)
+        own = shared.value.copy()
+        share = list(batches)
         n_rows = sum(map(len, share))
         if n_rows:
             indices, values, labels = pa.concat_batches(share).columns
             rows = SparseRows(indices, values, sizes[0], np.float32)
             random = np.random.default_rng([settings.seed, steps_before, TaskContext.get().partitionId()])
             descend(own, sizes, rows, labels.to_numpy(), settings, steps_before, random)
+        # The appended 1 adds up to the wave's row count.
         return n_rows * np.append(own, np.float32(1))
 
     try:

@@ -53,7 +53,8 @@ class Classifier:
         One-hot blocks are never spelled out: what a category adds to the first layer is looked up.
         """
         weights = self.network.layers()[0].weights
-        numbers, number_weights = self._scaled_numbers(batch), weights[self._numbers]
+        numbers = self._scaled_numbers(batch)
+        number_weights = weights[self._numbers]
         lookups = []
         for field, block in self._blocks.items():
             per_unit = weights[block.slots] / self._span[block.slots, None]

@@ -45,7 +45,8 @@ class Network:
     @classmethod
     def untrained(cls, sizes: Sequence[int], seed: int) -> "Network":
         """A network with Glorot-uniform weights and neutral normalization."""
-        network, random = cls(sizes), np.random.default_rng(seed)
+        network = cls(sizes)
+        random = np.random.default_rng(seed)
         for layer in network.layers():
             limit = np.sqrt(6 / sum(layer.weights.shape))
             layer.weights[:] = random.uniform(-limit, limit, layer.weights.shape)
@@ -55,7 +56,8 @@ class Network:
 
     def layers(self) -> list[Layer]:
         """The layers, first to last, as writable views of `values`."""
-        layers, start = [], 0
+        layers = []
+        start = 0
         for n_inputs, n_vectors, n_units in self._shapes():
             block = self.values[start : start + (n_inputs + n_vectors) * n_units].reshape(-1, n_units)
             layers.append(Layer(block[:n_inputs], *block[n_inputs:]))

@@ -33,14 +33,18 @@ def logistic_expansion(point: np.ndarray, design: np.ndarray, labels: np.ndarray
 
 def minimize(objective: Callable[[np.ndarray], Expansion], start: np.ndarray) -> np.ndarray:
     """The minimum of a strictly convex function. A step that overshoots is halved until it goes downhill."""
-    point, here, length = start, objective(start), 1.0
+    point = start
+    here = objective(start)
+    length = 1.0
     for _ in range(_MAX_EVALUATIONS):
         step = np.linalg.solve(here.hessian, here.gradient)
         if np.all(np.abs(step) <= _LAST_STEP * (1 + np.abs(point))):
             return point - step
         there = objective(point - length * step)
         if there.value <= here.value + _LOSS_NOISE * abs(here.value):
-            point, here, length = point - length * step, there, 1.0
+            point = point - length * step
+            here = there
+            length = 1.0
         else:
             length /= 2
     raise ArithmeticError(f"Newton's method did not converge in {_MAX_EVALUATIONS} evaluations")

@@ -68,11 +68,13 @@ def _refit(bins: pd.DataFrame) -> pd.DataFrame:
     start = bins[["slope", "intercept"]].to_numpy()[0]
     gradient = bins[["slope_gradient", "intercept_gradient"]].to_numpy().sum(axis=0)
     design = np.column_stack([bins["logit"], np.ones(len(bins))])
-    labels, counts = bins["label"].to_numpy(), bins["n_rows"].to_numpy()
+    labels = bins["label"].to_numpy()
+    counts = bins["n_rows"].to_numpy()
     binning_error = gradient - logistic_expansion(start, design, labels, counts).gradient
 
     def objective(point: np.ndarray) -> Expansion:
-        binned, offset = logistic_expansion(point, design, labels, counts), point - (1.0, 0.0)
+        binned = logistic_expansion(point, design, labels, counts)
+        offset = point - (1.0, 0.0)
         return Expansion(
             binned.value + binning_error @ (point - start) + offset @ offset / 2,
             binned.gradient + binning_error + offset,
@@ -80,7 +82,8 @@ def _refit(bins: pd.DataFrame) -> pd.DataFrame:
         )
 
     fit = minimize(objective, start)
-    n_rows, loss_before = counts.sum(), bins["loss_before"].sum()
+    n_rows = counts.sum()
+    loss_before = bins["loss_before"].sum()
     loss_after = min(bins["loss"].sum() + gradient @ (fit - start), loss_before)
     step = np.max(np.abs(fit - start) / (1 + np.abs(fit)))
     return pd.DataFrame([(bins["run_id"][0], n_rows, *fit, loss_before / n_rows, loss_after / n_rows, step)])

@@ -1,14 +1,13 @@
-"""How models do against the recorded labels: version by version, segment by segment and case by case."""
+"""How models do against the recorded labels: version by version, and segment by segment."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.frames import local_frame, stack_rows
-from blotter.functions.geo import has_real_point
 from blotter.functions.severity import predicted_label
-from blotter.functions.times import DAY, HOUR, clock_seconds, floor_time
 from blotter.model.versions import PRODUCTION, ModelVersion
 from blotter.operators.metrics import exact_metrics
 from blotter.operators.scoring import severity
@@ -19,7 +18,6 @@ SEGMENT_FIELDS = ("area_name", "crm_cd_desc", "vict_sex")
 _COMPARISON_SCHEMA = """
     model_name string, version_no int, stage string, n_rows bigint, accuracy double, log_loss double, roc_auc double,
     n_changed bigint"""
-_MICROS = 1_000_000
 
 
 def compare_versions(incidents: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
@@ -35,29 +33,27 @@ def compare_versions(incidents: DataFrame, versions: Sequence[ModelVersion]) ->
     scores = [severity(version.classifier).alias(name) for version, name in zip(versions, names)]
     scored = materialize(incidents.select("label", *scores))
 
-    decisions = [predicted_label(F.col(name)) for name in names]
+    def count_changes(index: int, serving_index: int | None) -> Column:
+        if serving_index is None:
+            return F.lit(None).cast("long")
+        return F.count_if(predicted_label(F.col(names[index])) != predicted_label(F.col(names[serving_index])))
+
     changes = [
         {
             "position": F.lit(index),
             "model_name": F.lit(version.name),
             "version_no": F.lit(version.version_no),
             "stage": F.lit(version.stage),
-            "n_changed": F.count_if(decisions[index] != decisions[serving[version.name]])
-            if version.name in serving
-            else F.lit(None).cast("long"),
+            "n_changed": count_changes(index, serving.get(version.name)),
         }
         for index, version in enumerate(versions)
     ]
     stacked = scored.select("label", F.posexplode(F.array(*names)).alias("position", "score"))
     compared = exact_metrics(stacked, ["position"]).join(scored.select(stack_rows(changes)), "position")
-    return compared.select(
-        "model_name", "version_no", "stage", "n_rows", "accuracy", "log_loss", "roc_auc", "n_changed"
-    )
+    return compared.select(*StructType.fromDDL(_COMPARISON_SCHEMA).names)
 
 
-def segment_metrics(
-    scores: DataFrame, incidents: DataFrame, fields: Sequence[str] = SEGMENT_FIELDS
-) -> DataFrame:
+def segment_metrics(scores: DataFrame, incidents: DataFrame, fields: Sequence[str] = SEGMENT_FIELDS) -> DataFrame:
     """Per run and value of each incident field, the error rates and ROC area. Null is a value of its own."""
     segments = stack_rows([{"segment_name": F.lit(name), "segment_value": F.col(name)} for name in fields])
     joined = scores.join(incidents, "incident_id").select("run_id", "label", "score", *fields)
@@ -70,39 +66,3 @@ def segment_metrics(
         F.try_divide("fn", "n_positive").alias("false_negative_rate"),
         "roc_auc",
     )
-
-
-def match_outcomes(predictions: DataFrame, incidents: DataFrame, tolerance_seconds: int = HOUR) -> DataFrame:
-    """Link each prediction to the incident of the same type and point that is nearest in time, if any is near.
-
-    Time is cut into slices twice the tolerance wide, so a prediction looks into exactly two. Incidents are timed
-    to the minute and only the lowest id of a minute can win, so a slice holds at most one candidate per minute,
-    however many cases share the place.
-    """
-    tolerance, keys = tolerance_seconds * _MICROS, ["lat", "lon", "crime_type"]
-    midnight = F.unix_seconds(floor_time(F.col("date_occ"), DAY))
-    occurred = ((midnight + clock_seconds(F.col("time_occ"))) * _MICROS).alias("occurred")
-    candidates = (
-        incidents.where(has_real_point())
-        .groupBy("lat", "lon", F.col("crm_cd_desc").alias("crime_type"), occurred)
-        .agg(F.min("incident_id").alias("incident_id"), F.min_by("label", "incident_id").alias("label"))
-        .withColumn("slice", F.floor(F.col("occurred") / _MICROS / (2 * tolerance_seconds)))
-    )
-    first_slice = F.floor((F.unix_seconds("event_time") - tolerance_seconds) / (2 * tolerance_seconds))
-    probes = predictions.select(
-        "message_id",
-        *keys,
-        F.unix_micros("event_time").alias("reported"),
-        predicted_label(F.col("severity")).alias("predicted"),
-        F.explode(F.array(first_slice, first_slice + 1)).alias("slice"),
-    )
-    gap = F.abs(F.col("occurred") - F.col("reported"))
-    nearest = F.min(F.when(gap <= tolerance, F.struct(gap, "incident_id", "label")))
-    matched = probes.join(candidates, [*keys, "slice"], "left").groupBy("message_id", "predicted")
-    return matched.agg(nearest.alias("nearest")).select(
-        "message_id",
-        "nearest.incident_id",
-        "nearest.label",
-        "predicted",
-        (F.col("nearest.label") == F.col("predicted")).alias("is_correct"),
-    )

@@ -32,7 +32,9 @@ def stopping_points(epochs: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Per run, the epoch at which `patience` epochs in a row have not raised `roc_auc`, or else the last."""
     in_order = Window.partitionBy("run_id").orderBy("epoch_no")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    area, gains, position = F.round("roc_auc", COMPARED_DECIMALS), F.col("gains"), F.col("position")
+    area = F.round("roc_auc", COMPARED_DECIMALS)
+    gains = F.col("gains")
+    position = F.col("position")
     last_gain = F.coalesce(F.max(F.when(gains, position)).over(in_order), F.lit(0))
     walked = (
         epochs.withColumn("position", F.row_number().over(in_order))

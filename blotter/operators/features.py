@@ -85,7 +85,8 @@ class FeatureState:
         return self.with_slots(rows).select(*rows.columns, vector.alias("features"))
 
     def _category_slots(self) -> DataFrame:
-        index, slot = F.col("category_index"), F.lit(None).cast("int")
+        index = F.col("category_index")
+        slot = F.lit(None).cast("int")
         for field, size in self.block_sizes.items():
             in_block = (F.col("field_name") == field) & (index < size)
             slot = F.when(in_block, index + self.block(field).start).otherwise(slot)
@@ -118,7 +119,8 @@ def fit_feature_state(
         )
         .collect()
     )
-    sizes, shifts = dict.fromkeys(categories, 0), []
+    sizes = dict.fromkeys(categories, 0)
+    shifts = []
     for chunk in sorted(chunk for chunk in chunks if chunk.field_no is not None):
         field = categories[chunk.field_no]
         shifts += [F.lit(f"{chunk.field_no}/{chunk.chunk}"), F.lit(sizes[field] - chunk.first_row_id)]
@@ -157,7 +159,8 @@ def hot_slot(vector: Column, block: range) -> Column:
 
 def summarize_slots(features: DataFrame, state: FeatureState) -> DataFrame:
     """Each slot's meaning and fitted range, with its mean per label over rows of `features` and `label`."""
-    label, labels = F.col("label"), (0, 1)
+    label = F.col("label")
+    labels = (0, 1)
     n_rows = features.agg(*[F.count_if(label == value) for value in labels]).first()
     entries = features.select(label, F.inline(F.arrays_zip("features.indices", "features.values")))
     sums = entries.groupBy(F.col("indices").alias("slot")).agg(

@@ -79,7 +79,8 @@ def answer_entries(completed: DataFrame, classifier: Classifier) -> DataFrame:
     """Score the entries that keep to the limits. The others are shown no class and a medium risk."""
     codes = F.map_from_arrays(F.lit(list(SEX_CODES)), F.lit(list(SEX_CODES.values())))
     fields = {name: utc_midnight(F.col(name)) for name in DATE_FIELDS} | {"vict_sex": codes[F.col("vict_sex")]}
-    accepted, score = reduce(operator.and_, _checks().values(), has_finite_point()), F.col("severity")
+    accepted = reduce(operator.and_, _checks().values(), has_finite_point())
+    score = F.col("severity")
     scored = completed.select(
         "entry_id", accepted.alias("accepted"), F.when(accepted, severity(classifier, fields)).alias("severity")
     )

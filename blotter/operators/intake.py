@@ -64,12 +64,12 @@ def extended_reports(requests: DataFrame) -> DataFrame:
     for name in OPTIONAL_FIELDS:
         accepted &= is_absent_or_null(posted[name]) | as_string(posted[name]).isNotNull()
     axes = {axis: F.variant_get("coordinates", f"$.{axis}", "variant") for axis in ("lat", "lon")}
-    reports = validate(requests).where(accepted)
+    reports = evaluate_once(validate(requests).where(accepted), event_time=parse_iso_time(F.col("timestamp")))
     return reports.select(
         "request_id",
         "crime_type",
         *[as_number(value).alias(axis) for axis, value in axes.items()],
-        parse_iso_time(F.col("timestamp")).alias("event_time"),
+        "event_time",
         "area_name",
         "victim_age",
         *[as_string(posted[name]).alias(name) for name in OPTIONAL_FIELDS],
@@ -91,7 +91,9 @@ def usage_by_sender(requests: DataFrame) -> DataFrame:
     bodies = judged.groupBy("received_date", "sender", "digest", "is_valid", "is_scorable").agg(
         F.count_distinct("request_id").alias("copies")
     )
-    valid, scorable, has_body = F.col("is_valid"), F.col("is_scorable"), F.col("digest").isNotNull()
+    valid = F.col("is_valid")
+    scorable = F.col("is_scorable")
+    has_body = F.col("digest").isNotNull()
 
     def requests_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))

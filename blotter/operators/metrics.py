@@ -77,7 +77,10 @@ def class_report(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
             "f1": _rate(2 * hits, 2 * hits + false_alarms + misses),
         }
 
-    class0, class1, support0, support1 = rates(tn, fn, fp), rates(tp, fp, fn), tn + fp, tp + fn
+    class0 = rates(tn, fn, fp)
+    class1 = rates(tp, fp, fn)
+    support0 = tn + fp
+    support1 = tp + fn
     macro = {name: (class0[name] + class1[name]) / 2 for name in class0}
     weighted = {name: _rate(class0[name] * support0 + class1[name] * support1, n_rows) for name in class0}
     rows = [
@@ -98,7 +101,8 @@ def metric_values(metrics: DataFrame, by: Sequence[str], names: Sequence[str]) -
 
 def _tallies(pos: Column, neg: Column) -> list[Column]:
     """The additive `_TALLIES` over rows that each stand for `pos` positives and `neg` negatives."""
-    flagged, probability = predicted_label(F.col("score")), clipped(F.col("score"))
+    flagged = predicted_label(F.col("score"))
+    probability = clipped(F.col("score"))
     counts = (neg * (1 - flagged), neg * flagged, pos * (1 - flagged), pos * flagged)
     losses = (-neg * F.log(1 - probability), -pos * F.log(probability))
     return [F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in zip(_TALLIES, counts + losses)]

@@ -99,9 +99,7 @@ def arrival_delays(reports: DataFrame) -> DataFrame:
     return estimate_percentiles(delays, "arrival_date", "delay", (50, 95, 99), count_as="n_reports")
 
 
-def estimate_percentiles(
-    rows: DataFrame, by: str, value: str, percents: tuple[int, ...], count_as: str
-) -> DataFrame:
+def estimate_percentiles(rows: DataFrame, by: str, value: str, percents: tuple[int, ...], count_as: str) -> DataFrame:
     """Per group, its exact size and the columns `p<percent>`, all from one mergeable sketch."""
     sketch = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     groups = rows.groupBy(by).agg(F.count("*").alias(count_as), sketch.alias("estimates"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.frames import all_present, evaluate_once
 from blotter.functions.geo import has_real_point
 from blotter.functions.json_values import as_string, json_object, utf8_text
-from blotter.functions.severity import HIGH, confidence, p_part1, recommended_response, severity_level
+from blotter.functions.severity import HIGH, LEVEL_CUTS, confidence, p_part1, recommended_response, severity_level
 from blotter.functions.times import epoch_text, parse_epoch_text
 
 _POINT = "coordinates struct<lat double, lon double>"
@@ -64,9 +64,9 @@ def show_published_predictions(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_advice(scored: DataFrame) -> DataFrame:
+def with_advice(scored: DataFrame, cuts: tuple[float, float] = LEVEL_CUTS) -> DataFrame:
     """Add `severity_level`, `confidence_score` and `recommended_response` to rows with a `severity`."""
-    level = severity_level(F.col("severity"))
+    level = severity_level(F.col("severity"), cuts)
     return scored.withColumns(
         {
             "severity_level": level,

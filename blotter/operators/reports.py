@@ -1,6 +1,7 @@
 """Incident reports as they travel on the report topic, and as partner agencies send them."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,18 @@ def decode_reports(messages: DataFrame, extra_fields: Mapping[str, str] | None =
     seconds, and its unit is never guessed. `extra_fields` maps further JSON fields to read to their types.
     """
     extra_fields = extra_fields or {}
-    text, report = utf8_text(F.col("payload")), F.col("report")
+    text = utf8_text(F.col("payload"))
+    report = F.col("report")
     parsed = evaluate_once(messages, report=json_object(text, _ddl({**_MESSAGE_FIELDS, **extra_fields})))
-    iso_time, whole_seconds, point = F.col("iso_time"), F.col("whole_seconds"), report["coordinates"]
+
+    iso_time, whole_seconds = F.col("iso_time"), F.col("whole_seconds")
     timed = evaluate_once(parsed, iso_time=parse_iso_time(report["timestamp"]))
     # A string field takes any value as its JSON text, so digits count only if they were sent as a number.
     is_digits = iso_time.isNull() & report["timestamp"].rlike(r"^-?\d+\z")
     timed = evaluate_once(timed, whole_seconds=F.when(is_digits, json_object(text, "timestamp double")["timestamp"]))
     seconds = F.coalesce(F.unix_seconds(iso_time), whole_seconds)
+
+    point = report["coordinates"]
     reason = (
         F.when(report.isNull(), NOT_OBJECT)
         .when(~all_present(seconds, *[report[name] for name in _MESSAGE_FIELDS]), BAD_FIELD)
@@ -77,7 +82,8 @@ def report_fields() -> dict[str, Column]:
 
     Both dates are the day of the event, so that a replay scores like the live run. The sex is unknown.
     """
-    day, clock = floor_time(F.col("event_time"), DAY), utc_clock(F.col("event_time"))
+    day = floor_time(F.col("event_time"), DAY)
+    clock = utc_clock(F.col("event_time"))
     return {
         "date_rptd": day,
         "date_occ": day,
@@ -130,13 +136,13 @@ def show_published_reports(messages: DataFrame) -> DataFrame:
 
 def conform(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Stack reports with a `source_id` from several named sources, keeping those with a usable time."""
-    optional, stacked = ("victim_sex", "weapon_used"), None
+    optional = ("victim_sex", "weapon_used")
+    conformed = []
     for name, reports in sources.items():
         absent = {column: F.lit(None).cast("string") for column in optional if column not in reports.columns}
-        reports = reports.withColumns({**absent, "victim_age": F.col("victim_age").cast("long")})
-        reports = reports.select(F.lit(name).alias("source_name"), "source_id", *REPORT_COLUMNS, *optional)
-        stacked = reports if stacked is None else stacked.unionByName(reports)
-    return stacked.where(in_calendar(F.unix_seconds("event_time")))
+        filled = reports.withColumns({**absent, "victim_age": F.col("victim_age").cast("long")})
+        conformed.append(filled.select(F.lit(name).alias("source_name"), "source_id", *REPORT_COLUMNS, *optional))
+    return reduce(DataFrame.unionByName, conformed).where(in_calendar(F.unix_seconds("event_time")))
 
 
 def _ddl(fields: Mapping[str, str]) -> str:

@@ -74,7 +74,8 @@ def answer_requests(requests: DataFrame, network: Network) -> DataFrame:
         return row.isNull() | (F.size(row) != width) | F.exists(row, lambda value: value.isNull())
 
     body = json_object(F.col("body"), "data array<array<double>>", all_or_nothing=True)
-    data, is_good = F.col("data"), F.col("error").isNull()
+    data = F.col("data")
+    is_good = F.col("error").isNull()
     error = (
         F.when(data.isNull(), "the body must be a JSON object whose data is a list of lists of numbers")
         .when(F.size(data) == 0, "data holds no rows")

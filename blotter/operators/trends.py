@@ -1,11 +1,13 @@
 """Series over time for the dashboard, from recorded incidents and from predictions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import has_real_point
 from blotter.functions.severity import HIGH, LOW, MEDIUM, p_part1, severity_level
-from blotter.functions.times import utc_date
+from blotter.functions.times import floor_time, utc_date
 from blotter.workspace import materialize
 
 # Sketches keep 2 ** 14 hashes: they are exact up to that many values and about 0.8% off beyond.
@@ -81,6 +83,14 @@ def daily_type_series(predictions: DataFrame) -> DataFrame:
     return days.withColumns({"n_7d": n_7d, "mean_p_part1_7d": total_7d / n_7d})
 
 
+def period_series(scored: DataFrame, period_seconds: int, by: Sequence[str]) -> DataFrame:
+    """Per group and period of event time, count and mean graveness of scored reports, in batch or on a stream."""
+    period_start = floor_time(F.col("event_time"), period_seconds).alias("period_start")
+    return scored.groupBy(*by, period_start).agg(
+        F.count("*").alias("n_reports"), mean_p_part1(), count_level(HIGH).alias("n_high")
+    )
+
+
 def level_mix(predictions: DataFrame) -> DataFrame:
     """Per offence type, the number of predictions at each severity level."""
     return predictions.groupBy("crime_type").agg(

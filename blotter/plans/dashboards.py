@@ -50,9 +50,7 @@ def latest_week_from_archive(
     return trends.level_mix(archive.read_partitions(days))
 
 
-def severity_heatmap(
-    spark: SparkSession, data_dir: str, *, zoom_levels: Sequence[int] = maps.ZOOM_LEVELS
-) -> DataFrame:
+def severity_heatmap(spark: SparkSession, data_dir: str, *, zoom_levels: Sequence[int] = maps.ZOOM_LEVELS) -> DataFrame:
     """Prediction counts and mean graveness per map cell, at several zoom levels."""
     return maps.heatmap(published_predictions(spark, data_dir), zoom_levels)
 

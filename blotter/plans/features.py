@@ -23,7 +23,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, *, output: str | Non
     output = output or new_folder(spark, "features")
     files = land_exports(read_table(spark, data_dir, "export_lines"), f"{output}/csv")
     store = write_feature_table(parse_records(files.read(spark)), f"{output}/features")
-    state, vector = store.load_state(), F.col("features")
+    state = store.load_state()
+    vector = F.col("features")
     return store.read_table().select(
         "record_no",
         "part_1_2",
@@ -77,7 +78,8 @@ def encode_reports_with_saved_state(spark: SparkSession, data_dir: str, *, outpu
 
 def dense_training_rows(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The history's stored feature table as dense arrays with label and class weight, for other trainers."""
-    vectors, label = _history_features(spark, data_dir, output).read_vectors(), label_of(F.col("part_1_2"))
+    vectors = _history_features(spark, data_dir, output).read_vectors()
+    label = label_of(F.col("part_1_2"))
     return vectors.select(
         "incident_id",
         vector_to_array("features").alias("features"),
@@ -87,5 +89,6 @@ def dense_training_rows(spark: SparkSession, data_dir: str, *, output: str | Non
 
 
 def _history_features(spark: SparkSession, data_dir: str, output: str | None) -> FeatureStore:
-    incidents, output = spread(read_table(spark, data_dir, "incidents")), output or new_folder(spark, "features")
+    incidents = spread(read_table(spark, data_dir, "incidents"))
+    output = output or new_folder(spark, "features")
     return write_feature_table(incidents, f"{output}/features", keys=("incident_id",))

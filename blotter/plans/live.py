@@ -26,7 +26,8 @@ RESTART_AT = datetime(2025, 1, 8, tzinfo=timezone.utc)
 def score_report_stream(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Score the report topic with the production model, and show the published prediction messages."""
     output = output or new_folder(spark, "scoring")
-    predictions, classifier = FolderTopic(f"{output}/predictions"), serving_model(spark, data_dir).classifier
+    predictions = FolderTopic(f"{output}/predictions")
+    classifier = serving_model(spark, data_dir).classifier
     outputs = [scoring.publish_predictions(predictions)]
     scoring.start_scoring(_reports(spark, data_dir), classifier, outputs, output, DRAIN).awaitTermination()
     return show_published_predictions(predictions.read(spark))
@@ -40,7 +41,8 @@ def resume_report_stream(
     The first run stops at `restart_at`, the second handles the rest, and the third finds nothing to do.
     """
     output = output or new_folder(spark, "scoring")
-    topic, classifier = FolderTopic(f"{output}/reports"), serving_model(spark, data_dir).classifier
+    topic = FolderTopic(f"{output}/reports")
+    classifier = serving_model(spark, data_dir).classifier
     scored = BatchTable(spark, f"{output}/predictions", "message_id bigint, severity double, run_no int")
     dead = BatchTable(spark, f"{output}/dead_letters", f"{scoring.DEAD_LETTER_SCHEMA}, run_no int")
 
@@ -48,11 +50,13 @@ def resume_report_stream(
         def signed(table: BatchTable) -> BatchWriter:
             return lambda rows, batch_id: table.append(rows.withColumn("run_no", F.lit(run_no)), batch_id)
 
-        messages, outputs = topic.read_stream(spark), [signed(scored)]
+        messages = topic.read_stream(spark)
+        outputs = [signed(scored)]
         query = scoring.start_scoring(messages, classifier, outputs, output, DRAIN, dead_letters=signed(dead))
         query.awaitTermination()
 
-    recorded, is_early = spread(read_table(spark, data_dir, "report_messages")), F.col("enqueued_at") < restart_at
+    recorded = spread(read_table(spark, data_dir, "report_messages"))
+    is_early = F.col("enqueued_at") < restart_at
     for run_no, arrivals in enumerate((recorded.where(is_early), recorded.where(~is_early)), 1):
         topic.publish(arrivals, run_no)
         run(run_no)
@@ -95,7 +99,8 @@ def dedupe_report_stream(spark: SparkSession, data_dir: str, *, output: str | No
 
 def live_area_trend(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Score the report topic, and keep hourly counts and mean graveness per area up to date."""
-    output, classifier = output or new_folder(spark, "trend"), serving_model(spark, data_dir).classifier
+    output = output or new_folder(spark, "trend")
+    classifier = serving_model(spark, data_dir).classifier
     live_tables.start_area_trend(_reports(spark, data_dir), classifier, output, DRAIN).awaitTermination()
     return live_tables.area_trend_table(spark, output).read().drop("day")
 
@@ -141,7 +146,8 @@ def closed_hourly_trend(
 
 def intake_to_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The live chain: validate posted bodies, publish them, score the stream and alert on the grave ones."""
-    output, classifier = output or new_folder(spark, "alerts"), serving_model(spark, data_dir).classifier
+    output = output or new_folder(spark, "alerts")
+    classifier = serving_model(spark, data_dir).classifier
     alert_on_requests(read_table(spark, data_dir, "intake_requests"), classifier, output, DRAIN).awaitTermination()
     return request_alert_table(spark, output).read()
 
@@ -156,7 +162,8 @@ def exports_to_live_scores(
     """The whole system: CSV to features, training, evaluation, registry, stream scoring and archive."""
     output = output or new_folder(spark, "system")
     files = land_exports(read_table(spark, data_dir, "export_lines"), f"{output}/csv")
-    records, predictions = parse_records(files.read(spark)), FolderTopic(f"{output}/predictions")
+    records = parse_records(files.read(spark))
+    predictions = FolderTopic(f"{output}/predictions")
     train_and_serve(records, _reports(spark, data_dir), predictions, output, settings, DRAIN).awaitTermination()
     archived = archive.archive_table(spark, output, with_area=True).read()
     return archived.select("message_id", "event_time", "crime_type", "area_name", "severity")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import HOUR, clock_hour, parse_clock
 from blotter.operators import monitoring
-from blotter.operators.comparison import match_outcomes
 from blotter.operators.forms import LIMITS, SEX_CODES
+from blotter.operators.outcomes import match_outcomes
 from blotter.operators.reports import scorable, well_formed
 from blotter.plans.inputs import decoded_reports, published_predictions, serving_model, usable_incidents
 from blotter.sources.tables import read_table
@@ -59,9 +59,7 @@ def prediction_latency(
     return monitoring.publishing_latency(published_predictions(spark, data_dir), target_seconds)
 
 
-def match_predictions_to_outcomes(
-    spark: SparkSession, data_dir: str, *, tolerance_seconds: int = HOUR
-) -> DataFrame:
+def match_predictions_to_outcomes(spark: SparkSession, data_dir: str, *, tolerance_seconds: int = HOUR) -> DataFrame:
     """Link published predictions, which carry no case number, to recorded cases, to see if they were right."""
     predictions = published_predictions(spark, data_dir)
     return match_outcomes(predictions, usable_incidents(spark, data_dir), tolerance_seconds)

@@ -34,7 +34,8 @@ def score_incident_history(
     stage: str = PRODUCTION,
 ) -> DataFrame:
     """Score every usable incident with a registered model, and store the scores as a table."""
-    model, score = serving_model(spark, data_dir, model_name, stage), F.col("severity")
+    model = serving_model(spark, data_dir, model_name, stage)
+    score = F.col("severity")
     scored = usable_incidents(spark, data_dir, heavy_work=True).withColumn("severity", severity(model.classifier))
     scores = scored.select(
         "incident_id",

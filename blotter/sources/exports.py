@@ -45,7 +45,8 @@ class ExportFolder:
 
     def read_stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """The lines of each delivery as it arrives."""
-        return self._lines(spark.readStream.options(**options))
+        # By default Spark skips files that are a week older than the newest, as a copied late delivery can be.
+        return self._lines(spark.readStream.options(**{"maxFileAge": "36500d", **options}))
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.landed:
@@ -65,7 +66,8 @@ def land_exports(lines: DataFrame, path: str) -> ExportFolder:
     Only a delivery too large for one task is cut into several part files. Deliveries that the folder already
     holds are left alone, so a stream that watches it never sees one twice.
     """
-    folder, spark = ExportFolder(path, landed=True), lines.sparkSession
+    folder = ExportFolder(path, landed=True)
+    spark = lines.sparkSession
     if Folder(spark, path).exists():
         lines = lines.join(folder.read(spark).select("file_name").distinct(), "file_name", "left_anti")
     ordered = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", "line_no")

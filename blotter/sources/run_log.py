@@ -42,10 +42,14 @@ class RunLog:
         """Store rows with a `run_id` by table name. Logging a run again replaces only that run's rows."""
         run_together(self.spark, [partial(self._write, name, rows) for name, rows in results.items()])
 
-    def log_run(self, run_id: str, parameters: Mapping[str, Any], **results: DataFrame) -> None:
-        """Store the parameters and the results of a single run."""
-        pairs = [{"parameter_name": name, "parameter_value": str(value)} for name, value in parameters.items()]
-        results["parameters"] = local_frame(self.spark, pairs, RESULT_SCHEMAS["parameters"])
+    def log_run(
+        self, run_id: str, parameters: Mapping[str, Any], metrics: Mapping[str, float | None], **results: DataFrame
+    ) -> None:
+        """Store the parameters, the metrics and any other results of a single run."""
+        texts = [{"parameter_name": name, "parameter_value": str(value)} for name, value in parameters.items()]
+        numbers = [{"metric_name": name, "metric_value": value} for name, value in metrics.items()]
+        results["parameters"] = local_frame(self.spark, texts, RESULT_SCHEMAS["parameters"])
+        results["metrics"] = local_frame(self.spark, numbers, RESULT_SCHEMAS["metrics"])
         self.log(**{name: rows.withColumn("run_id", F.lit(run_id)) for name, rows in results.items()})
 
     def read(self, name: str) -> DataFrame:

@@ -33,8 +33,10 @@ def archive_into(archive: BatchTable) -> BatchWriter:
 
 def start_archiving(messages: DataFrame, folder: str, trigger: Trigger = LIVE) -> StreamingQuery:
     """Archive a stream of prediction messages in `folder`, and keep all other messages as dead letters."""
-    spark, is_prediction = messages.sparkSession, F.col("is_prediction")
-    archive, dead_letters = archive_into(archive_table(spark, folder)), dead_letter_table(spark, folder)
+    spark = messages.sparkSession
+    is_prediction = F.col("is_prediction")
+    archive = archive_into(archive_table(spark, folder))
+    dead_letters = dead_letter_table(spark, folder)
 
     def write_predictions(batch: DataFrame, batch_id: int) -> None:
         archive(batch.where(is_prediction), batch_id)

@@ -47,7 +47,8 @@ def start_closing_hours(
         .groupBy(F.window("event_time", "1 hour"), "crime_type")
         .agg(F.count("*").alias("count"), F.sum(p_part1(F.col("severity"))).alias("sum"))
     )
-    closed, untimely = closed_hour_table(spark, folder), untimely_table(spark, folder)
+    closed = closed_hour_table(spark, folder)
+    untimely = untimely_table(spark, folder)
     return [
         start_stream(_figures(totals), [closed.append], _hours_checkpoint(folder), trigger),
         start_stream(predictions.where(~is_timely), [untimely.append], f"{folder}/checkpoint/untimely", trigger),

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.geo import grid_cell, has_real_point
-from blotter.functions.severity import HIGH
 from blotter.functions.times import HOUR, floor_time, utc_date
 from blotter.model.classifier import Classifier
 from blotter.operators.predictions import read_predictions
 from blotter.operators.reports import decode_reports, scorable
 from blotter.operators.scoring import score_reports
-from blotter.operators.trends import count_level, mean_p_part1
+from blotter.operators.trends import mean_p_part1, period_series
 from blotter.sources.keyed_table import KeyedTable
 from blotter.streaming.runner import LIVE, Trigger, start_stream
 
@@ -56,12 +55,9 @@ def start_area_trend(
     messages: DataFrame, classifier: Classifier, folder: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Score a stream of report messages, and keep count and mean graveness per area and event hour."""
-    hours = (
-        score_reports(scorable(decode_reports(messages)), classifier)
-        .groupBy("area_name", floor_time(F.col("event_time"), HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("n_reports"), mean_p_part1(), count_level(HIGH).alias("n_high"))
-        .withColumn("day", utc_date(F.col("hour_start")))
-    )
+    scored = score_reports(scorable(decode_reports(messages)), classifier)
+    hours = period_series(scored, HOUR, ["area_name"]).withColumnRenamed("period_start", "hour_start")
+    hours = hours.withColumn("day", utc_date(F.col("hour_start")))
     return _keep_current(hours, area_trend_table(messages.sparkSession, folder), folder, trigger)
 
 

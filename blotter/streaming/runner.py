@@ -1,5 +1,6 @@
 """Starting a stream that feeds one or more batch writers under a single checkpoint."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -15,6 +16,7 @@ LIVE: Trigger = {"processingTime": "10 seconds"}
 DRAIN: Trigger = {"availableNow": True}
 
 _POLL_SECONDS = 5
+_STARTING = threading.Lock()
 # Reports count however late they come, so most state never expires. RocksDB keeps it on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +44,7 @@ def start_stream(
             batch.unpersist()
 
     query = stream.writeStream.outputMode(mode).foreachBatch(write_all if len(writers) > 1 else writers[0])
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _STARTING, _defaults(stream.sparkSession, _STATE_DEFAULTS):
         return query.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -30,9 +30,9 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns), key=_sort_key)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, and equal rows in any order. Doubles may differ by rounding."""
-    assert actual.columns == list(expected.schema.names)
+    assert actual.schema.names == expected.schema.names
     actual_rows, expected_rows = rows(actual), rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
         assert _close(found, wanted), f"{found} != {wanted}"

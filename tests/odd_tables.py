@@ -195,7 +195,8 @@ def form_entries() -> list[dict]:
 
 
 def scoring_requests() -> list[dict]:
-    draw, row = random.Random(2), [0.5, 0.2, 30, 1200, 14, 34.05, -118.25]
+    draw = random.Random(2)
+    row = [0.5, 0.2, 30, 1200, 14, 34.05, -118.25]
     many = [[draw.uniform(-3, 3) for _ in row] for _ in range(700)]
     data = [[row], [row, row], many, [], [[]], row, [row[:6]], [row + [1]], [row, row[:3]], [row, None], None, "rows"]
     data += [[[*row[:6], value]] for value in (None, "1", "NaN", "", True, [1], {}, 1e3, 10**30)]

@@ -106,7 +106,9 @@ def message(message_id: int, payload: str | bytes | None, enqueued_at: datetime
 
 def model_version(version_id: int, name: str, version_no: int, stage: str, inputs: list[tuple], hidden: tuple) -> dict:
     """A registry row with random weights."""
-    random, layers, sizes = np.random.default_rng(version_id), [], [len(inputs), *hidden, 1]
+    random = np.random.default_rng(version_id)
+    layers = []
+    sizes = [len(inputs), *hidden, 1]
     for depth, (n_inputs, n_units) in enumerate(zip(sizes, sizes[1:])):
         layer = {"weights": random.normal(0, 2 / n_inputs**0.5, (n_units, n_inputs))}
         layer["bias"] = random.normal(0, 0.3, n_units)

@@ -23,7 +23,8 @@ from tests.comparing import assert_same, rows, run_sql
 )
 def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, request, data, job, sql, quantiles):
     data_dir = request.getfixturevalue(data)
-    groups, estimates = dict(rows(run_sql(sql, data_dir))), rows(job(spark, data_dir))
+    groups = dict(rows(run_sql(sql, data_dir)))
+    estimates = rows(job(spark, data_dir))
     assert {key: count for key, count, *_ in estimates} == {key: len(values) for key, values in groups.items()}
     for key, count, *estimated in estimates:
         values = np.array(groups[key])

@@ -50,7 +50,9 @@ def assert_minimal(scores, fits) -> None:
     runs = scores.toPandas().groupby("run_id")
     assert len(fits) == len(runs)
     for run_id, run in runs:
-        fit, labels, clipped = fits.loc[run_id], run["label"].to_numpy(), run["score"].clip(1e-7, 0.9999999)
+        fit = fits.loc[run_id]
+        labels = run["label"].to_numpy()
+        clipped = run["score"].clip(1e-7, 0.9999999)
         design = np.column_stack([np.log(clipped / (1 - clipped)), np.ones(len(run))])
         point = np.array([fit.slope, fit.intercept])
         adjusted = (1 + np.tanh(design @ point / 2)) / 2

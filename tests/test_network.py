@@ -33,8 +33,10 @@ def training_loss(network: Network, signal, labels, settings: TrainingSettings)
 @pytest.mark.parametrize("freeze_norm", [False, True])
 def test_gradients_match_finite_differences(freeze_norm):
     settings = TrainingSettings(hidden=(5, 4), dropout=(0.5, 0.25), batch_size=16, freeze_norm=freeze_norm)
-    network, random = random_network((3, 5, 4, 1)), np.random.default_rng(3)
-    inputs, labels = random.normal(size=(16, 3)), random.integers(0, 2, 16)
+    network = random_network((3, 5, 4, 1))
+    random = np.random.default_rng(3)
+    inputs = random.normal(size=(16, 3))
+    labels = random.integers(0, 2, 16)
     gradient = Network(network.sizes)
     backpropagate(network.layers(), gradient.layers(), inputs, labels, settings, 1, np.random.default_rng(0))
     for layer, slopes in zip(network.layers(), gradient.layers()):
@@ -49,9 +51,12 @@ def test_gradients_match_finite_differences(freeze_norm):
 
 
 def test_the_first_adam_step_has_the_size_of_the_learning_rate():
-    network, random = random_network((3, 4, 1)), np.random.default_rng(3)
-    inputs, state = random.normal(size=(32, 3)), np.stack([network.values, *np.zeros((2, network.values.size))])
-    rows, settings = SparseRows(*to_sparse(inputs).flatten(), 3), TrainingSettings((4,), (), batch_size=32)
+    network = random_network((3, 4, 1))
+    random = np.random.default_rng(3)
+    inputs = random.normal(size=(32, 3))
+    state = np.stack([network.values, *np.zeros((2, network.values.size))])
+    rows = SparseRows(*to_sparse(inputs).flatten(), 3)
+    settings = TrainingSettings((4,), (), batch_size=32)
     descend(state, network.sizes, rows, random.integers(0, 2, 32), settings, 0, random)
     before, after = network.layers()[0], Network(network.sizes, state[0]).layers()[0]
     assert np.abs(after.weights - before.weights) == pytest.approx(0.0001, rel=0.01)
@@ -59,7 +64,8 @@ def test_the_first_adam_step_has_the_size_of_the_learning_rate():
 
 
 def test_a_row_scores_the_same_to_the_last_bit_wherever_it_stands():
-    network, rows = Network.untrained((20, 512, 256, 128, 1), 1), np.random.default_rng(3).normal(size=(700, 20))
+    network = Network.untrained((20, 512, 256, 128, 1), 1)
+    rows = np.random.default_rng(3).normal(size=(700, 20))
     scores = network.predict(rows)
     assert np.array_equal(network.predict(rows[::-1]), scores[::-1])
     assert all(network.predict(rows[[index]])[0] == scores[index] for index in (0, 255, 699))

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,13 +23,29 @@ def stated_results() -> dict[str, str]:
 STATED = stated_results()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_data, odd_data, empty_data):
+    """The pending result of every selected test's job. On tables this small, jobs are best run side by side."""
+    folders = {"small": small_data, "odd": odd_data, "empty": empty_data}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(data: str, name: str):
+        expected = run_sql(STATED[name], folders[data]) if name in STATED else None
+        return JOBS[name](spark, folders[data]).toArrow(), expected
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
-def test_job_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_same(JOBS[name](spark, data_dir), run_sql(STATED[name], data_dir))
+@pytest.mark.parametrize("data", ["small", "odd", "empty"])
+def test_job_matches_its_sql(results, data, name):
+    assert_same(*results[data, name].result())
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
-def test_other_jobs_return_nothing_for_no_rows(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_other_jobs_return_nothing_for_no_rows(results, data, name):
+    actual, _ = results[data, name].result()
+    assert actual.num_rows == 0

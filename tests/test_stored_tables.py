@@ -81,7 +81,8 @@ def test_a_batch_written_twice_is_stored_once(spark, tmp_path):
 def test_an_upsert_rewrites_only_what_it_touches_and_disturbs_no_reader(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "day")
     stored.upsert(frame(spark, (1, "a", MONDAY), (2, "b", TUESDAY), (3, "c", TUESDAY)))
-    earlier_reader, earlier_folders = stored.read(), stored.current_folders()
+    earlier_reader = stored.read()
+    earlier_folders = stored.current_folders()
     for value in "wxyz":
         stored.upsert(frame(spark, (2, value, TUESDAY), (4, value, TUESDAY)))
     stored.upsert(frame(spark))
@@ -92,7 +93,8 @@ def test_an_upsert_rewrites_only_what_it_touches_and_disturbs_no_reader(spark, t
 
 
 def test_a_stopped_upsert_leaves_the_earlier_table_and_can_be_run_again(spark, tmp_path, monkeypatch):
-    stored, changes = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "day"), frame(spark, (1, "new", MONDAY))
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "day")
+    changes = frame(spark, (1, "new", MONDAY))
     stored.upsert(frame(spark, (1, "old", MONDAY), (2, "other", MONDAY)))
     with pytest.raises(PySparkException):
         stored.upsert(changes.repartition(2).withColumn("value", F.raise_error("stopped").cast("string")))
@@ -105,7 +107,8 @@ def test_a_stopped_upsert_leaves_the_earlier_table_and_can_be_run_again(spark, t
 
 
 def test_deliveries_merge_alike_twice_and_out_of_order(spark, odd_data, tmp_path):
-    cases, lines = CaseTable(spark, str(tmp_path)), read_table(spark, odd_data, "export_lines")
+    cases = CaseTable(spark, str(tmp_path))
+    lines = read_table(spark, odd_data, "export_lines")
     cases.start_from(read_table(spark, odd_data, "incidents"))
     for part in (lines.where("file_name = '007'"), lines.where("file_name <> '007'"), lines):
         cases.merge(part)

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut up, and through restarts and crashes."""
 
 import json
+import os
 import random
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -83,7 +84,8 @@ def crash_after_writing(monkeypatch) -> None:
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_restarts_and_a_crash_change_nothing(spark, odd_data, tmp_path, monkeypatch, name):
     recorded, start, read = STREAMS[name]
-    topic, classifier = FolderTopic(f"{tmp_path}/topic"), serving_model(spark, odd_data).classifier
+    topic = FolderTopic(f"{tmp_path}/topic")
+    classifier = serving_model(spark, odd_data).classifier
     messages = random.Random(0).sample(recorded(), len(recorded()))
 
     def run() -> None:
@@ -101,7 +103,8 @@ def test_shuffled_batches_restarts_and_a_crash_change_nothing(spark, odd_data, t
 
 
 def test_a_running_stream_publishes_messages_that_consumers_can_read(spark, odd_data, tmp_path):
-    topic, classifier = FolderTopic(f"{tmp_path}/topic"), serving_model(spark, odd_data).classifier
+    topic = FolderTopic(f"{tmp_path}/topic")
+    classifier = serving_model(spark, odd_data).classifier
     trigger = {"processingTime": "100 milliseconds"}
     query = start_publishing(topic.read_stream(spark), classifier, str(tmp_path), trigger)
     try:
@@ -123,9 +126,11 @@ def test_a_running_stream_publishes_messages_that_consumers_can_read(spark, odd_
 
 
 def test_hours_are_published_once_and_only_when_final(spark, odd_data, tmp_path):
-    topic, folder = FolderTopic(f"{tmp_path}/topic"), str(tmp_path)
+    topic = FolderTopic(f"{tmp_path}/topic")
+    folder = str(tmp_path)
     messages = sorted(PREDICTIONS(), key=lambda row: row["enqueued_at"])
-    expected, closed = run_sql(live_sql.CLOSED_HOURLY_TREND, odd_data), closed_hours.closed_hour_table(spark, folder)
+    expected = run_sql(live_sql.CLOSED_HOURLY_TREND, odd_data)
+    closed = closed_hours.closed_hour_table(spark, folder)
     final_counts = {row[:3] for row in rows(expected)}
     for start in range(0, len(messages), 35):
         topic.publish(table(spark, "prediction_messages", messages[start : start + 35]), start)
@@ -143,7 +148,9 @@ def test_hours_are_published_once_and_only_when_final(spark, odd_data, tmp_path)
 
 
 def test_an_early_prediction_does_not_close_the_hour_of_a_late_one(spark, tmp_path):
-    topic, folder, now = FolderTopic(f"{tmp_path}/topic"), str(tmp_path), at(hours=12, seconds=-1)
+    topic = FolderTopic(f"{tmp_path}/topic")
+    folder = str(tmp_path)
+    now = at(hours=12, seconds=-1)
     for number, event in enumerate([at(hours=13, seconds=-1), at(hours=12), at(hours=11, seconds=-1)]):
         topic.publish(table(spark, "prediction_messages", [message(number, prediction(event), now)]), number)
         await_all(closed_hours.start_closing_hours(topic.read_stream(spark), folder, DRAIN))
@@ -152,11 +159,13 @@ def test_an_early_prediction_does_not_close_the_hour_of_a_late_one(spark, tmp_pa
     assert [(start.hour, count) for start, count in hours] == [(10, 1), (12, 2)]
 
 
-def test_a_restart_ingests_only_new_deliveries(spark, tmp_path):
+def test_a_restart_ingests_only_new_deliveries_however_old_their_files_are(spark, tmp_path):
     watched = Path(tmp_path, "watched")
     watched.mkdir()
     for name, year in (("a.csv", 2024), ("b.csv", 2025)):
         (watched / name).write_text(f"{HEADER}\n{record_line('C1', date_occ=f'{year}-01-01')}\nnonsense\n")
+        if name == "b.csv":
+            os.utime(watched / name, (0, 0))
         for _ in range(2):
             start_ingesting(ExportFolder(str(watched)).read_stream(spark), str(tmp_path), DRAIN).awaitTermination()
     stored = record_table(spark, str(tmp_path)).read()
@@ -174,7 +183,8 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
 
 def test_a_kafka_topic_is_read_from_the_latest_offset_by_default(spark):
     # The broker's address is made up, and nothing connects to it.
-    options, session = {"kafka.bootstrap.servers": "broker.invalid:9092"}, MagicMock()
+    options = {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    session = MagicMock()
     topic = open_topic("kafka:reports", options)
     assert topic == KafkaTopic("reports", options)
     topic.read_stream(session)
