@@ -1,22 +1,25 @@
 """The case table: one current row per case number, started from the history and corrected by deliveries."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.frames import run_together
+from blotter.functions.times import utc_date
 from blotter.operators.cleaning import MODEL_COLUMNS, clean, unusable
 from blotter.operators.deliveries import parse_records
 from blotter.sources.keyed_table import KeyedTable
+from blotter.sources.tables import replace_table
 from blotter.workspace import materialize
 
 _CASE_SCHEMA = """
     record_no string, date_rptd timestamp, date_occ timestamp, time_occ int, area_name string, part_1_2 int,
     crm_cd_desc string, vict_age int, vict_sex string, lat double, lon double,
     in_history boolean, delivered_at timestamp, source_id bigint, bucket int"""
-_SET_ASIDE_SCHEMA = """
-    source_name string, source_id bigint, record_no string, line_text string, reason string, bucket int"""
+_REFUSED_LINE_SCHEMA = """
+    line_id bigint, file_name string, line_no bigint, line_text string, reason string, delivery_date date"""
 
 
 @dataclass(frozen=True)
@@ -28,25 +31,30 @@ class CaseTable:
 
     spark: SparkSession
     path: str
-    n_buckets: int = 8
+    n_buckets: int = 32
 
     def start_from(self, incidents: DataFrame) -> None:
         """Fill a new table with the last row of each case in the history. A filled table is left as it is."""
         if self._cases().current_folders():
             return
-        rows = incidents.withColumnRenamed("incident_id", "source_id")
-        provenance = {"in_history": F.lit(True), "delivered_at": F.lit(None).cast("timestamp")}
-        self._set_aside("history", rows.withColumn("line_text", F.lit(None).cast("string")))
-        self._cases().upsert(self._winners(_candidates(rows.withColumns(provenance))))
+        replace_table(_refused(incidents).select("incident_id", "reason"), f"{self.path}/refused_incidents")
+        provenance = {
+            "source_id": F.col("incident_id"),
+            "in_history": F.lit(True),
+            "delivered_at": F.lit(None).cast("timestamp"),
+        }
+        self._cases().upsert(self._winners(_candidates(incidents.withColumns(provenance))))
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert delivered lines. A delivery beats the history, and a later delivery or line an earlier one."""
-        records = materialize(parse_records(lines.withColumnRenamed("line_id", "source_id")))
-        delivered = _candidates(records.withColumn("in_history", F.lit(False)))
+        records = materialize(parse_records(lines))
+        delivered = _candidates(records.withColumns({"source_id": F.col("line_id"), "in_history": F.lit(False)}))
         numbers = records.select("record_no").distinct()
         stored = self._cases().read().join(numbers, "record_no", "semi").select(*delivered.columns)
         changes = self._winners(stored.unionByName(delivered))
-        run_together(self.spark, [lambda: self._set_aside("delivery", records), lambda: self._cases().upsert(changes)])
+        refused = _refused(records).withColumn("delivery_date", utc_date(F.col("delivered_at")))
+        writes = [partial(self._cases().upsert, changes), partial(self._refused_lines().upsert, refused)]
+        run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
         """The cases, each with its `origin`: `history`, `inserted` or `updated`."""
@@ -57,30 +65,30 @@ class CaseTable:
         )
         return self._cases().read().select("record_no", origin.alias("origin"), *MODEL_COLUMNS)
 
-    def read_set_aside(self) -> DataFrame:
-        """The rows of either source that were unusable or had no case number, with the reason."""
-        return self._rejects().read().drop("bucket")
+    def read_refused_incidents(self) -> DataFrame:
+        """The ids of the history's rows that were unusable or had no case number, with the reason."""
+        return self.spark.read.parquet(f"{self.path}/refused_incidents")
+
+    def read_refused_lines(self) -> DataFrame:
+        """The delivered records that were unusable or had no case number, with the reason."""
+        return self._refused_lines().read()
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
         # A null time sorts first, which puts the history below every delivery.
         latest = F.max(F.struct("delivered_at", "source_id", *MODEL_COLUMNS)).alias("latest")
         cases = candidates.groupBy("record_no").agg(latest, F.max("in_history").alias("in_history"))
-        return self._bucketed(cases.select("record_no", "in_history", "latest.*"), "record_no")
-
-    def _set_aside(self, source_name: str, records: DataFrame) -> None:
-        rejects = unusable(records, also_required=("record_no",)).withColumn("source_name", F.lit(source_name))
-        rejects = rejects.select("source_name", "source_id", "record_no", "line_text", "reason")
-        self._rejects().upsert(self._bucketed(rejects, "source_name"))
-
-    def _bucketed(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self.n_buckets)).cast("int"))
+        bucket = F.pmod(F.xxhash64("record_no"), F.lit(self.n_buckets)).cast("int")
+        return cases.select("record_no", "in_history", "latest.*", bucket.alias("bucket"))
 
     def _cases(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/cases", _CASE_SCHEMA, ["record_no"], "bucket")
 
-    def _rejects(self) -> KeyedTable:
-        keys = ["source_name", "source_id"]
-        return KeyedTable(self.spark, f"{self.path}/set_aside", _SET_ASIDE_SCHEMA, keys, "bucket")
+    def _refused_lines(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/refused_lines", _REFUSED_LINE_SCHEMA, ["line_id"], "delivery_date")
+
+
+def _refused(records: DataFrame) -> DataFrame:
+    return unusable(records, also_required=("record_no",))
 
 
 def _candidates(records: DataFrame) -> DataFrame:

@@ -13,12 +13,16 @@ from blotter.sources.files import Folder
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Each batch has partitions of its own, so a batch that is repeated after a crash replaces itself."""
+    """Each batch has partitions of its own, so a batch that is repeated after a crash replaces itself.
+
+    Turn `rebalance` off for a `partition_column` with so few values that every task may write to each of them.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_column: str | None = None
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -28,11 +32,10 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Store the table's columns of `rows` as the given batch."""
         rows = rows.select(*self.columns, F.lit(batch_id).alias("batch_id"))
-        partitions = ["batch_id"]
-        if self.partition_column:
+        partitions = [self.partition_column, "batch_id"] if self.partition_column else ["batch_id"]
+        if self.partition_column and self.rebalance:
             # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
             rows = rows.hint("rebalance", self.partition_column)
-            partitions.insert(0, self.partition_column)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitions).parquet(self.path)
 

@@ -17,7 +17,7 @@ def record_table(spark: SparkSession, folder: str) -> BatchTable:
         file_name string, record_no string, date_rptd timestamp, date_occ timestamp, time_occ int, hour_occ int,
         area_name string, part_1_2 int, crm_cd_desc string, vict_age int, vict_sex string, premis_desc string,
         weapon_desc string, lat double, lon double, occ_year int"""
-    return BatchTable(spark, f"{folder}/records", schema, partition_column="occ_year")
+    return BatchTable(spark, f"{folder}/records", schema, partition_column="occ_year", rebalance=False)
 
 
 def start_ingesting(lines: DataFrame, folder: str, trigger: Trigger = LIVE) -> StreamingQuery:

@@ -113,8 +113,9 @@ def test_deliveries_merge_alike_twice_and_out_of_order(spark, odd_data, tmp_path
     for part in (lines.where("file_name = '007'"), lines.where("file_name <> '007'"), lines):
         cases.merge(part)
     assert_same(cases.read(), run_sql(deliveries_sql.MERGE_EXPORTS_INTO_HISTORY, odd_data))
-    nameless = cases.read_set_aside().where("reason = 'record_no missing'")
-    assert rows(nameless.select("source_name")) == [("delivery",), ("delivery",), ("history",)]
+    nameless = F.col("reason") == "record_no missing"
+    assert rows(cases.read_refused_lines().where(nameless).select("line_text")) == [(record_line(""),)] * 2
+    assert cases.read_refused_incidents().where(nameless).count() == 1
 
 
 def test_rescoring_twice_changes_nothing_and_spares_other_dates(spark, small_data, tmp_path):
