@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.jobs.evaluation import evaluate
 from blotter.jobs.feature_table import write_feature_table
+from blotter.jobs.publishing import publish_partner_batch, publish_requests
 from blotter.jobs.system import SystemSettings, train_and_evaluate, train_and_serve
 from blotter.jobs.training import ModelHome
 from blotter.model.settings import FULL_SIZE, parse_widths
@@ -23,7 +24,7 @@ from blotter.plans.catalog import JOBS
 from blotter.session import build_session
 from blotter.sources.exports import ExportFolder, read_extract
 from blotter.sources.run_log import RunLog
-from blotter.sources.topics import open_topic
+from blotter.sources.topics import Topic, open_topic
 from blotter.streaming import archive, closed_hours, deduplication, live_tables, scoring
 from blotter.streaming.deliveries import start_ingesting
 from blotter.streaming.runner import DRAIN, LIVE, Trigger, await_all
@@ -88,9 +89,16 @@ def _evaluate(spark: SparkSession, arguments: Arguments) -> None:
     evaluate(_model(spark, arguments), clean(_records(spark, arguments)), runs).show(vertical=True)
 
 
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish a batch of intake requests or partner reports, and keep those that are refused."""
+    publish = publish_requests if arguments.requests else publish_partner_batch
+    batch = spark.read.parquet(arguments.requests or arguments.partners)
+    publish(batch, _sink(arguments), arguments.folder, arguments.batch_id)
+
+
 def _serve(spark: SparkSession, arguments: Arguments) -> None:
     """Score a report topic with a registered model, and publish the predictions."""
-    outputs = [scoring.publish_predictions(open_topic(arguments.sink, dict(arguments.sink_option)))]
+    outputs = [scoring.publish_predictions(_sink(arguments))]
     messages = _messages(spark, arguments)
     classifier = _model(spark, arguments).classifier
     scoring.start_scoring(messages, classifier, outputs, arguments.folder, arguments.trigger).awaitTermination()
@@ -119,7 +127,7 @@ def _system(spark: SparkSession, arguments: Arguments) -> None:
     """Run everything: features, training, evaluation, registry, stream scoring and archive."""
     records = _records(spark, arguments)
     messages = _messages(spark, arguments)
-    sink = open_topic(arguments.sink, dict(arguments.sink_option))
+    sink = _sink(arguments)
     settings = _settings(arguments)
     train_and_serve(records, messages, sink, arguments.folder, settings, arguments.trigger).awaitTermination()
 
@@ -134,6 +142,10 @@ def _messages(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return open_topic(arguments.source, dict(arguments.source_option)).read_stream(spark)
 
 
+def _sink(arguments: Arguments) -> Topic:
+    return open_topic(arguments.sink, dict(arguments.sink_option))
+
+
 def _model(spark: SparkSession, arguments: Arguments) -> ModelVersion:
     return ModelHome(spark, arguments.home).registry.load(arguments.model_name, arguments.stage)
 
@@ -194,6 +206,7 @@ def _parser() -> Parser:
     command("promote", _promote, _model_options).add_argument("--version", type=int, required=True)
     evaluation = command("evaluate", _evaluate, _record_options, _model_options)
     evaluation.add_argument("--results", help="the run log; by default the one in the home folder")
+    command("publish", _publish, _batch_options, _sink_options)
     command("serve", _serve, _model_options, _source_options, _sink_options, _stream_options)
     command("trend", _trend, _model_options, _source_options, _stream_options)
     command("follow", _follow, _source_options, _stream_options).add_argument("stream", choices=FOLLOWERS)
@@ -209,6 +222,14 @@ def _record_options(parser: Parser) -> None:
     source.add_argument("--extract", help="a CSV extract, whose columns are found by their titles")
 
 
+def _batch_options(parser: Parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--requests", help="a Parquet table of intake requests")
+    source.add_argument("--partners", help="a Parquet table of partner reports")
+    parser.add_argument("--batch-id", type=int, required=True, help="a number that is new for each batch")
+    parser.add_argument("--folder", required=True, help="the folder that keeps what is refused")
+
+
 def _home_option(parser: Parser) -> None:
     parser.add_argument("--home", required=True, help="the folder of the registry and the run log")
 

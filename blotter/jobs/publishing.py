@@ -25,14 +25,14 @@ def publish_requests(
     """
     payload = intake_payload("request_id") if carry_id else intake_payload()
     is_valid = F.col("is_valid")
-    judged = validate(requests.distinct()).select(*requests.columns, is_valid, "faults", payload.alias("payload"))
-    judged = judged.withColumns({name: F.when(~is_valid, F.col(name)) for name in ("body", "faults")}).persist()
+    checked = validate(requests.distinct()).select(*requests.columns, is_valid, "faults", payload.alias("payload"))
+    checked = checked.withColumns({name: F.when(~is_valid, F.col(name)) for name in ("body", "faults")}).persist()
     try:
-        rejected_request_table(requests.sparkSession, folder).append(judged.where(~is_valid), batch_id)
-        messages = judged.where(is_valid).select(F.col("request_id").alias("message_id"), "payload")
+        rejected_request_table(requests.sparkSession, folder).append(checked.where(~is_valid), batch_id)
+        messages = checked.where(is_valid).select(F.col("request_id").alias("message_id"), "payload")
         topic.publish(messages, batch_id)
     finally:
-        judged.unpersist()
+        checked.unpersist()
 
 
 def unpublished_report_table(spark: SparkSession, folder: str) -> BatchTable:

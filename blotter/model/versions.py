@@ -7,7 +7,8 @@ from blotter.model.classifier import Classifier
 FULL_MODEL = "severity_full"
 NUMERIC_MODEL = "severity_numeric"
 
-UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
+UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
+STAGES = (UNSTAGED, STAGING, PRODUCTION, ARCHIVED)
 
 
 @dataclass(frozen=True)

@@ -86,9 +86,9 @@ def usage_by_sender(requests: DataFrame) -> DataFrame:
         "is_valid",
         intake_payload().alias("payload"),
     )
-    # The stream's own decoder judges each message, so this report cannot drift away from it.
-    judged = decode_reports(messages).withColumn("is_scorable", F.col("reason").isNull())
-    bodies = judged.groupBy("received_date", "sender", "digest", "is_valid", "is_scorable").agg(
+    # The stream's own decoder checks each message, so this report cannot drift away from it.
+    decoded = decode_reports(messages).withColumn("is_scorable", F.col("reason").isNull())
+    bodies = decoded.groupBy("received_date", "sender", "digest", "is_valid", "is_scorable").agg(
         F.count_distinct("request_id").alias("copies")
     )
     valid = F.col("is_valid")

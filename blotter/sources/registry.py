@@ -1,9 +1,7 @@
 """Models by name, version and stage. A version is one table row holding its feature state and its weights."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +56,8 @@ class Registry:
 
     def start_from(self, versions: DataFrame) -> "Registry":
         """Fill a new registry with versions made elsewhere. A registry that has versions is left as it is."""
-        if not Folder(self.spark, self.path).exists("versions"):
-            versions.write.parquet(f"{self.path}/versions/imported")
+        if self._read("versions", MODEL_VERSION_SCHEMA).isEmpty():
+            self._append("versions", versions)
         return self
 
     def register(self, name: str, classifier: Classifier, stage: str = UNSTAGED) -> int:
@@ -77,7 +75,7 @@ class Registry:
             "inputs": [slot._asdict() for slot in classifier.inputs],
             "layers": [_stored_layer(layer) for layer in classifier.network.layers()],
         }
-        self._add("versions", row["version_id"], row, MODEL_VERSION_SCHEMA)
+        self._append("versions", local_frame(self.spark, [row], MODEL_VERSION_SCHEMA))
         return row["version_no"]
 
     def set_stage(self, name: str, version_no: int, stage: str) -> None:
@@ -92,7 +90,7 @@ class Registry:
             "stage": stage,
             "changed_at": datetime.now(timezone.utc),
         }
-        self._add("stage_changes", change["change_no"], change, _STAGE_CHANGE_SCHEMA)
+        self._append("stage_changes", local_frame(self.spark, [change], _STAGE_CHANGE_SCHEMA))
 
     def load(self, name: str = FULL_MODEL, stage: str = PRODUCTION) -> ModelVersion:
         """Load the version that serves a name and stage."""
@@ -108,12 +106,10 @@ class Registry:
     def _read(self, table: str, schema: str) -> DataFrame:
         if not Folder(self.spark, self.path).exists(table):
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}", recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
-    def _add(self, table: str, number: int, row: dict[str, Any], schema: str) -> None:
-        # A fresh folder per attempt: what a stopped attempt leaves behind never blocks the next one.
-        folder = f"{self.path}/{table}/{number}-{uuid.uuid4().hex[:8]}"
-        local_frame(self.spark, [row], schema).write.parquet(folder)
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{self.path}/{table}")
 
 
 def _check_stage(stage: str) -> None:

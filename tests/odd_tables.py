@@ -19,7 +19,7 @@ from tests.samples import (
 )
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-NAMES = ["", " ", "theft", "THEFT ", "Café", "Café", 'say "no", twice', "a\\b", "～", "\U0001f6b2"]
+NAMES = ["", " ", "theft", "THEFT ", "Caf\xe9", "Cafe\u0301", 'say "no", twice', "a\\b", "\uff5e", "\U0001f6b2"]
 DATES = [
     "2024-02-29",
     "2024-03-10 02:30:00",
@@ -83,7 +83,7 @@ def incidents() -> list[dict]:
 
 
 def export_lines() -> list[dict]:
-    numbers = ["+7", "-0", "007", "0.5", "30.", ".5", "1e3", " 30", "2147483648", "NaN", "ten", "３", '"42"', '""']
+    numbers = ["+7", "-0", "007", "0.5", "30.", ".5", "1e3", " 30", "2147483648", "NaN", "ten", "\uff13", '"42"', '""']
     quoted = ['"' + name.replace('"', '""') + '"' for name in NAMES]
     first = [record_line(f"N{n}", vict_age=text) for n, text in enumerate(numbers)]
     first += [record_line(f"P{n}", lat=text) for n, text in enumerate(numbers)]
@@ -247,7 +247,7 @@ def epoch_scores() -> list[dict]:
 
 def model_versions() -> list[dict]:
     """Models whose slots come in any order, twice, or with unusual ranges."""
-    categories = [("crm_cd_desc", name, 0.0, 1.0) for name in ("THEFT", "", "Café", "THEFT")]
+    categories = [("crm_cd_desc", name, 0.0, 1.0) for name in ("THEFT", "", "Caf\xe9", "THEFT")]
     categories += [("area_name", "North", -1.0, 3.0), ("area_name", "South", 0.25, 0.5), ("vict_sex", "F", 0.0, 1.0)]
     mixed = random.Random(5).sample(NUMBER_SLOTS + categories, len(NUMBER_SLOTS + categories))
     return [

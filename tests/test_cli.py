@@ -10,7 +10,7 @@ from blotter.streaming.archive import archive_table
 from blotter.streaming.deliveries import record_table
 from blotter.streaming.live_tables import area_trend_table
 from tests.comparing import rows
-from tests.samples import HEADER, message, record_line, report, table
+from tests.samples import HEADER, at, message, record_line, report, table, write_table
 
 TRAINING = "--hidden 8 --dropout --learning-rate 0.05 --batch-size 16 --max-epochs 4"
 
@@ -56,6 +56,14 @@ def test_one_command_runs_the_whole_system(spark, run, inputs):
     assert archive_table(spark, f"{inputs}/home").read().count() == 2
 
 
+def test_a_batch_is_published_once(spark, run, tmp_path):
+    requests = [{"request_id": n, "received_at": at(), "body": body} for n, body in enumerate([report(), "{}"])]
+    source = f"--requests {write_table(tmp_path, 'intake_requests', requests)}/intake_requests.parquet"
+    for _ in range(2):
+        run(f"publish {source} --sink {tmp_path}/reports --folder {tmp_path} --batch-id 1")
+    assert rows(FolderTopic(f"{tmp_path}/reports").read(spark).select("message_id")) == [(0,)]
+
+
 @pytest.mark.parametrize("stream", FOLLOWERS)
 def test_a_topic_without_messages_can_be_followed(run, tmp_path, stream):
     run(f"follow {stream} --source {tmp_path}/silent --folder {tmp_path}/out --drain")

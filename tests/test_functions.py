@@ -74,7 +74,7 @@ def test_day_ordinal_counts_like_python(spark):
 def test_json_object_accepts_exactly_one_strict_object(spark):
     # Deliberately broken JSON, made up for the test.
     broken = ['{"a":1,}', '{"a":NaN}', '{"b":Infinity,"a":1}', '{"a":01}', '{"a":+1}', "{a:1}", '{"b":"\\q","a":1}']
-    broken += ['{"b":"tab\t","a":1}', '{"a":1}//', '{"a":1},', '{"a":1}]', '{"a":{"x":tru},"b":1}', "﻿{}"]
+    broken += ['{"b":"tab\t","a":1}', '{"a":1}//', '{"a":1},', '{"a":1}]', '{"a":{"x":tru},"b":1}', "\ufeff{}"]
     sound = {'{"a":1}': True, ' {"a":"mistyped"}\n': True, '{"a":1,"a":2}': True, '{"a":99999999999}': True}
     check(spark, lambda text: json_values.json_object(text, "a int").isNotNull(), dict.fromkeys(broken, False) | sound)
 

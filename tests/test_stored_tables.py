@@ -43,7 +43,7 @@ def test_each_delivery_lands_once_as_one_file_in_line_order(spark, tmp_path):
 
 
 def test_plain_files_with_windows_line_ends_are_deliveries(spark, tmp_path):
-    (tmp_path / "week 1+2.csv").write_bytes(f"﻿{HEADER}\r\n{record_line('C1')}\r\n".encode())
+    (tmp_path / "week 1+2.csv").write_bytes(f"\ufeff{HEADER}\r\n{record_line('C1')}\r\n".encode())
     records = parse_records(ExportFolder(str(tmp_path)).read(spark))
     assert rows(records.select("file_name", "record_no", "lon")) == [("week 1+2.csv", "C1", -118.25)]
 
