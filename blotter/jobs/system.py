@@ -17,7 +17,7 @@ from blotter.operators.cleaning import clean
 from blotter.operators.predictions import alerts
 from blotter.operators.splitting import HOLDOUT_SHARE, TEST, VALIDATION, stratified_split
 from blotter.sources.batch_table import BatchTable
-from blotter.sources.topics import FolderTopic, Topic
+from blotter.sources.topics import Topic, paced_topic
 from blotter.streaming.archive import archive_into, archive_table
 from blotter.streaming.runner import LIVE, Trigger
 from blotter.streaming.scoring import publish_predictions, start_scoring
@@ -79,7 +79,7 @@ def alert_on_requests(
 ) -> StreamingQuery:
     """Publish a batch of intake requests, then score the topic, archive all predictions and raise alerts."""
     spark = requests.sparkSession
-    topic = FolderTopic(f"{folder}/reports")
+    topic = paced_topic(spark, f"{folder}/reports")
     publish_requests(requests, topic, folder, batch_id, carry_id=True)
 
     def raise_alerts(scored: DataFrame, stream_batch_id: int) -> None:

@@ -3,10 +3,11 @@
 Vocabularies stay tables, so fitting and encoding work however many distinct values the data holds.
 """
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.frames import local_frame
@@ -30,7 +31,7 @@ class FeatureState:
     ranges: Mapping[str, Sequence[float]]
     block_sizes: Mapping[str, int]
     vocabulary: DataFrame
-    vocabulary_bytes: int
+    vocabulary_bytes: Mapping[str, int]
     n_rows: int
 
     @property
@@ -64,7 +65,7 @@ class FeatureState:
         for field in self.block_sizes:
             lookup = slots.where(F.col("field_name") == field)
             lookup = lookup.select(F.col("category").alias(field), F.col("slot").alias(f"{field}_slot"))
-            if self.vocabulary_bytes <= MAX_BROADCAST_BYTES:
+            if self.vocabulary_bytes[field] <= MAX_BROADCAST_BYTES:
                 lookup = F.broadcast(lookup)
             rows = rows.join(lookup, field, "left")
         return rows
@@ -106,32 +107,9 @@ def fit_feature_state(
     no slot. Serving needs a slot for every value instead, so that all zeros can mean "never seen".
     """
     ranked = _rank_values(rows, numbers, categories)
-    # A chunk is one sorted partition, so this is about one row per shuffle partition.
-    chunks = (
-        ranked.groupBy("field_no", "chunk")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("row_id").alias("first_row_id"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES).alias("n_bytes"),
-            *[F.min(f"low_{name}").alias(f"low_{name}") for name in numbers],
-            *[F.max(f"high_{name}").alias(f"high_{name}") for name in numbers],
-        )
-        .collect()
-    )
-    sizes = dict.fromkeys(categories, 0)
-    shifts = []
-    for chunk in sorted(chunk for chunk in chunks if chunk.field_no is not None):
-        field = categories[chunk.field_no]
-        shifts += [F.lit(f"{chunk.field_no}/{chunk.chunk}"), F.lit(sizes[field] - chunk.first_row_id)]
-        sizes[field] += chunk.n_values
-    shift = F.create_map(*shifts).cast("map<string, bigint>")[F.concat_ws("/", "field_no", "chunk")]
-    vocabulary = ranked.dropna(subset="field_no").select(
-        F.get(F.lit(list(categories)).cast("array<string>"), "field_no").alias("field_name"),
-        "category",
-        "n_rows",
-        (F.col("row_id") + shift).cast("int").alias("category_index"),
-    )
+    chunks = _summarize_chunks(ranked, numbers)
+    by_field = {field: [chunk for chunk in chunks if chunk.field_name == field] for field in categories}
+    sizes = {field: sum(chunk.n_values for chunk in own) for field, own in by_field.items()}
 
     def extremes(name: str) -> tuple[float, float]:
         lows, highs = ([chunk[f"{end}_{name}"] for chunk in chunks] for end in ("low", "high"))
@@ -139,9 +117,9 @@ def fit_feature_state(
 
     return FeatureState(
         ranges={name: extremes(name) for name in numbers},
-        block_sizes={field: max(size - drop_last, 0) for field, size in sizes.items()},
-        vocabulary=vocabulary,
-        vocabulary_bytes=sum(chunk.n_bytes or 0 for chunk in chunks),
+        block_sizes={field: max(size - 1, 0) if drop_last else size for field, size in sizes.items()},
+        vocabulary=_index_values(ranked, by_field),
+        vocabulary_bytes={field: sum(chunk.n_bytes for chunk in own) for field, own in by_field.items()},
         n_rows=sum(chunk.n_rows for chunk in chunks) // max(len(categories), 1),
     )
 
@@ -175,20 +153,47 @@ def summarize_slots(features: DataFrame, state: FeatureState) -> DataFrame:
 
 
 def _rank_values(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """Count each category value, and store the values in index order with consecutive ids per chunk.
+    """Count each category value, and store the values in index order with consecutive ids per sorted chunk.
 
     A distributed sort takes the place of a window, which would put a whole vocabulary into one task.
     """
-    values = F.posexplode_outer(F.array(*categories).cast("array<string>")).alias("field_no", "category")
+    named = F.array(*[F.struct(F.lit(field), F.col(field).alias("category")) for field in categories])
+    # Without any category field the outer generator still gives one group, which carries the ranges.
+    values = F.inline_outer(named.cast("array<struct<field_name string, category string>>"))
     counts = (
         rows.select(values, *[field_value(name).alias(name) for name in numbers])
-        .groupBy("field_no", "category")
+        .groupBy("field_name", "category")
         .agg(
             F.count("*").alias("n_rows"),
             *[F.min(name).alias(f"low_{name}") for name in numbers],
             *[F.max(name).alias(f"high_{name}") for name in numbers],
         )
     )
-    ordered = counts.orderBy("field_no", F.desc("n_rows"), "category")
+    ordered = counts.orderBy("field_name", F.desc("n_rows"), "category")
     positions = {"chunk": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(positions))
+
+
+def _summarize_chunks(ranked: DataFrame, numbers: Sequence[str]) -> list[Row]:
+    """Totals per field and chunk, in order. That is about one row per shuffle partition."""
+    chunks = ranked.groupBy("field_name", "chunk").agg(
+        F.count("*").alias("n_values"),
+        F.min("row_id").alias("first_row_id"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES).alias("n_bytes"),
+        *[F.min(f"low_{name}").alias(f"low_{name}") for name in numbers],
+        *[F.max(f"high_{name}").alias(f"high_{name}") for name in numbers],
+    )
+    return sorted(chunks.collect(), key=lambda summary: summary.chunk)
+
+
+def _index_values(ranked: DataFrame, chunks_by_field: Mapping[str, Sequence[Row]]) -> DataFrame:
+    """Shift the row ids of each chunk so that they count on from 0 within their field."""
+    shifts = []
+    for field, chunks in chunks_by_field.items():
+        first_indices = itertools.accumulate((chunk.n_values for chunk in chunks), initial=0)
+        for chunk, first_index in zip(chunks, first_indices):
+            shifts += [F.lit(f"{field}/{chunk.chunk}"), F.lit(first_index - chunk.first_row_id)]
+    shift = F.create_map(*shifts).cast("map<string, bigint>")[F.concat_ws("/", "field_name", "chunk")]
+    index = (F.col("row_id") + shift).cast("int").alias("category_index")
+    return ranked.dropna(subset="field_name").select("field_name", "category", "n_rows", index)

@@ -15,7 +15,7 @@ from blotter.plans.inputs import serving_model
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.exports import land_exports
 from blotter.sources.tables import read_table
-from blotter.sources.topics import FolderTopic, replay_table
+from blotter.sources.topics import FolderTopic, paced_topic, replay_table
 from blotter.streaming import archive, closed_hours, deduplication, live_tables, scoring
 from blotter.streaming.runner import DRAIN, BatchWriter
 from blotter.workspace import new_folder
@@ -41,7 +41,7 @@ def resume_report_stream(
     The first run stops at `restart_at`, the second handles the rest, and the third finds nothing to do.
     """
     output = output or new_folder(spark, "scoring")
-    topic = FolderTopic(f"{output}/reports")
+    topic = paced_topic(spark, f"{output}/reports")
     classifier = serving_model(spark, data_dir).classifier
     scored = BatchTable(spark, f"{output}/predictions", "message_id bigint, severity double, run_no int")
     dead = BatchTable(spark, f"{output}/dead_letters", f"{scoring.DEAD_LETTER_SCHEMA}, run_no int")
@@ -140,7 +140,8 @@ def closed_hourly_trend(
     The recorded topic enters as one batch, so no message can overtake another however its files are ordered.
     """
     output = output or new_folder(spark, "hours")
-    closed_hours.close_all_hours(_predictions(spark, data_dir), output, tolerance_seconds)
+    messages = replay_table(spark, data_dir, "prediction_messages", in_one_batch=True)
+    closed_hours.close_all_hours(messages, output, tolerance_seconds)
     return closed_hours.closed_hour_table(spark, output).read()
 
 

@@ -15,6 +15,7 @@ from blotter.sources.tables import MESSAGE_SCHEMA, read_table, table_path
 
 # A Kafka message's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,16 @@ def open_topic(address: str, options: Mapping[str, str]) -> Topic:
     return KafkaTopic(name, options) if scheme == "kafka" else FolderTopic(address, options)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def paced_topic(spark: SparkSession, path: str) -> FolderTopic:
+    """A folder topic whose backlog is read in batches that the cluster can cache, each committed on its own."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return FolderTopic(path, {"maxBytesPerTrigger": str(batch_bytes)})
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, *, in_one_batch: bool = False) -> DataFrame:
     """Read a recorded topic from a data folder as a stream, spread over all cores if it is only a few files."""
-    stream = FolderTopic(table_path(data_dir, name)).read_stream(spark)
+    path = table_path(data_dir, name)
+    stream = (FolderTopic(path) if in_one_batch else paced_topic(spark, path)).read_stream(spark)
     if leaves_cores_idle(read_table(spark, data_dir, name)):
         return stream.repartition(spark.sparkContext.defaultParallelism, "message_id")
     return stream

@@ -3,6 +3,7 @@
 A prediction is timely if its event lies within a tolerance of its own arrival. An arrival can thus push the latest
 event time one tolerance ahead of the clock, and a later timely one can lie one tolerance behind it. With messages in
 order of arrival, a watermark of twice the tolerance therefore closes an hour only when nothing can change it.
+Where one partition of a topic can be read later than another, `lag_seconds` must cover the difference.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def untimely_table(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def start_closing_hours(
-    messages: DataFrame, folder: str, trigger: Trigger = LIVE, tolerance_seconds: int = HOUR
+    messages: DataFrame, folder: str, trigger: Trigger = LIVE, tolerance_seconds: int = HOUR, lag_seconds: int = 0
 ) -> list[StreamingQuery]:
     """Start one query that appends hours as they close, and one that sets untimely predictions aside."""
     spark = messages.sparkSession
@@ -43,7 +44,7 @@ def start_closing_hours(
     is_timely = F.abs(seconds_between(F.col("event_time"), F.col("enqueued_at"))) <= tolerance_seconds
     totals = (
         predictions.where(is_timely)
-        .withWatermark("event_time", f"{2 * tolerance_seconds} seconds")
+        .withWatermark("event_time", f"{2 * tolerance_seconds + lag_seconds} seconds")
         .groupBy(F.window("event_time", "1 hour"), "crime_type")
         .agg(F.count("*").alias("count"), F.sum(p_part1(F.col("severity"))).alias("sum"))
     )
@@ -55,11 +56,11 @@ def start_closing_hours(
     ]
 
 
-def close_all_hours(messages: DataFrame, folder: str, tolerance_seconds: int = HOUR) -> None:
+def close_all_hours(messages: DataFrame, folder: str, tolerance_seconds: int = HOUR, lag_seconds: int = 0) -> None:
     """End the trend: handle what has arrived, then publish the hours that are still open in the checkpoint."""
     spark = messages.sparkSession
     if not Folder(spark, folder).exists(_END_MARKER):
-        await_all(start_closing_hours(messages, folder, DRAIN, tolerance_seconds))
+        await_all(start_closing_hours(messages, folder, DRAIN, tolerance_seconds, lag_seconds))
         Folder(spark, folder).create_json(_END_MARKER, {"tolerance_seconds": tolerance_seconds})
     if Folder(spark, _hours_checkpoint(folder)).exists("state"):
         still_open = spark.read.format("statestore").load(_hours_checkpoint(folder)).select("key.*", "value.*")

@@ -84,8 +84,10 @@ def test_a_large_vocabulary_is_joined_by_shuffle_with_the_same_result(spark, set
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = clean(table(spark, "incidents", FOUR_INCIDENTS))
     state = fit_feature_state(rows)
-    shuffled = replace(state, vocabulary_bytes=MAX_BROADCAST_BYTES + 1).encode(rows)
-    assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    sizes = {**state.vocabulary_bytes, "crm_cd_desc": MAX_BROADCAST_BYTES + 1}
+    shuffled = replace(state, vocabulary_bytes=sizes).encode(rows)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [crm_cd_desc" in plan and plan.count("BroadcastHashJoin") == 2
     assert_same(shuffled, state.encode(rows))
 
 

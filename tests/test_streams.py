@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.frames import local_frame
 from blotter.operators.predictions import read_predictions, show_published_predictions
-from blotter.plans import live_sql
+from blotter.plans import live, live_sql
 from blotter.plans.inputs import serving_model
+from blotter.sources import topics
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.exports import ExportFolder
 from blotter.sources.keyed_table import KeyedTable
@@ -102,6 +103,14 @@ def test_shuffled_batches_restarts_and_a_crash_change_nothing(spark, odd_data, t
     assert_same(read(spark, str(tmp_path)).drop("day"), run_sql(getattr(live_sql, name), odd_data))
 
 
+def test_a_long_recording_is_replayed_in_several_batches(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    table(spark, "report_messages", REPORTS()).repartition(3).write.parquet(f"{tmp_path}/report_messages.parquet")
+    letters = live.report_dead_letters(spark, str(tmp_path), output=str(tmp_path))
+    assert_same(letters, run_sql(live_sql.REPORT_DEAD_LETTERS, odd_data))
+    assert len(list(tmp_path.glob("dead_letters/batch_id=*"))) == 3
+
+
 def test_a_running_stream_publishes_messages_that_consumers_can_read(spark, odd_data, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic")
     classifier = serving_model(spark, odd_data).classifier
@@ -159,6 +168,16 @@ def test_an_early_prediction_does_not_close_the_hour_of_a_late_one(spark, tmp_pa
     assert [(start.hour, count) for start, count in hours] == [(10, 1), (12, 2)]
 
 
+def test_the_lag_allowance_keeps_an_hour_open_for_a_slow_partition(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    folder = str(tmp_path)
+    for number, time in enumerate([at(hours=15), at(hours=10)]):
+        topic.publish(table(spark, "prediction_messages", [message(number, prediction(time), time)]), number)
+        await_all(closed_hours.start_closing_hours(topic.read_stream(spark), folder, DRAIN, lag_seconds=5 * 3600))
+    closed_hours.close_all_hours(topic.read_stream(spark), folder)
+    assert closed_hours.closed_hour_table(spark, folder).read().count() == 2
+
+
 def test_a_restart_ingests_only_new_deliveries_however_old_their_files_are(spark, tmp_path):
     watched = Path(tmp_path, "watched")
     watched.mkdir()
