@@ -10,10 +10,12 @@ from blotter.frames import run_together
 from blotter.functions.times import utc_date
 from blotter.operators.cleaning import MODEL_COLUMNS, clean, unusable
 from blotter.operators.deliveries import parse_records
+from blotter.sources.files import Folder
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import replace_table
 from blotter.workspace import materialize
 
+_LAYOUT_FILE = "layout.json"
 _CASE_SCHEMA = """
     record_no string, date_rptd timestamp, date_occ timestamp, time_occ int, area_name string, part_1_2 int,
     crm_cd_desc string, vict_age int, vict_sex string, lat double, lon double,
@@ -26,7 +28,7 @@ _REFUSED_LINE_SCHEMA = """
 class CaseTable:
     """Each case remembers which row supplied it, so deliveries may be merged twice and in any order.
 
-    Cases are hashed into `n_buckets` partitions, a number that must stay the same for the life of the table.
+    A new table hashes its cases into `n_buckets` partitions. An existing one keeps the number it was made with.
     """
 
     spark: SparkSession
@@ -77,9 +79,15 @@ class CaseTable:
         # A null time sorts first, which puts the history below every delivery.
         latest = F.max(F.struct("delivered_at", "source_id", *MODEL_COLUMNS)).alias("latest")
         cases = candidates.groupBy("record_no").agg(latest, F.max("in_history").alias("in_history"))
-        bucket = F.pmod(F.xxhash64("record_no"), F.lit(self.n_buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64("record_no"), F.lit(self._stored_bucket_count())).cast("int")
         return cases.select("record_no", "in_history", "latest.*", bucket.alias("bucket"))
 
+    def _stored_bucket_count(self) -> int:
+        folder = Folder(self.spark, self.path)
+        if not folder.exists(_LAYOUT_FILE):
+            folder.create_json(_LAYOUT_FILE, {"n_buckets": self.n_buckets})
+        return folder.read_json(_LAYOUT_FILE)["n_buckets"]
+
     def _cases(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/cases", _CASE_SCHEMA, ["record_no"], "bucket")
 

@@ -1,6 +1,7 @@
 """A Spark session with the defaults that suit these jobs. The library also runs on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,24 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A partitioned write costs per file rather than per byte, so even a small one should not be merged into one task.
+PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("blotter").config(map={**DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the user has not made."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

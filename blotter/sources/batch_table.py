@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.frames import local_frame
+from blotter.session import PARALLEL_WRITES, temporary_defaults
 from blotter.sources.files import Folder
 
 
@@ -37,7 +38,8 @@ class BatchTable:
             # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
             rows = rows.hint("rebalance", self.partition_column)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).parquet(self.path)
+        with temporary_defaults(rows.sparkSession, PARALLEL_WRITES):
+            writer.partitionBy(*partitions).parquet(self.path)
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from blotter.frames import local_frame
 from blotter.functions.csv_values import CSV_DIALECT, parse_as
 from blotter.operators.deliveries import EXPORT_FIELDS
+from blotter.session import PARALLEL_WRITES, temporary_defaults
 from blotter.sources.files import Folder
 
 # The records system's own titles for the columns that the model needs.
@@ -71,7 +72,8 @@ def land_exports(lines: DataFrame, path: str) -> ExportFolder:
     if Folder(spark, path).exists():
         lines = lines.join(folder.read(spark).select("file_name").distinct(), "file_name", "left_anti")
     ordered = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(path)
+    with temporary_defaults(spark, PARALLEL_WRITES):
+        ordered.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(path)
     return folder
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.frames import local_frame
+from blotter.session import PARALLEL_WRITES, temporary_defaults
 from blotter.sources.files import Folder
 
 _PARTITION = "partition"
@@ -65,7 +66,8 @@ class KeyedTable:
         rows = stored.join(changes, list(self.keys), "left_anti").unionByName(changes.select(*stored.columns))
         rows = rows.withColumn(_PARTITION, F.col(self.partition_column)).hint("rebalance", _PARTITION)
         folder, prefix = f"data/{uuid.uuid4().hex}", f"{_PARTITION}="
-        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        with temporary_defaults(self.spark, PARALLEL_WRITES):
+            rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 

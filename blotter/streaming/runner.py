@@ -1,13 +1,14 @@
 """Starting a stream that feeds one or more batch writers under a single checkpoint."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.session import temporary_defaults
+
 BatchWriter = Callable[[DataFrame, int], None]
 Trigger = Mapping[str, Any]
 
@@ -44,7 +45,8 @@ def start_stream(
             batch.unpersist()
 
     query = stream.writeStream.outputMode(mode).foreachBatch(write_all if len(writers) > 1 else writers[0])
-    with _STARTING, _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    # A query copies the session's settings as it starts.
+    with _STARTING, temporary_defaults(stream.sparkSession, _STATE_DEFAULTS):
         return query.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -56,16 +58,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for as long as a starting query needs to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

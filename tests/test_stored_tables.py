@@ -111,7 +111,7 @@ def test_deliveries_merge_alike_twice_and_out_of_order(spark, odd_data, tmp_path
     lines = read_table(spark, odd_data, "export_lines")
     cases.start_from(read_table(spark, odd_data, "incidents"))
     for part in (lines.where("file_name = '007'"), lines.where("file_name <> '007'"), lines):
-        cases.merge(part)
+        CaseTable(spark, str(tmp_path), n_buckets=3).merge(part)
     assert_same(cases.read(), run_sql(deliveries_sql.MERGE_EXPORTS_INTO_HISTORY, odd_data))
     nameless = F.col("reason") == "record_no missing"
     assert rows(cases.read_refused_lines().where(nameless).select("line_text")) == [(record_line(""),)] * 2
