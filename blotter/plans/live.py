@@ -22,6 +22,9 @@ from blotter.workspace import new_folder
 
 RESTART_AT = datetime(2025, 1, 8, tzinfo=timezone.utc)
 
+_PREDICTION_SCHEMA = """
+    message_id bigint, event_time timestamp, crime_type string, lat double, lon double, severity double"""
+
 
 def score_report_stream(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Score the report topic with the production model, and show the published prediction messages."""
@@ -43,7 +46,7 @@ def resume_report_stream(
     output = output or new_folder(spark, "scoring")
     topic = paced_topic(spark, f"{output}/reports")
     classifier = serving_model(spark, data_dir).classifier
-    scored = BatchTable(spark, f"{output}/predictions", "message_id bigint, severity double, run_no int")
+    scored = BatchTable(spark, f"{output}/predictions", f"{_PREDICTION_SCHEMA}, run_no int")
     dead = BatchTable(spark, f"{output}/dead_letters", f"{scoring.DEAD_LETTER_SCHEMA}, run_no int")
 
     def run(run_no: int) -> None:

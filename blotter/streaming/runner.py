@@ -4,10 +4,10 @@ import threading
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.session import temporary_defaults
+from blotter.session import is_local, temporary_defaults
 
 BatchWriter = Callable[[DataFrame, int], None]
 Trigger = Mapping[str, Any]
@@ -46,7 +46,7 @@ def start_stream(
 
     query = stream.writeStream.outputMode(mode).foreachBatch(write_all if len(writers) > 1 else writers[0])
     # A query copies the session's settings as it starts.
-    with _STARTING, temporary_defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _STARTING, temporary_defaults(stream.sparkSession, _stream_defaults(stream.sparkSession)):
         return query.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -58,3 +58,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged, and Spark's default of 200 is far too many for one machine."""
+    if is_local(spark):
+        return {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_DEFAULTS

@@ -191,6 +191,13 @@ def test_a_restart_ingests_only_new_deliveries_however_old_their_files_are(spark
     assert rows(stored.select("file_name", "occ_year")) == [("a.csv", 2024), ("b.csv", 2025)]
 
 
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, odd_data):
+    before = spark.conf.getAll
+    live.live_heatmap(spark, odd_data)
+    assert spark.conf.getAll == before
+    assert spark.streams.active == []
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     positions = [(0, 1), (1, 0), (1, 1)]
     records = [{"partition": p, "offset": o, "timestamp": at(), "value": b"{}"} for p, o in positions]
