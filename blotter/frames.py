@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A join side is broadcast only if it was measured to be at most this large, counting an overhead for each row.
+MAX_BROADCAST_BYTES = 64 << 20
+BROADCAST_ROW_OVERHEAD = 64
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is computed once per row.

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.frames import local_frame
+from blotter.frames import BROADCAST_ROW_OVERHEAD, MAX_BROADCAST_BYTES, local_frame
 from blotter.functions.fields import CATEGORY_FIELDS, NUMBER_FIELDS, field_value
 from blotter.workspace import materialize
 
@@ -18,10 +18,6 @@ VOCABULARY_SCHEMA = "field_name string, category string, n_rows bigint, category
 SLOT_SCHEMA = "slot int, field_name string, category string, min_value double, max_value double"
 # What a number is scaled to if it was the same in all fitted rows.
 CONSTANT_SCALED = 0.5
-# A larger vocabulary is joined by shuffle, where adaptive execution splits up the frequent values.
-MAX_BROADCAST_BYTES = 64 << 20
-
-_ENTRY_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -65,6 +61,7 @@ class FeatureState:
         for field in self.block_sizes:
             lookup = slots.where(F.col("field_name") == field)
             lookup = lookup.select(F.col("category").alias(field), F.col("slot").alias(f"{field}_slot"))
+            # A larger vocabulary is joined by shuffle, where adaptive execution splits up the frequent values.
             if self.vocabulary_bytes[field] <= MAX_BROADCAST_BYTES:
                 lookup = F.broadcast(lookup)
             rows = rows.join(lookup, field, "left")
@@ -180,7 +177,7 @@ def _summarize_chunks(ranked: DataFrame, numbers: Sequence[str]) -> list[Row]:
         F.count("*").alias("n_values"),
         F.min("row_id").alias("first_row_id"),
         F.sum("n_rows").alias("n_rows"),
-        F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES).alias("n_bytes"),
+        F.sum(F.octet_length("category") + BROADCAST_ROW_OVERHEAD).alias("n_bytes"),
         *[F.min(f"low_{name}").alias(f"low_{name}") for name in numbers],
         *[F.max(f"high_{name}").alias(f"high_{name}") for name in numbers],
     )

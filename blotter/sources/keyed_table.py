@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import local_frame
+from blotter.frames import BROADCAST_ROW_OVERHEAD, MAX_BROADCAST_BYTES, local_frame
 from blotter.session import PARALLEL_WRITES, temporary_defaults
 from blotter.sources.files import Folder
 
@@ -49,22 +49,46 @@ class KeyedTable:
         """Insert `changes`, which have one row per key, in place of the stored rows with the same keys."""
         version = self._latest_version()
         folders = self._folders(version)
+        # The union also moves a stream's batch into this table's session, where adaptive execution is on.
+        nothing = self._scan([])
+        changes = nothing.union(changes.select(*nothing.columns))
         if not folders:
-            self._commit(version + 1, self._write(self._scan([]), changes))
+            self._commit(version + 1, self._write(self._clustered(changes)))
             return
         changes.persist()
         try:
-            # One row per partition folder, however many rows change.
-            touched = changes.select(F.col(self.partition_column).cast("string")).distinct().collect()
-            if touched:
-                stored = self._scan(folders[value] for (value,) in touched if value in folders)
-                self._commit(version + 1, folders | self._write(stored, changes))
+            key_bytes = self._key_bytes_by_partition(changes)
+            if key_bytes:
+                touched = [folders[value] for value in key_bytes if value in folders]
+                merged = self._merged(touched, changes, sum(key_bytes.values()))
+                self._commit(version + 1, folders | self._write(merged))
         finally:
             changes.unpersist()
 
-    def _write(self, stored: DataFrame, changes: DataFrame) -> dict[str, str]:
-        rows = stored.join(changes, list(self.keys), "left_anti").unionByName(changes.select(*stored.columns))
-        rows = rows.withColumn(_PARTITION, F.col(self.partition_column)).hint("rebalance", _PARTITION)
+    def _key_bytes_by_partition(self, changes: DataFrame) -> dict[str, int]:
+        """The size of the changed keys. This is one entry per partition folder, however many rows change."""
+        size = F.octet_length(F.concat_ws("", *self.keys)) + BROADCAST_ROW_OVERHEAD
+        return dict(changes.groupBy(F.col(self.partition_column).cast("string")).agg(F.sum(size)).collect())
+
+    def _merged(self, touched: Sequence[str], changes: DataFrame, key_bytes: int) -> DataFrame:
+        """The new content of the touched partitions.
+
+        Large partitions with few changes are copied without a shuffle. Otherwise all rows are clustered anew,
+        which also merges small files.
+        """
+        stored = self._scan(touched)
+        keys = changes.select(*self.keys)
+        is_large = stored.rdd.getNumPartitions() > max(len(touched), self.spark.sparkContext.defaultParallelism)
+        if is_large and key_bytes <= MAX_BROADCAST_BYTES:
+            return stored.join(F.broadcast(keys), keys.columns, "left_anti").unionByName(self._clustered(changes))
+        return self._clustered(stored.join(keys, keys.columns, "left_anti").unionByName(changes))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_column)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        # Partitioning by a copy keeps the column itself in the files, so any set of folders can be read together.
+        rows = rows.withColumn(_PARTITION, F.col(self.partition_column))
         folder, prefix = f"data/{uuid.uuid4().hex}", f"{_PARTITION}="
         with temporary_defaults(self.spark, PARALLEL_WRITES):
             rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")

@@ -9,10 +9,11 @@ from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, Vecto
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from blotter.frames import MAX_BROADCAST_BYTES
 from blotter.functions.fields import CATEGORY_FIELDS, NUMBER_FIELDS, field_value
 from blotter.jobs.feature_table import write_feature_table
 from blotter.operators.cleaning import clean
-from blotter.operators.features import MAX_BROADCAST_BYTES, fit_feature_state
+from blotter.operators.features import fit_feature_state
 from blotter.plans.inputs import usable_incidents
 from blotter.sources.tables import read_table
 from tests.comparing import assert_same

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean
 from blotter.operators.outcomes import match_outcomes
+from blotter.sources import keyed_table
 from blotter.sources.exports import land_exports
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.topics import FolderTopic
@@ -57,6 +58,29 @@ def test_a_busy_partition_is_upserted_by_several_tasks(spark, many_rows, tmp_pat
     assert len(stored.read().inputFiles()) > 1
 
 
+@pytest.mark.parametrize(("broadcast_limit", "join"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_large_table_is_shuffled_only_for_many_changes(
+    spark, many_rows, settings, tmp_path, monkeypatch, broadcast_limit, join
+):
+    stored = KeyedTable(spark, str(tmp_path), "value string, id bigint, bucket int", ["id"], "bucket")
+    stored.upsert(many_rows.selectExpr("id", "'old' value", "0 bucket"))
+    plans = []
+    write = KeyedTable._write
+
+    def record_plan(self, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, rows)
+
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    monkeypatch.setattr(KeyedTable, "_write", record_plan)
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_BYTES", broadcast_limit)
+    stored.upsert(spark.range(-1, 2).selectExpr("id", "'new' value", "0 bucket"))
+    assert dict(stored.read().groupBy("value").count().collect()) == {"old": N_ROWS - 2, "new": 3}
+    assert join in plans[0]
+    assert plans[0].count("InMemoryTableScan") == 2, "the changes should be computed only once"
+    assert (plans[0].index("REBALANCE") < plans[0].index("FileScan")) == (join == "SortMergeJoin")
+
+
 def test_copies_of_one_prediction_are_matched_by_several_tasks(spark, many_rows):
     copied = {"lat": 34.0, "lon": -118.25, "crime_type": "THEFT", "event_time": at(hours=9), "severity": 0.1}
     predictions = many_rows.toDF("message_id").withColumns({name: F.lit(value) for name, value in copied.items()})
