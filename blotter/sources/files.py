@@ -16,6 +16,10 @@ class Folder:
         self._root = self._path_class(path)
         self._file_system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._root).toString()
+
     def exists(self, name: str | None = None) -> bool:
         """Whether the folder exists or, given a name, whether it holds such an entry."""
         return self._file_system.exists(self._child(name) if name else self._root)
