@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import local_frame
+from blotter.frames import local_frame, spread
 from blotter.llm.corpus import read_corpus_table
+from blotter.llm.minhash import MinHashSettings, find_near_duplicates
+from blotter.llm.packing import pack_documents
 from blotter.llm.sharding import shuffle_into_shards, write_shards
+from blotter.llm.token_store import write_token_store
+from blotter.llm.tokenizing import Vocabulary
 from blotter.llm.url_filter import ALLOW, BLOCK, filter_urls
 from blotter.workspace import new_folder
 
+PACKING_END_ID = 2
 URL_RULES = (
     {"verdict": ALLOW, "host": "com", "path": "/"},
     {"verdict": BLOCK, "host": "example.com", "path": "/en/"},
@@ -18,6 +23,31 @@ URL_RULES = (
 )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles overlap by 85% or more, and mark the one to keep of each group."""
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    return find_near_duplicates(documents, MinHashSettings(shingle_words=3, threshold_percent=85))
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids to an indexed store, fetch each document by its key, and sum up what came back."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    store = write_token_store(documents, output or new_folder(spark, "tokens"), Vocabulary.load(tokenizer_file))
+    return store.lookup(documents).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 1,024 tokens, and list each piece with a checksum of the ids in its place."""
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    sequences = pack_documents(documents, Vocabulary.load(tokenizer_file), PACKING_END_ID)
+    ids_crc32 = F.crc32(F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int")))
+    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
+        "doc_id", "piece", "start", "length", ids_crc32.alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by `URL_RULES` and by the pages that it is an alias of."""
     rules = local_frame(spark, URL_RULES, "verdict string, host string, path string")
