@@ -85,6 +85,13 @@ def pack_documents(
     )
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the `ids` that stand in its place."""
+    ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    return pieces.select("doc_id", "piece", "start", "length", ids.alias("ids"), "sequence_id", "offset")
+
+
 def best_fit(lengths: np.ndarray, limits: PackingLimits) -> np.ndarray:
     """The number of each piece's sequence, counted from 0."""
     capacities = limits.capacities

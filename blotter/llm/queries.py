@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.frames import local_frame, spread
+from blotter.llm.backoff import score_by_stupid_backoff
 from blotter.llm.corpus import read_corpus_table
+from blotter.llm.decontamination import flag_contaminated
+from blotter.llm.embedding_dedup import find_near_duplicate_vectors
 from blotter.llm.minhash import MinHashSettings, find_near_duplicates
-from blotter.llm.packing import pack_documents
+from blotter.llm.packing import list_pieces, pack_documents
+from blotter.llm.quality import score_quality
 from blotter.llm.sharding import shuffle_into_shards, write_shards
 from blotter.llm.token_store import write_token_store
 from blotter.llm.tokenizing import Vocabulary
@@ -41,11 +45,14 @@ def stored_token_ids(
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and list each piece with a checksum of the ids in its place."""
     documents = spread(read_corpus_table(spark, data_dir, "documents"))
-    sequences = pack_documents(documents, Vocabulary.load(tokenizer_file), PACKING_END_ID)
-    ids_crc32 = F.crc32(F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int")))
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id", "piece", "start", "length", ids_crc32.alias("ids_crc32"), "sequence_id", "offset"
-    )
+    pieces = list_pieces(pack_documents(documents, Vocabulary.load(tokenizer_file), PACKING_END_ID))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, verbatim or reworded."""
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    return flag_contaminated(documents, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +74,19 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output: str | None = Non
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is 0.93 or more, and mark the one to keep of each group."""
+    return find_near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality from its text, its source, and its language within that source."""
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    return score_quality(documents, read_corpus_table(spark, data_dir, "labels"))
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by a stupid-backoff trigram model of all the other documents."""
+    return score_by_stupid_backoff(read_corpus_table(spark, data_dir, "documents"))
