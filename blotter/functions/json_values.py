@@ -1,5 +1,7 @@
 """Strict JSON on top of Spark's lenient parser, for text that comes from outside."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A field name that no sender can know, and so cannot forge.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def utf8_text(payload: Column) -> Column:
@@ -20,20 +24,23 @@ def json_object(text: Column, fields: str, *, all_or_nothing: bool = False) -> C
 
     A mistyped field is null, or makes the whole result null under `all_or_nothing`.
     """
-    # Spark stops reading after the first value. Inside an envelope, trailing text is a syntax error.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    # Spark stops reading after the first value, so the text is put into a list and followed by a seal. It is one
+    # whole value only if the seal is that list's second item: text that closes the list early loses it.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    def parse(*item_fields: str) -> Column:
+        item = ", ".join([*item_fields, f"{_SEAL} boolean"])
+        return F.from_json(wrapped, f"{_SEAL} array<struct<{item}>>, fault string", _OPTIONS)
 
-    def parse(item_fields: str) -> Column:
-        schema = f"items array<struct<{item_fields}>>, complete boolean, fault string"
-        return F.from_json(wrapped, schema, _OPTIONS)
+    def is_sealed(envelope: Column) -> Column:
+        return envelope["fault"].isNull() & F.get(envelope[_SEAL], 1)[_SEAL]
 
     def unwrap(envelope: Column) -> Column:
-        sound = envelope["fault"].isNull()
+        sound = is_sealed(envelope)
         if not all_or_nothing:
             # Reading no field at all tells bad syntax from a bad type. Only faulty rows pay for it.
-            sound = sound | parse("")["fault"].isNull()
-        single = envelope["complete"] & (F.size(envelope["items"]) == 1)
-        return F.when(single & sound, envelope["items"][0])
+            sound = sound | F.exists(F.array(parse()), is_sealed)
+        return F.when(sound, F.get(envelope[_SEAL], 0).dropFields(_SEAL))
 
     return F.transform(F.array(parse(fields)), unwrap)[0]
 
@@ -43,19 +50,12 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_object(value: Column) -> Column:
-    """A variant that is a JSON object, unchanged; null for any other value."""
-    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
-
-
-def as_number(value: Column) -> Column:
-    """The double of a variant that is a JSON number; null for any other value, even a numeral in quotes."""
-    return F.when(F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)"), value.cast("double"))
-
-
 def as_whole_number(value: Column) -> Column:
-    """The 64-bit integer of a variant written like 30, 30.0 or "30"; null for any other value."""
-    return F.regexp_extract(value.cast("string"), r"^([+-]?\d+)(?:\.0+)?\z", 1).try_cast("long")
+    """The 64-bit integer of a variant that is a whole number, like 30, 30.0, 3e1 or "30"; null for any other value."""
+    plain = F.regexp_extract(value.cast("string"), r"^([+-]?\d+)(?:\.0+)?\z", 1).try_cast("long")
+    number = value.try_cast("double")
+    with_exponent = F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "DOUBLE", with_exponent).otherwise(plain)
 
 
 def is_absent_or_null(value: Column) -> Column:

@@ -4,43 +4,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.frames import all_present, evaluate_once
-from blotter.functions.json_values import (
-    as_number,
-    as_object,
-    as_string,
-    as_whole_number,
-    is_absent_or_null,
-    json_object,
-)
+from blotter.functions.json_values import as_string, as_whole_number, is_absent_or_null, json_object
 from blotter.functions.times import parse_iso_time, utc_date
 from blotter.operators.reports import NOT_OBJECT, decode_reports
 
-# The intake schema: each required field, with the reader that gives null for a value of the wrong type.
-REQUIRED_FIELDS = {
+# The intake schema. Beside the `coordinates` object, each required field has a reader that gives null for a value
+# of the wrong type.
+_SCALAR_READERS = {
     "crime_type": as_string,
-    "coordinates": as_object,
     "timestamp": as_string,
     "area_name": as_string,
     "victim_age": as_whole_number,
 }
+REQUIRED_FIELDS = ("coordinates", *_SCALAR_READERS)
 OPTIONAL_FIELDS = ("victim_sex", "weapon_used")
 
+_POINT_FIELDS = "lat double, lon double"
 
-def validate(requests: DataFrame) -> DataFrame:
+
+def validate(requests: DataFrame, also_read: tuple[str, ...] = ()) -> DataFrame:
     """Add the required fields of each `body`, `is_valid`, and `faults`: each failure's `field_name` and `reason`.
 
-    Intake checks types only; whether a time or place makes sense is left to the scoring stream.
+    `coordinates` is JSON text, and `posted` holds the fields to `also_read` as variants. Intake checks types only;
+    whether a time or place makes sense is left to the scoring stream.
     """
     posted = F.col("posted")
-    fields = ", ".join(f"{name} variant" for name in (*REQUIRED_FIELDS, *OPTIONAL_FIELDS))
-    parsed = evaluate_once(requests, posted=json_object(F.col("body"), fields))
-    typed = evaluate_once(parsed, **{name: read(posted[name]) for name, read in REQUIRED_FIELDS.items()})
+    fields = ", ".join(f"{name} variant" for name in (*_SCALAR_READERS, *also_read))
+    parsed = evaluate_once(requests, posted=json_object(F.col("body"), f"{fields}, coordinates string"))
+    scalars = {name: read(posted[name]) for name, read in _SCALAR_READERS.items()}
+    typed = evaluate_once(parsed, coordinates=_coordinates_object(posted["coordinates"]), **scalars)
 
     def fault(name: str, reason: Column) -> Column:
         return F.struct(F.lit(name).alias("field_name"), reason.alias("reason"))
 
     def field_fault(name: str) -> Column:
-        reason = F.when(posted[name].isNull(), "missing").otherwise("wrong_type")
+        reason = F.when(F.array_contains(F.json_object_keys("body"), name), "wrong_type").otherwise("missing")
         return F.when(F.col(name).isNull(), fault(name, reason))
 
     field_faults = F.array_compact(F.array(*map(field_fault, REQUIRED_FIELDS)))
@@ -50,7 +48,8 @@ def validate(requests: DataFrame) -> DataFrame:
 
 def intake_payload(*extra_columns: str) -> Column:
     """The topic message of a valid request: its required fields, with the age as an integer. Otherwise null."""
-    return F.when(F.col("is_valid"), F.to_json(F.struct(*REQUIRED_FIELDS, *extra_columns)))
+    after_brace = F.substr(F.to_json(F.struct(*_SCALAR_READERS, *extra_columns)), F.lit(2))
+    return F.when(F.col("is_valid"), F.concat(F.lit('{"coordinates":'), "coordinates", F.lit(","), after_brace))
 
 
 def rejection_reasons(requests: DataFrame) -> DataFrame:
@@ -63,12 +62,16 @@ def extended_reports(requests: DataFrame) -> DataFrame:
     posted, accepted = F.col("posted"), F.col("is_valid")
     for name in OPTIONAL_FIELDS:
         accepted &= is_absent_or_null(posted[name]) | as_string(posted[name]).isNotNull()
-    axes = {axis: F.variant_get("coordinates", f"$.{axis}", "variant") for axis in ("lat", "lon")}
-    reports = evaluate_once(validate(requests).where(accepted), event_time=parse_iso_time(F.col("timestamp")))
+    reports = evaluate_once(
+        validate(requests, OPTIONAL_FIELDS).where(accepted),
+        event_time=parse_iso_time(F.col("timestamp")),
+        point=json_object(F.col("coordinates"), _POINT_FIELDS),
+    )
     return reports.select(
         "request_id",
         "crime_type",
-        *[as_number(value).alias(axis) for axis, value in axes.items()],
+        "point.lat",
+        "point.lon",
         "event_time",
         "area_name",
         "victim_age",
@@ -105,3 +108,22 @@ def usage_by_sender(requests: DataFrame) -> DataFrame:
         requests_where(valid & ~scorable).alias("n_lost_later"),
         (requests_where(has_body) - F.count_if(has_body)).alias("n_resent"),
     )
+
+
+def _coordinates_object(text: Column) -> Column:
+    """The body's coordinates, given as Spark renders any value into a string field, if they are an object.
+
+    That rendering is ambiguous in two rare cases, which a second, typed reading settles: a string may look like an
+    object, and a number beyond the range of doubles is turned into the string "Infinity".
+    """
+
+    def settle(point: Column) -> Column:
+        restored = text
+        for axis in ("lat", "lon"):
+            as_number = F.regexp_replace(restored, f'("{axis}":)"(?<sign>-?)Infinity"', "$1${sign}1e999")
+            restored = F.when(F.abs(point[axis]) == float("inf"), as_number).otherwise(restored)
+        return F.when(point.isNotNull(), restored)
+
+    is_ambiguous = text.contains("Infinity") | F.col("body").rlike(r'"(\{|\\u007[bB])')
+    typed = json_object(F.col("body"), f"coordinates struct<{_POINT_FIELDS}>")["coordinates"]
+    return F.when(is_ambiguous, F.transform(F.array(typed), settle)[0]).when(text.startswith("{"), text)

@@ -75,15 +75,24 @@ def test_json_object_accepts_exactly_one_strict_object(spark):
     # Deliberately broken JSON, made up for the test.
     broken = ['{"a":1,}', '{"a":NaN}', '{"b":Infinity,"a":1}', '{"a":01}', '{"a":+1}', "{a:1}", '{"b":"\\q","a":1}']
     broken += ['{"b":"tab\t","a":1}', '{"a":1}//', '{"a":1},', '{"a":1}]', '{"a":{"x":tru},"b":1}', "\ufeff{}"]
+    broken += ['{"a":1}],"x":[1', '],"items":[{"a":1}', '{"a":1},{}],"x":[1', '{"a":1}]}', '{"a":1},{"a":1}', "null"]
     sound = {'{"a":1}': True, ' {"a":"mistyped"}\n': True, '{"a":1,"a":2}': True, '{"a":99999999999}': True}
     check(spark, lambda text: json_values.json_object(text, "a int").isNotNull(), dict.fromkeys(broken, False) | sound)
 
 
+JSON_PIECES = [*'{}[]",:1 ', '"x":', '"items":', '],"x":[', "]}", "{}", "null", "true"]
+json_noise = st.lists(st.sampled_from(JSON_PIECES), max_size=6).map("".join)
+
+
 @few_examples
-@given(st.lists(st.tuples(st.integers(0, 70), st.integers(0, 2), st.text('{}[]",:\\ 1e.-n', max_size=2)), min_size=150))
-def test_json_object_agrees_with_python_on_damaged_text(spark, damages):
+@given(
+    st.lists(st.tuples(st.integers(0, 70), st.integers(0, 2), st.text('{}[]",:\\ 1e.-n', max_size=2)), min_size=150),
+    st.lists(json_noise, min_size=40),
+)
+def test_json_object_agrees_with_python_on_damaged_text(spark, damages, noises):
     whole = '{"a": 12, "p": {"x": 1.5, "y": [1, {"z": null}]}, "s": "t\\n", "n": true}'
     texts = [whole[:start] + inserted + whole[start + length :] for start, length, inserted in damages]
+    texts += [head + whole + tail for head in ["", *noises] for tail in ["", *noises]]
 
     def is_object(text: str) -> bool:
         try:
@@ -97,8 +106,9 @@ def test_json_object_agrees_with_python_on_damaged_text(spark, damages):
     check(spark, parsed, {text: is_object(text) for text in texts})
 
 
-def test_whole_numbers_may_be_written_in_three_ways(spark):
+def test_whole_numbers_are_told_by_type_and_value(spark):
     expected = {"30": 30, "30.0": 30, "1200.00": 1200, '"30"': 30, '"-4"': -4, str(2**63 - 1): 2**63 - 1}
+    expected |= {"3e1": 30, "1e10": 10**10, "15e-1": None, "1e19": None, "1e999": None, '"3e1"': None}
     expected |= dict.fromkeys(["30.5", "true", "null", '""', '"3 0"', "[30]", str(2**63)])
     check(spark, lambda text: json_values.as_whole_number(F.parse_json(text)), expected)
 
