@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.jobs.evaluation import evaluate
 from blotter.jobs.feature_table import write_feature_table
 from blotter.jobs.publishing import publish_partner_batch, publish_requests
-from blotter.jobs.system import SystemSettings, train_and_evaluate, train_and_serve
+from blotter.jobs.system import SystemSettings, train_and_evaluate, train_and_serve, train_from_features
 from blotter.jobs.training import ModelHome
 from blotter.model.settings import FULL_SIZE, parse_widths
 from blotter.model.versions import FULL_MODEL, PRODUCTION, STAGES, ModelVersion
@@ -23,6 +23,7 @@ from blotter.operators.deliveries import parse_records
 from blotter.plans.catalog import JOBS
 from blotter.session import build_session
 from blotter.sources.exports import ExportFolder, read_extract
+from blotter.sources.feature_store import FeatureStore
 from blotter.sources.run_log import RunLog
 from blotter.sources.topics import Topic, open_topic
 from blotter.streaming import archive, closed_hours, deduplication, live_tables, scoring
@@ -74,7 +75,11 @@ def _features(spark: SparkSession, arguments: Arguments) -> None:
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Train a classifier, register it and log its held-out metrics."""
-    model = train_and_evaluate(_records(spark, arguments), ModelHome(spark, arguments.home), _settings(arguments))
+    home, settings = ModelHome(spark, arguments.home), _settings(arguments)
+    if arguments.features:
+        model, _ = train_from_features(FeatureStore(spark, arguments.features), home, settings)
+    else:
+        model = train_and_evaluate(_records(spark, arguments), home, settings)
     print(f"registered {model.name} version {model.version_no}")
 
 
@@ -84,9 +89,13 @@ def _promote(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _evaluate(spark: SparkSession, arguments: Arguments) -> None:
-    """Evaluate a registered model on incident records, and log the run."""
+    """Evaluate a registered model on incident records or a feature table, and log the run."""
     runs = RunLog(spark, arguments.results) if arguments.results else ModelHome(spark, arguments.home).runs
-    evaluate(_model(spark, arguments), clean(_records(spark, arguments)), runs).show(vertical=True)
+    if arguments.features:
+        incidents = FeatureStore(spark, arguments.features).read_fields()
+    else:
+        incidents = clean(_records(spark, arguments))
+    evaluate(_model(spark, arguments), incidents, runs).show(vertical=True)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
@@ -151,7 +160,7 @@ def _model(spark: SparkSession, arguments: Arguments) -> ModelVersion:
 
 
 def _settings(arguments: Arguments) -> SystemSettings:
-    names = ("hidden", "learning_rate", "batch_size", "max_epochs", "patience", "seed")
+    names = ("hidden", "learning_rate", "batch_size", "max_epochs", "patience", "n_shares", "seed")
     training = replace(FULL_SIZE, dropout=tuple(arguments.dropout), **{name: vars(arguments)[name] for name in names})
     return SystemSettings(training, model_name=arguments.model_name)
 
@@ -202,9 +211,9 @@ def _parser() -> Parser:
     run.add_argument("--result", help="a new folder for the result as Parquet; without it, the first rows are shown")
     _add_pairs(run, "--set", "an option of the job, such as output=FOLDER or settings.max_epochs=30")
     command("features", _features, _record_options).add_argument("--output", required=True, help="the folder to write")
-    command("train", _train, _record_options, _home_option, _training_options)
+    command("train", _train, _record_or_feature_options, _home_option, _training_options)
     command("promote", _promote, _model_options).add_argument("--version", type=int, required=True)
-    evaluation = command("evaluate", _evaluate, _record_options, _model_options)
+    evaluation = command("evaluate", _evaluate, _record_or_feature_options, _model_options)
     evaluation.add_argument("--results", help="the run log; by default the one in the home folder")
     command("publish", _publish, _batch_options, _sink_options)
     command("serve", _serve, _model_options, _source_options, _sink_options, _stream_options)
@@ -215,8 +224,14 @@ def _parser() -> Parser:
     return parser
 
 
-def _record_options(parser: Parser) -> None:
+def _record_or_feature_options(parser: Parser) -> None:
+    _record_options(parser, or_features=True)
+
+
+def _record_options(parser: Parser, *, or_features: bool = False) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
+    if or_features:
+        source.add_argument("--features", help="a folder that the features command wrote")
     source.add_argument("--incidents", help="a Parquet table of incidents")
     source.add_argument("--deliveries", help="a folder of weekly CSV deliveries")
     source.add_argument("--extract", help="a CSV extract, whose columns are found by their titles")
@@ -248,6 +263,7 @@ def _training_options(parser: Parser) -> None:
     parser.add_argument("--batch-size", type=int, default=FULL_SIZE.batch_size)
     parser.add_argument("--max-epochs", type=int, default=FULL_SIZE.max_epochs)
     parser.add_argument("--patience", type=int, default=FULL_SIZE.patience)
+    parser.add_argument("--n-shares", type=int, default=FULL_SIZE.n_shares, help="copies trained side by side")
     parser.add_argument("--seed", type=int, default=FULL_SIZE.seed)
 
 

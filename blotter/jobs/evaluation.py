@@ -20,10 +20,15 @@ _LOGGED_METRICS = ("n_rows", "accuracy", "precision", "recall", "roc_auc", "aver
 
 def evaluate(model: ModelVersion, incidents: DataFrame, runs: RunLog, run_id: str | None = None) -> DataFrame:
     """Score cleaned incidents once, log metrics, report, matrix and curves, and return a one-row summary."""
-    spark = incidents.sparkSession
+    scores = materialize(incidents.select("label", severity(model.classifier).alias("score")))
+    return log_evaluation(model, scores, runs, run_id)
+
+
+def log_evaluation(model: ModelVersion, scores: DataFrame, runs: RunLog, run_id: str | None = None) -> DataFrame:
+    """The same for a stored table of `label` and the model's `score`."""
+    spark = scores.sparkSession
     run_id = run_id or new_run_id("evaluation")
     by = ["run_id"]
-    scores = materialize(incidents.select("label", severity(model.classifier).alias("score")))
     points = materialize(operating_points(scores.withColumn("run_id", F.lit(run_id)), by))
     areas, decisions = run_together(spark, [curve_areas(points, []).first, decision_metrics(scores, []).first])
     figures = {"version_no": model.version_no, **areas.asDict(), **decisions.asDict()}

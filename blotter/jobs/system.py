@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.jobs import training
-from blotter.jobs.evaluation import evaluate
+from blotter.jobs.evaluation import evaluate, log_evaluation
 from blotter.jobs.publishing import publish_requests
 from blotter.jobs.training import ModelHome
 from blotter.model.classifier import Classifier
@@ -15,12 +15,15 @@ from blotter.model.settings import FULL_SIZE, TrainingSettings
 from blotter.model.versions import FULL_MODEL, PRODUCTION, ModelVersion
 from blotter.operators.cleaning import clean
 from blotter.operators.predictions import alerts
+from blotter.operators.scoring import vector_scores
 from blotter.operators.splitting import HOLDOUT_SHARE, TEST, VALIDATION, stratified_split
 from blotter.sources.batch_table import BatchTable
+from blotter.sources.feature_store import FeatureStore
 from blotter.sources.topics import Topic, paced_topic
 from blotter.streaming.archive import archive_into, archive_table
 from blotter.streaming.runner import LIVE, Trigger
 from blotter.streaming.scoring import publish_predictions, start_scoring
+from blotter.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -32,20 +35,41 @@ class SystemSettings:
     model_name: str = FULL_MODEL
     stage: str = PRODUCTION
 
+    def split(self, rows: DataFrame, key: str) -> DataFrame:
+        """Set the test rows aside, and cut the validation rows from the others."""
+        shares = {TEST: self.test_share, VALIDATION: training.STOPPING_SHARE}
+        return stratified_split(rows, key, shares, self.training.seed)
+
 
 def train_and_evaluate(records: DataFrame, home: ModelHome, settings: SystemSettings) -> ModelVersion:
     """Train on raw incident records, register the model without a stage, and log its held-out metrics."""
     # CSV records have no key of their own. The made-up one is stable once the rows are stored.
     key = "row_id"
     stored = training.learning_rows(clean(records).withColumn(key, F.monotonically_increasing_id()), key)
-    shares = {TEST: settings.test_share, VALIDATION: training.STOPPING_SHARE}
-    rows = stratified_split(stored, key, shares, settings.training.seed)
+    rows = settings.split(stored, key)
     data = training.prepare(rows, key, home.features, settings.training)
     model = training.save(training.fit(data, settings.training), home, settings.model_name)
     evaluate(model, rows.where(F.col("split_name") == TEST), home.runs)
     return model
 
 
+def train_from_features(
+    store: FeatureStore, home: ModelHome, settings: SystemSettings, key: str = "row_id"
+) -> tuple[ModelVersion, DataFrame]:
+    """Like `train_and_evaluate`, from nothing but a stored feature table and its state.
+
+    Returns the model as loaded from the registry, and per `key` its `label`, `split_name`, `score` and `test_roc_auc`.
+    """
+    rows = settings.split(store.read_labelled(), key)
+    data = training.prepare_stored(rows, key, store.load_state(), settings.training)
+    saved = training.save(training.fit(data, settings.training), home, settings.model_name)
+    model = home.registry.load_version(saved.name, saved.version_no)
+    score = vector_scores([model.classifier.network], F.col("features"))[0]
+    scores = data.features.select(key, "label", "split_name", score.alias("score"))
+    summary = log_evaluation(model, materialize(scores.where(F.col("split_name") == TEST)), home.runs).first()
+    return model, scores.withColumn("test_roc_auc", F.lit(summary.roc_auc).cast("double"))
+
+
 def train_and_serve(
     records: DataFrame,
     messages: DataFrame,

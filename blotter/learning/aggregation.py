@@ -17,7 +17,24 @@ _PARTIAL_SCHEMA = "position int, array binary"
 def sum_over_tasks(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], dtype: type = np.float64
 ) -> np.ndarray:
-    """Apply `compute` to each partition of `rows`, and add the results in a tree of fixed shape and order."""
+    """Apply `compute` to each partition of `rows`, and add the results."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        yield TaskContext.get().partitionId(), compute(batches)
+
+    return sum_numbered(rows, numbered, rows.rdd.getNumPartitions(), dtype)
+
+
+def sum_numbered(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]],
+    n_sums: int,
+    dtype: type = np.float64,
+) -> np.ndarray:
+    """Add the arrays that `compute` yields from the partitions of `rows`, each under its own number below `n_sums`.
+
+    The numbers alone decide the shape and order of the tree, so the sum is the same whichever task yields which array.
+    """
 
     def partial_sum(position: int, array: np.ndarray) -> pa.RecordBatch:
         packed = array.astype(dtype, copy=False).tobytes()
@@ -27,13 +44,13 @@ def sum_over_tasks(
         return sum(np.frombuffer(array.as_buffer(), dtype) for array in partials.sort_by("position")["array"])
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield partial_sum(TaskContext.get().partitionId(), compute(batches))
+        for position, array in compute(batches):
+            yield partial_sum(position, array)
 
     def merge(partials: pa.Table) -> pa.Table:
         return pa.table(partial_sum(partials["position"][0].as_py() // FAN_IN, add(partials)))
 
     sums = rows.mapInArrow(run_task, _PARTIAL_SCHEMA)
-    n_sums = rows.rdd.getNumPartitions()
     while n_sums > FAN_IN:
         sums = sums.groupBy(F.floor(F.col("position") / FAN_IN)).applyInArrow(merge, _PARTIAL_SCHEMA)
         n_sums = -(-n_sums // FAN_IN)

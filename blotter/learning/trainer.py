@@ -1,8 +1,9 @@
 """Data-parallel training by periodic weight averaging.
 
-The training rows are shuffled once into stored waves. In a wave every task trains a copy of the network on its
-own share, and the copies are then averaged. An epoch runs all waves, so more data means more averaging steps and
-never a larger task. A task depends only on stored rows, the broadcast state and a seed, so a lost one is rerun.
+The training rows are shuffled once into stored waves. In a wave one copy of the network is trained on each share,
+and the copies are then averaged. An epoch runs all waves, so more data means more averaging steps and never a
+larger share. A copy depends only on its share, the broadcast state and a seed: not on the number of cores, on which
+task reads it, or on whether that task is run again.
 
 The average of n copies moves only as far as one copy did. Block momentum (Chen and Huo, ICASSP 2016) makes up for
 that, so that an epoch achieves about as much as it would on a single machine.
@@ -15,11 +16,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.learning.aggregation import sum_over_tasks
+from blotter.learning.aggregation import sum_numbered
 from blotter.model.descent import descend
 from blotter.model.network import MAX_PARAMETERS, Network
 from blotter.model.settings import TrainingSettings
@@ -27,20 +27,19 @@ from blotter.model.vectors import SparseRows
 from blotter.operators.epochs import as_history
 from blotter.operators.metrics import exact_metrics
 from blotter.operators.scoring import vector_scores
-from blotter.operators.splitting import VALIDATION
-from blotter.workspace import new_folder
+from blotter.operators.splitting import TRAIN, VALIDATION
 
-# A small table is given to fewer tasks, so that each still takes this many steps between two averages.
-_MIN_STEPS_PER_TASK = 8
+# Spark never divides a Parquet row group between tasks, so each share is written as a file of one row group.
+_ROW_GROUP_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
 class Waves:
-    """Stored training rows: a table per wave, with one file for each of `n_tasks` tasks."""
+    """Stored training rows: a table per wave, with one file for each of `n_shares` shares."""
 
     tables: Sequence[DataFrame]
     n_rows: int
-    n_tasks: int
+    n_shares: int
 
 
 @dataclass
@@ -69,21 +68,26 @@ class Training:
             self.epochs_without_gain += 1
 
 
-def deal(rows: DataFrame, key: str, settings: TrainingSettings) -> Waves:
-    """Shuffle rows of `features`, `label` and a unique `key` into waves. Every row is used, exactly once."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    if not n_rows:
-        return Waves(tables=[], n_rows=0, n_tasks=1)
-    n_batches = n_rows / settings.batch_size
-    n_tasks = max(min(int(n_batches / _MIN_STEPS_PER_TASK), spark.sparkContext.defaultParallelism), 2)
-    n_waves = math.ceil(n_batches / (n_tasks * settings.sync_steps))
-    wave = F.pmod(F.xxhash64(key, F.lit(settings.seed)), F.lit(n_waves)).alias("wave")
-    dealt = rows.select(key, wave, "features.indices", "features.values", "label").repartition(n_tasks, key)
-    folder = new_folder(spark, "waves")
-    dealt.sortWithinPartitions("wave", key).drop(key).write.partitionBy("wave").parquet(folder)
-    stored = spark.read.schema(dealt.drop(key).schema).parquet(folder)
-    return Waves([stored.where(F.col("wave") == number).drop("wave") for number in range(n_waves)], n_rows, n_tasks)
+def deal(rows: DataFrame, key: str, n_rows: int, settings: TrainingSettings, path: str) -> tuple[DataFrame, Waves]:
+    """Store rows of a unique `key`, `features`, `label` and `split_name` at `path`, laid out by split, wave and share.
+
+    Returns them as read back, and the waves of the `n_rows` training rows among them, each of which is in one share.
+    """
+    n_waves = math.ceil(n_rows / (settings.batch_size * settings.sync_steps * settings.n_shares))
+    n_files = max(n_waves, 1) * settings.n_shares
+    # Hashing the key first makes this draw independent of the one that decided the splits.
+    file = F.pmod(F.xxhash64(key, F.lit(settings.seed)), F.lit(n_files)).cast("int")
+    places = {"wave": F.floor(file / settings.n_shares).cast("int"), "share": file % settings.n_shares}
+    layout = ["split_name", *places]
+    dealt = rows.withColumns(places).repartitionById(n_files, file).sortWithinPartitions(*layout, key)
+    writer = dealt.write.mode("overwrite").options(**{"parquet.block.size": _ROW_GROUP_BYTES, "maxRecordsPerFile": 0})
+    writer.option("partitionOverwriteMode", "static").partitionBy(*layout).parquet(path)
+
+    stored = rows.sparkSession.read.schema(dealt.schema).parquet(path)
+    training = stored.where(F.col("split_name") == TRAIN)
+    columns = ["features.indices", "features.values", "label", "share"]
+    tables = [training.where(F.col("wave") == number).select(columns) for number in range(n_waves)]
+    return stored.select(*rows.columns), Waves(tables, n_rows, settings.n_shares)
 
 
 def run_epochs(start: Network, waves: Waves, settings: TrainingSettings) -> Iterator[Network]:
@@ -93,14 +97,14 @@ def run_epochs(start: Network, waves: Waves, settings: TrainingSettings) -> Iter
     average = state[0].copy()
     steps = 0
     random = np.random.default_rng(settings.seed)
-    momentum = min(settings.sync_momentum, 1 - 1 / waves.n_tasks) * start.is_trainable()
+    momentum = min(settings.sync_momentum, 1 - 1 / waves.n_shares) * start.is_trainable()
     for _ in range(settings.max_epochs):
         for number in random.permutation(len(waves.tables)):
-            state = _train_wave(state, start.sizes, waves.tables[number], settings, steps)
+            state = _train_wave(state, start.sizes, waves.tables[number], waves.n_shares, settings, steps)
             previous = average
             average = state[0].copy()
             state[0] += momentum * (average - previous)
-            steps += math.ceil(waves.n_rows / (len(waves.tables) * waves.n_tasks * settings.batch_size))
+            steps += math.ceil(waves.n_rows / (len(waves.tables) * waves.n_shares * settings.batch_size))
         if not np.isfinite(state).all():
             raise ArithmeticError("training diverged; lower the learning rate or check the features")
         yield Network(start.sizes, average.astype(np.float64))
@@ -137,25 +141,39 @@ def measure(snapshots: dict[int, Network], rows: DataFrame) -> list[Row]:
 
 
 def _train_wave(
-    state: np.ndarray, sizes: tuple[int, ...], wave: DataFrame, settings: TrainingSettings, steps_before: int
+    state: np.ndarray,
+    sizes: tuple[int, ...],
+    wave: DataFrame,
+    n_shares: int,
+    settings: TrainingSettings,
+    steps_before: int,
 ) -> np.ndarray:
-    """Let every task descend from `state`, and average the results, weighted by the tasks' row counts."""
+    """Descend from `state` on every share, and average the results, weighted by the shares' row counts."""
     shared = wave.sparkSession.sparkContext.broadcast(state)
 
-    def train_share(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own = shared.value.copy()
-        share = list(batches)
-        n_rows = sum(map(len, share))
-        if n_rows:
-            indices, values, labels = pa.concat_batches(share).columns
-            rows = SparseRows(indices, values, sizes[0], np.float32)
-            random = np.random.default_rng([settings.seed, steps_before, TaskContext.get().partitionId()])
-            descend(own, sizes, rows, labels.to_numpy(), settings, steps_before, random)
-        # The appended 1 adds up to the wave's row count.
-        return n_rows * np.append(own, np.float32(1))
+    def train_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for number, share in _whole_shares(batches):
+            own = shared.value.copy()
+            rows = SparseRows(share["indices"], share["values"], sizes[0], np.float32)
+            random = np.random.default_rng([settings.seed, steps_before, number])
+            descend(own, sizes, rows, share["label"].to_numpy(), settings, steps_before, random)
+            # The appended 1 adds up to the wave's row count.
+            yield number, len(share) * np.append(own, np.float32(1))
 
     try:
-        total = sum_over_tasks(wave, train_share, np.float32)
+        total = sum_numbered(wave, train_shares, n_shares, np.float32)
     finally:
         shared.destroy()
     return (total[:-1] / total[-1]).reshape(state.shape) if np.any(total) else state
+
+
+def _whole_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task may be given the files of several shares, one after the other. It holds one of them at a time."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["share"].to_numpy(), prepend=-1, append=-1))
+            yield from (batch[start:stop] for start, stop in itertools.pairwise(starts))
+
+    for number, parts in itertools.groupby(runs(), lambda run: run["share"][0].as_py()):
+        yield number, pa.concat_batches(list(parts))

@@ -31,11 +31,17 @@ class Network:
 
     def __init__(self, sizes: Sequence[int], values: np.ndarray | None = None):
         self.sizes = tuple(sizes)
-        n_values = sum((n_inputs + n_vectors) * n_units for n_inputs, n_vectors, n_units in self._shapes())
-        if n_values > MAX_PARAMETERS:
-            raise ValueError(f"layers of {self.sizes} need {n_values} parameters, over {MAX_PARAMETERS}")
+        n_values = self.check_size(self.sizes)
         self.values = np.zeros(n_values) if values is None else values
 
+    @staticmethod
+    def check_size(sizes: Sequence[int]) -> int:
+        """How many numbers a network with these layers has. Raises if they are too many."""
+        n_values = sum((n_inputs + n_vectors) * n_units for n_inputs, n_vectors, n_units in _shapes(sizes))
+        if n_values > MAX_PARAMETERS:
+            raise ValueError(f"layers of {sizes} need {n_values} parameters, over {MAX_PARAMETERS}")
+        return n_values
+
     @classmethod
     def from_layers(cls, layers: Sequence[Layer]) -> "Network":
         """The network with copies of these layers."""
@@ -58,7 +64,7 @@ class Network:
         """The layers, first to last, as writable views of `values`."""
         layers = []
         start = 0
-        for n_inputs, n_vectors, n_units in self._shapes():
+        for n_inputs, n_vectors, n_units in _shapes(self.sizes):
             block = self.values[start : start + (n_inputs + n_vectors) * n_units].reshape(-1, n_units)
             layers.append(Layer(block[:n_inputs], *block[n_inputs:]))
             start += block.size
@@ -74,6 +80,8 @@ class Network:
     def predict(self, rows: np.ndarray | SparseRows) -> np.ndarray:
         """The probability of label 1 for each row of slot values."""
         weights = self.layers()[0].weights
+        if isinstance(rows, SparseRows):
+            return self.predict_weighted(len(rows), lambda block: rows.times(block, weights))
         return self.predict_weighted(len(rows), lambda block: rows[block] @ weights)
 
     def predict_weighted(self, n_rows: int, weigh: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -95,11 +103,6 @@ class Network:
                 logits[start : start + _BLOCK_ROWS] = sums[:, 0]
         return sigmoid(logits[:n_rows])
 
-    def _shapes(self) -> list[tuple[int, int, int]]:
-        """Per layer, its inputs, its vectors beside the weights, and its units."""
-        n_vectors = [len(Layer._fields) - 1] * (len(self.sizes) - 2) + [1]
-        return list(zip(self.sizes, n_vectors, self.sizes[1:]))
-
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Logits as probabilities."""
@@ -107,6 +110,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-logits))
 
 
+def _shapes(sizes: Sequence[int]) -> list[tuple[int, int, int]]:
+    """Per layer, its inputs, its vectors beside the weights, and its units."""
+    n_vectors = [len(Layer._fields) - 1] * (len(sizes) - 2) + [1]
+    return list(zip(sizes, n_vectors, sizes[1:]))
+
+
 def _fold_normalization(previous: Layer, layer: Layer) -> tuple[np.ndarray, np.ndarray]:
     """Outside training, normalization is a fixed scale and shift that the next layer's weights can absorb."""
     scale = previous.gamma / np.sqrt(previous.moving_var + NORM_EPSILON)

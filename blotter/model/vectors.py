@@ -19,12 +19,37 @@ class SparseRows:
         return len(self._offsets) - 1
 
     def __getitem__(self, rows: np.ndarray) -> np.ndarray:
-        lengths = self._offsets[rows + 1] - self._offsets[rows]
-        entries = np.arange(lengths.sum()) + np.repeat(self._offsets[rows + 1] - np.cumsum(lengths), lengths)
+        filled, block = self.filled_columns(rows)
         dense = np.zeros((len(rows), self._width), self._values.dtype)
-        dense[np.repeat(np.arange(len(rows)), lengths), self._indices[entries]] = self._values[entries]
+        dense[:, filled] = block
         return dense
 
+    def filled_columns(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots that any of these rows fills, and the rows as a dense matrix of only those slots."""
+        owners, _, entries = self._entries(rows)
+        filled, columns = np.unique(self._indices[entries], return_inverse=True)
+        block = np.zeros((len(rows), len(filled)), self._values.dtype)
+        block[owners, columns] = self._values[entries]
+        return filled, block
+
+    def times(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """These rows times a matrix, by lookup. Each row is summed in slot order, whichever rows stand beside it."""
+        owners, places, entries = self._entries(rows)
+        shape = (places.max(initial=-1) + 1, len(rows))
+        indices, values = np.zeros(shape, np.intp), np.zeros(shape, self._values.dtype)
+        indices[places, owners], values[places, owners] = self._indices[entries], self._values[entries]
+        product = np.zeros((len(rows), weights.shape[1]))
+        for slots, factors in zip(indices, values):
+            product += weights[slots] * factors[:, None]
+        return product
+
+    def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each stored value of these rows: which of them it is in, its place there, and its place in storage."""
+        lengths = self._offsets[rows + 1] - self._offsets[rows]
+        owners = np.repeat(np.arange(len(rows)), lengths)
+        places = np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
+        return owners, places, self._offsets[rows][owners] + places
+
 
 def to_sparse(dense: np.ndarray) -> pa.StructArray:
     """The rows of a matrix as vectors of `VECTOR_TYPE`."""

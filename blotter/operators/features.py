@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.frames import BROADCAST_ROW_OVERHEAD, MAX_BROADCAST_BYTES, local_frame
-from blotter.functions.fields import CATEGORY_FIELDS, NUMBER_FIELDS, field_value
+from blotter.functions.fields import CATEGORY_FIELDS, DATE_FIELDS, NUMBER_FIELDS, field_value
 from blotter.workspace import materialize
 
 VOCABULARY_SCHEMA = "field_name string, category string, n_rows bigint, category_index int"
@@ -61,10 +61,7 @@ class FeatureState:
         for field in self.block_sizes:
             lookup = slots.where(F.col("field_name") == field)
             lookup = lookup.select(F.col("category").alias(field), F.col("slot").alias(f"{field}_slot"))
-            # A larger vocabulary is joined by shuffle, where adaptive execution splits up the frequent values.
-            if self.vocabulary_bytes[field] <= MAX_BROADCAST_BYTES:
-                lookup = F.broadcast(lookup)
-            rows = rows.join(lookup, field, "left")
+            rows = rows.join(self._as_join_side(lookup, field), field, "left")
         return rows
 
     def encode(self, rows: DataFrame, *, scale: bool = True) -> DataFrame:
@@ -82,6 +79,24 @@ class FeatureState:
         )
         return self.with_slots(rows).select(*rows.columns, vector.alias("features"))
 
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add the fields that the scaled `features` stand for. A block of zeros is the value that has no slot."""
+        vector, numbers = F.col("features"), {}
+        for slot, (field, (low, high)) in enumerate(self.ranges.items()):
+            value = low + vector_entry(vector, slot) * (high - low)
+            numbers[field] = F.timestamp_seconds(F.rint(value).cast("long")) if field in DATE_FIELDS else value
+        for field in self.block_sizes:
+            block = self.block(field)
+            index = F.coalesce(hot_slot(vector, block), F.lit(block.stop)) - block.start
+            lookup = self.vocabulary.where(F.col("field_name") == field)
+            lookup = self._as_join_side(lookup.select("category_index", F.col("category").alias(field)), field)
+            rows = rows.withColumn("category_index", index).join(lookup, "category_index", "left")
+        return rows.drop("category_index").withColumns(numbers)
+
+    def _as_join_side(self, lookup: DataFrame, field: str) -> DataFrame:
+        """A larger vocabulary is joined by shuffle, where adaptive execution splits up the frequent values."""
+        return F.broadcast(lookup) if self.vocabulary_bytes[field] <= MAX_BROADCAST_BYTES else lookup
+
     def _category_slots(self) -> DataFrame:
         index = F.col("category_index")
         slot = F.lit(None).cast("int")

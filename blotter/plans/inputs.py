@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.frames import spread
 from blotter.model.versions import FULL_MODEL, PRODUCTION, ModelVersion
 from blotter.operators.cleaning import clean
+from blotter.operators.deliveries import parse_records
 from blotter.operators.metrics import valid_scores
 from blotter.operators.predictions import read_predictions
 from blotter.operators.reports import decode_reports
@@ -18,6 +19,11 @@ def usable_incidents(spark: SparkSession, data_dir: str, *, heavy_work: bool = F
     return clean(spread(incidents) if heavy_work else incidents)
 
 
+def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of the weekly deliveries, each with its `line_id`."""
+    return parse_records(spread(read_table(spark, data_dir, "export_lines")))
+
+
 def decoded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages of the report topic, decoded."""
     return decode_reports(spread(read_table(spark, data_dir, "report_messages")))

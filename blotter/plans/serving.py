@@ -9,6 +9,7 @@ from blotter.frames import spread
 from blotter.functions.severity import p_part1, predicted_label
 from blotter.functions.times import utc_date
 from blotter.jobs.evaluation import evaluate
+from blotter.jobs.feature_table import write_feature_table
 from blotter.jobs.rescoring import score_into, scored_report_table
 from blotter.model.versions import FULL_MODEL, NUMERIC_MODEL, PRODUCTION, STAGING
 from blotter.operators.comparison import compare_versions
@@ -16,7 +17,7 @@ from blotter.operators.metrics import decision_metrics
 from blotter.operators.predictions import with_advice
 from blotter.operators.reports import decode_partner_reports, scorable
 from blotter.operators.scoring import answer_requests, score_reports, severity
-from blotter.plans.inputs import decoded_reports, serving_model, usable_incidents
+from blotter.plans.inputs import decoded_reports, delivered_records, serving_model, usable_incidents
 from blotter.sources.registry import load_all
 from blotter.sources.run_log import RunLog
 from blotter.sources.tables import read_table, replace_table
@@ -62,6 +63,22 @@ def evaluate_production_model(
     return evaluate(model, usable_incidents(spark, data_dir, heavy_work=True), runs)
 
 
+def evaluate_from_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    model_name: str = FULL_MODEL,
+    stage: str = PRODUCTION,
+) -> DataFrame:
+    """Build the deliveries' feature table once, and evaluate a registered model from that table alone."""
+    output = output or new_folder(spark, "evaluation")
+    model = serving_model(spark, data_dir, model_name, stage)
+    store = write_feature_table(delivered_records(spark, data_dir), f"{output}/features")
+    summary = evaluate(model, store.read_fields(), RunLog(spark, f"{output}/runs"))
+    return summary.drop("accuracy", "precision", "recall")
+
+
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the history with every registered version, to decide which one to promote."""
     versions = load_all(read_table(spark, data_dir, "model_versions"))

@@ -8,6 +8,7 @@ from blotter.plans.inputs_sql import (
     RECALL,
     REPORTS,
     USABLE,
+    USABLE_RECORDS,
     pair_shares,
     query,
     scored,
@@ -21,16 +22,22 @@ SCORE_INCIDENT_HISTORY = query(
     FROM scored""",
 )
 
-EVALUATE_PRODUCTION_MODEL = query(
-    USABLE,
-    scored("usable", "incident_id"),
-    pair_shares("scored", "version_no"),
-    f"""SELECT (SELECT version_no FROM {serving()}) AS version_no, count(*) AS n_rows,
+_EVALUATION = f"""SELECT (SELECT version_no FROM {serving()}) AS version_no, count(*) AS n_rows,
         count(*) FILTER (label = 0 AND score <= 0.5) AS tn, count(*) FILTER (label = 0 AND score > 0.5) AS fp,
         count(*) FILTER (label = 1 AND score <= 0.5) AS fn, count(*) FILTER (label = 1 AND score > 0.5) AS tp,
         {ACCURACY} AS accuracy, {PRECISION} AS precision, {RECALL} AS recall, (SELECT area FROM pairs) AS roc_auc,
         avg(share) FILTER (label = 1) AS average_precision
-    FROM (SELECT label, score, avg(label) OVER (ORDER BY score DESC) AS share FROM scored)""",
+    FROM (SELECT label, score, avg(label) OVER (ORDER BY score DESC) AS share FROM scored)"""
+
+EVALUATE_PRODUCTION_MODEL = query(
+    USABLE, scored("usable", "incident_id"), pair_shares("scored", "version_no"), _EVALUATION
+)
+
+EVALUATE_FROM_FEATURE_TABLE = query(
+    USABLE_RECORDS,
+    scored("usable_records", "line_id"),
+    pair_shares("scored", "version_no"),
+    f"SELECT * EXCLUDE (accuracy, precision, recall) FROM ({_EVALUATION})",
 )
 
 COMPARE_MODEL_VERSIONS = query(

@@ -12,7 +12,7 @@ from blotter.streaming.live_tables import area_trend_table
 from tests.comparing import rows
 from tests.samples import HEADER, at, message, record_line, report, table, write_table
 
-TRAINING = "--hidden 8 --dropout --learning-rate 0.05 --batch-size 16 --max-epochs 4"
+TRAINING = "--hidden 8 --dropout --learning-rate 0.05 --batch-size 16 --max-epochs 4 --n-shares 2"
 
 
 @pytest.fixture
@@ -49,6 +49,15 @@ def test_the_steps_chain_through_their_folders(spark, run, inputs, capsys):
     assert severities["THEFT"] < 0.5 < severities["FRAUD"]
 
 
+def test_a_feature_table_is_enough_to_train_and_evaluate(spark, run, inputs):
+    features, home = f"--features {inputs}/features", f"--home {inputs}/home"
+    run(f"features --deliveries {inputs}/csv --output {inputs}/features")
+    run(f"train {features} {home} {TRAINING}")
+    run(f"evaluate {features} {home} --stage None")
+    metrics = ModelHome(spark, f"{inputs}/home").runs.read("metrics").where("metric_name in ('n_rows', 'roc_auc')")
+    assert rows(metrics.drop("run_id")) == [("n_rows", 200), ("n_rows", 40), ("roc_auc", 1), ("roc_auc", 1)]
+
+
 def test_one_command_runs_the_whole_system(spark, run, inputs):
     topics = f"--source {inputs}/reports --sink {inputs}/scores"
     run(f"system --deliveries {inputs}/csv {topics} --folder {inputs}/home {TRAINING} --drain")
