@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.frames import BROADCAST_ROW_OVERHEAD, MAX_BROADCAST_BYTES, join_skewed
 from blotter.functions.severity import clipped
 from blotter.model.newton import Expansion, logistic_expansion, minimize
 from blotter.workspace import materialize
@@ -39,9 +40,12 @@ def fit_recalibration(scores: DataFrame) -> DataFrame:
     current = rows.withColumns({"slope": F.lit(1.0), "intercept": F.lit(0.0)})
     for _ in range(_MAX_PASSES):
         fits = materialize(_histogram(current).groupBy("run_id").applyInPandas(_refit, _FIT_SCHEMA))
-        if fits.where(F.col("step") > _TOLERANCE).isEmpty():
+        n_bytes = F.sum(F.octet_length("run_id") + BROADCAST_ROW_OVERHEAD)
+        n_moving, size = fits.agg(F.count_if(F.col("step") > _TOLERANCE), n_bytes).first()
+        if not n_moving:
             return fits.drop("step")
-        current = rows.join(fits.select("run_id", "slope", "intercept"), "run_id")
+        lines = fits.select("run_id", "slope", "intercept")
+        current = join_skewed(rows, F.broadcast(lines) if size <= MAX_BROADCAST_BYTES else lines, "run_id")
     raise ArithmeticError(f"recalibration did not settle in {_MAX_PASSES} passes")
 
 

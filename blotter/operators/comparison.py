@@ -1,12 +1,12 @@
 """How models do against the recorded labels: version by version, and segment by segment."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from blotter.frames import local_frame, stack_rows
+from blotter.functions.fields import FIELDS
 from blotter.functions.severity import predicted_label
 from blotter.model.versions import PRODUCTION, ModelVersion
 from blotter.operators.metrics import exact_metrics
@@ -15,42 +15,32 @@ from blotter.workspace import materialize
 
 SEGMENT_FIELDS = ("area_name", "crm_cd_desc", "vict_sex")
 
-_COMPARISON_SCHEMA = """
-    model_name string, version_no int, stage string, n_rows bigint, accuracy double, log_loss double, roc_auc double,
-    n_changed bigint"""
 
-
-def compare_versions(incidents: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
+def compare_versions(incidents: DataFrame, groups: Iterable[Sequence[ModelVersion]]) -> DataFrame:
     """Each version's quality, and on how many incidents it disagrees with its name's Production version.
 
-    All versions score the incidents in the same pass.
+    The versions of a group score the incidents in one pass, and the next group's pass carries their scores along.
     """
-    if not versions:
-        return local_frame(incidents.sparkSession, [], _COMPARISON_SCHEMA)
-    versions = sorted(versions, key=lambda version: version.version_no)
-    serving = {version.name: index for index, version in enumerate(versions) if version.stage == PRODUCTION}
-    names = [f"score_{index}" for index in range(len(versions))]
-    scores = [severity(version.classifier).alias(name) for version, name in zip(versions, names)]
-    scored = materialize(incidents.select("label", *scores))
-
-    def count_changes(index: int, serving_index: int | None) -> Column:
-        if serving_index is None:
-            return F.lit(None).cast("long")
-        return F.count_if(predicted_label(F.col(names[index])) != predicted_label(F.col(names[serving_index])))
-
-    changes = [
-        {
-            "position": F.lit(index),
-            "model_name": F.lit(version.name),
-            "version_no": F.lit(version.version_no),
-            "stage": F.lit(version.stage),
-            "n_changed": count_changes(index, serving.get(version.name)),
-        }
-        for index, version in enumerate(versions)
-    ]
-    stacked = scored.select("label", F.posexplode(F.array(*names)).alias("position", "score"))
-    compared = exact_metrics(stacked, ["position"]).join(scored.select(stack_rows(changes)), "position")
-    return compared.select(*StructType.fromDDL(_COMPARISON_SCHEMA).names)
+    scored, versions = incidents.select("label", *FIELDS, F.array().cast("array<double>").alias("scores")), []
+    for group in groups:
+        scores = F.array(*[severity(version.classifier) for version in group])
+        scored = materialize(scored.withColumn("scores", F.concat("scores", scores)))
+        versions += [{"model_name": each.name, "version_no": each.version_no, "stage": each.stage} for each in group]
+
+    by_age = sorted(enumerate(versions), key=lambda numbered: numbered[1]["version_no"])
+    serving = {version["model_name"]: position for position, version in by_age if version["stage"] == PRODUCTION}
+    serving_positions = F.lit([serving.get(version["model_name"]) for version in versions]).cast("array<int>")
+    stacked = scored.select("label", "scores", F.posexplode("scores").alias("position", "score"))
+    served_score = F.get("scores", F.get(serving_positions, "position"))
+    is_changed = predicted_label(F.col("score")) != predicted_label(served_score)
+    changes = stacked.groupBy("position").agg(F.sum(is_changed.cast("long")).alias("n_changed"))
+    described = local_frame(
+        incidents.sparkSession,
+        [{"position": position, **version} for position, version in enumerate(versions)],
+        "position int, model_name string, version_no int, stage string",
+    )
+    compared = exact_metrics(stacked.drop("scores"), ["position"]).join(changes, "position").join(described, "position")
+    return compared.select("model_name", "version_no", "stage", "n_rows", "accuracy", "log_loss", "roc_auc", "n_changed")
 
 
 def segment_metrics(scores: DataFrame, incidents: DataFrame, fields: Sequence[str] = SEGMENT_FIELDS) -> DataFrame:

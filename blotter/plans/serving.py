@@ -18,7 +18,7 @@ from blotter.operators.predictions import with_advice
 from blotter.operators.reports import decode_partner_reports, scorable
 from blotter.operators.scoring import answer_requests, score_reports, severity
 from blotter.plans.inputs import decoded_reports, delivered_records, serving_model, usable_incidents
-from blotter.sources.registry import load_all
+from blotter.sources.registry import load_in_groups
 from blotter.sources.run_log import RunLog
 from blotter.sources.tables import read_table, replace_table
 from blotter.workspace import new_folder
@@ -81,8 +81,8 @@ def evaluate_from_feature_table(
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the history with every registered version, to decide which one to promote."""
-    versions = load_all(read_table(spark, data_dir, "model_versions"))
-    return compare_versions(usable_incidents(spark, data_dir, heavy_work=True), versions)
+    groups = load_in_groups(read_table(spark, data_dir, "model_versions"))
+    return compare_versions(usable_incidents(spark, data_dir, heavy_work=True), groups)
 
 
 def monthly_production_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def rescore_archive_upsert(
     """Archive the reports with production scores, then upsert staged scores for those enqueued from `cutoff` on."""
     archive = scored_report_table(spark, output or new_folder(spark, "rescoring"))
     production, staged = (serving_model(spark, data_dir, stage=stage) for stage in (PRODUCTION, STAGING))
-    if not archive.current_folders():
-        score_into(archive, scorable(decoded_reports(spark, data_dir)), production)
+    unarchived = scorable(decoded_reports(spark, data_dir)).join(archive.read(), "message_id", "anti")
+    score_into(archive, unarchived, production)
     score_into(archive, archive.read().where(F.col("enqueued_at") >= cutoff), staged)
     return archive.read().select("message_id", "event_date", "version_no", "severity")

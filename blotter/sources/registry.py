@@ -1,5 +1,6 @@
 """Models by name, version and stage. A version is one table row holding its feature state and its weights."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -26,13 +27,17 @@ def load_serving(versions: DataFrame, name: str = FULL_MODEL, stage: str = PRODU
     return loaded[0]
 
 
-def load_all(versions: DataFrame) -> list[ModelVersion]:
-    """Load several versions, after checking that together they are small enough to send to every task."""
+def load_in_groups(versions: DataFrame) -> Iterator[list[ModelVersion]]:
+    """Load all versions, as many at a time as are together small enough to send to every task."""
     weights = F.aggregate("layers", F.lit(0), lambda total, layer: total + F.size(F.flatten(layer["weights"])))
-    n_weights = versions.agg(F.sum(weights)).first()[0] or 0
-    if n_weights > MAX_PARAMETERS:
-        raise ValueError(f"the versions hold {n_weights} weights, over {MAX_PARAMETERS}; load fewer at a time")
-    return _load(versions)
+    groups, room = [], -1
+    for version_id, n_weights in sorted(versions.select("version_id", weights).collect()):
+        if n_weights > room:
+            groups.append([])
+            room = MAX_PARAMETERS
+        groups[-1].append(version_id)
+        room -= n_weights
+    return (_load(versions.where(F.col("version_id").isin(group))) for group in groups)
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,10 @@ from blotter.model.classifier import Classifier, Slot
 from blotter.model.network import Network
 from blotter.plans import forms, serving
 from blotter.sources import registry as registry_module
-from blotter.sources.registry import Registry, load_all
+from blotter.sources.registry import Registry, load_in_groups
 from blotter.sources.run_log import RunLog
 from blotter.sources.tables import read_table
-from tests.comparing import rows
+from tests.comparing import assert_same, rows
 from tests.samples import score_by_hand
 
 
@@ -52,10 +52,11 @@ def test_unknown_models_and_stages_are_errors(spark, odd_data, tmp_path):
         serving.score_incident_history(spark, odd_data, model_name="lookup")
 
 
-def test_too_many_weights_are_not_loaded_at_once(spark, odd_data, monkeypatch):
+def test_more_weights_than_fit_in_a_task_are_compared_in_groups(spark, odd_data, monkeypatch):
+    at_once = serving.compare_model_versions(spark, odd_data)
     monkeypatch.setattr(registry_module, "MAX_PARAMETERS", 100)
-    with pytest.raises(ValueError, match="fewer at a time"):
-        load_all(read_table(spark, odd_data, "model_versions"))
+    assert len(list(load_in_groups(read_table(spark, odd_data, "model_versions")))) > 1
+    assert_same(serving.compare_model_versions(spark, odd_data), at_once)
 
 
 def expected_classes(body: str | None, layers: list[dict]) -> list[int] | None:
