@@ -5,16 +5,16 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from blotter.jobs import system
+from blotter.jobs.cases import CaseTable
 from blotter.jobs.evaluation import evaluate
 from blotter.jobs.feature_table import write_feature_table
 from blotter.jobs.publishing import publish_partner_batch, publish_requests
-from blotter.jobs.system import SystemSettings, train_and_evaluate, train_and_serve, train_from_features
 from blotter.jobs.training import ModelHome
 from blotter.model.settings import FULL_SIZE, parse_widths
 from blotter.model.versions import FULL_MODEL, PRODUCTION, STAGES, ModelVersion
@@ -22,13 +22,15 @@ from blotter.operators.cleaning import clean
 from blotter.operators.deliveries import parse_records
 from blotter.plans.catalog import JOBS
 from blotter.session import build_session
-from blotter.sources.exports import ExportFolder, read_extract
+from blotter.sources.batch_table import TARGET_FILE_BYTES
+from blotter.sources.exports import ExportFolder
+from blotter.sources.extracts import read_extract
 from blotter.sources.feature_store import FeatureStore
 from blotter.sources.run_log import RunLog
 from blotter.sources.topics import Topic, open_topic
 from blotter.streaming import archive, closed_hours, deduplication, live_tables, scoring
 from blotter.streaming.deliveries import start_ingesting
-from blotter.streaming.runner import DRAIN, LIVE, Trigger, await_all
+from blotter.streaming.runner import DRAIN, LIVE, Trigger
 
 # The streams that need nothing but a topic and a folder.
 FOLLOWERS = {
@@ -77,9 +79,9 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Train a classifier, register it and log its held-out metrics."""
     home, settings = ModelHome(spark, arguments.home), _settings(arguments)
     if arguments.features:
-        model, _ = train_from_features(FeatureStore(spark, arguments.features), home, settings)
+        model, _ = system.train_from_features(FeatureStore(spark, arguments.features), home, settings)
     else:
-        model = train_and_evaluate(_records(spark, arguments), home, settings)
+        model = system.train_and_evaluate(_records(spark, arguments), home, settings)
     print(f"registered {model.name} version {model.version_no}")
 
 
@@ -99,10 +101,10 @@ def _evaluate(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Publish a batch of intake requests or partner reports, and keep those that are refused."""
+    """Publish the intake requests or partner reports that are new, and keep those that are refused."""
     publish = publish_requests if arguments.requests else publish_partner_batch
     batch = spark.read.parquet(arguments.requests or arguments.partners)
-    publish(batch, _sink(arguments), arguments.folder, arguments.batch_id)
+    publish(batch, _sink(arguments), arguments.folder)
 
 
 def _serve(spark: SparkSession, arguments: Arguments) -> None:
@@ -122,8 +124,22 @@ def _trend(spark: SparkSession, arguments: Arguments) -> None:
 
 def _follow(spark: SparkSession, arguments: Arguments) -> None:
     """Follow a topic with one of the streams that need no model."""
-    started = FOLLOWERS[arguments.stream](_messages(spark, arguments), arguments.folder, arguments.trigger)
-    await_all([started] if isinstance(started, StreamingQuery) else started)
+    given = {name: value for name in ("tolerance_seconds", "lag_seconds") if (value := vars(arguments)[name]) is not None}
+    if given and arguments.stream != "closed-hours":
+        raise SystemExit("only closed-hours has a tolerance and a lag")
+    start = FOLLOWERS[arguments.stream]
+    start(_messages(spark, arguments), arguments.folder, arguments.trigger, **given).awaitTermination()
+
+
+def _compact_archive(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of a prediction archive's closed dates, and list the folders that may now be deleted."""
+    table = archive.archive_table(spark, arguments.folder, with_area=True)
+    print(*archive.compact_archive(table, arguments.before, arguments.target_file_bytes), sep="\n")
+
+
+def _compact_cases(spark: SparkSession, arguments: Arguments) -> None:
+    """Fold the merged deliveries into a case table's base, and list the folders that may now be deleted."""
+    print(*CaseTable(spark, arguments.folder).compact(), sep="\n")
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -134,17 +150,18 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
 
 def _system(spark: SparkSession, arguments: Arguments) -> None:
     """Run everything: features, training, evaluation, registry, stream scoring and archive."""
-    records = _records(spark, arguments)
+    home = ModelHome(spark, arguments.folder)
+    model = system.train_and_promote(_records(spark, arguments), home, _settings(arguments))
     messages = _messages(spark, arguments)
-    sink = _sink(arguments)
-    settings = _settings(arguments)
-    train_and_serve(records, messages, sink, arguments.folder, settings, arguments.trigger).awaitTermination()
+    system.serve_and_archive(model, messages, _sink(arguments), arguments.folder, arguments.trigger).awaitTermination()
 
 
 def _records(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.deliveries:
         return parse_records(ExportFolder(arguments.deliveries).read(spark))
-    return read_extract(spark, arguments.extract) if arguments.extract else spark.read.parquet(arguments.incidents)
+    if arguments.extract:
+        return read_extract(spark, arguments.extract, multi_line=not arguments.single_line)
+    return spark.read.parquet(arguments.incidents)
 
 
 def _messages(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -159,10 +176,10 @@ def _model(spark: SparkSession, arguments: Arguments) -> ModelVersion:
     return ModelHome(spark, arguments.home).registry.load(arguments.model_name, arguments.stage)
 
 
-def _settings(arguments: Arguments) -> SystemSettings:
+def _settings(arguments: Arguments) -> system.SystemSettings:
     names = ("hidden", "learning_rate", "batch_size", "max_epochs", "patience", "n_shares", "seed")
     training = replace(FULL_SIZE, dropout=tuple(arguments.dropout), **{name: vars(arguments)[name] for name in names})
-    return SystemSettings(training, model_name=arguments.model_name)
+    return system.SystemSettings(training, model_name=arguments.model_name)
 
 
 def _job_options(job: Callable[..., DataFrame], assignments: Sequence[tuple[str, str]]) -> dict[str, Any]:
@@ -186,6 +203,8 @@ def _assigned(current: Any, path: Sequence[str], text: str) -> Any:
     if isinstance(current, datetime):
         time = datetime.fromisoformat(text)
         return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+    if isinstance(current, date):
+        return date.fromisoformat(text)
     if current is None or isinstance(current, str):
         return text
     value = json.loads(text)
@@ -218,7 +237,15 @@ def _parser() -> Parser:
     command("publish", _publish, _batch_options, _sink_options)
     command("serve", _serve, _model_options, _source_options, _sink_options, _stream_options)
     command("trend", _trend, _model_options, _source_options, _stream_options)
-    command("follow", _follow, _source_options, _stream_options).add_argument("stream", choices=FOLLOWERS)
+    follow = command("follow", _follow, _source_options, _stream_options)
+    follow.add_argument("stream", choices=FOLLOWERS)
+    follow.add_argument("--tolerance-seconds", type=int, help="how far a timely event may lie from its arrival")
+    follow.add_argument("--lag-seconds", type=int, help="how far one partition of the topic may be read behind another")
+    compaction = command("compact-archive", _compact_archive)
+    compaction.add_argument("--folder", required=True, help="the folder of the stream that wrote the archive")
+    compaction.add_argument("--before", required=True, type=date.fromisoformat, help="the first date to leave alone")
+    compaction.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+    command("compact-cases", _compact_cases).add_argument("--folder", required=True, help="the case table")
     command("ingest", _ingest, _stream_options).add_argument("--deliveries", required=True, help="the folder to watch")
     command("system", _system, _record_options, _training_options, _source_options, _sink_options, _stream_options)
     return parser
@@ -234,15 +261,15 @@ def _record_options(parser: Parser, *, or_features: bool = False) -> None:
         source.add_argument("--features", help="a folder that the features command wrote")
     source.add_argument("--incidents", help="a Parquet table of incidents")
     source.add_argument("--deliveries", help="a folder of weekly CSV deliveries")
-    source.add_argument("--extract", help="a CSV extract, whose columns are found by their titles")
+    source.add_argument("--extract", help="a CSV extract or a folder of them, whose columns are found by their titles")
+    parser.add_argument("--single-line", action="store_true", help="no field of the extract holds a line break")
 
 
 def _batch_options(parser: Parser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--requests", help="a Parquet table of intake requests")
     source.add_argument("--partners", help="a Parquet table of partner reports")
-    parser.add_argument("--batch-id", type=int, required=True, help="a number that is new for each batch")
-    parser.add_argument("--folder", required=True, help="the folder that keeps what is refused")
+    parser.add_argument("--folder", required=True, help="the folder that keeps what was published and refused")
 
 
 def _home_option(parser: Parser) -> None:

@@ -1,25 +1,26 @@
 """The case table: one current row per case number, started from the history and corrected by deliveries."""
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import run_together
+from blotter.frames import local_frame, run_together
 from blotter.functions.times import utc_date
 from blotter.operators.cleaning import MODEL_COLUMNS, clean, unusable
 from blotter.operators.deliveries import parse_records
-from blotter.sources.files import Folder
+from blotter.sources.files import CommitLog, Folder
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import replace_table
 from blotter.workspace import materialize
 
-_LAYOUT_FILE = "layout.json"
 _CASE_SCHEMA = """
     record_no string, date_rptd timestamp, date_occ timestamp, time_occ int, area_name string, part_1_2 int,
     crm_cd_desc string, vict_age int, vict_sex string, lat double, lon double,
-    in_history boolean, delivered_at timestamp, source_id bigint, bucket int"""
+    in_history boolean, delivered_at timestamp, source_id bigint, commit_no int"""
 _REFUSED_LINE_SCHEMA = """
     line_id bigint, file_name string, line_no bigint, line_text string, reason string, delivery_date date"""
 
@@ -28,36 +29,45 @@ _REFUSED_LINE_SCHEMA = """
 class CaseTable:
     """Each case remembers which row supplied it, so deliveries may be merged twice and in any order.
 
-    A new table hashes its cases into `n_buckets` partitions. An existing one keeps the number it was made with.
+    The table is a base and a list of deltas, for one writer at a time. A merge only appends a delta, so it costs what
+    the delivery holds; reading lets the deltas' cases override the base's, and `compact` folds them into it. Every
+    change becomes visible by its commit, so a stopped one leaves the earlier table and can be run again.
     """
 
     spark: SparkSession
     path: str
-    n_buckets: int = 32
 
     def start_from(self, incidents: DataFrame) -> None:
-        """Fill a new table with the last row of each case in the history. A filled table is left as it is."""
-        if self._cases().current_folders():
-            return
+        """Take in the last row of each case in the history. Given a changed history, add the rows that differ."""
         replace_table(_refused(incidents).select("incident_id", "reason"), f"{self.path}/refused_incidents")
         provenance = {
             "source_id": F.col("incident_id"),
             "in_history": F.lit(True),
             "delivered_at": F.lit(None).cast("timestamp"),
         }
-        self._cases().upsert(self._winners(_candidates(incidents.withColumns(provenance))))
+        cases = _winners(_candidates(incidents.withColumns(provenance)))
+        known = self._current().where("in_history")
+        offered, stored = (F.struct(*[rows[name] for name in ("source_id", *MODEL_COLUMNS)]) for rows in (cases, known))
+        changes_nothing = known["delivered_at"].isNotNull() | (offered == stored)
+        self._append(cases.join(known, (cases["record_no"] == known["record_no"]) & changes_nothing, "anti"))
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert delivered lines. A delivery beats the history, and a later delivery or line an earlier one."""
         records = materialize(parse_records(lines))
         delivered = _candidates(records.withColumns({"source_id": F.col("line_id"), "in_history": F.lit(False)}))
-        numbers = records.select("record_no").distinct()
-        stored = self._cases().read().join(numbers, "record_no", "semi").select(*delivered.columns)
-        changes = self._winners(stored.unionByName(delivered))
         refused = _refused(records).withColumn("delivery_date", utc_date(F.col("delivered_at")))
-        writes = [partial(self._cases().upsert, changes), partial(self._refused_lines().upsert, refused)]
+        writes = [partial(self._append, _winners(delivered)), partial(self._refused_lines().upsert, refused)]
         run_together(self.spark, writes)
 
+    def compact(self) -> list[str]:
+        """Write the current cases as the new base. Returns the replaced folders that earlier runs wrote."""
+        number, parts = self._commits().latest([])
+        if len(parts) < 2:
+            return []
+        self._commits().add(number + 1, [self._write(self._current(), number + 1)])
+        folder = Folder(self.spark, self.path)
+        return [f"{self.path}/{part}" for part in parts if not folder.reclaim(part)]
+
     def read(self) -> DataFrame:
         """The cases, each with its `origin`: `history`, `inserted` or `updated`."""
         origin = (
@@ -65,7 +75,7 @@ class CaseTable:
             .when(F.col("in_history"), "updated")
             .otherwise("inserted")
         )
-        return self._cases().read().select("record_no", origin.alias("origin"), *MODEL_COLUMNS)
+        return self._current().select("record_no", origin.alias("origin"), *MODEL_COLUMNS)
 
     def read_refused_incidents(self) -> DataFrame:
         """The ids of the history's rows that were unusable or had no case number, with the reason."""
@@ -75,21 +85,30 @@ class CaseTable:
         """The delivered records that were unusable or had no case number, with the reason."""
         return self._refused_lines().read()
 
-    def _winners(self, candidates: DataFrame) -> DataFrame:
-        # A null time sorts first, which puts the history below every delivery.
-        latest = F.max(F.struct("delivered_at", "source_id", *MODEL_COLUMNS)).alias("latest")
-        cases = candidates.groupBy("record_no").agg(latest, F.max("in_history").alias("in_history"))
-        bucket = F.pmod(F.xxhash64("record_no"), F.lit(self._stored_bucket_count())).cast("int")
-        return cases.select("record_no", "in_history", "latest.*", bucket.alias("bucket"))
+    def _current(self) -> DataFrame:
+        """Only the cases that a delta names are grouped. While the deltas are small, the base is not shuffled."""
+        parts = self._commits().latest([])[1]
+        base, deltas = self._scan(parts[:1]), self._scan(parts[1:])
+        contested = base.join(deltas, "record_no", "semi").unionByName(deltas)
+        return base.join(deltas, "record_no", "anti").unionByName(_winners(contested))
 
-    def _stored_bucket_count(self) -> int:
-        folder = Folder(self.spark, self.path)
-        if not folder.exists(_LAYOUT_FILE):
-            folder.create_json(_LAYOUT_FILE, {"n_buckets": self.n_buckets})
-        return folder.read_json(_LAYOUT_FILE)["n_buckets"]
+    def _append(self, cases: DataFrame) -> None:
+        number, parts = self._commits().latest([])
+        self._commits().add(number + 1, [*parts, self._write(cases, number + 1)])
+
+    def _write(self, cases: DataFrame, commit_no: int) -> str:
+        part = f"cases/{uuid.uuid4().hex}"
+        cases.withColumn("commit_no", F.lit(commit_no)).write.parquet(f"{self.path}/{part}")
+        Folder(self.spark, self.path).claim(part)
+        return part
 
-    def _cases(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/cases", _CASE_SCHEMA, ["record_no"], "bucket")
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return local_frame(self.spark, [], _CASE_SCHEMA)
+        return self.spark.read.schema(_CASE_SCHEMA).parquet(*[f"{self.path}/{part}" for part in parts])
+
+    def _commits(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/commits")
 
     def _refused_lines(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/refused_lines", _REFUSED_LINE_SCHEMA, ["line_id"], "delivery_date")
@@ -101,4 +120,12 @@ def _refused(records: DataFrame) -> DataFrame:
 
 def _candidates(records: DataFrame) -> DataFrame:
     usable = clean(records.where(F.col("record_no").isNotNull()))
-    return usable.select("record_no", *MODEL_COLUMNS, "in_history", "delivered_at", "source_id")
+    provenance = ["in_history", "delivered_at", "source_id", F.lit(0).alias("commit_no")]
+    return usable.select("record_no", *MODEL_COLUMNS, *provenance)
+
+
+def _winners(candidates: DataFrame) -> DataFrame:
+    # A null time sorts first, which puts the history below every delivery. Of a row given twice, the later copy wins.
+    latest = F.max(F.struct("delivered_at", "source_id", "commit_no", *MODEL_COLUMNS)).alias("latest")
+    cases = candidates.groupBy("record_no").agg(latest, F.max("in_history").alias("in_history"))
+    return cases.select("record_no", "in_history", "latest.*")

@@ -1,48 +1,103 @@
-"""Putting reports on the report topic, and keeping those that may not go there."""
+"""Putting reports on the report topic, each once, and keeping those that may not go there.
 
-from pyspark.sql import DataFrame, SparkSession
+Every run first stores what is new to it as a batch of an outbox, and then sends the batches that are not yet marked
+as sent. So a job can be run again on the same or a grown input, also after a crash, and loses and repeats nothing.
+"""
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blotter.frames import local_frame
 from blotter.operators.intake import intake_payload, validate
-from blotter.operators.reports import decode_partner_reports, report_payload, scorable, unscorable
-from blotter.sources.batch_table import BatchTable
+from blotter.operators.reports import decode_partner_reports, report_payload
+from blotter.sources.files import Folder
 from blotter.sources.tables import SCHEMAS
 from blotter.sources.topics import Topic
 
+_SENT_MARKER = "_sent.json"
 
-def rejected_request_table(spark: SparkSession, folder: str) -> BatchTable:
-    """The requests that intake refused, with their bodies and faults."""
-    schema = f"{SCHEMAS['intake_requests']}, faults array<struct<field_name string, reason string>>"
-    return BatchTable(spark, f"{folder}/rejected_requests", schema)
+
+@dataclass(frozen=True)
+class _Outbox:
+    """Per `message_id`, a `digest` of the input row and either its `payload` or, as `refused`, the row and its fault."""
+
+    spark: SparkSession
+    path: str
+    refused_schema: str
+
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The distinct rows whose `key` is new, with `message_id` and `digest`. Raises if a known one has changed."""
+        digest = F.xxhash64(*rows.columns)
+        signed = rows.distinct().withColumns({"message_id": F.col(key), "digest": digest})
+        if not (batches := self._batches()):
+            return signed
+        known = self._read(batches).select("message_id", F.col("digest").alias("known_digest"))
+        reused = signed.join(known, "message_id").where(F.col("digest") != F.col("known_digest")).select(key).first()
+        if reused:
+            raise ValueError(f"{key} {reused[0]} was handled before with other content; see {self.path}")
+        return signed.join(known, "message_id", "anti")
+
+    def send(self, rows: DataFrame, payload: Column, topic: Topic) -> None:
+        """Store rows from `unseen`, and publish all stored payloads that were not yet. A null payload is a refusal."""
+        refused = F.when(F.col("payload").isNull(), F.struct(*StructType.fromDDL(self.refused_schema).names))
+        stored = rows.withColumn("payload", payload).select("message_id", "digest", "payload", refused.alias("refused"))
+        stored.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
+        for batch in self._batches():
+            folder = Folder(self.spark, f"{self.path}/{batch}")
+            if not folder.exists(_SENT_MARKER):
+                topic.publish(self._read([batch]).select("message_id", "payload").dropna(subset="payload"), batch)
+                folder.create_json(_SENT_MARKER, {})
+
+    def refused(self) -> DataFrame:
+        """All refused rows."""
+        return self._read(self._batches()).dropna(subset="refused").select("refused.*")
+
+    def _batches(self) -> list[str]:
+        folder = Folder(self.spark, self.path)
+        return [name for name in folder.names() if folder.exists(f"{name}/_SUCCESS")]
+
+    def _read(self, batches: list[str]) -> DataFrame:
+        schema = f"message_id bigint, digest bigint, payload string, refused struct<{self.refused_schema}>"
+        if not batches:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{batch}" for batch in batches])
 
 
-def publish_requests(
-    requests: DataFrame, topic: Topic, folder: str, batch_id: int = 0, *, carry_id: bool = False
-) -> None:
-    """Publish each valid request once, and keep the others in `folder`.
+def publish_requests(requests: DataFrame, topic: Topic, folder: str, *, carry_id: bool = False) -> None:
+    """Publish each valid request that is new to `folder`, and keep the invalid ones there.
 
     Under `carry_id` a message also holds its `request_id`, so that later stages can name the request.
     """
+    outbox = _request_outbox(requests.sparkSession, folder)
     payload = intake_payload("request_id") if carry_id else intake_payload()
-    is_valid = F.col("is_valid")
-    checked = validate(requests.distinct()).select(*requests.columns, is_valid, "faults", payload.alias("payload"))
-    checked = checked.withColumns({name: F.when(~is_valid, F.col(name)) for name in ("body", "faults")}).persist()
-    try:
-        rejected_request_table(requests.sparkSession, folder).append(checked.where(~is_valid), batch_id)
-        messages = checked.where(is_valid).select(F.col("request_id").alias("message_id"), "payload")
-        topic.publish(messages, batch_id)
-    finally:
-        checked.unpersist()
-
-
-def unpublished_report_table(spark: SparkSession, folder: str) -> BatchTable:
+    outbox.send(validate(outbox.unseen(requests, "request_id")), payload, topic)
+
+
+def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that intake refused, with their bodies and faults."""
+    return _request_outbox(spark, folder).refused()
+
+
+def publish_partner_batch(reports: DataFrame, topic: Topic, folder: str) -> None:
+    """Publish each partner report that is new to `folder` and can be scored, and keep the unscorable ones there."""
+    outbox = _partner_outbox(reports.sparkSession, folder)
+    payload = F.when(F.col("reason").isNull(), report_payload())
+    outbox.send(decode_partner_reports(outbox.unseen(reports, "report_id")), payload, topic)
+
+
+def unpublished_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The partner reports that have no usable place or time, with the reason."""
-    return BatchTable(spark, f"{folder}/unpublished_reports", f"{SCHEMAS['partner_reports']}, reason string")
+    return _partner_outbox(spark, folder).refused()
+
+
+def _request_outbox(spark: SparkSession, folder: str) -> _Outbox:
+    schema = f"{SCHEMAS['intake_requests']}, faults array<struct<field_name string, reason string>>"
+    return _Outbox(spark, f"{folder}/request_outbox", schema)
 
 
-def publish_partner_batch(reports: DataFrame, topic: Topic, folder: str, batch_id: int = 0) -> None:
-    """Publish each partner report that the scoring stream can score, and keep the others in `folder`."""
-    decoded = decode_partner_reports(reports)
-    unpublished_report_table(reports.sparkSession, folder).append(unscorable(decoded), batch_id)
-    messages = scorable(decoded).select(F.col("report_id").alias("message_id"), report_payload().alias("payload"))
-    topic.publish(messages, batch_id)
+def _partner_outbox(spark: SparkSession, folder: str) -> _Outbox:
+    return _Outbox(spark, f"{folder}/partner_outbox", f"{SCHEMAS['partner_reports']}, reason string")

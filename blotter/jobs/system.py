@@ -19,7 +19,7 @@ from blotter.operators.scoring import vector_scores
 from blotter.operators.splitting import HOLDOUT_SHARE, TEST, VALIDATION, stratified_split
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.feature_store import FeatureStore
-from blotter.sources.topics import Topic, paced_topic
+from blotter.sources.topics import FolderTopic, Topic
 from blotter.streaming.archive import archive_into, archive_table
 from blotter.streaming.runner import LIVE, Trigger
 from blotter.streaming.scoring import publish_predictions, start_scoring
@@ -70,24 +70,20 @@ def train_from_features(
     return model, scores.withColumn("test_roc_auc", F.lit(summary.roc_auc).cast("double"))
 
 
-def train_and_serve(
-    records: DataFrame,
-    messages: DataFrame,
-    predictions: Topic,
-    folder: str,
-    settings: SystemSettings = SystemSettings(),
-    trigger: Trigger = LIVE,
-) -> StreamingQuery:
-    """Train, evaluate and promote a model, then load it and start scoring a stream of report messages.
-
-    `folder` takes the feature table, the registry, the run log, the checkpoint and the prediction archive.
-    """
-    home = ModelHome(records.sparkSession, folder)
+def train_and_promote(records: DataFrame, home: ModelHome, settings: SystemSettings) -> ModelVersion:
+    """Train and evaluate a model, move it to its stage, and load the version that then serves that stage."""
     candidate = train_and_evaluate(records, home, settings)
     home.registry.set_stage(candidate.name, candidate.version_no, settings.stage)
-    serving = home.registry.load(settings.model_name, settings.stage)
-    outputs = [publish_predictions(predictions), archive_into(archive_table(home.spark, folder, with_area=True))]
-    return start_scoring(messages, serving.classifier, outputs, folder, trigger)
+    return home.registry.load(settings.model_name, settings.stage)
+
+
+def serve_and_archive(
+    model: ModelVersion, messages: DataFrame, predictions: Topic, folder: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Score a stream of report messages and publish the predictions. `folder` takes checkpoint and archive."""
+    archive = archive_table(messages.sparkSession, folder, with_area=True)
+    outputs = [publish_predictions(predictions), archive_into(archive)]
+    return start_scoring(messages, model.classifier, outputs, folder, trigger)
 
 
 def request_alert_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -99,15 +95,15 @@ def request_alert_table(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def alert_on_requests(
-    requests: DataFrame, classifier: Classifier, folder: str, trigger: Trigger = LIVE, batch_id: int = 0
+    requests: DataFrame, classifier: Classifier, folder: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
-    """Publish a batch of intake requests, then score the topic, archive all predictions and raise alerts."""
+    """Publish the new ones of some intake requests, then score the topic, archive all predictions and raise alerts."""
     spark = requests.sparkSession
-    topic = paced_topic(spark, f"{folder}/reports")
-    publish_requests(requests, topic, folder, batch_id, carry_id=True)
+    topic = FolderTopic(f"{folder}/reports")
+    publish_requests(requests, topic, folder, carry_id=True)
 
-    def raise_alerts(scored: DataFrame, stream_batch_id: int) -> None:
-        request_alert_table(spark, folder).append(alerts(scored), stream_batch_id)
+    def raise_alerts(scored: DataFrame, batch_id: int) -> None:
+        request_alert_table(spark, folder).append(alerts(scored), batch_id)
 
     outputs = [raise_alerts, archive_into(archive_table(spark, folder, with_area=True))]
     messages = topic.read_stream(spark)

@@ -1,4 +1,4 @@
-"""Loading, auditing and merging the weekly CSV deliveries."""
+"""Loading full CSV extracts, and loading, auditing and merging the weekly CSV deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from blotter.operators.cleaning import MODEL_COLUMNS, unusable
 from blotter.operators.deliveries import account_for_lines, infer_column_types, parse_records
 from blotter.operators.trends import count_part1
 from blotter.sources.exports import land_exports
+from blotter.sources.extracts import land_extracts, read_extract
 from blotter.sources.tables import read_table, replace_table
 from blotter.streaming.deliveries import record_table, start_ingesting
 from blotter.streaming.runner import DRAIN
@@ -16,10 +17,18 @@ from blotter.workspace import new_folder
 
 
 def load_csv_exports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Land the deliveries as CSV files and read them as typed records: case number and model columns."""
-    output = output or new_folder(spark, "deliveries")
-    files = land_exports(read_table(spark, data_dir, "export_lines"), f"{output}/csv")
-    return parse_records(files.read(spark)).select("file_name", "record_no", *MODEL_COLUMNS)
+    """Land the deliveries as CSV files and read them as typed records: case number and model columns.
+
+    Given `output`, the records also replace the table there.
+    """
+    files = land_exports(read_table(spark, data_dir, "export_lines"))
+    records = parse_records(files.read(spark)).select("file_name", "record_no", *MODEL_COLUMNS)
+    return replace_table(records, f"{output}/records") if output else records
+
+
+def load_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the wide extracts as CSV files, and read case number and model columns of each by its own titles."""
+    return read_extract(spark, land_extracts(read_table(spark, data_dir, "extract_lines")), landed=True)
 
 
 def infer_export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

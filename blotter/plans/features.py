@@ -21,7 +21,7 @@ from blotter.workspace import new_folder
 def build_feature_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn the CSV deliveries into the stored feature table, and show its vectors slot by slot."""
     output = output or new_folder(spark, "features")
-    files = land_exports(read_table(spark, data_dir, "export_lines"), f"{output}/csv")
+    files = land_exports(read_table(spark, data_dir, "export_lines"))
     store = write_feature_table(parse_records(files.read(spark)), f"{output}/features")
     state = store.load_state()
     vector = F.col("features")

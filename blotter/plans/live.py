@@ -1,26 +1,30 @@
 """The streaming jobs, each run over a recorded topic until it is drained. Results are read from their outputs."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.frames import spread
 from blotter.functions.times import HOUR
-from blotter.jobs.system import SystemSettings, alert_on_requests, request_alert_table, train_and_serve
+from blotter.jobs import system
+from blotter.jobs.training import ModelHome
 from blotter.model.settings import COMPACT
 from blotter.operators.deliveries import parse_records
 from blotter.operators.predictions import show_published_predictions
 from blotter.plans.inputs import serving_model
-from blotter.sources.batch_table import BatchTable
+from blotter.sources.batch_table import TARGET_FILE_BYTES, BatchTable
 from blotter.sources.exports import land_exports
 from blotter.sources.tables import read_table
-from blotter.sources.topics import FolderTopic, paced_topic, replay_table
+from blotter.sources.topics import FolderTopic, OrderedReplay, replay_table
 from blotter.streaming import archive, closed_hours, deduplication, live_tables, scoring
 from blotter.streaming.runner import DRAIN, BatchWriter
 from blotter.workspace import new_folder
 
 RESTART_AT = datetime(2025, 1, 8, tzinfo=timezone.utc)
+COMPACT_BEFORE = date(2024, 12, 1)
+# A replay by time of arrival takes this many batches, or more if they would be too large.
+MIN_SLICES = 3
 
 _PREDICTION_SCHEMA = """
     message_id bigint, event_time timestamp, crime_type string, lat double, lon double, severity double"""
@@ -44,7 +48,7 @@ def resume_report_stream(
     The first run stops at `restart_at`, the second handles the rest, and the third finds nothing to do.
     """
     output = output or new_folder(spark, "scoring")
-    topic = paced_topic(spark, f"{output}/reports")
+    topic = FolderTopic(f"{output}/reports")
     classifier = serving_model(spark, data_dir).classifier
     scored = BatchTable(spark, f"{output}/predictions", f"{_PREDICTION_SCHEMA}, run_no int")
     dead = BatchTable(spark, f"{output}/dead_letters", f"{scoring.DEAD_LETTER_SCHEMA}, run_no int")
@@ -115,6 +119,37 @@ def archive_prediction_stream(spark: SparkSession, data_dir: str, *, output: str
     return archive.archive_table(spark, output).read()
 
 
+def compact_prediction_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    cutoff: date = COMPACT_BEFORE,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Archive what arrived before `cutoff`, compact the dates before it, archive the rest, and sum up each date."""
+    output = output or new_folder(spark, "archive")
+    replay, stored = OrderedReplay(spark, f"{output}/topic"), archive.archive_table(spark, output)
+    recorded = read_table(spark, data_dir, "prediction_messages")
+    is_early = F.col("enqueued_at") < datetime.combine(cutoff, time(), timezone.utc)
+    for messages in replay.play(recorded.where(is_early), MIN_SLICES):
+        archive.start_archiving(messages, output, DRAIN).awaitTermination()
+    archive.compact_archive(stored, cutoff, target_file_bytes)
+    for messages in replay.play(recorded.where(~is_early)):
+        archive.start_archiving(messages, output, DRAIN).awaitTermination()
+    return (
+        stored.read_with_files()
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("n_predictions"),
+            F.avg("severity").alias("mean_severity"),
+            F.max("event_time").alias("last_event_time"),
+            F.count_if("is_compacted").alias("n_compacted"),
+            F.count_distinct(F.when(F.col("is_compacted"), F.col("file_path"))).cast("int").alias("n_compacted_files"),
+        )
+    )
+
+
 def high_severity_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Raise one alert, with its location, for each high-severity prediction."""
     output = output or new_folder(spark, "alerts")
@@ -136,15 +171,22 @@ def live_heatmap(
 
 
 def closed_hourly_trend(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, tolerance_seconds: int = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    tolerance_seconds: int = HOUR,
+    lag_seconds: int = closed_hours.LAG_SECONDS,
 ) -> DataFrame:
     """Publish each hour's figures per offence type once and for good, setting untimely predictions aside.
 
-    The recorded topic enters as one batch, so no message can overtake another however its files are ordered.
+    The recording is replayed by time of arrival, so hours close batch by batch as they would have live.
     """
     output = output or new_folder(spark, "hours")
-    messages = replay_table(spark, data_dir, "prediction_messages", in_one_batch=True)
-    closed_hours.close_all_hours(messages, output, tolerance_seconds)
+    replay = OrderedReplay(spark, f"{output}/topic")
+    for messages in replay.play(read_table(spark, data_dir, "prediction_messages"), MIN_SLICES):
+        closed_hours.start_closing_hours(messages, output, DRAIN, tolerance_seconds, lag_seconds).awaitTermination()
+    closed_hours.close_open_hours(spark, output)
     return closed_hours.closed_hour_table(spark, output).read()
 
 
@@ -152,8 +194,9 @@ def intake_to_alerts(spark: SparkSession, data_dir: str, *, output: str | None =
     """The live chain: validate posted bodies, publish them, score the stream and alert on the grave ones."""
     output = output or new_folder(spark, "alerts")
     classifier = serving_model(spark, data_dir).classifier
-    alert_on_requests(read_table(spark, data_dir, "intake_requests"), classifier, output, DRAIN).awaitTermination()
-    return request_alert_table(spark, output).read()
+    requests = read_table(spark, data_dir, "intake_requests")
+    system.alert_on_requests(requests, classifier, output, DRAIN).awaitTermination()
+    return system.request_alert_table(spark, output).read()
 
 
 def exports_to_live_scores(
@@ -161,15 +204,19 @@ def exports_to_live_scores(
     data_dir: str,
     *,
     output: str | None = None,
-    settings: SystemSettings = SystemSettings(training=COMPACT),
+    settings: system.SystemSettings = system.SystemSettings(training=COMPACT),
 ) -> DataFrame:
-    """The whole system: CSV to features, training, evaluation, registry, stream scoring and archive."""
-    output = output or new_folder(spark, "system")
-    files = land_exports(read_table(spark, data_dir, "export_lines"), f"{output}/csv")
-    records = parse_records(files.read(spark))
-    predictions = FolderTopic(f"{output}/predictions")
-    train_and_serve(records, _reports(spark, data_dir), predictions, output, settings, DRAIN).awaitTermination()
-    archived = archive.archive_table(spark, output, with_area=True).read()
+    """The whole system: CSV to features, training, evaluation, registry, stream scoring and archive.
+
+    Every run registers a new version, which scores the recorded topic from its start into a folder of its own.
+    """
+    home = ModelHome(spark, output or new_folder(spark, "system"))
+    files = land_exports(read_table(spark, data_dir, "export_lines"))
+    model = system.train_and_promote(parse_records(files.read(spark)), home, settings)
+    folder = f"{home.path}/served/{model.name}-{model.version_no}"
+    predictions = FolderTopic(f"{folder}/predictions")
+    system.serve_and_archive(model, _reports(spark, data_dir), predictions, folder, DRAIN).awaitTermination()
+    archived = archive.archive_table(spark, folder, with_area=True).read()
     return archived.select("message_id", "event_time", "crime_type", "area_name", "severity")
 
 

@@ -50,6 +50,15 @@ ARCHIVE_PREDICTION_STREAM = query(
     "SELECT message_id, event_time::DATE AS event_date, event_time, crime_type, lat, lon, severity FROM predictions",
 )
 
+COMPACT_PREDICTION_ARCHIVE = query(
+    PREDICTIONS,
+    """SELECT event_time::DATE AS event_date, count(*) AS n_predictions, avg(severity) AS mean_severity,
+        max(event_time) AS last_event_time,
+        count(*) FILTER (greatest(enqueued_at, event_time) < TIMESTAMP '2024-12-01') AS n_compacted,
+        (n_compacted > 0)::INT AS n_compacted_files
+    FROM predictions GROUP BY event_date""",
+)
+
 HIGH_SEVERITY_ALERTS = query(
     PREDICTIONS,
     f"""SELECT DISTINCT sha256(payload) AS alert_id, event_time, crime_type, lat, lon, {REAL_POINT} AS has_location,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.frames import spread
-from blotter.jobs.publishing import publish_partner_batch, publish_requests, rejected_request_table
+from blotter.jobs.publishing import publish_partner_batch, publish_requests, rejected_requests
 from blotter.operators import intake, reports
 from blotter.plans.inputs import decoded_reports
 from blotter.sources.tables import read_table
@@ -18,7 +18,7 @@ def intake_and_publish_reports(spark: SparkSession, data_dir: str, *, output: st
     topic = FolderTopic(f"{output}/reports")
     publish_requests(read_table(spark, data_dir, "intake_requests"), topic, output)
     published = reports.show_published_reports(topic.read(spark)).withColumnRenamed("message_id", "request_id")
-    rejected = rejected_request_table(spark, output).read().select("request_id", F.lit("rejected").alias("status"))
+    rejected = rejected_requests(spark, output).select("request_id", F.lit("rejected").alias("status"))
     return rejected.unionByName(published.withColumn("status", F.lit("queued")), allowMissingColumns=True)
 
 

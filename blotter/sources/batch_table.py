@@ -1,21 +1,28 @@
 """An append-only Parquet table into which a batch can be written twice without harm."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.frames import local_frame
 from blotter.session import PARALLEL_WRITES, temporary_defaults
-from blotter.sources.files import Folder
+from blotter.sources.files import CommitLog, Folder
+
+TARGET_FILE_BYTES = 128 << 20
+
+_BATCH = "batch_id"
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """Each batch has partitions of its own, so a batch that is repeated after a crash replaces itself.
 
+    Compaction number n merges a partition's batches into batch -n, and then commits through which batch it went.
+
     Turn `rebalance` off for a `partition_column` with so few values that every task may write to each of them.
     """
 
@@ -31,28 +38,119 @@ class BatchTable:
         return StructType.fromDDL(self.schema).names
 
     def append(self, rows: DataFrame, batch_id: int = 0) -> None:
-        """Store the table's columns of `rows` as the given batch."""
-        rows = rows.select(*self.columns, F.lit(batch_id).alias("batch_id"))
-        partitions = [self.partition_column, "batch_id"] if self.partition_column else ["batch_id"]
+        """Store the table's columns of `rows` as the given batch, except where that batch has been compacted."""
+        rows = rows.select(*self.columns)
+        if compacted := self._compacted():
+            rows = rows.where(self._per_partition(compacted, "through", -1) < batch_id)
         if self.partition_column and self.rebalance:
             # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
             rows = rows.hint("rebalance", self.partition_column)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        with temporary_defaults(rows.sparkSession, PARALLEL_WRITES):
-            writer.partitionBy(*partitions).parquet(self.path)
+        self._write(rows, batch_id)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan([self.path] if Folder(self.spark, self.path).exists() else [])
+        return self.read_with_files().select(*self.columns)
+
+    def read_with_files(self) -> DataFrame:
+        """All rows, with the `file_path` and `file_size` of the file that holds each, and whether it `is_compacted`."""
+        return self._scan([self.path] if self._folder().exists() else [])
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with some values of the partition column. Other folders are not even listed."""
-        folder = Folder(self.spark, self.path)
+        return self._scan_partitions(values).select(*self.columns)
+
+    def partition_values(self) -> list[str]:
+        """The stored values of the partition column, as text."""
+        prefix = f"{self.partition_column}="
+        return [name.removeprefix(prefix) for name in self._folder().names() if name.startswith(prefix)]
+
+    def compact(self, values: Iterable[str], target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge the batches of some partitions into files of about the target size. Appends may go on meanwhile.
+
+        Readers see the earlier files until the commit, so a stopped compaction can simply be run again. Replaced
+        folders that this run wrote are deleted. The others, which nothing reads any more, are returned.
+        """
+        number, compacted = self._compactions().latest({})
+        batches = {value: self._batch_ids(value) for value in values}
+        newest = {value: max(ids, default=-1) for value, ids in batches.items()}
+        due = {
+            value: {"through": batch_id, "into": -number - 1}
+            for value, batch_id in newest.items()
+            if batch_id > compacted.get(value, {"through": -1})["through"]
+        }
+        if due:
+            rows = self._scan_partitions(due).where(F.col(_BATCH) <= self._per_partition(due, "through", -1))
+            self._write(self._in_files_of(rows, target_file_bytes), -number - 1)
+            compacted |= due
+            self._compactions().add(number + 1, compacted)
+
+        folder = self._folder()
+        replaced = [
+            f"{self.partition_column}={value}/{_BATCH}={batch_id}"
+            for value in batches.keys() & compacted.keys()
+            for batch_id in batches[value]
+            if compacted[value]["into"] < batch_id <= compacted[value]["through"]
+        ]
+        return sorted(f"{self.path}/{name}" for name in replaced if not folder.reclaim(name))
+
+    def _in_files_of(self, rows: DataFrame, target_bytes: int) -> DataFrame:
+        """Deal each partition's rows to as many tasks as its present files would fill at the target size."""
+        files = rows.select(self._value().alias("value"), "file_path", "file_size").distinct()
+        sizes = files.groupBy("value").agg(F.sum("file_size")).collect()
+        n_files = {value: {"n_files": math.ceil(size / target_bytes)} for value, size in sizes}
+        file = F.pmod(F.xxhash64(*self.columns), self._per_partition(n_files, "n_files", 1))
+        n_tasks = sum(entry["n_files"] for entry in n_files.values())
+        return rows.select(*self.columns).repartition(max(n_tasks, 1), self.partition_column, file)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        partitions, written = [_BATCH], Observation()
+        if self.partition_column:
+            partitions = [self.partition_column, _BATCH]
+            rows = rows.observe(written, F.collect_set(self._value()).alias("values"))
+        writer = rows.withColumn(_BATCH, F.lit(batch_id)).write.partitionBy(*partitions)
+        with temporary_defaults(rows.sparkSession, PARALLEL_WRITES):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        if self.partition_column:
+            folder = self._folder()
+            for value in written.get.get("values", []):
+                folder.claim(f"{self.partition_column}={value}/{_BATCH}={batch_id}")
+
+    def _scan_partitions(self, values: Iterable[object]) -> DataFrame:
+        folder = self._folder()
         names = [f"{self.partition_column}={value}" for value in values]
         return self._scan([f"{self.path}/{name}" for name in names if folder.exists(name)])
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return local_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.columns)
+        batch, compacted = F.col(_BATCH), self._compacted()
+        schema = f"{self.schema}, {_BATCH} bigint"
+        if paths:
+            stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            rows = stored.select(*self.columns, batch, "_metadata.file_path", "_metadata.file_size")
+        else:
+            rows = local_frame(self.spark, [], f"{schema}, file_path string, file_size bigint")
+        is_merged = batch == self._per_partition(compacted, "into", 0)
+        is_newer = batch > self._per_partition(compacted, "through", -1)
+        return rows.where(is_merged | is_newer).withColumn("is_compacted", batch < 0)
+
+    def _per_partition(self, entries: Mapping[str, Mapping[str, int]], field: str, default: int) -> Column:
+        """A field of the entry for each row's partition."""
+        if not entries:
+            return F.lit(default)
+        pairs = ",".join(f"{value}:{entry[field]}" for value, entry in entries.items())
+        return F.coalesce(F.str_to_map(F.lit(pairs))[self._value()].cast("long"), F.lit(default))
+
+    def _value(self) -> Column:
+        return F.col(self.partition_column).cast("string")
+
+    def _batch_ids(self, value: str) -> list[int]:
+        names = self._folder().names(f"{self.partition_column}={value}")
+        return [int(name.removeprefix(f"{_BATCH}=")) for name in names if name.startswith(_BATCH)]
+
+    def _compacted(self) -> dict[str, dict[str, int]]:
+        return self._compactions().latest({})[1] if self.partition_column else {}
+
+    def _compactions(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_compactions")
+
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)

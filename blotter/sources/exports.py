@@ -1,30 +1,16 @@
-"""CSV files from the records system: weekly deliveries in a fixed layout, and full extracts with a header."""
+"""The weekly CSV deliveries from the records system, which have a fixed layout."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from blotter.frames import local_frame
-from blotter.functions.csv_values import CSV_DIALECT, parse_as
-from blotter.operators.deliveries import EXPORT_FIELDS
 from blotter.session import PARALLEL_WRITES, temporary_defaults
 from blotter.sources.files import Folder
-
-# The records system's own titles for the columns that the model needs.
-COLUMN_TITLES = {
-    "date_rptd": "Date Rptd",
-    "date_occ": "DATE OCC",
-    "time_occ": "TIME OCC",
-    "area_name": "AREA NAME",
-    "part_1_2": "Part 1-2",
-    "crm_cd_desc": "Crm Cd Desc",
-    "vict_age": "Vict Age",
-    "vict_sex": "Vict Sex",
-    "lat": "LAT",
-    "lon": "LON",
-}
+from blotter.sources.topics import file_stream_options
+from blotter.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -46,40 +32,37 @@ class ExportFolder:
 
     def read_stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """The lines of each delivery as it arrives."""
-        # By default Spark skips files that are a week older than the newest, as a copied late delivery can be.
-        return self._lines(spark.readStream.options(**{"maxFileAge": "36500d", **options}))
+        return self._lines(spark.readStream.options(**file_stream_options(spark, options)))
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.landed:
             lines = reader.schema("value string, file_name string").text(self.path, lineSep="\n")
-            # Spark reads an empty partition value back as null.
-            name = F.coalesce("file_name", F.lit(""))
         else:
             lines = reader.text(self.path)
-            # The name comes escaped as in a URI path, where a plus sign stands for itself.
-            name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+        return lines.select(scanned_file_name(self.landed), F.col("value").alias("line_text"))
+
 
+def scanned_file_name(landed: bool) -> Column:
+    """The `file_name` of a scanned row: that of its file, or of its subfolder if the files were landed from a table."""
+    if landed:
+        # Spark reads an empty partition value back as null.
+        return F.coalesce("file_name", F.lit("")).alias("file_name")
+    # The name comes escaped as in a URI path, where a plus sign stands for itself.
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-def land_exports(lines: DataFrame, path: str) -> ExportFolder:
-    """Add a table of lines to a folder as one CSV file per `file_name`, in line order.
 
-    Only a delivery too large for one task is cut into several part files. Deliveries that the folder already
-    holds are left alone, so a stream that watches it never sees one twice.
+def land_exports(lines: DataFrame, watched: str | None = None) -> ExportFolder:
+    """Write a table of lines to a new folder as one CSV file per `file_name`, in line order.
+
+    Only a delivery too large for one task is cut into several part files. Given a `watched` folder, the deliveries
+    are added to that instead, and those whose names it holds are left alone, so that its stream sees none twice.
     """
-    folder = ExportFolder(path, landed=True)
     spark = lines.sparkSession
+    path = watched or new_folder(spark, "deliveries")
+    folder = ExportFolder(path, landed=True)
     if Folder(spark, path).exists():
         lines = lines.join(folder.read(spark).select("file_name").distinct(), "file_name", "left_anti")
     ordered = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", "line_no")
     with temporary_defaults(spark, PARALLEL_WRITES):
         ordered.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(path)
     return folder
-
-
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read the model columns of a full CSV extract by their titles, whatever other columns it has."""
-    extract = spark.read.options(header=True, enforceSchema=False, **CSV_DIALECT).csv(path)
-    return extract.select(
-        *[parse_as(extract[title], EXPORT_FIELDS[name]).alias(name) for name, title in COLUMN_TITLES.items()]
-    )

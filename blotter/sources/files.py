@@ -6,15 +6,19 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The full paths of the files and folders that this process has made and may delete again.
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
+        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(path)
-        self._file_system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._file_system = self._root.getFileSystem(self._configuration)
 
     def uri(self) -> str:
         """The folder's full path, with the scheme of its file system."""
@@ -22,16 +26,28 @@ class Folder:
 
     def exists(self, name: str | None = None) -> bool:
         """Whether the folder exists or, given a name, whether it holds such an entry."""
-        return self._file_system.exists(self._child(name) if name else self._root)
+        return self._file_system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries."""
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._root)]
+    def names(self, subfolder: str | None = None) -> list[str]:
+        """The names of the entries of the folder or a subfolder; none if it does not exist."""
+        entries = self._file_system.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def has_subfolder(self) -> bool:
         """Whether any of the folder's entries is a folder."""
         return any(entry.isDirectory() for entry in self._file_system.listStatus(self._root))
 
+    def first_line(self, name: str) -> str | None:
+        """The first line of a UTF-8 text file, which may be compressed; None if the file is empty."""
+        java, file = self._jvm.java.io, self._child(name)
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration).getCodec(file)
+        stream = self._file_system.open(file)
+        try:
+            text = java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return java.BufferedReader(text).readLine()
+        finally:
+            stream.close()
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._file_system.open(self._child(name))
@@ -51,5 +67,47 @@ class Folder:
         if self.exists(name) or not self._file_system.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
-    def _child(self, name: str) -> Any:
-        return self._path_class(self._root, name)
+    def claim(self, name: str) -> None:
+        """Note that this run has made an entry."""
+        _made_in_this_run.add(f"{self.uri()}/{name}")
+
+    def reclaim(self, name: str) -> bool:
+        """Delete an entry if this run made it, and say whether it did. Anything else is left alone."""
+        path = f"{self.uri()}/{name}"
+        if path not in _made_in_this_run:
+            return False
+        _made_in_this_run.remove(path)
+        return self._file_system.delete(self._child(name), True)
+
+    def _child(self, name: str | None) -> Any:
+        return self._path_class(self._root, name) if name else self._root
+
+
+class CommitLog:
+    """Numbered JSON files, the latest of which says what a table consists of. It has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def numbers(self) -> list[int]:
+        """The numbers of the commits, rising."""
+        stems = (name.removesuffix(".json") for name in self._folder.names())
+        return sorted(int(stem) for stem in stems if stem.isdigit())
+
+    def read(self, number: int) -> Any:
+        """The content of a commit."""
+        return self._folder.read_json(f"{number}.json")
+
+    def latest(self, default: Any) -> tuple[int, Any]:
+        """The number and content of the last commit; 0 and `default` before the first."""
+        number = max(self.numbers(), default=0)
+        return number, self.read(number) if number else default
+
+    def add(self, number: int, content: Any) -> None:
+        """Commit. This fails if the number is taken."""
+        self._folder.create_json(f"{number}.json", content)
+        self._folder.claim(f"{number}.json")
+
+    def reclaim(self, number: int) -> bool:
+        """Delete a commit if this run made it, and say whether it did."""
+        return self._folder.reclaim(f"{number}.json")

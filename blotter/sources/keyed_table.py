@@ -1,6 +1,5 @@
 """A partitioned Parquet table with one row per key, which can be updated while it is being read."""
 
-import bisect
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.frames import BROADCAST_ROW_OVERHEAD, MAX_BROADCAST_BYTES, local_frame
 from blotter.session import PARALLEL_WRITES, temporary_defaults
-from blotter.sources.files import Folder
+from blotter.sources.files import CommitLog, Folder
 
 _PARTITION = "partition"
 
@@ -22,6 +21,7 @@ class KeyedTable:
     Overwriting a partition in place loses its other rows if the job dies halfway. An upsert therefore writes
     the partitions that it touches into a new folder, and then commits a numbered list of the folders that are
     current. Until then readers see the earlier table, and a stopped upsert can simply be run again.
+    Once a folder is in none of the last `keep_versions` versions, the run that wrote it deletes it.
 
     `partition_column` holds a date or an integer that never changes for a key. Neither it nor a key is null.
     """
@@ -31,24 +31,25 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     partition_column: str
+    keep_versions: int = 12
 
     def read(self) -> DataFrame:
-        """The current rows. Later upserts do not disturb the returned DataFrame."""
+        """The current rows. The returned DataFrame stays valid for as long as its version is kept."""
         return self._scan(self.current_folders().values())
 
     def current_folders(self) -> dict[str, str]:
         """The folder of each partition value, relative to the table."""
-        return self._folders(self._latest_version())
+        return self._commits().latest({})[1]
 
-    def superseded_folders(self, keep_versions: int = 1) -> set[str]:
-        """The folders that none of the latest versions uses. The table deletes nothing; a retention job may."""
-        folders = [set(self._folders(version).values()) for version in range(self._latest_version(), 0, -1)]
-        return set().union(*folders).difference(*folders[: max(keep_versions, 1)])
+    def superseded_folders(self) -> set[str]:
+        """The folders that no kept version uses. Earlier runs left them, and a retention job may delete them."""
+        commits, root = self._commits(), Folder(self.spark, self.path)
+        kept = {folder for number in commits.numbers()[-self.keep_versions :] for folder in commits.read(number).values()}
+        return {folder for write in root.names("data") for folder in self._partitions(f"data/{write}").values()} - kept
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert `changes`, which have one row per key, in place of the stored rows with the same keys."""
-        version = self._latest_version()
-        folders = self._folders(version)
+        version, folders = self._commits().latest({})
         # The union also moves a stream's batch into this table's session, where adaptive execution is on.
         nothing = self._scan([])
         changes = nothing.union(changes.select(*nothing.columns))
@@ -89,11 +90,17 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         # Partitioning by a copy keeps the column itself in the files, so any set of folders can be read together.
         rows = rows.withColumn(_PARTITION, F.col(self.partition_column))
-        folder, prefix = f"data/{uuid.uuid4().hex}", f"{_PARTITION}="
+        write = f"data/{uuid.uuid4().hex}"
         with temporary_defaults(self.spark, PARALLEL_WRITES):
-            rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
+            rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        folders, root = self._partitions(write), Folder(self.spark, self.path)
+        for name in (write, *folders.values()):
+            root.claim(name)
+        return folders
+
+    def _partitions(self, write: str) -> dict[str, str]:
+        prefix, names = f"{_PARTITION}=", Folder(self.spark, self.path).names(write)
+        return {name.removeprefix(prefix): f"{write}/{name}" for name in names if name.startswith(prefix)}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -101,23 +108,18 @@ class KeyedTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/commits")
+    def _commits(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/commits")
 
     def _commit(self, version: int, folders: dict[str, str]) -> None:
-        self._commits().create_json(f"{version}.json", folders)
-
-    def _folders(self, version: int) -> dict[str, str]:
-        return self._commits().read_json(f"{version}.json") if version else {}
-
-    def _latest_version(self) -> int:
-        """Versions count from 1 without gaps, so a search finds the last without listing them all."""
-        commits = self._commits()
-
-        def is_free(version: int) -> bool:
-            return not commits.exists(f"{version}.json")
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        commits, expired = self._commits(), version - self.keep_versions
+        commits.add(version, folders)
+        if not {expired, expired + 1} <= set(commits.numbers()):
+            return
+        root, still_used = Folder(self.spark, self.path), set(commits.read(expired + 1).values())
+        for folder in set(commits.read(expired).values()) - still_used:
+            root.reclaim(folder)
+            write = folder.rpartition("/")[0]
+            if not self._partitions(write):
+                root.reclaim(write)
+        commits.reclaim(expired)

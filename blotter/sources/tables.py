@@ -18,6 +18,7 @@ SCHEMAS = {
         premis_desc string, weapon_desc string, lat double, lon double, narrative string""",
     "export_lines": """
         line_id bigint, file_name string, delivered_at timestamp, line_no bigint, line_text string""",
+    "extract_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
     "intake_requests": "request_id bigint, received_at timestamp, sender string, body string",
     "report_messages": MESSAGE_SCHEMA,
     "partner_reports": """

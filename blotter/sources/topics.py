@@ -3,7 +3,9 @@
 Both kinds are read as rows of `MESSAGE_SCHEMA` and are published to with rows of `message_id` and `payload`.
 """
 
-from collections.abc import Mapping
+import math
+import uuid
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,13 @@ from pyspark.sql import functions as F
 from blotter.frames import leaves_cores_idle, local_frame
 from blotter.sources.files import Folder
 from blotter.sources.tables import MESSAGE_SCHEMA, read_table, table_path
+from blotter.workspace import new_folder
 
 # A Kafka message's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
+# A backlog is read in batches that the cluster can cache, each committed on its own.
 BATCH_BYTES_PER_CORE = 256 << 20
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -27,13 +32,14 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe. A stream without a checkpoint starts at the latest offset unless the options differ."""
-        options = {"startingOffsets": "latest", **self.options, "subscribe": self.name}
+        pace = str(BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism)
+        options = {"startingOffsets": "latest", "maxOffsetsPerTrigger": pace, **self.options, "subscribe": self.name}
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame, batch_id: int = 0) -> None:
+    def publish(self, messages: DataFrame, batch_id: int | str = 0) -> None:
         """Send from the executors, at least once: a batch that is repeated after a crash is sent again."""
         values = messages.select(F.col("payload").cast("binary").alias("value"))
-        values.write.format("kafka").options(**self.options).option("topic", self.name).save()
+        values.write.format("kafka").options(**{**self.options, "topic": self.name}).save()
 
 
 @dataclass(frozen=True)
@@ -53,10 +59,10 @@ class FolderTopic:
         """All messages, old and new."""
         # The file source wants an existing folder or a pattern. A pattern also matches a single file.
         path = self.path.rstrip("/")
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**file_stream_options(spark, self.options))
         return reader.parquet(f"{path[:-1]}[{path[-1]}]", recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame, batch_id: int = 0) -> None:
+    def publish(self, messages: DataFrame, batch_id: int | str = 0) -> None:
         """Add a batch. One that is already complete is left alone, so that no subscriber sees it twice.
 
         Messages that come from another topic keep their position and time of arrival.
@@ -70,6 +76,38 @@ class FolderTopic:
         messages.write.options(**self.options).mode("overwrite").parquet(batch)
 
 
+@dataclass(frozen=True)
+class OrderedReplay:
+    """Plays recorded messages into the folder topic at `path` by their time of arrival, however their files lie.
+
+    Files that are written together have no order, so the stream takes a slice whole, and the slices are what is bounded.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def read_stream(self) -> DataFrame:
+        """The topic."""
+        return FolderTopic(self.path, {"maxFilesPerTrigger": str(2**31 - 1)}).read_stream(self.spark)
+
+    def play(self, recorded: DataFrame, min_slices: int = 1) -> Iterator[DataFrame]:
+        """Publish the messages that the topic lacks, slice by slice. After each, yield the topic to be drained."""
+        topic, arrival = FolderTopic(self.path), F.unix_micros("enqueued_at")
+        waiting = recorded.join(topic.read(self.spark), "message_id", "anti")
+        n_bytes = waiting.agg(F.sum(F.zeroifnull(F.octet_length("payload")) + 1)).first()[0]
+        if not n_bytes:
+            yield self.read_stream()
+            return
+        n_slices = max(min_slices, math.ceil(n_bytes / _batch_bytes(self.spark)))
+        ends = waiting.agg(F.approx_percentile(arrival, [(n + 1) / n_slices for n in range(n_slices)])).first()[0]
+        number = F.size(F.filter(F.lit(ends[:-1]).cast("array<long>"), lambda end: end < arrival))
+        staging = new_folder(self.spark, "slices")
+        waiting.withColumn("slice", number).write.partitionBy("slice").parquet(staging)
+        for name in filter(Folder(self.spark, staging).exists, [f"slice={n}" for n in range(n_slices)]):
+            topic.publish(self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{staging}/{name}"), uuid.uuid4().hex)
+            yield self.read_stream()
+
+
 Topic = KafkaTopic | FolderTopic
 
 
@@ -90,16 +128,22 @@ def open_topic(address: str, options: Mapping[str, str]) -> Topic:
     return KafkaTopic(name, options) if scheme == "kafka" else FolderTopic(address, options)
 
 
-def paced_topic(spark: SparkSession, path: str) -> FolderTopic:
-    """A folder topic whose backlog is read in batches that the cluster can cache, each committed on its own."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return FolderTopic(path, {"maxBytesPerTrigger": str(batch_bytes)})
+def file_stream_options(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
+    """Options for a file stream that is paced, unless `options` set their own pace, and that skips no file.
+
+    By default Spark passes over files that are a week older than the newest, as a copied late file can be.
+    """
+    pace = {} if "maxfilespertrigger" in map(str.lower, options) else {"maxBytesPerTrigger": str(_batch_bytes(spark))}
+    return {"maxFileAge": "36500d", **pace, **options}
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, *, in_one_batch: bool = False) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a recorded topic from a data folder as a stream, spread over all cores if it is only a few files."""
-    path = table_path(data_dir, name)
-    stream = (FolderTopic(path) if in_one_batch else paced_topic(spark, path)).read_stream(spark)
+    stream = FolderTopic(table_path(data_dir, name)).read_stream(spark)
     if leaves_cores_idle(read_table(spark, data_dir, name)):
         return stream.repartition(spark.sparkContext.defaultParallelism, "message_id")
     return stream
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

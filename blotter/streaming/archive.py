@@ -1,12 +1,14 @@
 """The prediction archive: an append-only table, partitioned by event date, for batch queries and dashboards."""
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.times import utc_date
 from blotter.operators.predictions import decode_predictions
-from blotter.sources.batch_table import BatchTable
+from blotter.sources.batch_table import TARGET_FILE_BYTES, BatchTable
 from blotter.streaming.runner import LIVE, BatchWriter, Trigger, start_stream
 from blotter.streaming.scoring import dead_letter_table
 
@@ -14,6 +16,9 @@ ARCHIVE_SCHEMA = """
     message_id bigint, event_date date, event_time timestamp, crime_type string, lat double, lon double,
     severity double"""
 NOT_A_PREDICTION = "not_prediction"
+# A running stream compacts about once a day, and leaves the dates of the last days alone.
+BATCHES_PER_COMPACTION = 8640
+OPEN_PERIOD = timedelta(days=2)
 
 
 def archive_table(spark: SparkSession, folder: str, *, with_area: bool = False) -> BatchTable:
@@ -23,14 +28,22 @@ def archive_table(spark: SparkSession, folder: str, *, with_area: bool = False)
 
 
 def archive_into(archive: BatchTable) -> BatchWriter:
-    """A writer that files predictions under the date of their event, however late they come."""
+    """A writer that files predictions under the date of their event, however late they come, and tidies up."""
 
     def write(predictions: DataFrame, batch_id: int) -> None:
         archive.append(predictions.withColumn("event_date", utc_date(F.col("event_time"))), batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_archive(archive, (datetime.now(timezone.utc) - OPEN_PERIOD).date())
 
     return write
 
 
+def compact_archive(archive: BatchTable, cutoff: date, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Merge the small files of every date before `cutoff`. Returns the replaced folders that earlier runs wrote."""
+    closed = [value for value in archive.partition_values() if value < cutoff.isoformat()]
+    return archive.compact(closed, target_file_bytes)
+
+
 def start_archiving(messages: DataFrame, folder: str, trigger: Trigger = LIVE) -> StreamingQuery:
     """Archive a stream of prediction messages in `folder`, and keep all other messages as dead letters."""
     spark = messages.sparkSession

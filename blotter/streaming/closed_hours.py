@@ -1,25 +1,72 @@
 """Hourly figures per offence type that are published once and never revised.
 
-A prediction is timely if its event lies within a tolerance of its own arrival. An arrival can thus push the latest
-event time one tolerance ahead of the clock, and a later timely one can lie one tolerance behind it. With messages in
-order of arrival, a watermark of twice the tolerance therefore closes an hour only when nothing can change it.
-Where one partition of a topic can be read later than another, `lag_seconds` must cover the difference.
+A prediction is timely if its event lies within a tolerance of its own arrival. So once a message has arrived at some
+time, no timely prediction that arrives later can fall into an hour that ended a tolerance before it, and that hour is
+closed. One partition of a topic can be read later than another, and `lag_seconds` keeps hours open for that long.
+
+Spark's watermark would drop a row from a partition that lags by even more without a trace. The stream therefore keeps
+its open hours in its checkpoint folder itself, and every prediction is either counted or set aside with a reason.
 """
 
+import uuid
+from dataclasses import asdict, dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.frames import local_frame
 from blotter.functions.severity import p_part1
-from blotter.functions.times import HOUR, seconds_between
+from blotter.functions.times import HOUR, floor_time, seconds_between
 from blotter.operators.predictions import read_predictions
 from blotter.sources.batch_table import BatchTable
-from blotter.sources.files import Folder
+from blotter.sources.files import CommitLog, Folder
 from blotter.sources.tables import MESSAGE_SCHEMA
-from blotter.streaming.runner import DRAIN, LIVE, Trigger, await_all, start_stream
+from blotter.streaming.runner import LIVE, Trigger, start_stream
+
+LAG_SECONDS = 600
+UNTIMELY, HOUR_CLOSED = "untimely", "hour_closed"
+
+_TOTALS_SCHEMA = "crime_type string, hour bigint, n_predictions bigint, total double"
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """After the stream's batch `batch_id`, the hours from `open_from` on are open, in the table named `totals`."""
+
+    batch_id: int = -1
+    open_from: int = 0
+    totals: str | None = None
+
 
-_END_MARKER = "_ended.json"
-_CLOSING_BATCH = -1
+class _OpenHours:
+    """The stream's state. A step becomes part of it by its commit, and until then it may be repeated."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._path = spark, f"{folder}/checkpoint/open_hours"
+        self._commits, self._closed = CommitLog(spark, f"{self._path}/commits"), closed_hour_table(spark, folder)
+        self._step, stored = self._commits.latest({})
+        self.progress = _Progress(**stored)
+
+    def totals(self) -> DataFrame:
+        """Count and sum per offence type and open hour."""
+        return self._read(self.progress.totals).where(F.col("hour") >= self.progress.open_from)
+
+    def advance(self, totals: DataFrame, progress: _Progress) -> None:
+        """Store new totals, publish the hours that `progress` closes, and commit."""
+        name, folder = uuid.uuid4().hex, Folder(self._spark, self._path)
+        totals.write.parquet(f"{self._path}/{name}")
+        folder.claim(name)
+        figures = {"hour_start": F.timestamp_seconds("hour"), "mean_p_part1": F.col("total") / F.col("n_predictions")}
+        self._closed.append(self._read(name).where(F.col("hour") < progress.open_from).withColumns(figures), self._step)
+        self._commits.add(self._step + 1, asdict(replace(progress, totals=name)))
+        if self._commits.reclaim(self._step):
+            folder.reclaim(self.progress.totals)
+
+    def _read(self, name: str | None) -> DataFrame:
+        if name is None:
+            return local_frame(self._spark, [], _TOTALS_SCHEMA)
+        return self._spark.read.schema(_TOTALS_SCHEMA).parquet(f"{self._path}/{name}")
 
 
 def closed_hour_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -28,53 +75,45 @@ def closed_hour_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/closed_hours", schema)
 
 
-def untimely_table(spark: SparkSession, folder: str) -> BatchTable:
-    """The predictions that came too late or too early to count."""
-    return BatchTable(spark, f"{folder}/untimely", f"{MESSAGE_SCHEMA}, event_time timestamp")
+def uncounted_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The predictions that do not count. Their `reason` is `untimely`, or `hour_closed` if they were read too late."""
+    return BatchTable(spark, f"{folder}/uncounted", f"{MESSAGE_SCHEMA}, event_time timestamp, reason string")
 
 
 def start_closing_hours(
-    messages: DataFrame, folder: str, trigger: Trigger = LIVE, tolerance_seconds: int = HOUR, lag_seconds: int = 0
-) -> list[StreamingQuery]:
-    """Start one query that appends hours as they close, and one that sets untimely predictions aside."""
+    messages: DataFrame,
+    folder: str,
+    trigger: Trigger = LIVE,
+    tolerance_seconds: int = HOUR,
+    lag_seconds: int = LAG_SECONDS,
+) -> StreamingQuery:
+    """Append the hours of a stream of prediction messages as they close, and set aside what does not count."""
     spark = messages.sparkSession
-    if Folder(spark, folder).exists(_END_MARKER):
-        raise RuntimeError(f"the trend in {folder} has ended; resuming it would publish its last hours twice")
-    predictions = read_predictions(messages)
+    hour = F.unix_seconds(floor_time(F.col("event_time"), HOUR))
     is_timely = F.abs(seconds_between(F.col("event_time"), F.col("enqueued_at"))) <= tolerance_seconds
-    totals = (
-        predictions.where(is_timely)
-        .withWatermark("event_time", f"{2 * tolerance_seconds + lag_seconds} seconds")
-        .groupBy(F.window("event_time", "1 hour"), "crime_type")
-        .agg(F.count("*").alias("count"), F.sum(p_part1(F.col("severity"))).alias("sum"))
-    )
-    closed = closed_hour_table(spark, folder)
-    untimely = untimely_table(spark, folder)
-    return [
-        start_stream(_figures(totals), [closed.append], _hours_checkpoint(folder), trigger),
-        start_stream(predictions.where(~is_timely), [untimely.append], f"{folder}/checkpoint/untimely", trigger),
-    ]
-
-
-def close_all_hours(messages: DataFrame, folder: str, tolerance_seconds: int = HOUR, lag_seconds: int = 0) -> None:
-    """End the trend: handle what has arrived, then publish the hours that are still open in the checkpoint."""
-    spark = messages.sparkSession
-    if not Folder(spark, folder).exists(_END_MARKER):
-        await_all(start_closing_hours(messages, folder, DRAIN, tolerance_seconds, lag_seconds))
-        Folder(spark, folder).create_json(_END_MARKER, {"tolerance_seconds": tolerance_seconds})
-    if Folder(spark, _hours_checkpoint(folder)).exists("state"):
-        still_open = spark.read.format("statestore").load(_hours_checkpoint(folder)).select("key.*", "value.*")
-        closed_hour_table(spark, folder).append(_figures(still_open), _CLOSING_BATCH)
-
-
-def _figures(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "crime_type",
-        F.col("window.start").alias("hour_start"),
-        F.col("count").alias("n_predictions"),
-        (F.col("sum") / F.col("count")).alias("mean_p_part1"),
-    )
-
 
-def _hours_checkpoint(folder: str) -> str:
-    return f"{folder}/checkpoint/hours"
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        before = _OpenHours(spark, folder).progress
+        if before.batch_id < batch_id:
+            reason = F.when(~is_timely, UNTIMELY).when(hour < before.open_from, HOUR_CLOSED)
+            uncounted_table(spark, folder).append(batch.withColumn("reason", reason).dropna(subset="reason"), batch_id)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        state = _OpenHours(spark, folder)
+        if state.progress.batch_id < batch_id:
+            counted = batch.where(is_timely & (hour >= state.progress.open_from))
+            rows = state.totals().union(counted.select("crime_type", hour, F.lit(1), p_part1(F.col("severity"))))
+            totals = rows.groupBy("crime_type", "hour").agg(*[F.sum(name).alias(name) for name in rows.columns[2:]])
+            clock = batch.agg(F.max(F.unix_seconds("enqueued_at"))).first()[0] or 0
+            open_from = (clock - tolerance_seconds - lag_seconds) // HOUR * HOUR
+            state.advance(totals, _Progress(batch_id, max(open_from, state.progress.open_from)))
+
+    return start_stream(read_predictions(messages), [set_aside, count], f"{folder}/checkpoint/stream", trigger)
+
+
+def close_open_hours(spark: SparkSession, folder: str) -> None:
+    """At the end of the input, while the stream is stopped, publish the hours that are still open."""
+    state = _OpenHours(spark, folder)
+    last_hour = state.totals().agg(F.max("hour")).first()[0]
+    if last_hour is not None:
+        state.advance(state.totals(), replace(state.progress, open_from=last_hour + HOUR))

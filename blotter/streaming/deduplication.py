@@ -1,5 +1,8 @@
 """Streams that pass each report or alert on exactly once, however far apart its copies arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,12 +42,16 @@ def start_alerting(messages: DataFrame, folder: str, trigger: Trigger = LIVE) ->
 def _write_first_sightings(rows: DataFrame, table: BatchTable, folder: str, trigger: Trigger) -> StreamingQuery:
     """Append each distinct row to the table in the batch in which it first appears.
 
-    A streaming `dropDuplicates` shuffles every copy to one task. An aggregation merges the copies before the
-    shuffle, so a sender stuck in a retry loop cannot overload a task.
+    A row is new if the stream has no state for it. `dropDuplicates` alone would shuffle every copy to one task, so
+    copies are first merged where they are read, and a sender stuck in a retry loop cannot overload a task.
     """
-    sightings = (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*table.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return start_stream(sightings.where("is_new"), [table.append], f"{folder}/checkpoint", trigger, "update")
+    values = rows.select(*table.columns)
+    # State is compared bit by bit, and adding zero turns -0.0 into 0.0.
+    values = values.withColumns({name: F.col(name) + 0.0 for name, kind in values.dtypes if kind == "double"})
+    first_sightings = values.mapInArrow(_distinct_within_batches, table.schema).dropDuplicates()
+    return start_stream(first_sightings, [table.append], f"{folder}/checkpoint", trigger)
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

@@ -16,7 +16,6 @@ LIVE: Trigger = {"processingTime": "10 seconds"}
 # Handle what has arrived so far, then stop.
 DRAIN: Trigger = {"availableNow": True}
 
-_POLL_SECONDS = 5
 _STARTING = threading.Lock()
 # Reports count however late they come, so most state never expires. RocksDB keeps it on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -50,16 +49,6 @@ def start_stream(
         return query.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
-    try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     """State partitions are never merged, and Spark's default of 200 is far too many for one machine."""
     if is_local(spark):

@@ -103,6 +103,10 @@ def export_lines() -> list[dict]:
     ]
 
 
+def extract_lines() -> list[dict]:
+    return delivery("all.csv", [record_line("C1"), "", record_line("C2", vict_age="old")])
+
+
 def report_bodies() -> list[str | None]:
     times = [
         "2025-01-01 10:00:00",

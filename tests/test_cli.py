@@ -41,6 +41,7 @@ def test_the_steps_chain_through_their_folders(spark, run, inputs, capsys):
     run(f"serve {home} --source {inputs}/reports --sink {inputs}/scores --folder {inputs}/serve --drain")
     run(f"trend {home} --source {inputs}/reports --folder {inputs}/trend --drain")
     run(f"follow archive --source {inputs}/scores --folder {inputs}/kept --drain")
+    run(f"compact-archive --folder {inputs}/kept --before 2025-02-01")
 
     assert "200 vectors of width 8\nregistered severity_full version 1" in capsys.readouterr().out
     assert record_table(spark, f"{inputs}/ingest").read().count() == 200
@@ -69,7 +70,7 @@ def test_a_batch_is_published_once(spark, run, tmp_path):
     requests = [{"request_id": n, "received_at": at(), "body": body} for n, body in enumerate([report(), "{}"])]
     source = f"--requests {write_table(tmp_path, 'intake_requests', requests)}/intake_requests.parquet"
     for _ in range(2):
-        run(f"publish {source} --sink {tmp_path}/reports --folder {tmp_path} --batch-id 1")
+        run(f"publish {source} --sink {tmp_path}/reports --folder {tmp_path}")
     assert rows(FolderTopic(f"{tmp_path}/reports").read(spark).select("message_id")) == [(0,)]
 
 

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 
 from blotter.frames import local_frame
 from blotter.jobs.cases import CaseTable
-from blotter.jobs.publishing import rejected_request_table, unpublished_report_table
+from blotter.jobs.publishing import rejected_requests, unpublished_reports
 from blotter.jobs.rescoring import scored_report_table
-from blotter.operators.cleaning import clean
 from blotter.operators.deliveries import parse_records
 from blotter.operators.reports import decode_reports, scorable
 from blotter.plans import deliveries, deliveries_sql, reports, serving
+from blotter.sources import files
 from blotter.sources.batch_table import BatchTable
-from blotter.sources.exports import ExportFolder, land_exports, read_extract
+from blotter.sources.exports import ExportFolder, land_exports
+from blotter.sources.files import CommitLog
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import read_table
 from blotter.sources.topics import FolderTopic
 from blotter.workspace import materialize, shared_folder
 from tests.comparing import assert_same, rows, run_sql
-from tests.samples import HEADER, delivery, record_line, table, write_table
+from tests.samples import HEADER, delivery, incident, record_line, table, write_table
 
 SCHEMA = "key int, value string, day date"
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -48,16 +49,6 @@ def test_plain_files_with_windows_line_ends_are_deliveries(spark, tmp_path):
     assert rows(records.select("file_name", "record_no", "lon")) == [("week 1+2.csv", "C1", -118.25)]
 
 
-def test_an_extract_is_read_by_column_title(spark, tmp_path):
-    (tmp_path / "all.csv").write_text(
-        "LON,LAT,Status,Vict Sex,Vict Age,Crm Cd Desc,Part 1-2,AREA NAME,TIME OCC,DATE OCC,Date Rptd\n"
-        '-118.25,34,open,F,30,"THEFT, ""PETTY""",2,North,0045,01/02/2024 12:00:00 AM,2024-01-03\n'
-        "-118.25,34,open,F,unknown,THEFT,2,North,0045,01/02/2024 12:00:00 AM,2024-01-03\n"
-    )
-    cleaned = clean(read_extract(spark, str(tmp_path / "all.csv")))
-    assert rows(cleaned.select("crm_cd_desc", "time_occ", "lat", "label")) == [('THEFT, "PETTY"', 45, 34.0, 1)]
-
-
 def test_the_quarantine_says_where_and_why(spark, tmp_path):
     bad = record_line("C2", date_occ="soon", vict_age="")
     data_dir = write_table(tmp_path, "export_lines", delivery("a.csv", [record_line("C1"), bad]))
@@ -89,7 +80,41 @@ def test_an_upsert_rewrites_only_what_it_touches_and_disturbs_no_reader(spark, t
     assert rows(stored.read()) == [(1, "a", MONDAY), (2, "z", TUESDAY), (3, "c", TUESDAY), (4, "z", TUESDAY)]
     assert stored.current_folders()[str(MONDAY)] == earlier_folders[str(MONDAY)]
     assert rows(earlier_reader.select("value")) == [("a",), ("b",), ("c",)]
-    assert stored.superseded_folders(keep_versions=4) == {earlier_folders[str(TUESDAY)]}
+
+
+def test_old_versions_are_deleted_by_the_run_that_wrote_them_and_by_no_other(spark, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "day", keep_versions=2)
+    stored.upsert(frame(spark, (1, "a", MONDAY), (2, "b", TUESDAY)))
+    of_earlier_run = stored.current_folders()[str(TUESDAY)]
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    for value in "stuvwxyz":
+        stored.upsert(frame(spark, (2, value, TUESDAY)))
+    assert rows(stored.read()) == [(1, "a", MONDAY), (2, "z", TUESDAY)]
+    assert stored.superseded_folders() == {of_earlier_run}
+    assert len(list(tmp_path.glob("data/*"))) == len(list(tmp_path.glob("commits/*.json"))) == 3
+
+
+def test_compaction_can_be_stopped_and_repeated_and_outlasts_replayed_batches(spark, tmp_path, monkeypatch):
+    stored = BatchTable(spark, str(tmp_path), SCHEMA, partition_column="day")
+    batches = [frame(spark, (n, "a", MONDAY), (n, "b", TUESDAY)) for n in range(4)]
+    stored.append(batches[0], 0)
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    stored.append(batches[1], 1)
+    stored.append(batches[2], 2)
+    before, tuesday = rows(stored.read()), stored.read_partitions([TUESDAY]).inputFiles()
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(CommitLog, "add", lambda *_: 1 / 0)
+        stored.compact([str(MONDAY)])
+    assert rows(stored.read()) == before
+
+    assert stored.compact([str(MONDAY)]) == [f"{tmp_path}/day={MONDAY}/batch_id=0"]
+    assert sorted(stored.read_partitions([TUESDAY]).inputFiles()) == sorted(tuesday)
+    stored.append(batches[2], 2)
+    assert rows(stored.read()) == before
+    stored.append(batches[3], 3)
+    stored.compact([str(MONDAY)])
+    assert rows(stored.read()) == sorted(before + rows(batches[3]))
+    assert sorted(file.parent.name for file in tmp_path.glob(f"day={MONDAY}/*/part-*")) == ["batch_id=-2", "batch_id=0"]
 
 
 def test_a_stopped_upsert_leaves_the_earlier_table_and_can_be_run_again(spark, tmp_path, monkeypatch):
@@ -111,13 +136,29 @@ def test_deliveries_merge_alike_twice_and_out_of_order(spark, odd_data, tmp_path
     lines = read_table(spark, odd_data, "export_lines")
     cases.start_from(read_table(spark, odd_data, "incidents"))
     for part in (lines.where("file_name = '007'"), lines.where("file_name <> '007'"), lines):
-        CaseTable(spark, str(tmp_path), n_buckets=3).merge(part)
+        cases.merge(part)
     assert_same(cases.read(), run_sql(deliveries_sql.MERGE_EXPORTS_INTO_HISTORY, odd_data))
     nameless = F.col("reason") == "record_no missing"
     assert rows(cases.read_refused_lines().where(nameless).select("line_text")) == [(record_line(""),)] * 2
     assert cases.read_refused_incidents().where(nameless).count() == 1
 
 
+def test_merges_rewrite_no_history_and_a_changed_history_is_taken_in(spark, tmp_path):
+    cases = CaseTable(spark, str(tmp_path))
+    cases.start_from(table(spark, "incidents", [incident(n) for n in (1, 2, 3)]))
+    history_files = set(tmp_path.glob("cases/*/part-*"))
+    cases.merge(table(spark, "export_lines", delivery("a.csv", [record_line(n, vict_age="40") for n in ("C2", "C4")])))
+    cases.start_from(table(spark, "incidents", [incident(n, vict_age=20) for n in (1, 2, 4, 5)] + [incident(3)]))
+    added = set(tmp_path.glob("cases/*/part-*")) ^ history_files
+    assert rows(spark.read.parquet(*map(str, added)).select("record_no")) == [(f"C{n}",) for n in (1, 2, 4, 4, 5)]
+
+    expected = [("history", 20), ("updated", 40), ("history", 30), ("updated", 40), ("history", 20)]
+    for _ in range(2):
+        assert [row[1:] for row in rows(cases.read().select("record_no", "origin", "vict_age"))] == expected
+        assert cases.compact() == []
+    assert len(list(tmp_path.glob("cases/*"))) == 1
+
+
 def test_rescoring_twice_changes_nothing_and_spares_other_dates(spark, small_data, tmp_path):
     first = serving.rescore_archive_upsert(spark, small_data, output=str(tmp_path))
     before = scored_report_table(spark, str(tmp_path)).current_folders()
@@ -130,7 +171,7 @@ def test_rescoring_twice_changes_nothing_and_spares_other_dates(spark, small_dat
 
 def test_refused_requests_keep_their_bodies_and_faults(spark, odd_data, tmp_path):
     reports.intake_and_publish_reports(spark, odd_data, output=str(tmp_path))
-    kept = rejected_request_table(spark, str(tmp_path)).read()
+    kept = rejected_requests(spark, str(tmp_path))
     assert kept.drop("faults").exceptAll(read_table(spark, odd_data, "intake_requests")).isEmpty()
     faults = kept.select("request_id", F.inline("faults"), "sender")
     assert_same(faults, reports.intake_rejection_reasons(spark, odd_data))
@@ -139,7 +180,7 @@ def test_refused_requests_keep_their_bodies_and_faults(spark, odd_data, tmp_path
 def test_a_partner_report_is_either_scorable_on_the_topic_or_set_aside(spark, odd_data, tmp_path):
     reports.publish_partner_reports(spark, odd_data, output=str(tmp_path))
     published = scorable(decode_reports(FolderTopic(f"{tmp_path}/reports").read(spark)))
-    set_aside = unpublished_report_table(spark, str(tmp_path)).read().select("report_id", "timestamp_ms")
+    set_aside = unpublished_reports(spark, str(tmp_path)).select("report_id", "timestamp_ms")
     sent = read_table(spark, odd_data, "partner_reports").select("report_id", "timestamp_ms").distinct()
     assert_same(set_aside.union(published.select("message_id", F.unix_millis("event_time"))), sent)
 

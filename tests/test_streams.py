@@ -8,6 +8,7 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from blotter.frames import local_frame
 from blotter.operators.predictions import read_predictions, show_published_predictions
@@ -16,12 +17,13 @@ from blotter.plans.inputs import serving_model
 from blotter.sources import topics
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.exports import ExportFolder
+from blotter.sources.files import CommitLog
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import read_table
 from blotter.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from blotter.streaming import archive, closed_hours, deduplication, live_tables, scoring
 from blotter.streaming.deliveries import record_table, start_ingesting
-from blotter.streaming.runner import DRAIN, await_all
+from blotter.streaming.runner import DRAIN
 from tests import odd_tables
 from tests.comparing import assert_same, rows, run_sql
 from tests.samples import HEADER, at, message, prediction, record_line, report, table
@@ -134,48 +136,71 @@ def test_a_running_stream_publishes_messages_that_consumers_can_read(spark, odd_
     assert rows(letters.select("message_id", "payload", "reason")) == [(2, b"\xff\x00", "not_object")]
 
 
-def test_hours_are_published_once_and_only_when_final(spark, odd_data, tmp_path):
-    topic = FolderTopic(f"{tmp_path}/topic")
-    folder = str(tmp_path)
-    messages = sorted(PREDICTIONS(), key=lambda row: row["enqueued_at"])
-    expected = run_sql(live_sql.CLOSED_HOURLY_TREND, odd_data)
-    closed = closed_hours.closed_hour_table(spark, folder)
-    final_counts = {row[:3] for row in rows(expected)}
-    for start in range(0, len(messages), 35):
-        topic.publish(table(spark, "prediction_messages", messages[start : start + 35]), start)
-        await_all(closed_hours.start_closing_hours(topic.read_stream(spark), folder, DRAIN))
-        assert {row[:3] for row in rows(closed.read())} < final_counts
-    assert closed.read().count() > 0
+def close_hours(spark, folder, batches: list[list[dict]], **settings) -> None:
+    topic = FolderTopic(f"{folder}/topic")
+    for batch in batches:
+        topic.publish(table(spark, "prediction_messages", batch), batch[0]["message_id"])
+        closed_hours.start_closing_hours(topic.read_stream(spark), str(folder), DRAIN, **settings).awaitTermination()
+
+
+def test_hours_close_batch_by_batch_on_shuffled_files(spark, small_data, tmp_path):
+    recorded = read_table(spark, small_data, "prediction_messages")
+    recorded.repartition(3, "payload").write.parquet(f"{tmp_path}/prediction_messages.parquet")
+    expected = run_sql(live_sql.CLOSED_HOURLY_TREND, small_data)
     for _ in range(2):
-        closed_hours.close_all_hours(topic.read_stream(spark), folder)
-    assert_same(closed.read(), expected)
-    n_predictions = read_predictions(read_table(spark, odd_data, "prediction_messages")).count()
-    n_untimely = closed_hours.untimely_table(spark, folder).read().count()
-    assert n_untimely + sum(count for *_, count in final_counts) == n_predictions
-    with pytest.raises(RuntimeError, match="has ended"):
-        closed_hours.start_closing_hours(topic.read_stream(spark), folder)
+        assert_same(live.closed_hourly_trend(spark, str(tmp_path), output=str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("closed_hours/batch_id=*"))) > 2
+    n_set_aside = closed_hours.uncounted_table(spark, str(tmp_path)).read().count()
+    assert n_set_aside + sum(expected["n_predictions"].to_pylist()) == read_predictions(recorded).count()
 
 
 def test_an_early_prediction_does_not_close_the_hour_of_a_late_one(spark, tmp_path):
-    topic = FolderTopic(f"{tmp_path}/topic")
-    folder = str(tmp_path)
-    now = at(hours=12, seconds=-1)
-    for number, event in enumerate([at(hours=13, seconds=-1), at(hours=12), at(hours=11, seconds=-1)]):
-        topic.publish(table(spark, "prediction_messages", [message(number, prediction(event), now)]), number)
-        await_all(closed_hours.start_closing_hours(topic.read_stream(spark), folder, DRAIN))
-    closed_hours.close_all_hours(topic.read_stream(spark), folder)
-    hours = rows(closed_hours.closed_hour_table(spark, folder).read().select("hour_start", "n_predictions"))
+    events = enumerate([at(hours=13, seconds=-1), at(hours=12), at(hours=11, seconds=-1)])
+    batches = [[message(number, prediction(event), at(hours=12, seconds=-1))] for number, event in events]
+    close_hours(spark, tmp_path, batches, lag_seconds=0)
+    closed_hours.close_open_hours(spark, str(tmp_path))
+    hours = rows(closed_hours.closed_hour_table(spark, str(tmp_path)).read().select("hour_start", "n_predictions"))
     assert [(start.hour, count) for start, count in hours] == [(10, 1), (12, 2)]
 
 
-def test_the_lag_allowance_keeps_an_hour_open_for_a_slow_partition(spark, tmp_path):
+@pytest.mark.parametrize(("lag_hours", "set_aside"), [(5, []), (0, [(1, "hour_closed")])])
+def test_a_slow_partition_is_waited_for_or_set_aside_but_never_lost(spark, tmp_path, lag_hours, set_aside):
+    batches = [[message(number, prediction(time), time)] for number, time in enumerate([at(hours=15), at(hours=10)])]
+    close_hours(spark, tmp_path, batches, lag_seconds=lag_hours * 3600)
+    closed_hours.close_open_hours(spark, str(tmp_path))
+    assert rows(closed_hours.uncounted_table(spark, str(tmp_path)).read().select("message_id", "reason")) == set_aside
+    assert closed_hours.closed_hour_table(spark, str(tmp_path)).read().count() == 2 - len(set_aside)
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_an_hour_is_counted_once_through_a_crash(spark, tmp_path, monkeypatch, committed):
+    first, *later = [message(number, prediction(at(hours=hour)), at(hours=hour)) for number, hour in enumerate([1, 1, 9])]
+    add = CommitLog.add
+
+    def crash(*arguments):
+        if committed:
+            add(*arguments)
+        raise OSError("the job is killed")
+
+    close_hours(spark, tmp_path, [[first]])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="killed"):
+        patched.setattr(CommitLog, "add", crash)
+        close_hours(spark, tmp_path, [later])
+    close_hours(spark, tmp_path, [later])
+    assert rows(closed_hours.closed_hour_table(spark, str(tmp_path)).read().select("n_predictions")) == [(2,)]
+    assert closed_hours.uncounted_table(spark, str(tmp_path)).read().isEmpty()
+
+
+def test_a_running_archive_compacts_itself_and_reads_files_of_any_age(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "BATCHES_PER_COMPACTION", 3)
     topic = FolderTopic(f"{tmp_path}/topic")
-    folder = str(tmp_path)
-    for number, time in enumerate([at(hours=15), at(hours=10)]):
-        topic.publish(table(spark, "prediction_messages", [message(number, prediction(time), time)]), number)
-        await_all(closed_hours.start_closing_hours(topic.read_stream(spark), folder, DRAIN, lag_seconds=5 * 3600))
-    closed_hours.close_all_hours(topic.read_stream(spark), folder)
-    assert closed_hours.closed_hour_table(spark, folder).read().count() == 2
+    for number in range(3):
+        topic.publish(table(spark, "prediction_messages", [message(number, prediction())]), number)
+        for file in tmp_path.glob("topic/batch-2/*"):
+            os.utime(file, (0, 0))
+        archive.start_archiving(topic.read_stream(spark), str(tmp_path), DRAIN).awaitTermination()
+    assert rows(spark.read.parquet(f"{tmp_path}/archive").select("message_id")) == [(0,), (1,), (2,)]
+    assert len(list(tmp_path.glob("archive/event_date=*/*/part-*"))) == 1
 
 
 def test_a_restart_ingests_only_new_deliveries_however_old_their_files_are(spark, tmp_path):
@@ -211,9 +236,27 @@ def test_a_kafka_topic_is_read_from_the_latest_offset_by_default(spark):
     # The broker's address is made up, and nothing connects to it.
     options = {"kafka.bootstrap.servers": "broker.invalid:9092"}
     session = MagicMock()
+    session.sparkContext.defaultParallelism = 2
     topic = open_topic("kafka:reports", options)
     assert topic == KafkaTopic("reports", options)
     topic.read_stream(session)
     session.readStream.format.assert_called_once_with("kafka")
-    expected = {"subscribe": "reports", "startingOffsets": "latest", **options}
+    expected = {"subscribe": "reports", "startingOffsets": "latest", "maxOffsetsPerTrigger": "2000000", **options}
     session.readStream.format().options.assert_called_once_with(**expected)
+
+
+def test_a_kafka_topic_is_sent_keyless_values(spark, monkeypatch):
+    sent = {}
+
+    def note(*names: str):
+        def method(writer, *arguments, **options):
+            sent.update(options | dict(zip(names, arguments)))
+            return writer
+
+        return method
+
+    monkeypatch.setattr(DataFrameWriter, "format", note("format"))
+    monkeypatch.setattr(DataFrameWriter, "options", note())
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sent.update(records=writer._df.toArrow().to_pylist()))
+    KafkaTopic("predictions", {"kafka.acks": "all"}).publish(table(spark, "report_messages", [message(1, "{}")]))
+    assert sent == {"format": "kafka", "kafka.acks": "all", "topic": "predictions", "records": [{"value": b"{}"}]}
