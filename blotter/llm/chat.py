@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.spreading import broadcast_if_small, join_skewed
+from blotter.frames import join_skewed
+from blotter.llm.spreading import broadcast_if_small
 from blotter.workspace import materialize
 
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>\n", "</s>\n"

@@ -6,8 +6,7 @@ Both steps are an aggregation and a join, so no task gathers the neighbours of a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import stack_rows
-from blotter.llm.spreading import join_skewed
+from blotter.frames import join_skewed, stack_rows
 from blotter.workspace import materialize
 
 

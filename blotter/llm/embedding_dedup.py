@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.frames import join_skewed
 from blotter.llm.batches import map_tiles, tile_sides
 from blotter.llm.components import connected_components, with_component
 from blotter.llm.lattice import LatticeHash, visits
-from blotter.llm.spreading import into_tiles, join_skewed
+from blotter.llm.spreading import into_tiles
 from blotter.workspace import materialize
 
 _VISIT_SCHEMA = "node long, scope long, table int, cell long, left boolean"

@@ -22,10 +22,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.frames import join_skewed
 from blotter.llm.batches import binary_array, flat_bytes, map_tiles, mix, run_bounds, text_slices, tile_sides
 from blotter.llm.components import connected_components, with_component
 from blotter.llm.corpus import document_key, only_documents, readable_text, without_documents
-from blotter.llm.spreading import into_tiles, join_skewed
+from blotter.llm.spreading import into_tiles
 from blotter.llm.words import spaced_words
 from blotter.workspace import materialize
 

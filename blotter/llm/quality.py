@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.frames import join_skewed
 from blotter.llm.batches import binary_array, flat_bytes, run_bounds, text_slices
 from blotter.llm.corpus import document_key, readable_text, without_documents
-from blotter.llm.spreading import join_skewed
 from blotter.llm.url_filter import url_host, url_path
 from blotter.llm.words import spaced_words
 from blotter.workspace import materialize

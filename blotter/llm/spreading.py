@@ -45,19 +45,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join on a key that may be hot in `rows` and occurs once in `lookup`.
-
-    Adaptive execution splits a hot key only if the join shares no shuffle with an aggregation below or above it.
-    Passing the key through an identity that the optimizer cannot see through gives the join shuffles of its own.
-    """
-
-    def detached(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(on, F.greatest(on, on))
-
-    return detached(detached(rows).join(detached(lookup), on, how))
-
-
 def scatter(rows: DataFrame, key: Sequence[str], bucket_bytes: int, min_buckets: int = 1, seed: int = 0) -> Scattered:
     """Deal rows uniformly into buckets of about `bucket_bytes` by a seeded hash of `key`. Nothing is shuffled yet.
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from blotter.frames import join_skewed
 from blotter.llm.components import connected_components, with_component
 from blotter.llm.corpus import readable_text
-from blotter.llm.spreading import broadcast_if_small, join_skewed
+from blotter.llm.spreading import broadcast_if_small
 from blotter.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
