@@ -88,8 +88,9 @@ def score_quality(
     1 are ignored, and several for one id are averaged. Without any, every score is 0.5. Every row is scored, also with
     a null or repeated id. Other columns are ignored, and an empty table gives no rows.
     """
-    sites = {f"site_{depth}": F.xxhash64(*_spelled(levels[: depth + 1])) for depth in range(len(levels))}
-    texts = documents.select(document_key(documents), *[site.alias(name) for name, site in sites.items()], readable_text())
+    sites = [f"site_{depth}" for depth in range(len(levels))]
+    site_keys = [F.xxhash64(*_spelled(levels[:depth])).alias(site) for depth, site in enumerate(sites, 1)]
+    texts = documents.select(document_key(documents), *site_keys, readable_text())
     measured = texts.mapInArrow(_measure_texts, texts.drop("text").schema.add("signals", "binary"))
     quality = F.col("quality").cast("double")
     verdicts = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label"))
@@ -100,7 +101,7 @@ def score_quality(
     log_odds = F.arrow_udf(lambda signals: pa.array(classifier.log_odds(_as_matrix(signals))), "double")
     scored = materialize(described.withColumn("log_odds", log_odds("signals")).drop("signals"))
     classifier_score = _logistic(F.col("log_odds"))
-    placed = with_site_prior(scored.withColumn("good", F.coalesce("label", classifier_score)), list(sites))
+    placed = with_site_prior(scored.withColumn("good", F.coalesce("label", classifier_score)), sites)
 
     evidence = F.col("log_odds") - _logit(F.lit(float(classifier.base_rate)))
     posterior = _logistic(evidence + _logit(F.col("site_prior")))

@@ -43,7 +43,7 @@ def stored_token_ids(
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens, and list each piece with a checksum of the ids in its place."""
+    """Pack the documents into sequences of 1,024 tokens, and list each piece with a checksum of its packed ids."""
     documents = spread(read_corpus_table(spark, data_dir, "documents"))
     pieces = list_pieces(pack_documents(documents, Vocabulary.load(tokenizer_file), PACKING_END_ID))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -191,7 +191,8 @@ def write_token_store(
     places = in_order.mapInArrow(partial(store._write_shard, vocabulary=vocabulary), _CATALOG_SCHEMA)
     places.write.parquet(f"{store.uri}/documents")
 
-    keyed = store._catalog(spark).dropna().groupBy("doc_id").agg(*[F.min_by(name, "start").alias(name) for name in _PLACE])
+    first_place = [F.min_by(name, "start").alias(name) for name in _PLACE]
+    keyed = store._catalog(spark).dropna().groupBy("doc_id").agg(*first_place)
     part_of = F.arrow_udf(lambda doc_ids: pa.array(store._part_of(doc_ids.to_numpy())), "int")
     parts = keyed.withColumn("part", part_of("doc_id")).repartitionById(store.n_index_parts, "part")
     parts.mapInArrow(store._write_index_part, "n_keys long").write.format("noop").mode("append").save()

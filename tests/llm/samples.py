@@ -53,7 +53,7 @@ def awkward_documents() -> list[tuple]:
         (9005, "two words"),
         (9006, prose(9006, 60_000)),
         (9007, "z" * 70_000),
-        (9008, "naïve 漢字 \U0001f600 a\x00b <|endoftext|> it's  ÉÉ x\r\n\n"),
+        (9008, "naïve 漢字 \U0001f600 a\x00b <|endoftext|> it's  ÉÉ\u00a0x\r\n\n"),
         (9009, prose(9009, 40)),
         (9009, prose(9009, 40)),
         (9010, prose(9010, 40)),

@@ -10,7 +10,7 @@ from blotter.llm import queries
 from blotter.llm.backoff import score_by_stupid_backoff
 from tests.llm.samples import awkward_documents, documents, prose, stored_rows
 
-WORD = re.compile(r"[䀀-鿿]|[a-z0-9À-῿₀-⿿぀-㿿ꀀ-\U0010ffff]+")
+WORD = re.compile(r"[\u4000-\u9fff]|[a-z0-9\u00c0-\u1fff\u2080-\u2fff\u3040-\u3fff\ua000-\U0010ffff]+")
 
 
 def words_of(text: str | None) -> tuple[str, ...]:

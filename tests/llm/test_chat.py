@@ -67,16 +67,16 @@ def test_sample_conversations_are_read_back_whole(spark, medium_data):
 def test_windows_match_a_plain_loop_also_across_chapters(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw, budget = random.Random(1), WindowBudget(max_tokens=260, history_turns=2, history_tokens=110, chapter_turns=16)
+    lengths_and_systems = [(1, 0), (9, 0), (16, None), (17, 15), (150, 0), (70, 30), (40, 13)]
     rows = [
         (conv_id, 1000 * at, "system" if at == system else ("user", "assistant")[at % 2], prose(at, n_words))
-        for conv_id, (n_turns, system) in enumerate([(1, 0), (9, 0), (16, None), (17, 15), (150, 0), (70, 30), (40, 13)])
+        for conv_id, (n_turns, system) in enumerate(lengths_and_systems)
         for at, n_words in enumerate(draw.choices([0, 2, 5, 9, 14, 70], k=n_turns))
     ]
     windows = format_conversations(table(spark, draw.sample(rows, len(rows)), SCHEMA), budget, F.length)
     found = windows.collect()
-    assert sorted(row[:3] for row in found) == sorted(
-        (conv_id, *window) for conv_id, turns in in_order(rows).items() for window in expected_windows(turns, budget).items()
-    )
+    expected = {conv_id: expected_windows(turns, budget).items() for conv_id, turns in in_order(rows).items()}
+    assert sorted(row[:3] for row in found) == sorted((key, *window) for key in expected for window in expected[key])
     assert all((row.n_tokens, row.over_budget) == (len(row.text), len(row.text) > 260) for row in found)
     assert {row[:5] for row in digest_conversations(windows).collect()} == expected_digests(rows)
 

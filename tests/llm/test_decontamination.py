@@ -22,7 +22,8 @@ def test_sample_documents_are_flagged_exactly_where_an_item_occurs(spark, medium
     texts = {doc_id: spelled(text) for doc_id, text in stored_rows(medium_data, "documents", "doc_id", "text")}
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(expected.values())
-    assert {row[0]: row.contaminated for row in queries.contaminated_documents(spark, medium_data).collect()} == expected
+    result = queries.contaminated_documents(spark, medium_data).collect()
+    assert {row.doc_id: row.contaminated for row in result} == expected
 
 
 def test_verbatim_and_reworded_items_are_found_in_a_benchmark_far_larger_than_the_rank(spark):
@@ -37,7 +38,7 @@ def test_verbatim_and_reworded_items_are_found_in_a_benchmark_far_larger_than_th
     benchmark = table(spark, [*items, items[0], (None, None), (5000, ""), (5001, "solo")], "item_id long, text string")
     corpus = documents(spark, [*verbatim, *paraphrased, *clean, *awkward_documents()])
 
-    leaks = [(row.doc_id, row.item_id) for row in find_leaks(corpus, benchmark, LeakSettings(block_bytes=400_000)).collect()]
+    leaks = find_leaks(corpus, benchmark, LeakSettings(block_bytes=400_000)).select("doc_id", "item_id").collect()
     assert all(doc_id == item_id < 400 for doc_id, item_id in leaks)
     assert sorted(doc_id for doc_id, _ in leaks if doc_id < 200) == list(range(200))
     assert sum(doc_id >= 200 for doc_id, _ in leaks) >= 0.95 * 200

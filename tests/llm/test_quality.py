@@ -30,8 +30,8 @@ def test_every_sample_document_gets_a_probability(spark, small_data):
 
 
 def test_sites_decide_where_the_text_says_nothing_and_sparse_sites_are_shrunk(spark):
-    sites = [("good.test/a", 150, 0.95), ("good.test/ads", 60, 0.05), ("spam.test/a", 150, 0.05), ("fine.test/a", 99, 1)]
-    sites += [("spam.test/new", 1, 0), ("lone.test/a", 1, 0), ("pair.test/a", 2, 0)]
+    sites = [("good.test/a", 150, 0.95), ("good.test/ads", 60, 0.05), ("spam.test/a", 150, 0.05)]
+    sites += [("fine.test/a", 99, 1), ("spam.test/new", 1, 0), ("lone.test/a", 1, 0), ("pair.test/a", 2, 0)]
     draw = random.Random(0)
     places = [(site, at, draw.random() < share) for site, n_documents, share in sites for at in range(n_documents)]
     rows = [(doc_id, f"text {doc_id:05}", f"http://{site}/{at}") for doc_id, (site, at, _) in enumerate(places)]

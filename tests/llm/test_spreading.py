@@ -50,7 +50,8 @@ def test_a_hot_join_key_is_split_between_two_aggregations(spark, settings):
     )
     rows = spark.range(90_000, numPartitions=6).withColumn("site", (F.col("id") % 3) * F.col("id"))
     joined = join_skewed(rows, rows.groupBy("site").count(), "site")
-    result = joined.groupBy("site").agg(F.sum(F.col("count") + F.col("id")).alias("total")).where("site = 0 or total < 0")
+    totals = joined.groupBy("site").agg(F.sum(F.col("count") + F.col("id")).alias("total"))
+    result = totals.where("site = 0 or total < 0")
     assert len(result.collect()) == 1
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 

@@ -14,7 +14,7 @@ from blotter.llm import tokenizing
 from blotter.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.samples import awkward_documents
 
-FRAGMENTS = [*"aZé漢9.'\n\t\r\x00\x1c\x85   　—", " ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZé漢9.'\n\t\r\x00\x1c\x85\u00a0\u1680\u2003\u3000—", " ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

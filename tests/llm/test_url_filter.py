@@ -24,7 +24,8 @@ RULES = [
 def judge(spark, pages: list[tuple], redirects: list[tuple] = (), rules: list[tuple] = RULES) -> list:
     frame = table(spark, [(at, *page[:2]) for at, page in enumerate(pages)], "page_id long, url string, html string")
     rule_table = table(spark, rules, "verdict string, host string, path string")
-    return filter_urls(frame, rule_table, table(spark, redirects, "url string, target string")).sort("page_id").collect()
+    redirect_table = table(spark, redirects, "url string, target string")
+    return filter_urls(frame, rule_table, redirect_table).sort("page_id").collect()
 
 
 def canonical(target: str) -> str:

@@ -16,14 +16,14 @@ def assert_stands_for(words: Words, expected: list[list]) -> None:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAbÉé\x00 \t\n\x0b\x1c ", max_size=40), max_size=6))
+@given(st.lists(st.text("aAbÉé\x00 \t\n\x0b\x1c\u00a0", max_size=40), max_size=6))
 def test_spaced_words_split_at_ascii_white_space_only(texts):
     expected = [re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower()) for text in texts]
     assert_stands_for(spaced_words(pa.array(["passed over", *texts])[1:]), expected)
 
 
 def test_plain_words_ignore_case_and_punctuation():
-    texts = ["Été, “ÉTÉ”—été!", "", "a1 b。漢字c", "abcdefgh12345678 12345678abcdefgh abcdefgh12345678x"]
+    texts = ["Été, “ÉTÉ”—été!", "", "a1\u00a0b。漢字c", "abcdefgh12345678 12345678abcdefgh abcdefgh12345678x"]
     expected = [["été"] * 3, [], ["a1", "b", "漢", "字", "c"], texts[3].split()]
     assert_stands_for(plain_words(pa.array(texts)), expected)
 
