@@ -124,7 +124,8 @@ def _trend(spark: SparkSession, arguments: Arguments) -> None:
 
 def _follow(spark: SparkSession, arguments: Arguments) -> None:
     """Follow a topic with one of the streams that need no model."""
-    given = {name: value for name in ("tolerance_seconds", "lag_seconds") if (value := vars(arguments)[name]) is not None}
+    timing = {"tolerance_seconds": arguments.tolerance_seconds, "lag_seconds": arguments.lag_seconds}
+    given = {name: value for name, value in timing.items() if value is not None}
     if given and arguments.stream != "closed-hours":
         raise SystemExit("only closed-hours has a tolerance and a lag")
     start = FOLLOWERS[arguments.stream]

@@ -23,7 +23,7 @@ _SENT_MARKER = "_sent.json"
 
 @dataclass(frozen=True)
 class _Outbox:
-    """Per `message_id`, a `digest` of the input row and either its `payload` or, as `refused`, the row and its fault."""
+    """Per `message_id`, the input row's `digest` and either its `payload` or, as `refused`, the row and its fault."""
 
     spark: SparkSession
     path: str

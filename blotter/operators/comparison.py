@@ -40,7 +40,8 @@ def compare_versions(incidents: DataFrame, groups: Iterable[Sequence[ModelVersio
         "position int, model_name string, version_no int, stage string",
     )
     compared = exact_metrics(stacked.drop("scores"), ["position"]).join(changes, "position").join(described, "position")
-    return compared.select("model_name", "version_no", "stage", "n_rows", "accuracy", "log_loss", "roc_auc", "n_changed")
+    figures = ("n_rows", "accuracy", "log_loss", "roc_auc", "n_changed")
+    return compared.select("model_name", "version_no", "stage", *figures)
 
 
 def segment_metrics(scores: DataFrame, incidents: DataFrame, fields: Sequence[str] = SEGMENT_FIELDS) -> DataFrame:

@@ -48,7 +48,7 @@ def read_extract(spark: SparkSession, path: str, *, multi_line: bool = True, lan
             files_by_header[header].append(file)
 
     def scan(header: str, files: list[str]) -> DataFrame:
-        titles = next(csv.reader([header.removeprefix("﻿")]))
+        titles = next(csv.reader([header.removeprefix("\ufeff")]))
         missing = [title for name, title in COLUMN_TITLES.items() if title not in titles and name != "record_no"]
         if missing:
             raise ValueError(f"the extract {files[0]} has no column titled {' or '.join(map(repr, missing))}")

@@ -44,7 +44,8 @@ class KeyedTable:
     def superseded_folders(self) -> set[str]:
         """The folders that no kept version uses. Earlier runs left them, and a retention job may delete them."""
         commits, root = self._commits(), Folder(self.spark, self.path)
-        kept = {folder for number in commits.numbers()[-self.keep_versions :] for folder in commits.read(number).values()}
+        versions = map(commits.read, commits.numbers()[-self.keep_versions :])
+        kept = {folder for version in versions for folder in version.values()}
         return {folder for write in root.names("data") for folder in self._partitions(f"data/{write}").values()} - kept
 
     def upsert(self, changes: DataFrame) -> None:

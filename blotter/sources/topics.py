@@ -80,7 +80,7 @@ class FolderTopic:
 class OrderedReplay:
     """Plays recorded messages into the folder topic at `path` by their time of arrival, however their files lie.
 
-    Files that are written together have no order, so the stream takes a slice whole, and the slices are what is bounded.
+    Files that are written together have no order, so the stream takes each slice whole. Slices have a bounded size.
     """
 
     spark: SparkSession

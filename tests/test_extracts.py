@@ -51,7 +51,8 @@ def test_sample_extracts_are_read_by_their_titles(spark, small_data):
 
 
 def test_a_large_extract_lands_in_parts_that_split_no_record(spark):
-    files = {"a [1] 100%.csv": random_extract(0, 60), "b/2*.csv": random_extract(1, 60), "bare.csv": random_extract(2, 0)}
+    files = {"a [1] 100%.csv": random_extract(0, 60), "b/2*.csv": random_extract(1, 60)}
+    files["bare.csv"] = random_extract(2, 0)
     files["long.csv"] = random_extract(4, 0) + '"' + "line\n" * 100 + '",' + "7," * 12 + "\n"
     lines = [
         {"file_name": file_name, "line_no": line_no, "line_text": line}
@@ -65,7 +66,7 @@ def test_a_large_extract_lands_in_parts_that_split_no_record(spark):
 
 def test_a_folder_of_plain_and_compressed_extracts(spark, tmp_path):
     files = {"one +1.csv": random_extract(5, 1500), "two.csv.gz": random_extract(6, 1500)}
-    (tmp_path / "one +1.csv").write_text("﻿" + files["one +1.csv"])
+    (tmp_path / "one +1.csv").write_text("\ufeff" + files["one +1.csv"])
     (tmp_path / "two.csv.gz").write_bytes(gzip.compress(files["two.csv.gz"].encode()))
     assert Counter(map(tuple, read_extract(spark, str(tmp_path)).collect())) == records_of(files)
 

@@ -42,7 +42,7 @@ def half_data(small_data, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def results(spark, half_data, small_data, tmp_path_factory):
-    """Per job, a fresh run and then three runs into one folder. On tables this small, jobs are best run side by side."""
+    """Per job, a fresh run and three runs into one folder. On tables this small, jobs are best run side by side."""
     outputs = tmp_path_factory.mktemp("outputs")
 
     def run(name: str) -> list:

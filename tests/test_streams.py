@@ -174,7 +174,7 @@ def test_a_slow_partition_is_waited_for_or_set_aside_but_never_lost(spark, tmp_p
 
 @pytest.mark.parametrize("committed", [False, True])
 def test_an_hour_is_counted_once_through_a_crash(spark, tmp_path, monkeypatch, committed):
-    first, *later = [message(number, prediction(at(hours=hour)), at(hours=hour)) for number, hour in enumerate([1, 1, 9])]
+    first, *later = [message(n, prediction(at(hours=hour)), at(hours=hour)) for n, hour in enumerate([1, 1, 9])]
     add = CommitLog.add
 
     def crash(*arguments):

@@ -51,7 +51,7 @@ def test_rare_bodies_are_judged_by_their_types_and_published_unchanged(spark, tm
         (body("crime_type", '{"a": 1, "a": 2}'), ("rejected", None, None, None)),
     ]
     folder = write_table(tmp_path, "intake_requests", requests([text for text, _ in cases]))
-    result = reports.intake_and_publish_reports(spark, folder).select("request_id", "status", "lat", "lon", "victim_age")
+    result = reports.intake_and_publish_reports(spark, folder).drop("crime_type", "timestamp_text", "area_name")
     assert rows(result) == [(n, *expected) for n, (_, expected) in enumerate(cases)]
     faults = rows(reports.intake_rejection_reasons(spark, folder).select("field_name", "reason"))
     assert faults == [("coordinates", "wrong_type")] * 2 + [("crime_type", "wrong_type")]
