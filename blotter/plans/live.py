@@ -65,7 +65,7 @@ def resume_report_stream(
     recorded = spread(read_table(spark, data_dir, "report_messages"))
     is_early = F.col("enqueued_at") < restart_at
     for run_no, arrivals in enumerate((recorded.where(is_early), recorded.where(~is_early)), 1):
-        topic.publish(arrivals, run_no)
+        topic.publish(topic.unpublished(arrivals))
         run(run_no)
     run(3)
     return (

@@ -36,7 +36,7 @@ class KafkaTopic:
         options = {"startingOffsets": "latest", "maxOffsetsPerTrigger": pace, **self.options, "subscribe": self.name}
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame, batch_id: int | str = 0) -> None:
+    def publish(self, messages: DataFrame, batch_id: int | str | None = None) -> None:
         """Send from the executors, at least once: a batch that is repeated after a crash is sent again."""
         values = messages.select(F.col("payload").cast("binary").alias("value"))
         values.write.format("kafka").options(**{**self.options, "topic": self.name}).save()
@@ -62,12 +62,16 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**file_stream_options(spark, self.options))
         return reader.parquet(f"{path[:-1]}[{path[-1]}]", recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame, batch_id: int | str = 0) -> None:
-        """Add a batch. One that is already complete is left alone, so that no subscriber sees it twice.
+    def unpublished(self, messages: DataFrame) -> DataFrame:
+        """The messages whose ids are not on the topic yet."""
+        return messages.join(self.read(messages.sparkSession), "message_id", "anti")
+
+    def publish(self, messages: DataFrame, batch_id: int | str | None = None) -> None:
+        """Add a batch. One whose `batch_id` is already complete is a repeat and left alone, so nobody sees it twice.
 
         Messages that come from another topic keep their position and time of arrival.
         """
-        batch = f"{self.path}/batch-{batch_id}"
+        batch = f"{self.path}/batch-{uuid.uuid4().hex if batch_id is None else batch_id}"
         if Folder(messages.sparkSession, batch).exists("_SUCCESS"):
             return
         if "enqueued_at" not in messages.columns:
@@ -93,7 +97,7 @@ class OrderedReplay:
     def play(self, recorded: DataFrame, min_slices: int = 1) -> Iterator[DataFrame]:
         """Publish the messages that the topic lacks, slice by slice. After each, yield the topic to be drained."""
         topic, arrival = FolderTopic(self.path), F.unix_micros("enqueued_at")
-        waiting = recorded.join(topic.read(self.spark), "message_id", "anti")
+        waiting = topic.unpublished(recorded)
         n_bytes = waiting.agg(F.sum(F.zeroifnull(F.octet_length("payload")) + 1)).first()[0]
         if not n_bytes:
             yield self.read_stream()
@@ -104,7 +108,7 @@ class OrderedReplay:
         staging = new_folder(self.spark, "slices")
         waiting.withColumn("slice", number).write.partitionBy("slice").parquet(staging)
         for name in filter(Folder(self.spark, staging).exists, [f"slice={n}" for n in range(n_slices)]):
-            topic.publish(self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{staging}/{name}"), uuid.uuid4().hex)
+            topic.publish(self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{staging}/{name}"))
             yield self.read_stream()
 
 
