@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.frames import stack_rows
+from blotter.frames import join_skewed, stack_rows
 from blotter.functions.geo import grid_cell, has_real_point
 from blotter.functions.severity import HIGH
 from blotter.operators.regions import with_regions
@@ -51,6 +51,6 @@ def hot_regions(incidents: DataFrame, cells_per_degree: int = HOTSPOT_CELLS_PER_
     # A whole number exceeds the mean exactly if it exceeds the mean rounded down.
     n_incidents, n_cells = cells.agg(F.sum("n_part1"), F.count("*")).first()
     hot = with_regions(cells.where(F.col("n_part1") > (n_incidents // n_cells if n_cells else 0)))
-    region = ["region_y", "region_x"]
-    totals = hot.groupBy(*region).agg(F.count("*").alias("region_cells"), F.sum("n_part1").alias("region_part1"))
-    return hot.join(totals, region).select(*hot.columns, "region_cells", "region_part1")
+    keyed = hot.withColumn("region", F.struct("region_y", "region_x"))
+    totals = keyed.groupBy("region").agg(F.count("*").alias("region_cells"), F.sum("n_part1").alias("region_part1"))
+    return join_skewed(keyed, totals, "region").select(*hot.columns, "region_cells", "region_part1")
