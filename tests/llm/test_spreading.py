@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from blotter.frames import join_skewed
 from blotter.llm import spreading
 from blotter.llm.components import connected_components
 from blotter.llm.corpus import document_key, without_documents
-from blotter.llm.spreading import into_tiles, join_skewed, scatter
+from blotter.llm.spreading import into_tiles, scatter
 from tests.llm.graphs import components_of
 from tests.llm.samples import documents, table
 
