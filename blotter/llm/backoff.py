@@ -6,13 +6,15 @@
 
 No task holds more than one block or one partition of the table, and the commonest n-gram is one entry per block. The
 entries that one block has for one partition travel as one row of compressed columns, at about five bytes each, since
-a row for every n-gram would shuffle ten times the corpus.
+a row for every n-gram would shuffle ten times the corpus. To keep those rows long, a block is split into at most
+`fan_out` partitions. A corpus that needs more is counted through relays, each of which merges the entries that
+`fan_out` blocks have for one partition and splits them further.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,7 @@ def score_by_stupid_backoff(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 6 << 20,
+    fan_out: int = 10_000,
 ) -> DataFrame:
     """Score each document by the n-gram counts of all texts of `corpus`, or by default of all the other documents.
 
@@ -56,28 +59,75 @@ def score_by_stupid_backoff(
     a document of its own, also with a null or repeated id, so copies predict each other. Other columns are ignored,
     and an empty table gives no rows.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("order must be positive, and backoff above 0 and at most 1")
+    if order < 1 or fan_out < 2 or not 0 < backoff <= 1:
+        raise ValueError("order must be at least 1, fan_out at least 2, and backoff above 0 and at most 1")
     roles = [F.lit(True).alias("is_scored"), F.lit(corpus is None).alias("is_counted")]
     texts = documents.select(F.col("doc_id").cast("long"), *roles, "text")
     if corpus is not None:
         texts = texts.union(corpus.select(F.xxhash64("text"), F.lit(False), F.lit(True), "text"))
     n_cores = documents.sparkSession.sparkContext.defaultParallelism
-    dealt, _, _, n_blocks = scatter(texts, ["doc_id"], block_bytes, min_buckets=n_cores)
+    dealt, _, _, n_blocks = scatter(texts, "doc_id", block_bytes, min_buckets=n_cores, max_buckets=1 << 30)
     readable = dealt.select(F.col("bucket").alias("block"), "doc_id", "is_scored", "is_counted", readable_text())
     blocks = readable.mapInArrow(_compress_texts, _BLOCK_SCHEMA).groupBy("block")
+    n_levels = next(levels for levels in count(1) if fan_out**levels >= n_blocks)
+    fan = math.ceil(n_blocks ** (1 / n_levels))
+    # By level, how many keys a partition spans. Each partition consists of `fan` of the next level's.
+    spans = [((1 << KEY_BITS) // fan**n_levels + 1) * fan**finer for finer in reversed(range(n_levels))]
 
     def explode(block: pa.Table) -> pa.Table:
-        return _explode(block, order, n_partitions=n_blocks)
+        return _as_entries(block["block"][0].as_py(), *_explode(block, order), spans[0])
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _score(block, totals, order, backoff)
 
-    totals = blocks.applyInArrow(explode, _ENTRY_SCHEMA).groupBy("partition").applyInArrow(_count, _TOTAL_SCHEMA)
+    totals = _join_totals(blocks.applyInArrow(explode, _ENTRY_SCHEMA), fan, spans[1:])
     scores = blocks.cogroup(totals.groupBy("block")).applyInArrow(score, _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
+def _join_totals(entries: DataFrame, fan: int, finer_spans: list[int]) -> DataFrame:
+    """For each row of entries, the counts of its keys in the whole corpus."""
+
+    def count_and_answer(asked: pa.Table) -> pa.Table:
+        counts = _CountTable(asked)
+        return counts.answer(counts.totals)
+
+    def relay(asked: pa.Table) -> pa.Table:
+        counts = _CountTable(asked)
+        return _as_entries(asked["relay"][0].as_py(), counts.keys, counts.totals, finer_spans[0])
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _CountTable(asked).answer(_totals_by_key(answers))
+
+    if not finer_spans:
+        return entries.groupBy("partition").applyInArrow(count_and_answer, _TOTAL_SCHEMA)
+    relays = entries.withColumn("relay", (F.col("block") / fan).cast("int")).groupBy("partition", "relay")
+    totals = _join_totals(relays.applyInArrow(relay, _ENTRY_SCHEMA), fan, finer_spans[1:])
+    by_relay = totals.withColumn("coarser", (F.col("partition") / fan).cast("int")).groupBy("coarser", "block")
+    return relays.cogroup(by_relay).applyInArrow(hand_back, _TOTAL_SCHEMA)
+
+
+class _CountTable:
+    """The distinct `keys` of some rows of entries, sorted, with the `totals` of their counts."""
+
+    def __init__(self, entries: pa.Table):
+        asked = [np.cumsum(_unpack(gaps)) for gaps in entries["keys"]]
+        self._senders, self._bounds = entries.select(["block", "partition"]), bounds_of(list(map(len, asked)))
+        asked = np.concatenate(asked)
+        self._by_key = np.argsort(asked)
+        self._runs = run_bounds(asked[self._by_key])
+        counts = np.concatenate([_unpack(counts) for counts in entries["counts"]])
+        self.keys = asked[self._by_key[self._runs[:-1]]]
+        self.totals = np.add.reduceat(counts[self._by_key], self._runs[:-1])
+
+    def answer(self, totals: np.ndarray) -> pa.Table:
+        """Given a total for each of `keys`, the totals of each row's own keys, in their order."""
+        joined = np.empty(len(self._by_key), np.uint64)
+        joined[self._by_key] = np.repeat(totals, np.diff(self._runs))
+        answers = pa.array([_pack(joined[start:stop]) for start, stop in pairwise(self._bounds)])
+        return self._senders.append_column("totals", answers)
+
+
 def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=1)
     for batch in text_slices(batches):
@@ -108,43 +158,40 @@ def _tally(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys[runs[:-1]], np.diff(runs)
 
 
-def _explode(block: pa.Table, order: int, n_partitions: int) -> pa.Table:
+def _explode(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a block's n-grams, and how often each occurs in its counted documents."""
     words = _words_of(block)
     ngrams, counted = _ngram_keys(words, order), np.repeat(block["is_counted"].to_numpy(), words.counts)
     keys, counts = _tally([found for _, found in ngrams])
     uncounted_keys, uncounted = _tally([found[~counted[at]] for at, found in ngrams])
     counts[np.searchsorted(keys, uncounted_keys)] -= uncounted
     counts[0] = np.count_nonzero(counted)
+    return keys, counts
+
 
-    partitions = keys // np.uint64((1 << KEY_BITS) // n_partitions + 1)
-    spans = [slice(*span) for span in pairwise(run_bounds(partitions))]
+def _as_entries(block: int, keys: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Sorted keys and their counts as one row for each partition of `span` keys."""
+    partitions = (keys // np.uint64(span)).astype(np.int32)
+    bounds = run_bounds(partitions)
     return pa.table(
         {
-            "partition": pa.array([partitions[span.start] for span in spans], pa.int32()),
-            "block": pa.repeat(block["block"][0], len(spans)),
-            "keys": [_pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
-            "counts": [_pack(counts[span]) for span in spans],
+            "partition": partitions[bounds[:-1]],
+            "block": np.full(len(bounds) - 1, block, np.int32),
+            "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, bounds[1:-1])],
+            "counts": [_pack(part) for part in np.split(counts, bounds[1:-1])],
         }
     )
 
 
-def _count(entries: pa.Table) -> pa.Table:
-    """Sum one partition's counts by key, and answer each block with the totals of its keys, in their order."""
-    asked = [np.cumsum(_unpack(gaps)) for gaps in entries["keys"]]
-    bounds, asked = bounds_of([len(keys) for keys in asked]), np.concatenate(asked)
-    by_key = np.argsort(asked)
-    runs = run_bounds(asked[by_key])
-    totals = np.concatenate([_unpack(counts) for counts in entries["counts"]])
-    totals[by_key] = np.repeat(np.add.reduceat(totals[by_key], runs[:-1]), np.diff(runs))
-    answers = pa.array([_pack(totals[start:stop]) for start, stop in pairwise(bounds)])
-    return entries.select(["block", "partition"]).append_column("totals", answers)
+def _totals_by_key(answers: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(packed) for packed in answers.sort_by("partition")["totals"]])
 
 
 def _score(block: pa.Table, answers: pa.Table, order: int, backoff: float) -> pa.Table:
     words = _words_of(block)
     ngrams, owners, is_counted = _ngram_keys(words, order), words.owners, block["is_counted"].to_numpy()
     keys = _tally([found for _, found in ngrams])[0]
-    totals = np.concatenate([_unpack(packed) for packed in answers.sort_by("partition")["totals"]]).view(np.int64)
+    totals = _totals_by_key(answers).view(np.int64)
 
     context_counts = np.repeat(np.maximum(totals[0] - words.counts * is_counted, 1), words.counts)
     frequency, matched = 1 / context_counts, np.zeros(len(owners), np.int16)

@@ -3,27 +3,32 @@
 Equal vectors are merged first. Each of the others goes to its home cell and to the cells it probes, in every table,
 and is compared there with the cell's residents. Crowded cells are cut into tiles. A pair counts only at the first
 place where it meets, so tasks return a count and a spanning forest, and no list of pairs is ever shuffled.
+
+A crowd of near copies is not compared within itself. The vectors within half the threshold's angle of one of them form
+a core, whose members are all linked by the triangle inequality, so only their number is needed.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import join_skewed
+from blotter.frames import join_skewed, stack_rows
 from blotter.llm.batches import map_tiles, tile_sides
 from blotter.llm.components import connected_components, with_component
 from blotter.llm.lattice import LatticeHash, visits
 from blotter.llm.spreading import into_tiles
 from blotter.workspace import materialize
 
-_VISIT_SCHEMA = "node long, scope long, table int, cell long, left boolean"
+_VISIT_SCHEMA = "node long, scope long, table int, cell long, at_home boolean"
 _LINK_SCHEMA = "node long, n_found long, root long"
 _VECTORS_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 1 << 18
+_ROUNDING_MARGIN = 1e-12
 
 
 def find_near_duplicate_vectors(
@@ -55,9 +60,15 @@ def find_near_duplicate_vectors(
     largest_scope = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     hashing = LatticeHash.design(threshold, largest_scope, recall, seed=seed)
     stays = distinct.select("node", "scope", vector).mapInArrow(partial(_visit_cells, hashing=hashing), _VISIT_SCHEMA)
-    members = stays.select(F.xxhash64("scope", "table", "cell").alias("group"), "node", "table", "left")
-    loaded = into_tiles(members, F.lit(1), tile_rows).join(distinct.select("node", "n_copies", vector), "node")
-    found = materialize(map_tiles(loaded, partial(_link_tiles, hashing=hashing, threshold=threshold), _LINK_SCHEMA))
+    members = materialize(stays.select(F.xxhash64("scope", "table", "cell").alias("cell"), "node", "table", "at_home"))
+    cores = materialize(_find_cores(members, distinct, threshold, crowd_size=tile_rows))
+
+    core = F.coalesce("core", -1 - F.col("node")).alias("core")
+    cored = distinct.join(cores.drop("n_copies"), "node", "left").select("node", "n_copies", vector, core)
+    tiles = into_tiles(_sides(members, cores), F.lit(1), tile_rows).join(cored, "node")
+    compared = materialize(map_tiles(tiles, partial(_link_tiles, hashing=hashing, threshold=threshold), _LINK_SCHEMA))
+    sized = join_skewed(cores, cores.groupBy("core").agg(F.sum("n_copies").alias("n_rows")), "core")
+    found = compared.union(sized.select("node", F.col("n_rows") - F.col("n_copies"), "core"))
 
     degrees = found.groupBy("node").agg(F.sum("n_found").alias("n_found"))
     labelled = with_component(distinct, connected_components(found.select("node", "root")))
@@ -74,15 +85,59 @@ def find_near_duplicate_vectors(
     )
 
 
+def _find_cores(members: DataFrame, vectors: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
+    """The `node` and `n_copies` of each vector that is in a core, and as `core` the node at its centre.
+
+    Every crowded cell proposes a resident as centre. A hash ranks them, so that all cells of a crowd come to agree.
+    """
+    residents = members.where("at_home").groupBy("cell")
+    proposals = residents.agg(F.min_by("node", F.xxhash64("node")).alias("core"), F.count("*").alias("n"))
+    proposed = join_skewed(members, proposals.where(F.col("n") > crowd_size), "cell")
+    chosen = proposed.groupBy("node").agg(F.min_by("core", F.xxhash64("core")).alias("core"))
+    centres = vectors.select(F.col("node").alias("core"), F.col("embedding").alias("centre"))
+    paired = join_skewed(chosen.join(vectors.select("node", "n_copies", "embedding"), "node"), centres, "core")
+    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, own in _by_dimension(batch):
+                cosines = (own * _unit_rows(rows["centre"])).sum(axis=1)
+                yield rows.select(["node", "n_copies", "core"]).filter(cosines >= least_cosine)
+
+    return paired.mapInArrow(keep_close, "node long, n_copies long, core long")
+
+
+def _sides(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """Groups that compare each cell's residents with its members, but not its largest core with itself."""
+    at_home = F.col("at_home")
+    if cores.isEmpty():
+        return members.select("node", "table", stack_rows([_side(0, at_home, F.lit(True))]))
+    cored = members.join(cores, "node", "left")
+    sizes = cored.dropna(subset="core").groupBy("cell", "core").count()
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "core"))["core"].alias("largest"))
+    inside = F.coalesce(F.col("core") == F.col("largest"), F.lit(False))
+    sides = [_side(0, at_home & ~inside, F.lit(True)), _side(1, at_home & inside, ~inside & ~F.isnull("largest"))]
+    split = join_skewed(cored, largest, "cell", "left").select("node", "table", stack_rows(sides))
+    return split.where(F.col("left") | F.col("right"))
+
+
+def _side(number: int, left: Column, right: Column) -> dict[str, Column]:
+    return {"group": F.xxhash64("cell", F.lit(number)), "left": left, "right": right}
+
+
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """For each vector length, the batch's rows of that length and their vectors, scaled to length 1."""
     lengths = batch["embedding"].value_lengths().to_numpy()
     for dimension in np.unique(lengths):
         rows = batch.filter(lengths == dimension)
-        vectors = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
-        # Scaling by the largest component first keeps the squares from overflowing or vanishing.
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-        yield rows, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        yield rows, _unit_rows(rows["embedding"])
+
+
+def _unit_rows(lists: pa.ListArray) -> np.ndarray:
+    vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
+    # Scaling by the largest component first keeps the squares from overflowing or vanishing.
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _visit_cells(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[pa.RecordBatch]:
@@ -92,7 +147,7 @@ def _visit_cells(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Ite
             cells = hashing.cells(vectors)
             row, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
             owners = {name: rows[name].take(row) for name in ("node", "scope")}
-            yield pa.record_batch({**owners, "table": table, "cell": cells.ravel(), "left": probe == 0})
+            yield pa.record_batch({**owners, "table": table, "cell": cells.ravel(), "at_home": probe == 0})
 
 
 def _link_tiles(batch: pa.RecordBatch, hashing: LatticeHash, threshold: float) -> pa.RecordBatch:
@@ -100,11 +155,12 @@ def _link_tiles(batch: pa.RecordBatch, hashing: LatticeHash, threshold: float) -
     results = []
     for rows, vectors in _by_dimension(batch):
         nodes, first_row, local = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
-        n_copies, tables = rows["n_copies"].to_numpy()[first_row], rows["table"].to_numpy()
+        n_copies = rows["n_copies"].to_numpy()[first_row]
+        tables, cores = rows["table"].to_numpy(), rows["core"].to_numpy()
         n_found, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         for host_rows, guest_rows in _close_pairs(rows, vectors, threshold):
-            distinct = local[host_rows] != local[guest_rows]
-            hosts, guests, table = local[host_rows[distinct]], local[guest_rows[distinct]], tables[host_rows[distinct]]
+            apart = cores[host_rows] != cores[guest_rows]
+            hosts, guests, table = local[host_rows[apart]], local[guest_rows[apart]], tables[host_rows[apart]]
             counts = _is_first_meeting(hosts, guests, table, vectors[first_row], hashing)
             hosts, guests = hosts[counts], guests[counts]
             np.add.at(n_found, hosts, n_copies[guests])

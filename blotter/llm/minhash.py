@@ -4,17 +4,21 @@ Documents with equal shingle sets are merged first. The others meet in the bucke
 bucket is resolved without listing its pairs:
 
 1. Every member is compared with one anchor of the bucket. That joins a group of near copies at linear cost.
-2. If a bucket still holds several components, the members outside its largest one are compared with all members, in
-   tiles of bounded size that return only a spanning forest.
+2. If a bucket still holds several components, its outsiders, the members outside the largest one, are compared with
+   all members, in tiles of bounded size that return only a spanning forest.
 
-So every pair that shares a band is either compared or already connected.
+A crowd of outsiders would make the second step quadratic, so two linear steps thin it out first. Comparing it with one
+block of members takes in the near copies that were too far from the anchor. Documents with too much of their own, such
+as pages of one template, then leave for small buckets, keyed by their rarest shingles, where they meet every partner.
+
+So no pair that shares a band is lost, however crowded its bucket.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.frames import join_skewed
-from blotter.llm.batches import binary_array, flat_bytes, map_tiles, mix, run_bounds, text_slices, tile_sides
+from blotter.llm.batches import binary_array, flat_bytes, map_tiles, mix, text_slices, tile_sides
 from blotter.llm.components import connected_components, with_component
 from blotter.llm.corpus import document_key, only_documents, readable_text, without_documents
+from blotter.llm.shingles import shared_rarest_shingles, shingle_sets
 from blotter.llm.spreading import into_tiles
-from blotter.llm.words import spaced_words
 from blotter.workspace import materialize
 
 _SKETCH_SCHEMA = """
@@ -43,7 +47,8 @@ class MinHashSettings:
     """Documents are linked if their sets of `shingle_words`-word shingles overlap by `threshold_percent` or more.
 
     There are as many bands as it takes to miss a pair at the threshold with `miss_probability` at most; closer pairs
-    are missed far less often. A side of a tile holds about `tile_bytes` of text and signatures.
+    are missed far less often. A side of a tile holds about `tile_bytes` of text and signatures, and more than
+    `crowd_size` outsiders in a bucket are a crowd. These two decide only the cost.
     """
 
     shingle_words: int = 5
@@ -51,6 +56,7 @@ class MinHashSettings:
     miss_probability: float = 1e-6
     band_rows: int = 6
     tile_bytes: int = 1 << 20
+    crowd_size: int = 1000
     seed: int = 0
 
     def __post_init__(self):
@@ -137,11 +143,22 @@ def _link_distinct_sets(documents: DataFrame, sketches: DataFrame, settings: Min
     )
     components = connected_components(_confirmed_links(beside_anchor, contents, settings))
 
-    unsettled = _unsettled_members(with_component(followers.drop("anchor"), components))
-    sized = unsettled.join(contents.select("node", "n_bytes"), "node").withColumnRenamed("bucket", "group")
-    tiles = into_tiles(materialize(sized), F.col("n_bytes") + 2 * settings.n_hashes, settings.tile_bytes)
-    late_links = materialize(_confirmed_links(tiles, contents, settings))
-    return components if late_links.isEmpty() else connected_components(components.union(late_links))
+    loads = contents.select("node", (F.col("n_bytes") + 2 * settings.n_hashes).alias("load"))
+
+    def unsettled(known: DataFrame) -> DataFrame:
+        return materialize(_unsettled_members(with_component(followers.drop("anchor"), known)).join(loads, "node"))
+
+    def compare(members: DataFrame, known: DataFrame, one_right_block: bool = False) -> DataFrame:
+        groups = members.withColumnRenamed("bucket", "group").withColumn("right", F.lit(True))
+        tiles = into_tiles(groups, F.col("load"), settings.tile_bytes, one_right_block=one_right_block)
+        links = materialize(_confirmed_links(tiles, contents, settings))
+        return known if links.isEmpty() else connected_components(known.union(links))
+
+    members = unsettled(components)
+    if _crowded_buckets(members, settings).count():
+        components = compare(members, components, one_right_block=True)
+        members = _disperse_crowds(unsettled(components), contents, settings)
+    return compare(members, components)
 
 
 def _bucket_followers(sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -159,7 +176,7 @@ def _bucket_followers(sketches: DataFrame, settings: MinHashSettings) -> DataFra
 
 
 def _unsettled_members(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components; `left` marks those outside the largest one."""
+    """The members of buckets with several components; `left` marks the outsiders."""
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"]
     mixed = sizes.groupBy("bucket").agg(largest.alias("largest"), F.count("*").alias("n")).where(F.col("n") > 1)
@@ -167,6 +184,33 @@ def _unsettled_members(members: DataFrame) -> DataFrame:
     return join_skewed(members, mixed, "bucket").select(*members.columns, outside.alias("left"))
 
 
+def _crowded_buckets(members: DataFrame, settings: MinHashSettings) -> DataFrame:
+    is_crowded = (F.count("*") > settings.crowd_size).alias("is_crowded")
+    return members.where(F.col("left")).groupBy("bucket").agg(is_crowded).where("is_crowded")
+
+
+def _disperse_crowds(members: DataFrame, contents: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Move the members of crowded buckets to buckets of their rarest shingles.
+
+    Two similar documents share one of those. If even that one is common, all that they share is common. So a member
+    also stays where it is if its common shingles alone could link it with a set as small as the bucket's smallest.
+    """
+    percent, is_common = settings.threshold_percent, F.col("n_holders") > settings.crowd_size
+    columns = members.drop("left").columns
+    marked = join_skewed(members, _crowded_buckets(members, settings), "bucket", "left")
+    crowd = materialize(marked.where("is_crowded").select(columns))
+    rarest = materialize(shared_rarest_shingles(contents.join(crowd, "node", "semi"), settings.shingle_words, percent))
+
+    generic = crowd.join(rarest.where(is_common).groupBy("node", "size").agg(F.max("rank").alias("n_common")), "node")
+    staying = join_skewed(generic, generic.groupBy("bucket").agg(F.min("size").alias("smallest")), "bucket").where(
+        100 * F.col("n_common") >= percent * (F.col("size") + F.col("smallest") - F.col("n_common"))
+    )
+    moved = rarest.where(~is_common).join(crowd.drop("bucket", "band").distinct(), "node")
+    moved = moved.withColumns({"bucket": F.col("shingle"), "band": F.lit(_ANY_BAND)})
+    regrouped = marked.where(F.isnull("is_crowded")).select(columns)
+    return materialize(_unsettled_members(regrouped.union(staying.select(columns)).union(moved.select(columns))))
+
+
 def _confirmed_links(members: DataFrame, contents: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links between the components of tile members. Texts travel only for members whose signatures found a partner."""
     signed = join_skewed(members.select(_MEMBER_COLUMNS), contents.select("node", "signature"), "node")
@@ -175,21 +219,11 @@ def _confirmed_links(members: DataFrame, contents: DataFrame, settings: MinHashS
     return map_tiles(with_text, partial(_confirm_on_sets, settings=settings), "one long, other long")
 
 
-def _shingle_sets(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
-    """The sorted, distinct shingle hashes of each text."""
-    for part in text_slices([batch]):
-        words = spaced_words(part["text"])
-        shingles = words.ngrams(shingle_words)[-1]
-        for start, stop in pairwise(words.bounds.tolist()):
-            ordered = np.sort(shingles[max(start, min(start + shingle_words, stop) - 1) : stop])
-            yield ordered[run_bounds(ordered)[:-1]]
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHashSettings) -> Iterator[pa.RecordBatch]:
     """A set's minima under universal hashes a * x + b modulo 2 ** 64, each stored as a 16-bit digest."""
     a, b = np.random.default_rng(settings.seed).integers(0, 1 << 64, (2, settings.n_hashes), np.uint64) | 1
     for batch in text_slices(batches):
-        sets = list(_shingle_sets(batch, settings.shingle_words))
+        sets = list(shingle_sets(batch, settings.shingle_words))
         minima = np.full((len(sets), settings.n_hashes), np.iinfo(np.uint64).max, np.uint64)
         for lowest, shingles in zip(minima, sets):
             for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
@@ -236,7 +270,7 @@ def _verify_signatures(batch: pa.RecordBatch, settings: MinHashSettings) -> pa.R
 
 def _confirm_on_sets(batch: pa.RecordBatch, settings: MinHashSettings) -> pa.RecordBatch:
     """Compare plausible pairs by their full sets, passing over those that earlier links have connected."""
-    sets = list(_shingle_sets(batch, settings.shingle_words))
+    sets = list(shingle_sets(batch, settings.shingle_words))
     components = batch["component"].to_numpy().tolist()
     parents: dict[int, int] = {}
 

@@ -68,7 +68,7 @@ def pack_documents(
     A null or empty text is just the end id. Every row is packed, also with a null or repeated id. Equal lengths are
     placed by id. Other columns are ignored, and an empty table gives no sequences.
     """
-    pools = scatter(documents.select(F.col("doc_id").cast("long"), "text"), ["doc_id"], pool_bytes)
+    pools = scatter(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", pool_bytes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None

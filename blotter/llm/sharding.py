@@ -27,7 +27,7 @@ def shuffle_into_shards(
     names = rows.drop("shard", "slot").columns
     fields = [f"field_{at}" for at in range(len(names))]
     records = rows.drop("shard", "slot").toDF(*fields)
-    scattered = scatter(records, [fields[names.index(key)]], bucket_bytes, MIN_BUCKETS, seed)
+    scattered = scatter(records, fields[names.index(key)], bucket_bytes, MIN_BUCKETS, seed=seed)
 
     # One row per bucket, and `scatter` bounds the number of buckets.
     rows_before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")

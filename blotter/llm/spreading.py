@@ -1,7 +1,6 @@
 """Ways to join and group that give every task a bounded share, even if one key holds a third of the rows."""
 
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql.types import NumericType
 from blotter.frames import BROADCAST_ROW_OVERHEAD, MAX_BROADCAST_BYTES, join_skewed
 from blotter.workspace import materialize
 
+# Where a bucket is a task, there are at most this many, so a table with a row for each may be broadcast.
 MAX_BUCKETS = 1 << 22
 
 
@@ -45,7 +45,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
 
 
-def scatter(rows: DataFrame, key: Sequence[str], bucket_bytes: int, min_buckets: int = 1, seed: int = 0) -> Scattered:
+def scatter(
+    rows: DataFrame, key: str, bucket_bytes: int, min_buckets: int = 1, max_buckets: int = MAX_BUCKETS, seed: int = 0
+) -> Scattered:
     """Deal rows uniformly into buckets of about `bucket_bytes` by a seeded hash of `key`. Nothing is shuffled yet.
 
     If one key repeats so often that it overfills its bucket, the rows are stored under serial numbers and dealt
@@ -53,11 +55,11 @@ def scatter(rows: DataFrame, key: Sequence[str], bucket_bytes: int, min_buckets:
     """
     n_rows, n_bytes = measure(rows)
     n_buckets = max(min_buckets, math.ceil(n_bytes / bucket_bytes))
-    if n_buckets > MAX_BUCKETS:
-        raise ValueError(f"{n_bytes} bytes need more than {MAX_BUCKETS} buckets of {bucket_bytes}: use larger ones")
+    if n_buckets > max_buckets:
+        raise ValueError(f"{n_bytes} bytes need more than {max_buckets} buckets of {bucket_bytes}: use larger ones")
 
-    def deal(source: DataFrame, by: Sequence[str]) -> Scattered:
-        bucket = F.pmod(F.xxhash64(F.lit(seed), *by), F.lit(n_buckets)).cast("int")
+    def deal(source: DataFrame, by: str) -> Scattered:
+        bucket = F.pmod(F.xxhash64(F.lit(seed), by), F.lit(n_buckets)).cast("int")
         dealt = source.select(*rows.columns, bucket.alias("bucket"))
         return Scattered(dealt, dealt.groupBy("bucket").count(), n_rows, n_buckets)
 
@@ -65,35 +67,38 @@ def scatter(rows: DataFrame, key: Sequence[str], bucket_bytes: int, min_buckets:
     fullest = by_key.counts.agg(F.max("count")).first()[0] or 0
     if fullest <= 2 * n_rows / n_buckets + 64:
         return by_key
-    return deal(materialize(rows.withColumn("serial", F.monotonically_increasing_id())), ["serial"])
+    return deal(materialize(rows.withColumn("serial", F.monotonically_increasing_id())), "serial")
 
 
-def into_tiles(members: DataFrame, size: Column, limit: int) -> DataFrame:
-    """Cut the comparison of each group's `left` members with all its members into tiles of bounded size.
+def into_tiles(members: DataFrame, size: Column, limit: int, *, one_right_block: bool = False) -> DataFrame:
+    """Cut the comparison of each group's `left` members with its `right` members into tiles of bounded size.
 
-    `members` has `group`, `node` and the flag `left`. Both sides of a group are hashed into blocks whose `size`
-    adds up to about `limit`, and a tile is one left block with one right block. A member is repeated for every
-    `tile` that it takes part in, flagged `left`, `right` or both. Groups with nothing to compare give no tiles.
+    `members` has `group`, `node` and those two flags. Both sides of a group are hashed into blocks whose `size` adds
+    up to about `limit`, and a tile is one left block with one right block. A member is repeated for every
+    `tile` that it takes part in, with the flags that it has there. Groups with nothing to compare give no tiles.
+
+    `one_right_block` makes only the tiles of each group's first right block, as a first look at linear cost.
     """
+    left, right = F.col("left"), F.col("right")
 
-    def n_blocks(sizes: Column) -> Column:
-        return F.least(F.ceil(F.sum(sizes) / limit), F.count(sizes))
+    def n_blocks(side: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(side, size)) / limit), F.count_if(side))
 
     shapes = members.groupBy("group").agg(
-        n_blocks(F.when(F.col("left"), size)).alias("height"), n_blocks(size).alias("width"), F.count("*").alias("n")
+        n_blocks(left).alias("height"), n_blocks(right).alias("width"), F.count("*").alias("n")
     )
     height, width = F.col("height"), F.col("width")
     row, column = (F.pmod(F.xxhash64("node"), extent) for extent in (height, width))
-    as_right = F.sequence(column, column + (height - 1) * width, width)
-    as_left = F.sequence(row * width, (row + 1) * width - 1)
-    places = F.when(F.col("left"), F.array_union(as_left, as_right)).otherwise(as_right)
+    n_columns = F.lit(1) if one_right_block else width
+    as_left = F.when(left, F.sequence(row * width, row * width + n_columns - 1))
+    as_right = F.when(right & (column < n_columns), F.sequence(column, column + (height - 1) * width, width))
     return (
-        join_skewed(members, shapes.where((height > 0) & (F.col("n") > 1)), "group")
-        .withColumn("place", F.explode(places))
+        join_skewed(members, shapes.where((height > 0) & (width > 0) & (F.col("n") > 1)), "group")
+        .withColumn("place", F.explode(F.array_union(as_left.otherwise(F.array()), as_right.otherwise(F.array()))))
         .select(
             F.xxhash64("group", "place").alias("tile"),
-            (F.col("left") & (F.floor(F.col("place") / width) == row)).alias("left"),
-            (F.col("place") % width == column).alias("right"),
-            *[name for name in members.columns if name not in ("group", "left")],
+            (left & (F.floor(F.col("place") / width) == row)).alias("left"),
+            (right & (F.col("place") % width == column)).alias("right"),
+            *members.drop("group", "left", "right").columns,
         )
     )

@@ -58,10 +58,10 @@ def test_sample_documents_are_scored_by_all_the_others(spark, small_data):
     assert_scores(queries.backoff_scores(spark, small_data).collect(), brute_force(rows, None, 3))
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_awkward_rows_in_many_blocks(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (4, 3)])
+def test_awkward_rows_in_many_blocks_directly_and_through_relays(spark, order, fan_out):
     rows = [*awkward_documents(), *[(doc_id, prose(doc_id % 70, 80)) for doc_id in range(100)]]
-    result = score_by_stupid_backoff(documents(spark, rows), order=order, block_bytes=20_000).collect()
+    result = score_by_stupid_backoff(documents(spark, rows), order=order, block_bytes=20_000, fan_out=fan_out).collect()
     assert_scores(result, brute_force(rows, None, order))
     assert all((row.perplexity is None) == (row.n_words == 0) for row in result)
 

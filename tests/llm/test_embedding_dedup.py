@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from blotter.llm import queries
+from blotter.llm import embedding_dedup, queries
 from blotter.llm.embedding_dedup import find_near_duplicate_vectors
 from blotter.llm.lattice import ROOTS, LatticeHash, nearest_lattice_points, visits
 from tests.llm.graphs import components_of
@@ -41,7 +41,7 @@ def test_recall_at_the_threshold_holds_at_every_corpus_size(n_vectors, dimension
 
 def test_crowded_cells_count_each_link_once(spark):
     random = np.random.default_rng(1)
-    crowd = random.standard_normal(32) + 0.02 * random.standard_normal((300, 32))
+    crowd = random.standard_normal(32) + random.uniform(0, 0.5, (300, 1)) ** 2 * random.standard_normal((300, 32))
     angles = np.arange(12) * 0.25
     arc = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30)))
     vectors = np.vstack([crowd, crowd[:20], 3 * crowd[:5], arc, *pairs_at(0.94, 60, 32), *pairs_at(0.929, 90, 32)])
@@ -55,6 +55,21 @@ def test_crowded_cells_count_each_link_once(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in result)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    crowd = random.standard_normal(16) + 0.02 * random.standard_normal((20_000, 16))
+    map_tiles, n_tiled = embedding_dedup.map_tiles, []
+
+    def count_rows(tiles, *arguments):
+        n_tiled.append(tiles.count())
+        return map_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", count_rows)
+    result = find_near_duplicate_vectors(table(spark, [(*row, 0) for row in enumerate(crowd.tolist())], SCHEMA))
+    assert result.groupBy("n_links", "component_id").count().collect() == [(19_999, 0, 20_000)]
+    assert n_tiled == [0]
+
+
 def test_sample_embeddings_match_brute_force(spark, small_data):
     _, vectors, labels = zip(*sorted(stored_rows(small_data, "embeddings", "vec_id", "embedding", "label")))
     result = queries.near_duplicate_embeddings(spark, small_data).sort("vec_id").collect()

@@ -6,10 +6,11 @@ from itertools import combinations
 
 import pytest
 
-from blotter.llm import queries
+from blotter.llm import minhash, queries
 from blotter.llm.minhash import MinHashSettings, drop_near_duplicates, find_near_duplicates
+from blotter.llm.shingles import shared_rarest_shingles
 from tests.llm.graphs import components_of
-from tests.llm.samples import awkward_documents, documents, prose, reworded, stored_rows
+from tests.llm.samples import awkward_documents, documents, prose, reworded, stored_rows, table
 
 
 def shingles(text: str | None, size: int) -> set:
@@ -41,17 +42,48 @@ def test_sample_documents_match_brute_force(spark, medium_data):
     assert all(row.kept == (row.doc_id == row.component_id) for row in result)
 
 
-def test_crowded_buckets_chains_and_awkward_rows_match_brute_force(spark):
+@pytest.mark.parametrize("crowd_size", [8, 1000])
+def test_crowded_buckets_chains_and_awkward_rows_match_brute_force(spark, crowd_size):
     # Variants of one text at distances around the threshold: anchors settle only part of their buckets.
     base, story = prose(1, 150), prose(2, 400).split()
     cousins = [reworded(reworded(base, 3, family), 1 + at % 3, 100 + at) for at, family in enumerate([*range(12)] * 12)]
     chain = [" ".join(story[start : start + 150]) for start in range(0, 250, 10)]
     at_threshold = [" ".join(f"w{at}" for at in range(n_words)) for n_words in (22, 19, 16)]
     rows = [*enumerate([*cousins, *chain, *at_threshold, *[prose(3, 50)] * 80]), *awkward_documents()]
-    settings = MinHashSettings(shingle_words=3, threshold_percent=85, tile_bytes=20_000)
+    settings = MinHashSettings(shingle_words=3, threshold_percent=85, tile_bytes=20_000, crowd_size=crowd_size)
     assert groups(find_near_duplicates(documents(spark, rows), settings).collect()) == brute_force(rows, 3, 85)
 
 
+def test_pages_of_one_template_and_loose_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    template, base = prose(6, 150), prose(7, 150)
+    pages = [f"{template} {prose(1000 + at, 45)}" for at in range(1500)]
+    loose_copies = [reworded(base, 1 if at % 8 == 0 else 2, at) for at in range(1500)]
+    too_loose = [
+        " ".join(f"z{at}" if 9 < n < 90 and n % 20 == at % 20 else word for n, word in enumerate(base.split()))
+        for at in range(900)
+    ]
+    into_tiles, n_outsiders = minhash.into_tiles, []
+
+    def count_outsiders(members, *arguments, **options):
+        n_outsiders.append(members.where("left").groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
+        return into_tiles(members, *arguments, **options)
+
+    monkeypatch.setattr(minhash, "into_tiles", count_outsiders)
+    frame = documents(spark, list(enumerate([*pages, *too_loose, *loose_copies, reworded(pages[5], 1, 0)])))
+    result = find_near_duplicates(frame, MinHashSettings(tile_bytes=100_000, crowd_size=50)).sort("doc_id").collect()
+    assert [row.component_id for row in result] == [*range(2400), *[2400] * 1500, 5]
+    assert n_outsiders[0] > 300 and n_outsiders[-1] <= 50, "no crowd should be left for the full comparison"
+
+
+def test_similar_sets_share_one_of_their_rarest_shingles(spark):
+    texts = [reworded(prose(at % 5, 40 + at % 7), at % 4, at % 11) for at in range(150)]
+    held = shared_rarest_shingles(table(spark, list(enumerate(texts)), "node long, text string"), 3, 70).collect()
+    rarest = [{row.shingle for row in held if row.node == node} for node in range(len(texts))]
+    for (one, one_rarest), (other, other_rarest) in combinations(zip([shingles(text, 3) for text in texts], rarest), 2):
+        assert len(one_rarest) <= 0.3 * len(one) + 1
+        assert one_rarest & other_rarest or 100 * len(one & other) < 70 * len(one | other)
+
+
 def test_dropping_leaves_one_row_of_each_group_with_all_columns(spark):
     text, other = prose(4, 200), prose(5, 200)
     rows = [(3, text), (3, text), (7, reworded(text, 1, 0)), (None, text), (3, other), (8, None), (9, "")]

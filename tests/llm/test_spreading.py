@@ -26,16 +26,16 @@ def test_tiles_are_small_and_cover_each_pair_once(spark):
     members = [(0, node, node % 3 == 0) for node in range(300)] + [(1, 1, True), (2, 1, False), (2, 2, False)]
     frame = table(spark, members, "group long, node long, left boolean").select("group", "node", "left")
     tiles = defaultdict(list)
-    for row in into_tiles(frame, F.lit(1), 25).collect():
+    for row in into_tiles(frame.withColumn("right", F.col("node") < 280), F.lit(1), 25).collect():
         tiles[row.tile].append(row)
     pairs = Counter((a.node, b.node) for rows in tiles.values() for a in rows if a.left for b in rows if b.right)
-    assert pairs == Counter((a, b) for a in range(0, 300, 3) for b in range(300))
+    assert pairs == Counter((a, b) for a in range(0, 300, 3) for b in range(280))
     assert max(map(len, tiles.values())) < 80
 
 
 def test_a_key_with_a_third_of_the_rows_does_not_overfill_a_bucket(spark):
     rows = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
-    counts = [row["count"] for row in scatter(rows, ["doc_id"], bucket_bytes=20_000).counts.collect()]
+    counts = [row["count"] for row in scatter(rows, "doc_id", bucket_bytes=20_000).counts.collect()]
     assert sum(counts) == 9000
     assert max(counts) < 400
 
