@@ -15,14 +15,17 @@ _PARTIAL_SCHEMA = "position int, array binary"
 
 
 def sum_over_tasks(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], dtype: type = np.float64
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    dtype: type = np.float64,
+    max_fetched: int = FAN_IN,
 ) -> np.ndarray:
     """Apply `compute` to each partition of `rows`, and add the results."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         yield TaskContext.get().partitionId(), compute(batches)
 
-    return sum_numbered(rows, numbered, rows.rdd.getNumPartitions(), dtype)
+    return sum_numbered(rows, numbered, rows.rdd.getNumPartitions(), dtype, max_fetched)
 
 
 def sum_numbered(
@@ -30,10 +33,12 @@ def sum_numbered(
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]],
     n_sums: int,
     dtype: type = np.float64,
+    max_fetched: int = FAN_IN,
 ) -> np.ndarray:
     """Add the arrays that `compute` yields from the partitions of `rows`, each under its own number below `n_sums`.
 
     The numbers alone decide the shape and order of the tree, so the sum is the same whichever task yields which array.
+    The caller adds the last `max_fetched` arrays itself, which saves a shuffle and costs their memory.
     """
 
     def partial_sum(position: int, array: np.ndarray) -> pa.RecordBatch:
@@ -51,7 +56,7 @@ def sum_numbered(
         return pa.table(partial_sum(partials["position"][0].as_py() // FAN_IN, add(partials)))
 
     sums = rows.mapInArrow(run_task, _PARTIAL_SCHEMA)
-    while n_sums > FAN_IN:
+    while n_sums > max_fetched:
         sums = sums.groupBy(F.floor(F.col("position") / FAN_IN)).applyInArrow(merge, _PARTIAL_SCHEMA)
         n_sums = -(-n_sums // FAN_IN)
     return add(sums.toArrow())
