@@ -67,7 +67,7 @@ class TermWeights:
                 counts[-1] += len(segments)
             return counts
 
-        counts = sum_over_tasks(texts.select("text"), tally, np.int64)
+        counts = sum_over_tasks(texts.select("text"), tally, np.int64, max_fetched=1)
         idf = np.log1p((counts[-1] + 1) / (counts[:-1] + 1))
         return cls(idf.astype(np.float32), int(counts[-1]))
 
@@ -106,11 +106,11 @@ class LatentSpace:
                         total += np.bincount(columns.ravel(), (values * loadings[:, None]).ravel(), N_COLUMNS)
                 return product.T
 
-            return sum_over_tasks(passages, multiply, np.float32).reshape(basis.shape)
+            return sum_over_tasks(passages, multiply, np.float32, max_fetched=1).reshape(basis.shape)
 
         basis = np.random.default_rng(seed).standard_normal((N_COLUMNS, rank + _OVERSAMPLING), np.float32)
         for _ in range(_POWER_ITERATIONS):
-            basis = np.linalg.qr(times_gram_matrix(basis)).Q
+            basis = _orthonormal(times_gram_matrix(basis))
         energies, rotation = np.linalg.eigh(basis.T @ times_gram_matrix(basis))
         leading = np.flatnonzero(energies >= 1e-5 * energies[-1])[::-1][:rank]
         return cls(weights, basis @ rotation[:, leading])
@@ -133,6 +133,20 @@ def passage_terms(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(cut, "terms binary").distinct()
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """Orthonormal columns with the same span, and zeros beyond its rank.
+
+    Whitening by the small Gram matrix needs a fraction of the memory of a QR decomposition. Doing it twice removes the
+    rounding errors of the first time.
+    """
+    for _ in range(2):
+        blocks = (block.astype(np.float64) for block in np.array_split(columns, 16))
+        energies, rotation = np.linalg.eigh(sum(block.T @ block for block in blocks))
+        spanned = energies > 1e-10 * energies[-1]
+        columns = columns @ (rotation * spanned / np.sqrt(np.where(spanned, energies, 1))).astype(np.float32)
+    return columns
+
+
 def _buckets(terms: np.ndarray) -> np.ndarray:
     return terms.view(np.int64) & (N_FREQUENCY_BUCKETS - 1)
 

@@ -28,6 +28,7 @@ _N_SIGNALS = _N_KINDS + 6
 _KNOT_QUANTILES = (0.0, 0.05, 0.25, 0.75, 0.95)
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
+_ROWS_AT_ONCE = 2048
 # The prior of a site counts as at least and at most this many documents.
 _PRIOR_WEIGHT_RANGE = (2.0, 1e6)
 _LEAST_PROBABILITY = 1e-4
@@ -49,12 +50,15 @@ class QualityClassifier:
         if len(labels) == 0 or labels.min() == labels.max():
             return cls(np.empty((0, _N_SIGNALS)), np.ones(_N_SIGNALS), np.log([base_rate / (1 - base_rate)]), base_rate)
         knots, spreads = np.quantile(signals, _KNOT_QUANTILES, axis=0), np.maximum(signals.std(axis=0), 0.01)
-        inputs = _hinges(signals, knots, spreads)
-        weights, penalty = np.zeros(inputs.shape[1]), _RIDGE * np.eye(inputs.shape[1])
+        weights = np.zeros(1 + knots.size)
         for _ in range(_NEWTON_STEPS):
-            predicted = _sigmoid(inputs @ weights)
-            curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + penalty
-            step = np.linalg.solve(curvature, inputs.T @ (predicted - labels) + _RIDGE * weights)
+            gradient, curvature = _RIDGE * weights, _RIDGE * np.eye(len(weights))
+            for start in range(0, len(labels), _ROWS_AT_ONCE):
+                inputs = _hinges(signals[start : start + _ROWS_AT_ONCE], knots, spreads)
+                predicted = _sigmoid(inputs @ weights)
+                gradient += inputs.T @ (predicted - labels[start : start + _ROWS_AT_ONCE])
+                curvature += (inputs.T * (predicted * (1 - predicted))) @ inputs
+            step = np.linalg.solve(curvature, gradient)
             weights -= step / max(1, np.abs(step).max())
             if np.abs(step).max() < 1e-6:
                 break

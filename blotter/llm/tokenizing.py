@@ -31,19 +31,24 @@ class Vocabulary:
     """A tokenizer's definition, which travels with the tasks so that executors need no copy of its file."""
 
     definition: str
-    size: int
+    token_lengths: np.ndarray
     is_piecewise: bool
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
         """Read a `tokenizers` JSON file; by default `DEFAULT_FILE` in the folder that TOKENIZER_DIR names."""
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(definition, size, _is_plain_byte_level(json.loads(definition)))
+        parts = json.loads(definition)
+        tokens = parts["model"]["vocab"]
+        ids = tokens if isinstance(tokens, dict) else {token: number for number, (token, _) in enumerate(tokens)}
+        ids = ids | {token["content"]: token["id"] for token in parts.get("added_tokens", [])}
+        lengths = np.zeros(max(ids.values()) + 1, np.int32)
+        lengths[list(ids.values())] = list(map(len, ids))
+        return cls(definition, lengths, _is_plain_byte_level(parts))
 
     def id_type(self, end_id: int) -> np.dtype:
         """The narrowest little-endian type that holds every id."""
-        return np.dtype("<u2" if max(self.size - 1, end_id) < 1 << 16 else "<u4")
+        return np.dtype("<u2" if max(len(self.token_lengths) - 1, end_id) < 1 << 16 else "<u4")
 
 
 class Encoder:
@@ -57,14 +62,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._id_type, self._is_piecewise = end_id, vocabulary.id_type(end_id), vocabulary.is_piecewise
-        ids = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(vocabulary.size, np.int32)
-        self._token_bytes[list(ids.values())] = list(map(len, ids))
+        self._token_bytes = vocabulary.token_lengths
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by the end id, and the bounds of each text among them."""
         ids, bounds = self._encode_by_pieces(texts) if self._is_piecewise else self._encode_whole(texts)
+        # Arrow would keep the hash table's memory, for as long as Spark keeps this worker.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
