@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.fields import FIELDS
 from blotter.jobs import training
 from blotter.jobs.evaluation import evaluate, log_evaluation
 from blotter.jobs.publishing import publish_requests
@@ -16,7 +17,7 @@ from blotter.model.versions import FULL_MODEL, PRODUCTION, ModelVersion
 from blotter.operators.cleaning import clean
 from blotter.operators.predictions import alerts
 from blotter.operators.scoring import vector_scores
-from blotter.operators.splitting import HOLDOUT_SHARE, TEST, VALIDATION, stratified_split
+from blotter.operators.splitting import HOLDOUT_SHARE, TEST, VALIDATION, stratified_split, with_content_key
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.feature_store import FeatureStore
 from blotter.sources.topics import FolderTopic, Topic
@@ -43,9 +44,8 @@ class SystemSettings:
 
 def train_and_evaluate(records: DataFrame, home: ModelHome, settings: SystemSettings) -> ModelVersion:
     """Train on raw incident records, register the model without a stage, and log its held-out metrics."""
-    # CSV records have no key of their own. The made-up one is stable once the rows are stored.
     key = "row_id"
-    stored = training.learning_rows(clean(records).withColumn(key, F.monotonically_increasing_id()), key)
+    stored = training.learning_rows(with_content_key(clean(records).select(*FIELDS, "label"), key), key)
     rows = settings.split(stored, key)
     data = training.prepare(rows, key, home.features, settings.training)
     model = training.save(training.fit(data, settings.training), home, settings.model_name)
