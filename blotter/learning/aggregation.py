@@ -25,7 +25,9 @@ def sum_over_tasks(
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         yield TaskContext.get().partitionId(), compute(batches)
 
-    return sum_numbered(rows, numbered, rows.rdd.getNumPartitions(), dtype, max_fetched)
+    total = sum_numbered(rows, numbered, rows.rdd.getNumPartitions(), dtype, max_fetched)
+    # Spark runs no task at all once it knows that there are no rows.
+    return total if np.ndim(total) else compute(iter([])).astype(dtype)
 
 
 def sum_numbered(

@@ -98,3 +98,4 @@ def test_task_results_add_up_through_any_number_of_levels(spark, n_partitions):
         return sum((np.array([len(batch), batch["id"].to_numpy().sum()]) for batch in batches), np.zeros(2))
 
     assert sum_over_tasks(spark.range(0, 50, 1, n_partitions), count_and_sum).tolist() == [50, 1225]
+    assert sum_over_tasks(spark.range(50).limit(0), count_and_sum).tolist() == [0, 0]
