@@ -24,7 +24,7 @@ from blotter.llm.lattice import LatticeHash, visits
 from blotter.llm.spreading import into_tiles
 from blotter.workspace import materialize
 
-_VISIT_SCHEMA = "node long, scope long, table int, cell long, at_home boolean"
+_VISIT_SCHEMA = "node long, core long, scope long, table int, cell long, at_home boolean"
 _LINK_SCHEMA = "node long, n_found long, root long"
 _VECTORS_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 1 << 18
@@ -59,13 +59,13 @@ def find_near_duplicate_vectors(
 
     largest_scope = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     hashing = LatticeHash.design(threshold, largest_scope, recall, seed=seed)
-    stays = distinct.select("node", "scope", vector).mapInArrow(partial(_visit_cells, hashing=hashing), _VISIT_SCHEMA)
-    members = materialize(stays.select(F.xxhash64("scope", "table", "cell").alias("cell"), "node", "table", "at_home"))
-    cores = materialize(_find_cores(members, distinct, threshold, crowd_size=tile_rows))
+    # A vector outside all cores gets a negative core number of its own.
+    alone = distinct.withColumn("core", -1 - F.col("node"))
+    cores = materialize(_find_cores(_cell_members(alone, hashing).drop("core"), distinct, threshold, tile_rows))
+    cored = distinct.join(cores.drop("n_copies"), "node").unionByName(alone.join(cores, "node", "anti"))
 
-    core = F.coalesce("core", -1 - F.col("node")).alias("core")
-    cored = distinct.join(cores.drop("n_copies"), "node", "left").select("node", "n_copies", vector, core)
-    tiles = into_tiles(_sides(members, cores), F.lit(1), tile_rows).join(cored, "node")
+    sides = materialize(_sides(_cell_members(cored, hashing)))
+    tiles = into_tiles(sides, F.lit(1), tile_rows).join(cored.select("node", "n_copies", "core", vector), "node")
     compared = materialize(map_tiles(tiles, partial(_link_tiles, hashing=hashing, threshold=threshold), _LINK_SCHEMA))
     sized = join_skewed(cores, cores.groupBy("core").agg(F.sum("n_copies").alias("n_rows")), "core")
     found = compared.union(sized.select("node", F.col("n_rows") - F.col("n_copies"), "core"))
@@ -85,6 +85,13 @@ def find_near_duplicate_vectors(
     )
 
 
+def _cell_members(vectors: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """One row for each `cell` that a vector is `at_home` in or probes."""
+    visit = partial(_visit_cells, hashing=hashing)
+    stays = vectors.select("node", "core", "scope", "embedding").mapInArrow(visit, _VISIT_SCHEMA)
+    return stays.withColumn("cell", F.xxhash64("scope", "table", "cell")).drop("scope")
+
+
 def _find_cores(members: DataFrame, vectors: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
     """The `node` and `n_copies` of each vector that is in a core, and as `core` the node at its centre.
 
@@ -107,17 +114,14 @@ def _find_cores(members: DataFrame, vectors: DataFrame, threshold: float, crowd_
     return paired.mapInArrow(keep_close, "node long, n_copies long, core long")
 
 
-def _sides(members: DataFrame, cores: DataFrame) -> DataFrame:
+def _sides(members: DataFrame) -> DataFrame:
     """Groups that compare each cell's residents with its members, but not its largest core with itself."""
     at_home = F.col("at_home")
-    if cores.isEmpty():
-        return members.select("node", "table", stack_rows([_side(0, at_home, F.lit(True))]))
-    cored = members.join(cores, "node", "left")
-    sizes = cored.dropna(subset="core").groupBy("cell", "core").count()
+    sizes = members.where(F.col("core") >= 0).groupBy("cell", "core").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "core"))["core"].alias("largest"))
     inside = F.coalesce(F.col("core") == F.col("largest"), F.lit(False))
     sides = [_side(0, at_home & ~inside, F.lit(True)), _side(1, at_home & inside, ~inside & ~F.isnull("largest"))]
-    split = join_skewed(cored, largest, "cell", "left").select("node", "table", stack_rows(sides))
+    split = join_skewed(members, largest, "cell", "left").select("node", "table", stack_rows(sides))
     return split.where(F.col("left") | F.col("right"))
 
 
@@ -146,7 +150,7 @@ def _visit_cells(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Ite
         for rows, vectors in _by_dimension(part):
             cells = hashing.cells(vectors)
             row, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
-            owners = {name: rows[name].take(row) for name in ("node", "scope")}
+            owners = {name: rows[name].take(row) for name in ("node", "core", "scope")}
             yield pa.record_batch({**owners, "table": table, "cell": cells.ravel(), "at_home": probe == 0})
 
 
