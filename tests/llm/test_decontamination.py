@@ -44,6 +44,35 @@ def test_verbatim_and_reworded_items_are_found_in_a_benchmark_far_larger_than_th
     assert sum(doc_id >= 200 for doc_id, _ in leaks) >= 0.95 * 200
 
 
+def test_short_and_templated_items_are_found_among_thousands_with_the_default_settings(spark):
+    opening = prose(77, 8)
+    items = [prose(10_000 + number, 8 + number % 13) for number in range(4500)]
+    items += [f"{opening} {prose(20_000 + number, 12)}" for number in range(500)]
+    changed = [(number, reworded(items[number], 3, number)) for number in range(4500) if number % 13 >= 7]
+    plantings = [*enumerate(items), *[(0, items[0])] * 300, *changed]
+    rows = [(at, f"{prose(at, at % 50)} {text} {prose(at + 50_000, 40)}") for at, (_, text) in enumerate(plantings)]
+    clean = [(-seed, prose(seed, 100)) for seed in range(90_000, 90_300)]
+    benchmark = table(spark, list(enumerate(items)), "item_id long, text string")
+
+    leaks = {(row.doc_id, row.item_id) for row in find_leaks(documents(spark, [*rows, *clean]), benchmark).collect()}
+    missed = [(at, number) not in leaks for at, (number, _) in enumerate(plantings)]
+    n_verbatim, n_changed = sum(missed[: -len(changed)]), sum(missed[-len(changed) :])
+    print(f"missed {n_verbatim} of {len(missed) - len(changed)} verbatim, {n_changed} of {len(changed)} reworded")
+    assert n_verbatim == 0
+    assert n_changed <= 0.05 * len(changed)
+    assert all(doc_id >= 0 for doc_id, _ in leaks)
+
+
+def test_a_shared_run_is_checked_wherever_it_stands_and_whatever_its_cosine(spark):
+    items = [(n_words, prose(500 + n_words, n_words)) for n_words in (8, 17, 32, 33, 70)]
+    cases = [(item, before, after) for item in items for before in range(34) for after in (0, 40)]
+    rows = [(at, f"{prose(1, before)} {text} {prose(2, after)}") for at, ((_, text), before, after) in enumerate(cases)]
+    benchmark = table(spark, items, "item_id long, text string")
+    leaks = find_leaks(documents(spark, rows), benchmark, LeakSettings(min_cosine=2.0)).collect()
+    expected = {(at, item_id, 1.0) for at, ((item_id, _), _, _) in enumerate(cases)}
+    assert {(row.doc_id, row.item_id, row.lcs_share) for row in leaks} == expected
+
+
 def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     question = [f"term{at}" for at in range(24)]
     loose = " ".join(word if at % 2 else "other" for at, word in enumerate(question))
