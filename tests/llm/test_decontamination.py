@@ -84,6 +84,27 @@ def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     assert {(row.doc_id, row.item_id) for row in result if row.contaminated} == {(1, 7), (None, 7)}
 
 
+@pytest.mark.parametrize("leak_settings", [LeakSettings(), LeakSettings(min_cosine=2.0)])
+def test_a_short_item_counts_only_whole_and_beside_its_stated_answer(spark, leak_settings):
+    # These questions and answers are made up for the test.
+    items = [(1, "Who first mapped Zorbia?", "Ada Quill"), (2, "Tin or zinc?", "zinc"), (3, "Name one moon", None)]
+    passages = [
+        "Who first mapped Zorbia? Ada Quill.",
+        "Ada Quill is who first fully mapped Zorbia.",
+        "Tin or zinc? Zinc.",
+        "Who first mapped Zorbia? Nobody knows.",
+        "Who mapped Zorbia? Ada Quill.",
+        "Zorbia mapped first who? Ada Quill.",
+        f"Who first mapped Zorbia? {prose(0, 200)} Ada Quill.",
+        "Tin or zinc?",
+        "Name one moon",
+    ]
+    rows = [(at, f"{prose(at, 30 + at)} {text} {prose(at + 50, 60)}") for at, text in enumerate(passages)]
+    benchmark = table(spark, items, "item_id long, text string, answer string")
+    leaks = find_leaks(documents(spark, rows), benchmark, leak_settings).collect()
+    assert {(row.doc_id, row.item_id) for row in leaks} == {(0, 1), (1, 1), (2, 2)}
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     result = flag_contaminated(documents(spark, [(1, prose(1, 50))]), table(spark, [], "item_id long, text string"))
     assert [row[:3] for row in result.collect()] == [(1, False, 0)]
