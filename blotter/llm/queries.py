@@ -36,10 +36,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Write the documents' token ids to an indexed store, fetch each document by its key, and sum up what came back."""
+    """Write the documents' token ids to an indexed store, read every row back, by key where possible, and sum it up."""
     documents = read_corpus_table(spark, data_dir, "documents")
     store = write_token_store(documents, output or new_folder(spark, "tokens"), Vocabulary.load(tokenizer_file))
-    return store.lookup(documents).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.read_back(spark).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -78,12 +78,23 @@ class TokenStore:
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """Every stored document, also those that no key leads to, with the columns of `lookup`."""
-
+        return self._fetch_places(self._catalog(spark))
+
+    def read_back(self, spark: SparkSession) -> DataFrame:
+        """The rows of `scan`: the first of each id fetched through the index, and all others by their place."""
+        catalog = self._catalog(spark)
+        keyed = _first_of_each_id(catalog)
+        n_shards = (catalog.agg(F.max("shard")).first()[0] or 0) + 1
+        # Scattered keys would make every task read through every shard.
+        keys = keyed.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("doc_id")
+        return self.lookup(keys).union(self._fetch_places(catalog.join(keyed.select("start"), "start", "anti")))
+
+    def _fetch_places(self, places: DataFrame) -> DataFrame:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from self._documents(batch["doc_id"], _as_entries(batch))
 
-        return self._catalog(spark).mapInArrow(fetch, _RESULT_SCHEMA)
+        return places.mapInArrow(fetch, _RESULT_SCHEMA)
 
     def _catalog(self, spark: SparkSession) -> DataFrame:
         places = spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.uri}/documents")
@@ -191,8 +202,7 @@ def write_token_store(
     places = in_order.mapInArrow(partial(store._write_shard, vocabulary=vocabulary), _CATALOG_SCHEMA)
     places.write.parquet(f"{store.uri}/documents")
 
-    first_place = [F.min_by(name, "start").alias(name) for name in _PLACE]
-    keyed = store._catalog(spark).dropna().groupBy("doc_id").agg(*first_place)
+    keyed = _first_of_each_id(store._catalog(spark))
     part_of = F.arrow_udf(lambda doc_ids: pa.array(store._part_of(doc_ids.to_numpy())), "int")
     parts = keyed.withColumn("part", part_of("doc_id")).repartitionById(store.n_index_parts, "part")
     parts.mapInArrow(store._write_index_part, "n_keys long").write.format("noop").mode("append").save()
@@ -200,6 +210,11 @@ def write_token_store(
     return store
 
 
+def _first_of_each_id(catalog: DataFrame) -> DataFrame:
+    """The places that the index leads to."""
+    return catalog.dropna().groupBy("doc_id").agg(*[F.min_by(name, "start").alias(name) for name in _PLACE])
+
+
 def _fingerprints(doc_ids: np.ndarray) -> np.ndarray:
     """A one-to-one hash, so that a matching fingerprint proves the key."""
     return mix(doc_ids.view(np.uint64) + GOLDEN)

@@ -36,6 +36,17 @@ def test_sample_documents_come_back_in_id_order(spark, small_data, plain_ids):
     assert sorted(map(tuple, queries.stored_token_ids(spark, small_data).collect())) == expected
 
 
+def test_rows_with_null_or_repeated_ids_come_back_with_their_own_tokens(spark, tmp_path, plain_ids):
+    rows = [(1, "one"), (2, "first of three"), (2, "second"), (2, "second"), (None, "no id"), (None, None), (3, "end")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = sorted(queries.stored_token_ids(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+
+    encoded = [(doc_id, np.array([*plain_ids(text), 0], "<u4")) for doc_id, text in rows]
+    expected = Counter((doc_id, len(ids), zlib.crc32(ids)) for doc_id, ids in encoded)
+    assert Counter((row.doc_id, row.n_tokens, row.ids_crc32) for row in result) == expected
+    assert [row.start for row in result] == [0, *(row.start + row.n_tokens for row in result[:-1])]
+
+
 def test_awkward_rows_survive_and_the_shards_hold_nothing_but_their_ids(spark, tmp_path, vocabulary, plain_ids):
     rows = [*awkward_documents(), *[(doc_id, prose(doc_id, 30)) for doc_id in range(200, 0, -2)]]
     path = tmp_path / "a 100% store"
