@@ -4,69 +4,39 @@ A prediction is timely if its event lies within a tolerance of its own arrival.
 time, no timely prediction that arrives later can fall into an hour that ended a tolerance before it, and that hour is
 closed. One partition of a topic can be read later than another, and `lag_seconds` keeps hours open for that long.
 
-Spark's watermark would drop a row from a partition that lags by even more without a trace. The stream therefore keeps
-its open hours in its checkpoint folder itself, and every prediction is either counted or set aside with a reason.
+The open hours lie in Spark's state store, and a watermark on the time of arrival closes them. Spark drops rows behind
+a watermark without a trace, so only rows without data carry that time: every prediction is counted or set aside.
 """
 
-import uuid
-from dataclasses import asdict, dataclass, replace
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blotter.frames import local_frame
 from blotter.functions.severity import p_part1
 from blotter.functions.times import HOUR, floor_time, seconds_between
 from blotter.operators.predictions import read_predictions
 from blotter.sources.batch_table import BatchTable
-from blotter.sources.files import CommitLog, Folder
+from blotter.sources.files import Folder
 from blotter.sources.tables import MESSAGE_SCHEMA
 from blotter.streaming.runner import LIVE, Trigger, start_stream
 
 LAG_SECONDS = 600
 UNTIMELY, HOUR_CLOSED = "untimely", "hour_closed"
 
-_TOTALS_SCHEMA = "crime_type string, hour bigint, n_predictions bigint, total double"
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """After the stream's batch `batch_id`, the hours from `open_from` on are open, in the table named `totals`."""
-
-    batch_id: int = -1
-    open_from: int = 0
-    totals: str | None = None
-
-
-class _OpenHours:
-    """The stream's state. A step becomes part of it by its commit, and until then it may be repeated."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._path = spark, f"{folder}/checkpoint/open_hours"
-        self._commits, self._closed = CommitLog(spark, f"{self._path}/commits"), closed_hour_table(spark, folder)
-        self._step, stored = self._commits.latest({})
-        self.progress = _Progress(**stored)
-
-    def totals(self) -> DataFrame:
-        """Count and sum per offence type and open hour."""
-        return self._read(self.progress.totals).where(F.col("hour") >= self.progress.open_from)
-
-    def advance(self, totals: DataFrame, progress: _Progress) -> None:
-        """Store new totals, publish the hours that `progress` closes, and commit."""
-        name, folder = uuid.uuid4().hex, Folder(self._spark, self._path)
-        totals.write.parquet(f"{self._path}/{name}")
-        folder.claim(name)
-        figures = {"hour_start": F.timestamp_seconds("hour"), "mean_p_part1": F.col("total") / F.col("n_predictions")}
-        self._closed.append(self._read(name).where(F.col("hour") < progress.open_from).withColumns(figures), self._step)
-        self._commits.add(self._step + 1, asdict(replace(progress, totals=name)))
-        if self._commits.reclaim(self._step):
-            folder.reclaim(self.progress.totals)
-
-    def _read(self, name: str | None) -> DataFrame:
-        if name is None:
-            return local_frame(self._spark, [], _TOTALS_SCHEMA)
-        return self._spark.read.schema(_TOTALS_SCHEMA).parquet(f"{self._path}/{name}")
+_TOTALS_SCHEMA = "hour bigint, crime_type string, n_predictions bigint, total double"
+_STATE_SCHEMA = "crime_type array<string>, n_predictions array<bigint>, total array<double>"
+# The kinds of rows in a batch: the totals of an hour that closes, an hour that took no more rows, and the input.
+_CLOSED, _REFUSED, _PREDICTION = "closed", "refused", "prediction"
+# Hours that are published while the stream is stopped get batch ids that the stream never reaches.
+_FIRST_FINAL_BATCH = 1 << 40
 
 
 def closed_hour_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -91,29 +61,86 @@ def start_closing_hours(
     spark = messages.sparkSession
     hour = F.unix_seconds(floor_time(F.col("event_time"), HOUR))
     is_timely = F.abs(seconds_between(F.col("event_time"), F.col("enqueued_at"))) <= tolerance_seconds
+    predictions = read_predictions(messages).withColumns({"hour": hour, "is_timely": is_timely.eqNullSafe(True)})
+    update = partial(_update_hour, published_until=_published_until(spark, folder))
+    hours = (
+        predictions.select("hour", "crime_type", "is_timely", "enqueued_at", p_part1(F.col("severity")).alias("p"))
+        .mapInArrow(_sum_within_batches, f"{_TOTALS_SCHEMA}, clock timestamp")
+        .withWatermark("clock", f"{tolerance_seconds + lag_seconds} seconds")
+        .where(F.col("clock").isNull())
+        .groupBy("hour")
+        .applyInPandasWithState(
+            update, f"kind string, {_TOTALS_SCHEMA}", _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        before = _OpenHours(spark, folder).progress
-        if before.batch_id < batch_id:
-            reason = F.when(~is_timely, UNTIMELY).when(hour < before.open_from, HOUR_CLOSED)
-            uncounted_table(spark, folder).append(batch.withColumn("reason", reason).dropna(subset="reason"), batch_id)
+        refused = batch.where(F.col("kind") == _REFUSED).select("hour", F.lit(HOUR_CLOSED).alias("reason"))
+        rows = batch.where(F.col("kind") == _PREDICTION).join(F.broadcast(refused), "hour", "left")
+        reason = F.when(F.col("is_timely"), F.col("reason")).otherwise(UNTIMELY)
+        uncounted_table(spark, folder).append(rows.withColumn("reason", reason).dropna(subset="reason"), batch_id)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        state = _OpenHours(spark, folder)
-        if state.progress.batch_id < batch_id:
-            counted = batch.where(is_timely & (hour >= state.progress.open_from))
-            rows = state.totals().union(counted.select("crime_type", hour, F.lit(1), p_part1(F.col("severity"))))
-            totals = rows.groupBy("crime_type", "hour").agg(*[F.sum(name).alias(name) for name in rows.columns[2:]])
-            clock = batch.agg(F.max(F.unix_seconds("enqueued_at"))).first()[0] or 0
-            open_from = (clock - tolerance_seconds - lag_seconds) // HOUR * HOUR
-            state.advance(totals, _Progress(batch_id, max(open_from, state.progress.open_from)))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        closed_hour_table(spark, folder).append(batch.where(F.col("kind") == _CLOSED).withColumns(_figures()), batch_id)
 
-    return start_stream(read_predictions(messages), [set_aside, count], f"{folder}/checkpoint/stream", trigger)
+    stream = hours.unionByName(predictions.withColumn("kind", F.lit(_PREDICTION)), allowMissingColumns=True)
+    return start_stream(stream, [publish, set_aside], _checkpoint(folder), trigger)
 
 
 def close_open_hours(spark: SparkSession, folder: str) -> None:
     """At the end of the input, while the stream is stopped, publish the hours that are still open."""
-    state = _OpenHours(spark, folder)
-    last_hour = state.totals().agg(F.max("hour")).first()[0]
-    if last_hour is not None:
-        state.advance(state.totals(), replace(state.progress, open_from=last_hour + HOUR))
+    if not any(map(str.isdigit, Folder(spark, _checkpoint(folder)).names("commits"))):
+        return
+    published_until = _published_until(spark, folder)
+    state = spark.read.format("statestore").load(_checkpoint(folder)).select("key.hour", "value.groupState.*")
+    totals = state.select("hour", F.inline(F.arrays_zip("crime_type", "n_predictions", "total")))
+    still_open = totals.where(F.col("hour") >= published_until).withColumns(_figures())
+    closed_hour_table(spark, folder).append(still_open, _FIRST_FINAL_BATCH + published_until // HOUR)
+
+
+def _checkpoint(folder: str) -> str:
+    return f"{folder}/checkpoint/stream"
+
+
+def _figures() -> dict[str, Column]:
+    return {"hour_start": F.timestamp_seconds("hour"), "mean_p_part1": F.col("total") / F.col("n_predictions")}
+
+
+def _published_until(spark: SparkSession, folder: str) -> int:
+    """The end of the last published hour. After `close_open_hours` it lies ahead of the watermark."""
+    return closed_hour_table(spark, folder).read().agg(F.max(F.unix_seconds("hour_start")) + HOUR).first()[0] or 0
+
+
+def _sum_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Totals of the timely rows, so that a busy hour cannot overload its task, and a row with just the last arrival."""
+    for batch in batches:
+        groups = pa.table(batch.filter(batch["is_timely"])).group_by(["hour", "crime_type"], use_threads=False)
+        sums = groups.aggregate([("p", "count"), ("p", "sum")])
+        totals = sums.rename_columns({"p_count": "n_predictions", "p_sum": "total"})
+        clock = pa.table({"clock": pa.repeat(pc.max(batch["enqueued_at"]), 1).drop_null()})
+        yield from pa.concat_tables([totals, clock], promote_options="default").combine_chunks().to_batches()
+
+
+def _update_hour(
+    key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState, published_until: int
+) -> Iterator[pd.DataFrame]:
+    """Add totals to an open hour. A closed hour gives up its state, and reports that it refused any new totals."""
+    hour, columns = int(key[0]), ["kind", "hour", "crime_type", "n_predictions", "total"]
+    end_ms = (hour + HOUR) * 1000
+    types, *stored = state.getOption or ([], [], [])
+    if hour < published_until or end_ms <= state.getCurrentWatermarkMs():
+        state.remove()
+        if types and hour >= published_until:
+            yield pd.DataFrame([(_CLOSED, hour, *row) for row in zip(types, *stored)], columns=columns)
+        if not state.hasTimedOut:
+            yield pd.DataFrame([(_REFUSED, hour, None, 0, 0.0)], columns=columns)
+        return
+
+    counts, totals = (Counter(dict(zip(types, values))) for values in stored)
+    for part in parts:
+        for crime_type, n_predictions, total in zip(part["crime_type"], part["n_predictions"], part["total"]):
+            counts[crime_type] += n_predictions
+            totals[crime_type] += total
+    state.update((list(counts), list(counts.values()), list(totals.values())))
+    # A timeout fires once the watermark is beyond it.
+    state.setTimeoutTimestamp(end_ms - 1)

@@ -17,7 +17,6 @@ from blotter.plans.inputs import serving_model
 from blotter.sources import topics
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.exports import ExportFolder
-from blotter.sources.files import CommitLog
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import read_table
 from blotter.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
@@ -172,19 +171,36 @@ def test_a_slow_partition_is_waited_for_or_set_aside_but_never_lost(spark, tmp_p
     assert closed_hours.closed_hour_table(spark, str(tmp_path)).read().count() == 2 - len(set_aside)
 
 
+def test_open_hours_lie_in_the_state_store_until_the_watermark_reaches_their_end(spark, tmp_path):
+    batch = [message(number, prediction(at(hours=hour)), at(hours=hour)) for number, hour in enumerate([7, 8, 8, 9])]
+    close_hours(spark, tmp_path, [[*batch, {**batch[0], "message_id": 4, "enqueued_at": None}]], lag_seconds=0)
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint/stream").sort("key.hour")
+    assert [row.value.groupState.n_predictions for row in state.collect()] == [[2], [1]]
+    assert rows(closed_hours.closed_hour_table(spark, str(tmp_path)).read().select("n_predictions")) == [(1,)]
+
+    closed_hours.close_open_hours(spark, str(tmp_path))
+    close_hours(spark, tmp_path, [[message(hour, prediction(at(hours=hour)), at(hours=hour)) for hour in (9, 20)]])
+    assert closed_hours.closed_hour_table(spark, str(tmp_path)).read().count() == 3
+    set_aside = closed_hours.uncounted_table(spark, str(tmp_path)).read().select("message_id", "reason")
+    assert rows(set_aside) == [(4, "untimely"), (9, "hour_closed")]
+
+
+@pytest.mark.parametrize("closing", [False, True])
 @pytest.mark.parametrize("committed", [False, True])
-def test_an_hour_is_counted_once_through_a_crash(spark, tmp_path, monkeypatch, committed):
+def test_an_hour_is_counted_once_through_a_crash(spark, tmp_path, monkeypatch, committed, closing):
     first, *later = [message(n, prediction(at(hours=hour)), at(hours=hour)) for n, hour in enumerate([1, 1, 9])]
-    add = CommitLog.add
+    append = BatchTable.append
 
-    def crash(*arguments):
-        if committed:
-            add(*arguments)
-        raise OSError("the job is killed")
+    def crash(target, batch, batch_id):
+        is_due = not closing or batch.count() > 0
+        if committed or not is_due:
+            append(target, batch, batch_id)
+        if is_due:
+            raise OSError("the job is killed")
 
     close_hours(spark, tmp_path, [[first]])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="killed"):
-        patched.setattr(CommitLog, "add", crash)
+        patched.setattr(BatchTable, "append", crash)
         close_hours(spark, tmp_path, [later])
     close_hours(spark, tmp_path, [later])
     assert rows(closed_hours.closed_hour_table(spark, str(tmp_path)).read().select("n_predictions")) == [(2,)]
