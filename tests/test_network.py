@@ -1,5 +1,7 @@
 """The arithmetic that runs inside tasks."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -63,6 +65,21 @@ def test_the_first_adam_step_has_the_size_of_the_learning_rate():
     assert after.moving_mean == pytest.approx(np.maximum(inputs @ before.weights + before.bias, 0).mean(axis=0))
 
 
+def test_a_step_of_the_full_size_network_keeps_few_copies_of_its_activations():
+    settings, random = TrainingSettings(), np.random.default_rng(0)
+    sizes = (20, *settings.hidden, 1)
+    values = random_network(sizes).values.astype(np.float32)
+    layers, slopes = Network(sizes, values).layers(), Network(sizes, np.zeros_like(values)).layers()
+    inputs, labels = random.random((256, 20), np.float32), random.integers(0, 2, 256)
+    tracemalloc.start()
+    try:
+        backpropagate(layers, slopes, inputs, labels, settings, 1, random)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4.5 * len(inputs) * sum(settings.hidden) * inputs.itemsize
+
+
 def test_a_row_scores_the_same_to_the_last_bit_wherever_it_stands():
     network = Network.untrained((20, 512, 256, 128, 1), 1)
     rows = np.random.default_rng(3).normal(size=(700, 20))
