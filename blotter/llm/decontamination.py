@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Documents and items are cut into overlapping passages, weighted by TF-IDF and projected into a latent space. Each
-document passage is searched against the item passages by cosine where it is read, so the corpus is never shuffled.
+document passage is searched against the item passages by cosine where it is read, so no text is ever shuffled.
 A latent space blurs short items, so passages that share a run of words are candidates too, whatever their cosine.
 A candidate is then confirmed on the words themselves: by their longest common subsequence, and by the item's answer.
 """
@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from blotter.frames import join_skewed
 from blotter.llm.batches import bounds_of, places_within, run_bounds, text_slices
 from blotter.llm.corpus import document_key, readable_text, without_documents
-from blotter.llm.latent import PASSAGE_WORDS, SEGMENT_WORDS, LatentSpace, Passages, TermWeights, passage_terms
+from blotter.llm.latent import (
+    PASSAGE_WORDS,
+    SEGMENT_WORDS,
+    LatentSpace,
+    Passages,
+    TermWeights,
+    coded_texts,
+    passage_terms,
+)
 from blotter.llm.spreading import measure
 from blotter.llm.words import Words, plain_words
 from blotter.workspace import materialize
@@ -30,10 +38,8 @@ _MATCH_SCHEMA = """
     lcs_share double, answer_found boolean, cosine double, first_word long"""
 # An item without an answer is a completion task, whose answer is taken to be this many closing words.
 _CLOSING_WORDS = 4
-_PASSAGES_PER_FIT_TASK = 8192
 _SCORES_AT_ONCE = 1 << 21
 _CANDIDATES_AT_ONCE = 4096
-_SAMPLE_RESOLUTION = 1 << 48
 _SIEVE_SLOTS = 1 << 19
 
 
@@ -41,8 +47,8 @@ _SIEVE_SLOTS = 1 << 19
 class LeakSettings:
     """How candidates are retrieved and confirmed.
 
-    The latent space has `rank` dimensions. It is fitted on all item passages and, with the same total weight, on a
-    hashed sample of at most `sample_passages` of the corpus. Term weights and the search cover the whole corpus.
+    The latent space has `rank` dimensions. It is fitted on all item passages and, with the same total weight, on all
+    passages of the corpus, where copies of a text count once. Term weights and the search cover every copy.
 
     A candidate has a latent cosine of `min_cosine`, and its projection on the item passage reaches `min_coverage` of
     that passage's length; or else it shares a run of `min_words` words with the item passage. It is a leak if a common
@@ -54,7 +60,6 @@ class LeakSettings:
     """
 
     rank: int = 128
-    sample_passages: int = 16_384
     min_cosine: float = 0.35
     min_coverage: float = 0.3
     min_words: int = 8
@@ -83,12 +88,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     block_passages = settings.passages_per_dimension * settings.rank
     n_blocks = max(measure(items)[1] // settings.block_bytes, passage_terms(items).count() // block_passages) + 1
 
-    weights = TermWeights.count(texts)
-    background = _sample_passages(texts, weights.n_segments, settings)
+    corpus = materialize(coded_texts(texts))
+    weights = TermWeights.count_coded(corpus)
     found = []
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number)
-        space = _fit_space(materialize(passage_terms(block)), background, weights, settings)
+        space = _fit_space(materialize(passage_terms(block)), corpus, weights, settings)
         index = _ItemIndex.build(block.toArrow(), space, settings)
         found.append(materialize(texts.mapInArrow(index.search, _MATCH_SCHEMA)))
 
@@ -132,19 +137,10 @@ def heaviest_common_subsequences(
     return best[:, -1] // base / units.sum(axis=1), best[:, -1] % base
 
 
-def _sample_passages(texts: DataFrame, n_segments: int, settings: LeakSettings) -> DataFrame:
-    """Passages of a hashed sample of the distinct texts."""
-    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(_SAMPLE_RESOLUTION)) / _SAMPLE_RESOLUTION
-    passages = passage_terms(texts.where(draw * n_segments < settings.sample_passages))
-    return materialize(passages.orderBy(F.xxhash64("terms")).limit(settings.sample_passages))
-
-
-def _fit_space(items: DataFrame, background: DataFrame, weights: TermWeights, settings: LeakSettings) -> LatentSpace:
-    n_items, n_background = items.count(), background.count()
-    item_norm = math.sqrt(max(n_background / max(n_items, 1), 1))
-    rows = items.withColumn("norm", F.lit(item_norm)).union(background.withColumn("norm", F.lit(1.0)))
-    n_tasks = (n_items + n_background) // _PASSAGES_PER_FIT_TASK + 1
-    return LatentSpace.fit(materialize(rows.repartition(n_tasks)), weights, settings.rank, settings.seed)
+def _fit_space(items: DataFrame, corpus: DataFrame, weights: TermWeights, settings: LeakSettings) -> LatentSpace:
+    n_passages = corpus.agg(F.sum(F.col("n_segments") - 1)).first()[0] or 0
+    item_norm = math.sqrt(max(n_passages / max(items.count(), 1), 1))
+    return LatentSpace.fit(items.withColumn("norm", F.lit(item_norm)), weights, settings.rank, settings.seed, corpus)
 
 
 @dataclass(frozen=True)

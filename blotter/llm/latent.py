@@ -2,15 +2,18 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.learning.aggregation import sum_over_tasks
-from blotter.llm.batches import binary_array, bounds_of, flat_bytes, places_within, text_slices
+from blotter.llm.batches import binary_array, bounds_of, flat_bytes, places_within, run_bounds, text_slices
 from blotter.llm.words import Words, plain_words
+from blotter.workspace import materialize
 
 # A passage is two neighbouring segments of a text, so consecutive passages overlap by half.
 SEGMENT_WORDS = 16
@@ -21,7 +24,10 @@ N_COLUMNS = 1 << 14
 
 _OVERSAMPLING = 8
 _POWER_ITERATIONS = 2
-_ROWS_AT_ONCE = 128
+_ENTRIES_AT_ONCE = 512
+_SEGMENTS_AT_ONCE = 1 << 15
+# Every task returns a whole basis, so it should have many segments to show for it.
+_SEGMENTS_PER_TASK = 1 << 20
 
 
 class Passages(NamedTuple):
@@ -58,16 +64,25 @@ class TermWeights:
     @classmethod
     def count(cls, texts: DataFrame) -> "TermWeights":
         """Count every term of every `text`."""
+        return cls.count_coded(coded_texts(texts))
+
+    @classmethod
+    def count_coded(cls, corpus: DataFrame) -> "TermWeights":
+        """Count every term of `coded_texts`, in all copies."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             counts = np.zeros(N_FREQUENCY_BUCKETS + 1, np.int64)
-            for batch in text_slices(batches):
-                segments = Passages.of(plain_words(batch["text"])).segments
-                np.add.at(counts, _buckets(segments[segments != 0]), 1)
-                counts[-1] += len(segments)
+            for batch in batches:
+                segments, bounds = _coded_segments(batch)
+                copies = np.repeat(batch["copies"].to_numpy(), np.diff(bounds))
+                counts[-1] += copies.sum()
+                for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
+                    rows = slice(start, start + _SEGMENTS_AT_ONCE)
+                    terms = segments[rows].astype(np.int64)
+                    np.add.at(counts, _buckets(terms).ravel(), ((terms != 0) * copies[rows, None]).ravel())
             return counts
 
-        counts = sum_over_tasks(texts.select("text"), tally, np.int64, max_fetched=1)
+        counts = sum_over_tasks(corpus.select("codes", "copies"), tally, np.int64, max_fetched=1)
         idf = np.log1p((counts[-1] + 1) / (counts[:-1] + 1))
         return cls(idf.astype(np.float32), int(counts[-1]))
 
@@ -89,29 +104,39 @@ class LatentSpace:
     basis: np.ndarray
 
     @classmethod
-    def fit(cls, passages: DataFrame, weights: TermWeights, rank: int, seed: int = 0) -> "LatentSpace":
+    def fit(
+        cls, passages: DataFrame, weights: TermWeights, rank: int, seed: int = 0, corpus: DataFrame | None = None
+    ) -> "LatentSpace":
         """Decompose the matrix whose rows are the `terms` of `passage_terms`, each scaled to its `norm`.
 
+        A stored `corpus` of `coded_texts` adds a row of length 1 for every one of its passages.
+
         Every pass multiplies a thin basis by the Gram matrix: tasks do so for their rows, and a tree adds the results.
         """
+        rows = materialize(_coded_passages(passages))
+        if corpus is not None:
+            rows = rows.unionByName(corpus.select("codes", "n_segments", F.lit(1.0).alias("norm")))
+        n_tasks = (rows.agg(F.sum("n_segments")).first()[0] or 0) // _SEGMENTS_PER_TASK
+        rows = rows.coalesce(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism))
 
         def times_gram_matrix(basis: np.ndarray) -> np.ndarray:
             def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-                product = np.zeros(basis.shape[::-1])
-                for batch in batches:
-                    terms = flat_bytes(batch["terms"])[0].view(np.uint64).reshape(-1, PASSAGE_WORDS)
-                    columns, values = weights.sparse_rows(terms)
-                    values *= (batch["norm"].to_numpy() / np.linalg.norm(values, axis=1))[:, None]
-                    for total, loadings in zip(product, _project(columns, values, basis).T):
-                        total += np.bincount(columns.ravel(), (values * loadings[:, None]).ravel(), N_COLUMNS)
-                return product.T
-
-            return sum_over_tasks(passages, multiply, np.float32, max_fetched=1).reshape(basis.shape)
-
-        basis = np.random.default_rng(seed).standard_normal((N_COLUMNS, rank + _OVERSAMPLING), np.float32)
-        for _ in range(_POWER_ITERATIONS):
+                product = np.zeros(basis.shape, np.float32)
+                for columns, values, scales in _matrix_slices(batches, weights):
+                    loadings = np.zeros((len(columns) + 1, basis.shape[1]), np.float32)
+                    halves = _project(columns, values, basis)
+                    np.add(halves[:-1], halves[1:], out=loadings[1:-1])
+                    loadings[1:-1] *= scales**2
+                    _add_transposed(product, columns, values, np.add(loadings[:-1], loadings[1:], out=halves))
+                return product
+
+            return sum_over_tasks(rows, multiply, np.float32, max_fetched=1).reshape(basis.shape)
+
+        basis = _orthonormal(np.random.default_rng(seed).standard_normal((N_COLUMNS, rank + _OVERSAMPLING), np.float32))
+        for _ in range(_POWER_ITERATIONS - 1):
             basis = _orthonormal(times_gram_matrix(basis))
-        energies, rotation = np.linalg.eigh(basis.T @ times_gram_matrix(basis))
+        basis, gram_matrix = _nystrom(basis, times_gram_matrix(basis))
+        energies, rotation = np.linalg.eigh(gram_matrix)
         leading = np.flatnonzero(energies >= 1e-5 * energies[-1])[::-1][:rank]
         return cls(weights, basis @ rotation[:, leading])
 
@@ -133,6 +158,61 @@ def passage_terms(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(cut, "terms binary").distinct()
 
 
+def coded_texts(texts: DataFrame) -> DataFrame:
+    """All `text` that has words, as the `codes` of the terms in its `n_segments`. Equal ones are merged as `copies`."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            passages = Passages.of(plain_words(batch["text"]))
+            bounds = np.append(passages.first_segment[passages.first_word == 0], len(passages.segments))
+            yield pa.record_batch(_coded(passages.segments, bounds))
+
+    coded = texts.select("text").mapInArrow(encode, "codes binary, n_segments long")
+    return coded.groupBy("codes", "n_segments").agg(F.count("*").alias("copies"))
+
+
+def _coded_passages(passages: DataFrame) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = flat_bytes(batch["terms"])[0].view(np.uint64)
+            yield pa.record_batch(_coded(terms, 2 * np.arange(len(batch) + 1)) | {"norm": batch["norm"]})
+
+    rows = passages.select("terms", F.col("norm").cast("double"))
+    return rows.mapInArrow(encode, "codes binary, n_segments long, norm double")
+
+
+def _coded(terms: np.ndarray, segment_bounds: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    """A code is a term in 32 bits: its bucket, its sign and a bit that tells it from filling. So it weighs the same."""
+    terms = terms.ravel()
+    codes = (_buckets(terms) | N_FREQUENCY_BUCKETS | terms.view(np.int64) >> 63 << 31).astype(np.int32) * (terms != 0)
+    return {"codes": binary_array(codes, segment_bounds * SEGMENT_WORDS), "n_segments": np.diff(segment_bounds)}
+
+
+def _coded_segments(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A row of codes per segment, and the bounds of each text among them."""
+    data, bounds = flat_bytes(batch["codes"])
+    segments = data.view(np.int32).reshape(-1, SEGMENT_WORDS)
+    return segments, bounds // (SEGMENT_WORDS * segments.itemsize)
+
+
+def _matrix_slices(
+    batches: Iterator[pa.RecordBatch], weights: TermWeights
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Columns and values of a bounded run of segments, and the factor for the passage of each two neighbours.
+
+    The factor is 0 between texts. Runs overlap by a segment, so that every passage is in exactly one.
+    """
+    for batch in batches:
+        segments, bounds = _coded_segments(batch)
+        norms = np.repeat(batch["norm"].to_numpy().astype(np.float32), np.diff(bounds))
+        norms[bounds[1:] - 1] = 0
+        for start in range(0, len(segments) - 1, _SEGMENTS_AT_ONCE):
+            rows = slice(start, start + _SEGMENTS_AT_ONCE + 1)
+            columns, values = weights.sparse_rows(segments[rows].astype(np.int64))
+            squares = np.einsum("ij,ij->i", values, values)
+            yield columns, values, (norms[rows][:-1] / np.sqrt(squares[:-1] + squares[1:]))[:, None]
+
+
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
     """Orthonormal columns with the same span, and zeros beyond its rank.
 
@@ -147,6 +227,17 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns
 
 
+def _nystrom(start: np.ndarray, product: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A basis of `product`, which is a Gram matrix times `start`, and that matrix's Nyström approximation in it.
+
+    This is Algorithm 5.5 of Halko et al. It spares another pass over the rows.
+    """
+    basis = _orthonormal(product)
+    coordinates, core = (basis.T @ product).astype(np.float64), (start.T @ product).astype(np.float64)
+    inverse = np.linalg.pinv((core + core.T) / 2, rtol=1e-6, hermitian=True)
+    return basis, (coordinates @ inverse @ coordinates.T).astype(np.float32)
+
+
 def _buckets(terms: np.ndarray) -> np.ndarray:
     return terms.view(np.int64) & (N_FREQUENCY_BUCKETS - 1)
 
@@ -154,7 +245,24 @@ def _buckets(terms: np.ndarray) -> np.ndarray:
 def _project(columns: np.ndarray, values: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The product of sparse rows with a dense basis, a few rows at a time so that it stays in the cache."""
     product = np.empty((len(columns), 1, basis.shape[1]), np.float32)
-    for start in range(0, len(columns), _ROWS_AT_ONCE):
-        rows = slice(start, start + _ROWS_AT_ONCE)
-        np.matmul(values[rows, None], basis.take(columns[rows], axis=0), out=product[rows])
+    step = max(_ENTRIES_AT_ONCE // columns.shape[1], 1)
+    looked_up = np.empty((step, columns.shape[1], basis.shape[1]), basis.dtype)
+    for start in range(0, len(columns), step):
+        rows = slice(start, start + step)
+        # All columns are in range; only the default mode would copy the result once more.
+        found = basis.take(columns[rows], axis=0, out=looked_up[: len(columns) - start], mode="clip")
+        np.matmul(values[rows, None], found, out=product[rows])
     return product[:, 0]
+
+
+def _add_transposed(product: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> None:
+    """Add the transpose of sparse rows times `dense`. Columns with equally many entries are projected together."""
+    entries = np.flatnonzero(values != 0)
+    owners = columns.take(entries).astype(np.min_scalar_type(N_COLUMNS - 1))
+    entries, counts = entries[np.argsort(owners, kind="stable")], np.bincount(owners)
+    rows, factors, starts = entries // columns.shape[1], values.take(entries), bounds_of(counts)
+    filled = np.argsort(counts)[np.count_nonzero(counts == 0) :]
+    for first, stop in pairwise(run_bounds(counts[filled])):
+        alike = filled[first:stop]
+        places = starts[alike, None] + np.arange(counts[alike[0]])
+        product[alike] += _project(rows.take(places), factors.take(places), dense)

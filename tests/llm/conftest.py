@@ -5,6 +5,7 @@ from collections.abc import Callable
 import pytest
 from tokenizers import Tokenizer
 
+from blotter.llm.latent import LatentSpace
 from blotter.llm.tokenizing import Vocabulary
 
 
@@ -19,3 +20,16 @@ def plain_ids(vocabulary) -> Callable[[str | None], list[int]]:
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture
+def fitted_spaces(monkeypatch) -> list[LatentSpace]:
+    """The latent spaces that are fitted during the test."""
+    spaces, fit = [], LatentSpace.fit
+
+    def recording(*arguments) -> LatentSpace:
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(LatentSpace, "fit", recording)
+    return spaces

@@ -5,11 +5,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import queries
 from blotter.llm.decontamination import LeakSettings, find_leaks, flag_contaminated, heaviest_common_subsequences
-from blotter.llm.latent import N_COLUMNS, PASSAGE_WORDS, LatentSpace, TermWeights, passage_terms
+from blotter.llm.latent import N_COLUMNS, PASSAGE_WORDS, LatentSpace, Passages, TermWeights, coded_texts, passage_terms
+from blotter.llm.words import plain_words
 from tests.llm.samples import awkward_documents, documents, prose, reworded, stored_rows, table
 
 
@@ -123,6 +125,36 @@ def test_the_randomized_svd_captures_nearly_as_much_as_the_exact_one(spark):
     assert ((matrix @ space.basis) ** 2).sum() == pytest.approx(best, rel=0.01)
 
 
+def test_the_latent_space_is_that_of_all_passages_of_a_large_corpus(spark, fitted_spaces):
+    words = [f"term{at}" for at in range(9)]
+    draw = random.Random(0).choices
+    texts = [" ".join(draw(draw(words, k=6), k=n_words)) for n_words in [3, 40, 150_000, *[4000] * 100]]
+    benchmark = table(spark, [(1, " ".join(words))], "item_id long, text string")
+    find_leaks(documents(spark, list(enumerate([*texts, *texts[3:9], None]))), benchmark, LeakSettings(rank=3))
+    (space,) = fitted_spaces
+    used = np.unique(space.weights.sparse_rows(plain_words(pa.array(words)).hashes)[0])
+
+    def mean_gram_matrix(texts: list[str]) -> np.ndarray:
+        passages = Passages.of(plain_words(pa.array(texts)))
+        terms = passages.segments[passages.first_segment[:, None] + [0, 1]].reshape(-1, PASSAGE_WORDS)
+        columns, values = space.weights.sparse_rows(terms)
+        values = values / np.linalg.norm(values.astype(float), axis=1)[:, None]
+        matrix = np.column_stack([(values * (columns == column)).sum(axis=1) for column in used])
+        return matrix.T @ matrix / len(matrix)
+
+    exact = np.linalg.eigh(mean_gram_matrix(texts) + mean_gram_matrix([" ".join(words)]))[1][:, -3:]
+    assert space.basis[used] @ space.basis[used].T == pytest.approx(exact @ exact.T, abs=1e-3)
+
+
+def test_term_weights_count_every_copy_of_a_text(spark):
+    texts = [prose(1, 100)] * 5 + [prose(2, 3), "", prose(3, 70)]
+    corpus = documents(spark, list(enumerate(texts)))
+    segments = Passages.of(plain_words(pa.array(texts))).segments
+    terms, counts = np.unique(segments[segments != 0], return_counts=True)
+    assert sorted(row.copies for row in coded_texts(corpus).collect()) == [1, 1, 5]
+    assert TermWeights.count(corpus).of(terms) == pytest.approx(np.log1p((len(segments) + 1) / (counts + 1)))
+
+
 def test_heaviest_subsequences_match_the_search_of_all_subsequences():
     def occurs(wanted: list[int], text: list[int]) -> bool:
         rest = iter(text)
