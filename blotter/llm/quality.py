@@ -6,8 +6,9 @@ toward that of the corpus. How strongly each level is shrunk is estimated from h
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.frames import join_skewed
+from blotter.learning.aggregation import sum_over_tasks
 from blotter.llm.batches import binary_array, flat_bytes, run_bounds, text_slices
 from blotter.llm.corpus import document_key, readable_text, without_documents
 from blotter.llm.url_filter import url_host, url_path
@@ -44,22 +46,22 @@ class QualityClassifier:
     base_rate: float
 
     @classmethod
-    def fit(cls, signals: np.ndarray, labels: np.ndarray) -> "QualityClassifier":
-        """Minimize the ridge-penalized loss by Newton steps. Without both labels, no text is evidence of anything."""
-        base_rate = (labels.sum() + 1) / (len(labels) + 2)
-        if len(labels) == 0 or labels.min() == labels.max():
+    def fit(cls, examples: DataFrame) -> "QualityClassifier":
+        """Minimize the ridge-penalized loss over a stored table of `signals` and `label`, by a Newton step per pass.
+
+        Without both labels, no text is evidence of anything.
+        """
+        totals = examples.agg(F.count("*"), F.sum("label"), F.min("label"), F.max("label"))
+        n_rows, n_good, lowest, highest = totals.first()
+        base_rate = ((n_good or 0) + 1) / (n_rows + 2)
+        if lowest == highest:
             return cls(np.empty((0, _N_SIGNALS)), np.ones(_N_SIGNALS), np.log([base_rate / (1 - base_rate)]), base_rate)
-        knots, spreads = np.quantile(signals, _KNOT_QUANTILES, axis=0), np.maximum(signals.std(axis=0), 0.01)
+        knots, spreads = _knots(examples, n_rows), np.maximum(_deviations(examples, n_rows), 0.01)
         weights = np.zeros(1 + knots.size)
         for _ in range(_NEWTON_STEPS):
-            gradient, curvature = _RIDGE * weights, _RIDGE * np.eye(len(weights))
-            for start in range(0, len(labels), _ROWS_AT_ONCE):
-                inputs = _hinges(signals[start : start + _ROWS_AT_ONCE], knots, spreads)
-                predicted = _sigmoid(inputs @ weights)
-                gradient += inputs.T @ (predicted - labels[start : start + _ROWS_AT_ONCE])
-                curvature += (inputs.T * (predicted * (1 - predicted))) @ inputs
-            step = np.linalg.solve(curvature, gradient)
-            weights -= step / max(1, np.abs(step).max())
+            gradient, curvature = cls(knots, spreads, weights, base_rate)._derivatives(examples)
+            step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient + _RIDGE * weights)
+            weights = weights - step / max(1, np.abs(step).max())
             if np.abs(step).max() < 1e-6:
                 break
         return cls(knots, spreads, weights, base_rate)
@@ -68,6 +70,17 @@ class QualityClassifier:
         """The log odds that each text is good, among texts like the labelled ones."""
         return _hinges(signals, self.knots, self.spreads) @ self.weights
 
+    def _derivatives(self, examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and the curvature of the loss of all examples."""
+
+        def derive(signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            inputs = _hinges(signals, self.knots, self.spreads)
+            predicted = _sigmoid(inputs @ self.weights)
+            return np.vstack([inputs.T @ (predicted - labels), (inputs.T * (predicted * (1 - predicted))) @ inputs])
+
+        total = _sum_over_examples(examples, derive, (1 + len(self.weights), len(self.weights)))
+        return total[0], total[1:]
+
 
 def site_levels(url: Column) -> tuple[Column, Column]:
     """The levels for documents with a URL: its host, and the first folder of its path."""
@@ -79,14 +92,13 @@ def score_quality(
     labels: DataFrame,
     levels: Sequence[Column | str] = ("source", "lang"),
     threshold: float = 0.5,
-    max_training_rows: int = 50_000,
 ) -> DataFrame:
     """Per row: `doc_id`, `quality_score`, `kept`, `classifier_score`, `site_prior` and `text_hash`.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. `levels` name a document's site from the widest to
-    the narrowest; see `site_levels`. The classifier is fitted on a hashed sample of at most `max_training_rows`
-    distinct labelled texts. The priors count all documents, each by its label or else its classifier score, and no
-    document counts toward its own site's. `quality_score` is the posterior, and `kept` that it reaches `threshold`.
+    the narrowest; see `site_levels`. The classifier is fitted on all distinct labelled texts. The priors count all
+    documents, each by its label or else its classifier score, and no document counts toward its own site's.
+    `quality_score` is the posterior, and `kept` that it reaches `threshold`.
 
     A null text is empty, and texts of any length count whole. Null is a site like any other. Labels other than 0 and
     1 are ignored, and several for one id are averaged. Without any, every score is 0.5. Every row is scored, also with
@@ -101,7 +113,7 @@ def score_quality(
     stored = materialize(measured.select("key.*", *sites, "signals"))
     described = join_skewed(stored, verdicts, "doc_id", "left")
 
-    classifier = _train(described, max_training_rows)
+    classifier = _train(described)
     log_odds = F.arrow_udf(lambda signals: pa.array(classifier.log_odds(_as_matrix(signals))), "double")
     scored = materialize(described.withColumn("log_odds", log_odds("signals")).drop("signals"))
     classifier_score = _logistic(F.col("log_odds"))
@@ -190,11 +202,67 @@ def _as_matrix(signals: pa.Array) -> np.ndarray:
     return flat_bytes(signals)[0].view("<f4").reshape(len(signals), _N_SIGNALS)
 
 
-def _train(described: DataFrame, max_rows: int) -> QualityClassifier:
+def _train(described: DataFrame) -> QualityClassifier:
     """Fit on distinct texts, so that a large group of copies is one example."""
     examples = described.dropna(subset="label").groupBy("text_hash", "signals").agg(F.avg("label").alias("label"))
-    sample = examples.orderBy("text_hash").limit(max_rows).toArrow()
-    return QualityClassifier.fit(_as_matrix(sample["signals"].combine_chunks()), sample["label"].to_numpy())
+    return QualityClassifier.fit(materialize(examples.drop("text_hash")))
+
+
+def _sum_over_examples(
+    examples: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up `term(signals, labels)` over bounded runs of the examples, in the tasks that read them."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(shape)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                run = batch.slice(start, _ROWS_AT_ONCE)
+                total += term(_as_matrix(run["signals"]), run["label"].to_numpy())
+        return total
+
+    return sum_over_tasks(examples, add_up).reshape(shape)
+
+
+def _knots(examples: DataFrame, n_rows: int) -> np.ndarray:
+    """The exact `_KNOT_QUANTILES` of each signal, interpolated between the two values that are nearest in rank."""
+    places = np.array(_KNOT_QUANTILES) * (n_rows - 1)
+    below, above = np.split(_ranked_signals(examples, np.concatenate([np.floor(places), np.ceil(places)])), 2)
+    return below + (above - below) * (places % 1)[:, None]
+
+
+def _ranked_signals(examples: DataFrame, ranks: np.ndarray) -> np.ndarray:
+    """Per rank from 0, the value that each signal has there.
+
+    No signal is negative, so their bits are ordered like their values. Each pass settles a byte of them by counting.
+    """
+    found = np.zeros((len(ranks), _N_SIGNALS), np.int64)
+    remaining = np.tile(ranks[:, None], _N_SIGNALS)
+    for shift in (24, 16, 8, 0):
+        counts = _sum_over_examples(examples, partial(_count_next_bytes, found, shift), (*found.shape, 256))
+        is_below = counts.cumsum(axis=2) <= remaining[..., None]
+        remaining = remaining - (counts * is_below).sum(axis=2)
+        found = found << 8 | is_below.sum(axis=2)
+    return found.astype("<u4").view("<f4")
+
+
+def _count_next_bytes(prefixes: np.ndarray, shift: int, signals: np.ndarray, _labels: np.ndarray) -> np.ndarray:
+    """Per row of `prefixes` and signal, how often each byte follows those leading bytes."""
+    bits = signals.view("<u4").astype(np.int64) >> shift
+    leading, cells = bits >> 8, (bits & 255) + 256 * np.arange(_N_SIGNALS)
+    counts = [np.bincount(cells[leading == prefix], minlength=256 * _N_SIGNALS) for prefix in prefixes]
+    return np.reshape(counts, (*prefixes.shape, 256))
+
+
+def _deviations(examples: DataFrame, n_rows: int) -> np.ndarray:
+    """The standard deviation of each signal."""
+
+    def powers(signals: np.ndarray, _labels: np.ndarray) -> np.ndarray:
+        values = signals.astype(np.float64)
+        return np.stack([values.sum(axis=0), (values**2).sum(axis=0)])
+
+    mean, mean_square = _sum_over_examples(examples, powers, (2, _N_SIGNALS)) / n_rows
+    return np.sqrt(np.maximum(mean_square - mean**2, 0))
 
 
 def _prior_weight(level: DataFrame) -> float:

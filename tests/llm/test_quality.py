@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import queries
 from blotter.llm.corpus import read_corpus_table
-from blotter.llm.quality import score_quality, site_levels, with_site_prior
+from blotter.llm.quality import QualityClassifier, score_quality, site_levels, text_signals, with_site_prior
 from tests.llm.samples import awkward_documents, prose, stored_rows, table
 
 LABELS = "doc_id long, quality int"
@@ -23,6 +25,31 @@ def test_held_out_labels_are_predicted(spark, medium_data):
         assert sum(right) >= least * len(right)
 
 
+def test_the_classifier_is_fitted_on_every_one_of_many_labelled_texts(spark, monkeypatch):
+    fitted, fit = [], QualityClassifier.fit
+
+    def recording(*arguments) -> QualityClassifier:
+        fitted.append(fit(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr(QualityClassifier, "fit", recording)
+    draw = np.random.default_rng(0)
+    lengths = draw.integers(1, 40, (60_000, 2))
+    # Made-up texts, of which those with more exclamation marks are more often bad.
+    texts = pa.array([f"{'a' * letters} {at} {'!' * marks}" for at, (letters, marks) in enumerate(lengths)])
+    quality = (draw.random(len(texts)) > lengths[:, 1] / 40).astype(np.int32)
+    rows = spark.createDataFrame(pa.table({"doc_id": np.arange(len(texts)), "text": texts, "quality": quality}))
+    score_quality(rows.selectExpr("doc_id", "text", "'web' AS source"), rows.drop("text"), ["source"])
+
+    (classifier,), signals = fitted, text_signals(texts).astype(np.float64)
+    assert classifier.base_rate == (quality.sum() + 1) / (len(texts) + 2)
+    assert classifier.knots == pytest.approx(np.quantile(signals, (0, 0.05, 0.25, 0.75, 0.95), axis=0))
+    assert classifier.spreads == pytest.approx(np.maximum(signals.std(axis=0), 0.01))
+    # At the minimum, the residuals of all texts balance the penalty on the intercept.
+    residuals = quality - 1 / (1 + np.exp(-classifier.log_odds(signals)))
+    assert residuals.sum() == pytest.approx(classifier.weights[0], abs=1e-6)
+
+
 def test_every_sample_document_gets_a_probability(spark, small_data):
     result = queries.document_quality(spark, small_data).collect()
     assert sorted(row[:1] for row in result) == sorted(stored_rows(small_data, "documents", "doc_id"))
