@@ -54,8 +54,8 @@ def parse_epoch_text(text: Column) -> Column:
 
 def epoch_text(time: Column) -> Column:
     """Write a time from 1970 on as epoch seconds with as few decimals as possible, but at least one."""
-    fraction = F.lpad((F.unix_micros(time) % 1_000_000).cast("string"), 6, "0")
-    decimals = F.regexp_replace(fraction, r"(?<=\d)0+$", "")
+    micros = F.unix_micros(time) % 1_000_000
+    decimals = F.when(micros == 0, "0").otherwise(F.rtrim(F.lpad(micros.cast("string"), 6, "0"), F.lit("0")))
     return F.concat(F.unix_seconds(time).cast("string"), F.lit("."), decimals)
 
 

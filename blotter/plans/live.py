@@ -13,6 +13,7 @@ from blotter.model.settings import COMPACT
 from blotter.operators.deliveries import parse_records
 from blotter.operators.predictions import show_published_predictions
 from blotter.plans.inputs import serving_model
+from blotter.session import short_scan_tasks, temporary_defaults
 from blotter.sources.batch_table import TARGET_FILE_BYTES, BatchTable
 from blotter.sources.exports import land_exports
 from blotter.sources.tables import read_table
@@ -215,7 +216,9 @@ def exports_to_live_scores(
     model = system.train_and_promote(parse_records(files.read(spark)), home, settings)
     folder = f"{home.path}/served/{model.name}-{model.version_no}"
     predictions = FolderTopic(f"{folder}/predictions")
-    system.serve_and_archive(model, _reports(spark, data_dir), predictions, folder, DRAIN).awaitTermination()
+    # A file stream plans each batch with the settings of that moment, so they have to hold until it is drained.
+    with temporary_defaults(spark, short_scan_tasks(spark)):
+        system.serve_and_archive(model, _reports(spark, data_dir), predictions, folder, DRAIN).awaitTermination()
     archived = archive.archive_table(spark, folder, with_area=True).read()
     return archived.select("message_id", "event_time", "crime_type", "area_name", "severity")
 
