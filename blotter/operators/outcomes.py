match_predictions_to_outcomes: shuffle a smaller timeline

Symptom: Matching predictions to incidents shuffled 171 MB for 39 MB of input.
Evidence: Two shuffles of 76 MB each carried the whole history and all predictions, which were then shuffled a third time to join the answers back.
Fix: The timeline takes only incidents within reach of a day with predictions (the broadcast is one number per day), and predictions get their answer on it directly. They are merged by minute and joined back only when they would crowd one task.
Effect: at 1 GB of input CPU 690 -> 555 s, shuffle 1.81 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 2294 -> 1197 s, shuffle 11.00 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.37 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 604 -> 201 MB; with hot keys, at 1 GB of input CPU 699 -> 480 s, shuffle 1.81 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -1,8 +1,9 @@
 """Linking published predictions, which carry no case number, to the incidents that were recorded later.
 
 One place and offence type may hold a large part of all rows, so predictions and incidents are never paired up.
-Incidents are timed to the minute. Both sides are therefore merged into one timeline with a row per minute, on which
-a window finds the incident before and the one after each minute. The timeline is cut into days, which bounds a window
+Incidents are timed to the minute, and each minute's lowest id stands with the predictions on one timeline, on which
+a window finds the incident before and the one after each prediction. The timeline is cut into days, and days without
+a prediction are left out. Where predictions crowd together, only their minutes stand on it, which bounds a window
 however busy the place is.
 """
 
@@ -28,6 +29,14 @@ def match_outcomes(predictions: DataFrame, incidents: DataFrame, tolerance_secon
             predicted_label(F.col("severity")).alias("predicted"),
         )
     )
+    cases = _cases_in_reach(probes, incidents, tolerance_seconds)
+    if _crowd_a_task(probes):
+        # Adaptive execution can split a hot key of a join, but not of a window. This takes two more shuffles.
+        key = [*_PLACE_AND_TYPE, "minute"]
+        minutes = _neighbouring_cases(probes.where(has_real_point()).select(*key).distinct(), cases)
+        placed = probes.join(minutes.where(F.coalesce("before", "after").isNotNull()), key, "left")
+    else:
+        placed = _neighbouring_cases(probes, cases)
 
     def if_near(case: Column) -> Column:
         gap = F.abs(seconds_between(F.col("event_time"), F.timestamp_seconds(case["minute"]))).alias("gap")
@@ -35,8 +44,7 @@ def match_outcomes(predictions: DataFrame, incidents: DataFrame, tolerance_secon
         return F.when(gap <= tolerance_seconds, F.struct(gap, *details))
 
     nearest = F.least(if_near(F.col("before")), if_near(F.col("after")))
-    neighbours = _neighbouring_cases(probes, incidents, tolerance_seconds)
-    return probes.join(neighbours, [*_PLACE_AND_TYPE, "minute"], "left").select(
+    return placed.select(
         "message_id",
         nearest["incident_id"].alias("incident_id"),
         nearest["label"].alias("label"),
@@ -45,33 +53,43 @@ def match_outcomes(predictions: DataFrame, incidents: DataFrame, tolerance_secon
     )
 
 
-def _neighbouring_cases(probes: DataFrame, incidents: DataFrame, tolerance_seconds: int) -> DataFrame:
-    """For each minute with a prediction, the last incident `before` the minute ends and the first `after` it."""
-    minute = F.col("minute")
+def _cases_in_reach(probes: DataFrame, incidents: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """Per place, type and minute, the incident with the lowest id, on each `day` with predictions that it can reach."""
     occurred = F.unix_seconds(floor_time(F.col("date_occ"), DAY)) + clock_seconds(F.col("time_occ"))
     # An incident close to midnight also stands on the timeline of the day next to it.
-    days_in_reach = F.sequence(*[F.floor((minute + reach) / DAY) for reach in (-tolerance_seconds, tolerance_seconds)])
-    cases = (
-        incidents.where(has_real_point())
+    days_in_reach = F.sequence(_day(-tolerance_seconds), _day(tolerance_seconds))
+    # One number per calendar day, however many predictions there are.
+    asked_days = F.broadcast(probes.select(_day().alias("day")).distinct())
+    return (
+        incidents.where(has_real_point() & F.col("incident_id").isNotNull())
         .withColumns({"crime_type": F.col("crm_cd_desc"), "minute": occurred})
-        .select(*_PLACE_AND_TYPE, minute, F.explode(days_in_reach).alias("day"), "incident_id", "label")
-    )
-    asked = probes.where(has_real_point()).select(*_PLACE_AND_TYPE, minute, F.floor(minute / DAY).alias("day"))
-    timeline = (
-        cases.unionByName(asked, allowMissingColumns=True)
+        .select(*_PLACE_AND_TYPE, "minute", F.explode(days_in_reach).alias("day"), "incident_id", "label")
+        .join(asked_days, "day", "semi")
         .groupBy(*_PLACE_AND_TYPE, "day", "minute")
-        .agg(
-            F.min("incident_id").alias("incident_id"),
-            F.min_by("label", "incident_id").alias("label"),
-            (F.count("incident_id") < F.count("*")).alias("is_asked"),
-        )
+        .agg(F.min("incident_id").alias("incident_id"), F.min_by("label", "incident_id").alias("label"))
     )
-    in_time = Window.partitionBy(*_PLACE_AND_TYPE, "day").orderBy("minute")
-    case = F.when(F.col("incident_id").isNotNull(), F.struct("minute", "incident_id", "label"))
+
+
+def _crowd_a_task(probes: DataFrame) -> bool:
+    """Whether a shuffle by place, type and day would give some task more than twice its share of the predictions."""
+    n_tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = probes.groupBy(F.pmod(F.hash(*_PLACE_AND_TYPE, _day()), F.lit(n_tasks))).count()
+    return bool(shares.agg(F.max("count") > 2 * F.sum("count") / n_tasks).first()[0])
+
+
+def _neighbouring_cases(asked: DataFrame, cases: DataFrame) -> DataFrame:
+    """The `asked` rows, each with the last incident `before` its minute ends and the first `after` it."""
+    timeline = cases.unionByName(asked.withColumn("day", _day()), allowMissingColumns=True)
+    is_case = F.col("incident_id").isNotNull()
+    in_time = Window.partitionBy(*_PLACE_AND_TYPE, "day").orderBy("minute", F.asc_nulls_last("incident_id"))
+    case = F.when(is_case, F.struct("minute", "incident_id", "label"))
     neighbours = {
         "before": F.last("incident", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
         "after": F.expr("lead(incident) IGNORE NULLS").over(in_time),
     }
     found = timeline.withColumn("incident", case).withColumns(neighbours)
-    useful = F.col("is_asked") & F.coalesce(*neighbours).isNotNull()
-    return found.where(useful).select(*_PLACE_AND_TYPE, "minute", *neighbours)
+    return found.where(~is_case).select(*asked.columns, *neighbours)
+
+
+def _day(shift_seconds: int = 0) -> Column:
+    return F.floor((F.col("minute") + shift_seconds) / DAY)

@@ -1,13 +1,29 @@
 """Matching predictions to incidents at places that are crowded with both."""
 
 import random
+from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from blotter.frames import local_frame
+from blotter.operators.cleaning import clean
+from blotter.operators.outcomes import match_outcomes
 from blotter.plans import monitoring, monitoring_sql
 from tests.comparing import assert_same, run_sql
-from tests.samples import at, incident, message, prediction, write_table
+from tests.samples import at, incident, message, prediction, table, write_table
+from tests.shuffles import counting_shuffles
+
+THEFT = {"lat": 34.0, "lon": -118.25, "crime_type": "THEFT", "event_time": at(hours=9), "severity": 0.1}
+
 
+@pytest.fixture(params=["1", "8"], ids=["even", "crowded"])
+def either_plan(request, settings):
+    """A single task never has more than its share, while a busy place crowds one of eight."""
+    settings({"spark.sql.shuffle.partitions": request.param})
 
-def test_nearest_incidents_are_found_across_ties_midnight_and_the_tolerance(spark, tmp_path):
+
+def test_nearest_incidents_are_found_across_ties_midnight_and_the_tolerance(spark, tmp_path, either_plan):
     draw = random.Random(0)
     # Thefts fill most minutes around midnight, frauds leave long gaps, and arsons are only in reach across midnight.
     minutes = [("THEFT", draw.randint(1380, 1500)) for _ in range(300)]
@@ -28,3 +44,50 @@ def test_nearest_incidents_are_found_across_ties_midnight_and_the_tolerance(spar
     matched = monitoring.match_predictions_to_outcomes(spark, data_dir)
     assert_same(matched, run_sql(monitoring_sql.MATCH_PREDICTIONS_TO_OUTCOMES, data_dir))
     assert 0 < matched.where("incident_id is null").count() < len(payloads) / 10
+
+
+def test_predictions_are_shuffled_once_and_incidents_of_other_days_never(spark):
+    n_places = 2000
+    history = [
+        incident(day * n_places + place, lat=1 + place / 64, date_occ=f"{at(days=-day):%Y-%m-%d}")
+        for day in range(5)
+        for place in range(0, n_places, 2)
+    ]
+    predictions = spark.range(n_places).toDF("message_id").withColumns({name: F.lit(THEFT[name]) for name in THEFT})
+    predictions = predictions.withColumn("lat", 1 + F.col("message_id") / 64)
+    with counting_shuffles(spark) as shuffled:
+        matched = match_outcomes(predictions, clean(table(spark, "incidents", history))).collect()
+    assert sorted(row[:2] for row in matched) == [(place, None if place % 2 else place) for place in range(n_places)]
+    n_in_reach = n_places // 2
+    assert n_places <= shuffled.n_rows < 1.1 * (n_places + 2 * n_in_reach)
+
+
+def test_null_and_repeated_rows_each_keep_their_answer(spark, either_plan):
+    history = [
+        incident(incident_id, date_occ="2025-01-01", **changes)
+        for incident_id, changes in [
+            (None, {"time_occ": 900}),
+            (7, {}),
+            (7, {}),
+            (8, {"part_1_2": 2}),
+            (9, {"lat": 0.0, "lon": 0.0}),
+            (10, {"lat": -0.0, "part_1_2": 2}),
+            (11, {"crm_cd_desc": None}),
+        ]
+    ]
+    unmatched = [{name: None} for name in ("lat", "crime_type", "event_time")]
+    unmatched += [{"lat": float("nan")}, {"lat": 0.0, "lon": 0.0}, {"event_time": at(days=-20_000)}]
+    sent = [*[(1, {})] * 20, (None, {}), (2, {"lat": 0.0}), (3, {"severity": None}), *[(4, odd) for odd in unmatched]]
+    predictions = local_frame(
+        spark,
+        [THEFT | changes | {"message_id": message_id} for message_id, changes in sent],
+        "message_id long, lat double, lon double, crime_type string, event_time timestamp, severity double",
+    )
+    matched = match_outcomes(predictions, clean(table(spark, "incidents", history)))
+    assert Counter(map(tuple, matched.collect())) == {
+        (1, 7, 0, 0, True): 20,
+        (None, 7, 0, 0, True): 1,
+        (2, 10, 1, 0, False): 1,
+        (3, 7, 0, None, None): 1,
+        (4, None, None, 0, None): len(unmatched),
+    }
