metrics_by_segment: split into segments after the shuffle

Symptom: Metrics by segment shuffled 157 MB for 33 MB of input.
Evidence: After the 52 MB join, each score was copied once per field and shuffled twice, to merge ties (51 MB) and to sort bands (52 MB). The first of these only took 1.94 million rows down to 1.86 million.
Fix: Scores are shuffled once, by band, and copied per field afterwards; pairs are counted so that ties need no merging. Hot scores, and tables that are mostly ties, are still merged first.
Effect: at 1 GB of input CPU 595 -> 518 s, shuffle 1.56 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.42 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 269 -> 268 MB; at 6 GB of input CPU 3256 -> 1532 s, shuffle 7.03 -> 4.75 GB, spill 1.34 -> 0.00 GB, read 2.10 -> 2.49 GB, longest task 115 -> 12 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 768 -> 628 s, shuffle 1.56 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.42 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -5,10 +5,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import local_frame, stack_rows
+from blotter.frames import local_frame
 from blotter.functions.fields import FIELDS
 from blotter.functions.severity import predicted_label
 from blotter.model.versions import PRODUCTION, ModelVersion
+from blotter.operators.curves import SEGMENT
 from blotter.operators.metrics import exact_metrics
 from blotter.operators.scoring import severity
 from blotter.workspace import materialize
@@ -46,12 +47,11 @@ def compare_versions(incidents: DataFrame, groups: Iterable[Sequence[ModelVersio
 
 def segment_metrics(scores: DataFrame, incidents: DataFrame, fields: Sequence[str] = SEGMENT_FIELDS) -> DataFrame:
     """Per run and value of each incident field, the error rates and ROC area. Null is a value of its own."""
-    segments = stack_rows([{"segment_name": F.lit(name), "segment_value": F.col(name)} for name in fields])
     joined = scores.join(incidents, "incident_id").select("run_id", "label", "score", *fields)
-    by = ["run_id", "segment_name", "segment_value"]
     # The exact area reads its rows twice, and the join is the costly part of making them.
-    return exact_metrics(materialize(joined).select("run_id", "label", "score", segments), by).select(
-        *by,
+    return exact_metrics(materialize(joined), ["run_id"], fields).select(
+        "run_id",
+        *SEGMENT,
         "n_rows",
         F.try_divide("fp", "n_negative").alias("false_positive_rate"),
         F.try_divide("fn", "n_positive").alias("false_negative_rate"),

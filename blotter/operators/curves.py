@@ -7,28 +7,48 @@ its own, and only one row per band is ever ordered across a whole group.
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.frames import stack_rows
 from blotter.functions.severity import predicted_label
 
+SEGMENT = ("segment_name", "segment_value")
+
 _BANDS_PER_PARTITION = 4
+# Bands with fewer rows than this share a task, as long as no core is left idle.
+_MIN_ROWS_PER_TASK = 10_000
 
 
-def score_steps(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_steps(scores: DataFrame, by: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct score, with its `band` and its `pos` and `neg` rows (label 1 and 0).
 
+    `fields` break each group down by `SEGMENT`: a row counts once per field, under the value that it has there.
+    A segment may have several rows with the same score, all in one band.
+
     The bands take a pass of their own over `scores`. They only balance the work and never affect a result.
     """
     n_bands = _BANDS_PER_PARTITION * int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     quantiles = F.percentile_approx("score", [band / n_bands for band in range(1, n_bands)], 10 * n_bands)
-    borders = sorted(set(scores.agg(quantiles).first()[0] or [0.5]))
-    bands = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="score", outputCol="band")
-    label = F.col("label")
-    steps = scores.groupBy(*by, "score").agg(F.sum(label).alias("pos"), F.sum(1 - label).alias("neg"))
-    return bands.transform(steps)
+    fewest_steps = len(fields) * F.approx_count_distinct(F.xxhash64(*by, "score")) if fields else F.lit(0)
+    borders, n_rows, n_steps = scores.agg(quantiles, F.count("*"), fewest_steps).first()
+    bands = Bucketizer(splits=[-math.inf, *sorted(set(borders or [0.5])), math.inf], inputCol="score", outputCol="band")
+    # Adding 0.0 turns -0.0 into 0.0, which the bands would otherwise tell apart.
+    label, score = F.col("label"), F.col("score") + 0.0
+    rows = scores.select(*by, *fields, score.alias("score"), label.alias("pos"), (1 - label).alias("neg"))
+    if n_steps <= n_rows:
+        return bands.transform(_merge_ties(_per_segment(rows, fields)))
+
+    # Even merged, the segments would have more rows than `scores`, so they are made after the one shuffle by band.
+    # Only a score that spans several quantiles could overfill its band, and is merged first.
+    is_hot = F.col("score").isin({low for low, high in pairwise(borders) if low == high}).eqNullSafe(True)
+    rows = rows.where(~is_hot).unionByName(_merge_ties(rows.where(is_hot)))
+    banded = bands.transform(rows).withColumn("band", F.col("band").cast("int"))
+    n_tasks = min(n_bands, max(n_rows // _MIN_ROWS_PER_TASK, scores.sparkSession.sparkContext.defaultParallelism))
+    return _per_segment(banded.repartitionById(n_tasks, "band"), fields)
 
 
 def operating_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -130,6 +150,18 @@ def precision_recall_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _merge_ties(rows: DataFrame) -> DataFrame:
+    keys = rows.drop("pos", "neg").columns
+    return rows.groupBy(*keys).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+
+def _per_segment(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    if not fields:
+        return rows
+    segments = stack_rows([dict(zip(SEGMENT, (F.lit(name), F.col(name)))) for name in fields])
+    return rows.select(*rows.drop(*fields).columns, segments)
+
+
 def _with_origin(points: DataFrame) -> DataFrame:
     """Add the point at which nothing is flagged, made from each group's first point to save a second pass."""
     is_first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.frames import stack_rows
 from blotter.functions.severity import LABEL1_WEIGHT, clipped, predicted_label
-from blotter.operators.curves import score_steps
+from blotter.operators.curves import SEGMENT, score_steps
 
 # Training dashboards estimate the ROC area on this many evenly spaced thresholds.
 MONITOR_THRESHOLDS = 200
@@ -27,17 +27,22 @@ def decision_metrics(scores: DataFrame, by: Sequence[str], *others: Column) -> D
     return _with_rates(scores.groupBy(*by).agg(*_tallies(label, 1 - label), *others))
 
 
-def exact_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def exact_metrics(scores: DataFrame, by: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
     """The decision metrics and the exact `roc_auc`, which is null unless a group has both labels.
 
+    With `fields`, a group has a row for each of them (`segment_name`) and each of its values (`segment_value`).
+
     The area is the share of positive-negative pairs that the positive wins. Wins are counted within each band
     of scores and then between the bands, so no pair is formed and no group is sorted in one task.
     """
-    steps = _with_wins(score_steps(scores, by), [*by, "band"], "score", _ties() / 2)
-    bands = steps.groupBy(*by, "band").agg(
-        *_tallies(F.col("pos"), F.col("neg")), *_sums("pos", "neg"), F.sum("wins").alias("inner_wins")
-    )
-    return metrics_of_bands(bands, by)
+    groups = [*by, *SEGMENT] if fields else by
+    pos, neg = F.col("pos"), F.col("neg")
+    at_or_above = Window.partitionBy(*groups, "band").orderBy(F.desc("score"))
+    # Summed over a band, the margin is the pairs won less the pairs lost. Ties cancel, whether merged or not.
+    margin = neg.cast("double") * F.sum(pos).over(at_or_above) - pos.cast("double") * F.sum(neg).over(at_or_above)
+    steps = score_steps(scores, by, fields).withColumn("margin", margin)
+    bands = steps.groupBy(*groups, "band").agg(*_tallies(pos, neg), *_sums("pos", "neg", "margin"))
+    return metrics_of_bands(bands.withColumn("inner_wins", (_ties() + F.col("margin")) / 2), groups)
 
 
 def metrics_of_bands(bands: DataFrame, by: Sequence[str]) -> DataFrame:
