@@ -88,7 +88,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     block_passages = settings.passages_per_dimension * settings.rank
     n_blocks = max(measure(items)[1] // settings.block_bytes, passage_terms(items).count() // block_passages) + 1
 
-    corpus = materialize(coded_texts(texts))
+    corpus = coded_texts(texts)
     weights = TermWeights.count_coded(corpus)
     found = []
     for number in range(n_blocks):

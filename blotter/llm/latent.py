@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.learning.aggregation import sum_over_tasks
 from blotter.llm.batches import binary_array, bounds_of, flat_bytes, places_within, run_bounds, text_slices
+from blotter.llm.spreading import merge_copies
 from blotter.llm.words import Words, plain_words
 from blotter.workspace import materialize
 
@@ -28,6 +29,8 @@ _ENTRIES_AT_ONCE = 512
 _SEGMENTS_AT_ONCE = 1 << 15
 # Every task returns a whole basis, so it should have many segments to show for it.
 _SEGMENTS_PER_TASK = 1 << 20
+# With fewer than this, a task would return more bytes than it reads, which is not worth it even for an idle core.
+_MIN_SEGMENTS_PER_TASK = 1 << 17
 
 
 class Passages(NamedTuple):
@@ -116,8 +119,9 @@ class LatentSpace:
         rows = materialize(_coded_passages(passages))
         if corpus is not None:
             rows = rows.unionByName(corpus.select("codes", "n_segments", F.lit(1.0).alias("norm")))
-        n_tasks = (rows.agg(F.sum("n_segments")).first()[0] or 0) // _SEGMENTS_PER_TASK
-        rows = rows.coalesce(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism))
+        n_segments = rows.agg(F.sum("n_segments")).first()[0] or 0
+        n_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_segments // _MIN_SEGMENTS_PER_TASK + 1)
+        rows = rows.coalesce(max(n_segments // _SEGMENTS_PER_TASK, n_cores))
 
         def times_gram_matrix(basis: np.ndarray) -> np.ndarray:
             def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -159,7 +163,10 @@ def passage_terms(texts: DataFrame) -> DataFrame:
 
 
 def coded_texts(texts: DataFrame) -> DataFrame:
-    """All `text` that has words, as the `codes` of the terms in its `n_segments`. Equal ones are merged as `copies`."""
+    """All `text` that has words, as the `codes` of the terms in its `n_segments`. Equal ones are merged as `copies`.
+
+    The codes are stored, so the result can be read many times.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -167,8 +174,7 @@ def coded_texts(texts: DataFrame) -> DataFrame:
             bounds = np.append(passages.first_segment[passages.first_word == 0], len(passages.segments))
             yield pa.record_batch(_coded(passages.segments, bounds))
 
-    coded = texts.select("text").mapInArrow(encode, "codes binary, n_segments long")
-    return coded.groupBy("codes", "n_segments").agg(F.count("*").alias("copies"))
+    return merge_copies(texts.select("text").mapInArrow(encode, "codes binary, n_segments long"))
 
 
 def _coded_passages(passages: DataFrame) -> DataFrame:

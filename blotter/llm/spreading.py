@@ -12,6 +12,8 @@ from blotter.workspace import materialize
 
 # Where a bucket is a task, there are at most this many, so a table with a row for each may be broadcast.
 MAX_BUCKETS = 1 << 22
+# A table with three numbers for each of this many slots stays below `MAX_BROADCAST_BYTES`.
+_FINGERPRINT_SLOTS = 1 << 19
 
 
 class Scattered(NamedTuple):
@@ -45,6 +47,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
 
 
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """Store the rows, and return the distinct ones with the number of their `copies`. Meant for wide rows.
+
+    Fingerprints are counted first, and those that repeat are summed up as one range per slot, in a fixed number of
+    slots. A row outside its slot's range has no copy and is not shuffled. The others are grouped by their whole
+    content, so a wide range or a shared fingerprint costs some shuffling but never merges different rows.
+    """
+    stored = materialize(rows.withColumn("fingerprint", F.xxhash64(*rows.columns)))
+    fingerprint = F.col("fingerprint")
+    slot = F.pmod(fingerprint, F.lit(_FINGERPRINT_SLOTS))
+    repeated = stored.groupBy(fingerprint).count().where(F.col("count") > 1)
+    ranges = repeated.groupBy(slot.alias("slot")).agg(F.min(fingerprint).alias("low"), F.max(fingerprint).alias("high"))
+    ranges = F.broadcast(materialize(ranges))
+
+    may_repeat = (slot == F.col("slot")) & fingerprint.between(F.col("low"), F.col("high"))
+    single = stored.join(ranges, may_repeat, "anti").select(*rows.columns, F.lit(1).cast("long").alias("copies"))
+    merged = stored.join(ranges, may_repeat, "semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return single.unionByName(materialize(merged))
+
+
 def scatter(
     rows: DataFrame, key: str, bucket_bytes: int, min_buckets: int = 1, max_buckets: int = MAX_BUCKETS, seed: int = 0
 ) -> Scattered:

@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from blotter.llm import queries
+from blotter.llm import queries, spreading
+from blotter.llm.corpus import readable_text
 from blotter.llm.decontamination import LeakSettings, find_leaks, flag_contaminated, heaviest_common_subsequences
 from blotter.llm.latent import N_COLUMNS, PASSAGE_WORDS, LatentSpace, Passages, TermWeights, coded_texts, passage_terms
 from blotter.llm.words import plain_words
 from tests.llm.samples import awkward_documents, documents, prose, reworded, stored_rows, table
+from tests.shuffles import counting_shuffles
 
 
 def spelled(text: str) -> str:
@@ -155,6 +157,27 @@ def test_term_weights_count_every_copy_of_a_text(spark):
     assert TermWeights.count(corpus).of(terms) == pytest.approx(np.log1p((len(segments) + 1) / (counts + 1)))
 
 
+def test_texts_without_a_copy_are_not_shuffled(spark):
+    texts = [prose(seed, 1000) for seed in range(200)] + [prose(0, 1000)] * 50
+    with counting_shuffles(spark) as shuffled:
+        coded = coded_texts(documents(spark, list(enumerate(texts)))).collect()
+    assert sorted(row.copies for row in coded) == [1] * 199 + [51]
+    assert 0 < shuffled.n_bytes < sum(len(row.codes) for row in coded) / 10
+
+
+@pytest.mark.parametrize("n_slots", [1, 7, None])
+def test_odd_and_repeated_texts_are_merged_exactly_however_full_the_slots_are(spark, monkeypatch, n_slots):
+    if n_slots:
+        monkeypatch.setattr(spreading, "_FINGERPRINT_SLOTS", n_slots)
+    originals = [(seed, prose(seed, 20)) for seed in range(100)]
+    respelled = [(doc_id, text.upper().replace(" ", ", ")) for doc_id, text in originals[:30]]
+    corpus = documents(spark, [*originals, *awkward_documents(), *respelled])
+    coded = coded_texts(corpus.select(readable_text())).collect()
+    # Of the awkward documents, four have no words, and two texts come twice.
+    assert sorted(row.copies for row in coded) == [1] * (70 + 8) + [2] * (30 + 2)
+    assert len({bytes(row.codes) for row in coded}) == len(coded)
+
+
 def test_heaviest_subsequences_match_the_search_of_all_subsequences():
     def occurs(wanted: list[int], text: list[int]) -> bool:
         rest = iter(text)
